@@ -28,6 +28,7 @@ RESULT_TABLES = {
     "metadata": MESSAGES,
 }
 USER_TABLE = "user_metadata"
+STANDARD_TABLES = {**RESULT_TABLES, USER_TABLE: USERS}
 
 
 class Table(Protocol):
@@ -66,10 +67,6 @@ def provision(store: Store, users: DataFrame) -> None:
     store.table(USER_TABLE).replace(users)
 
 
-def _schema_of(name: str, schema: str | None) -> str:
-    return schema or {**RESULT_TABLES, USER_TABLE: USERS}[name]
-
-
 def _conform(rows: DataFrame, schema: str) -> DataFrame:
     return rows.select(*[F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(schema)])
 
@@ -79,7 +76,7 @@ class FolderStore:
         self._spark, self._folder = spark, folder
 
     def table(self, name: str, schema: str | None = None) -> "FolderTable":
-        return FolderTable(self._spark, f"{self._folder}/{name}", _schema_of(name, schema))
+        return FolderTable(self._spark, f"{self._folder}/{name}", schema or STANDARD_TABLES[name])
 
 
 class FolderTable:
@@ -127,7 +124,7 @@ class JdbcStore:
         self.spark, self._url, self._connection = spark, url, connection
 
     def table(self, name: str, schema: str | None = None) -> "JdbcTable":
-        return JdbcTable(self, name, _schema_of(name, schema))
+        return JdbcTable(self, name, schema or STANDARD_TABLES[name])
 
     def load(self, name: str, predicates: Sequence[str] | None = None) -> DataFrame:
         """Read a table, in one task per predicate if a list of disjoint SQL ``predicates`` is given."""

@@ -1,6 +1,8 @@
 """Helpers shared by the tests."""
 
+import contextlib
 import datetime
+import io
 import math
 import os
 from pathlib import Path
@@ -19,6 +21,22 @@ def sample_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+@contextlib.contextmanager
+def session_setting(spark: SparkSession, key: str, value: str):
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def plan_of(frame: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def run_sql(tables: str, sql: str) -> pa.Table:
     """Run DuckDB SQL with every Parquet table of the folder as a view."""
     with duckdb.connect() as connection:
@@ -32,13 +50,16 @@ def sql_frame(tables: str, sql: str) -> pd.DataFrame:
     return run_sql(tables, sql).to_pandas()
 
 
+def table_frame(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
+    """An input table from rows given as dicts; columns that a row leaves out are null."""
+    columns = StructType.fromDDL(SCHEMAS[name]).names
+    assert all(set(row) <= set(columns) for row in rows)
+    return inline_frame(spark, [[row.get(column) for column in columns] for row in rows], SCHEMAS[name])
+
+
 def write_tables(spark: SparkSession, folder: Path, **tables: list[dict]) -> str:
-    """Write input tables from rows given as dicts; columns that a row leaves out are null."""
     for name, rows in tables.items():
-        columns = StructType.fromDDL(SCHEMAS[name]).names
-        assert all(set(row) <= set(columns) for row in rows)
-        frame = inline_frame(spark, [[row.get(column) for column in columns] for row in rows], SCHEMAS[name])
-        frame.coalesce(2).write.parquet(str(folder / f"{name}.parquet"))
+        table_frame(spark, name, rows).coalesce(2).write.parquet(str(folder / f"{name}.parquet"))
     return str(folder)
 
 
