@@ -26,7 +26,8 @@ def test_hot_key_is_spread_over_tasks(spark, no_broadcast, facts, lookup):
     with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
         joined = lookup_join(facts, lookup, "key", rows_per_piece=100).withColumn("task", F.spark_partition_id())
         loads = [load for _, load in rows_of(joined.where("key = 0").groupBy("task").count())]
-    assert sum(loads) == 2000 and max(loads) <= 1000
+    assert sum(loads) == facts.join(lookup, "key").where("key = 0").count()
+    assert max(loads) <= 1000
 
 
 def test_broadcast_follows_the_measured_size(spark, facts):
