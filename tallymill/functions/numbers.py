@@ -30,7 +30,8 @@ def total(terms: Iterable[Column]) -> Column:
 
 def linear_combination(weights: Mapping[str, float], centres: Mapping[str, float]) -> Column:
     """Sum of weight × (column − centre). Centring first keeps the digits of columns such as latitude."""
-    return total((F.col(quoted(name)) - float(centres[name])) * float(weight) for name, weight in weights.items())
+    terms = [f"({quoted(name)} - {float(centres[name])}D) * {float(weight)}D" for name, weight in weights.items()]
+    return F.expr(" + ".join(terms) or "0D")
 
 
 def grid_value(point: Column, low: float, high: float, points: int) -> Column:

@@ -1,6 +1,8 @@
 """Column expressions that clean and split text. A null text has no words."""
 
 import html
+import re
+import string
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -18,8 +20,11 @@ PAGE_MARKUP = (
 )
 SENTENCE_GAP = r"(?<=[.!?])[ \t\r\n]"
 
-LETTERS = "A-Za-z"
-LETTERS_AND_DIGITS = "A-Za-z0-9"
+LETTERS = string.ascii_letters
+LETTERS_AND_DIGITS = string.ascii_letters + string.digits
+
+# A decimal character reference with surplus digits. Eight significant ones are already beyond Unicode.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -31,8 +36,13 @@ def _or_empty(text: Column) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def _split_at_spaces(text: Column) -> Column:
-    return F.array_remove(F.split(_or_empty(text), " "), "")
+def _words_of(text: Column, alphabet: str, filler: str) -> Column:
+    """Put ``filler`` for every character outside ``alphabet``, lower-case, and split at spaces.
+
+    The characters are spelt out because Java then tests them against a bit set, several times faster than ranges.
+    """
+    kept = F.regexp_replace(_or_empty(text), f"[^{re.escape(alphabet)} ]", filler)
+    return F.array_remove(F.split(F.lower(kept), " "), "")
 
 
 def short_key(text: Column) -> Column:
@@ -41,13 +51,13 @@ def short_key(text: Column) -> Column:
 
 
 def ascii_words(text: Column, alphabet: str = LETTERS) -> Column:
-    """The runs of the ASCII character class ``alphabet``, lower-cased; any other character separates words."""
-    return _split_at_spaces(F.lower(F.regexp_replace(text, f"[^{alphabet} ]+", " ")))
+    """The runs of the ASCII characters in ``alphabet``, lower-cased; any other character separates words."""
+    return _words_of(text, alphabet, " ")
 
 
 def stripped_words(text: Column, alphabet: str = LETTERS_AND_DIGITS) -> Column:
     """Lower-cased words between plain spaces, with every character outside ``alphabet`` deleted: "don't" is "dont"."""
-    return _split_at_spaces(F.lower(F.regexp_replace(text, f"[^{alphabet} ]+", "")))
+    return _words_of(text, alphabet, "")
 
 
 def unicode_words(text: Column) -> Column:
@@ -75,7 +85,8 @@ def readable_text(markup: Column, pattern: str = PAGE_MARKUP) -> Column:
 
     @F.arrow_udf("string")
     def decode_characters(texts: pa.Array) -> pa.Array:
-        return pa.array(map(html.unescape, texts.to_pylist()), texts.type)
+        # Python refuses to convert thousands of digits, so one absurd reference would fail the whole job.
+        return pa.array((html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)) for text in texts.to_pylist()), texts.type)
 
     return decode_characters(F.regexp_replace(_or_empty(markup), pattern, ""))
 
@@ -88,13 +99,17 @@ def token_set(tokens: Column) -> Column:
 def presence_vectors(left: Column, right: Column) -> Column:
     """Two token lists as binary vectors over their union: a struct of ``words``, ``left`` and ``right``."""
 
-    def over_union(lists: Column, words: Column) -> Column:
-        def flags(tokens: Column) -> Column:
-            return F.transform(words, lambda word: F.array_contains(tokens, word).cast("int"))
+    def flags(words: Column, tokens: Column) -> Column:
+        return F.transform(words, lambda word: F.array_contains(tokens, word).cast("int"))
+
+    def over_union(lists: Column) -> Column:
+        def vectors(words: Column) -> Column:
+            in_left, in_right = flags(words, lists[0]), flags(words, lists[1])
+            return F.struct(words.alias("words"), in_left.alias("left"), in_right.alias("right"))
 
-        return F.struct(words.alias("words"), flags(lists[0]).alias("left"), flags(lists[1]).alias("right"))
+        return _once(token_set(F.flatten(lists)), vectors)
 
-    return _once(F.array(left, right), lambda lists: _once(token_set(F.flatten(lists)), lambda w: over_union(lists, w)))
+    return _once(F.array(left, right), over_union)
 
 
 def count_terms(words: Column) -> Column:

@@ -45,7 +45,7 @@ def histograms(frame: DataFrame, series: Mapping[str, tuple[Column, int]]) -> Da
 
 def box_summary(frame: DataFrame, group: str, value: str) -> DataFrame:
     """Quartiles, whiskers and the distinct outliers of ``value`` in each non-null group."""
-    counts = durable(quantiles.value_counts(frame.dropna(subset=[group]), [group], F.col(value)))
+    counts = quantiles.value_counts(frame.dropna(subset=[group]), [group], F.col(value))
     inside = F.col("value").between(*quantiles.fences())
     summary = quantiles.against_summary(counts, [group]).agg(
         F.min(F.when(inside, F.col("value"))).alias("lower_whisker"),
@@ -63,8 +63,8 @@ def density_curves(frame: DataFrame, group: str, value: str, points: int = 512)
     Kernels are summed over pooled values, so the work on the grid does not grow with the number of rows.
     """
     counts = durable(quantiles.value_counts(frame.dropna(subset=[group]), [group], F.col(value)))
-    summary = quantiles.against_summary(counts, [group]).agg(quantiles.sample_deviation().alias("deviation"))
-    scale = F.least("deviation", F.nullif((F.col("q3") - F.col("q1")) / 1.34, F.lit(0.0)))
+    summary = quantiles.summarise_counts(counts, [group])
+    scale = F.least("stddev", F.nullif((F.col("q3") - F.col("q1")) / 1.34, F.lit(0.0)))
     varying = summary.where(F.col("maximum") > F.col("minimum"))
     shapes = Lookup.of(varying.withColumn("bandwidth", 0.9 * scale * F.col("value_count") ** -0.2))
     low, high = shapes.rows.agg(F.min("minimum"), F.max("maximum")).first()
@@ -90,9 +90,8 @@ def density_curves(frame: DataFrame, group: str, value: str, points: int = 512)
     kernels = slots.withColumn("point", F.explode(reached)).select(
         group, "bandwidth", "point", (F.col("share") * F.exp(-0.5 * gap * gap)).alias("height")
     )
-    baseline = shapes.rows.select(
-        group, "bandwidth", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"), F.lit(0.0).alias("height")
-    )
+    every_point = F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")
+    baseline = shapes.rows.select(group, "bandwidth", every_point, F.lit(0.0).alias("height"))
     density = F.sum("height") / (bandwidth * math.sqrt(2 * math.pi))
     curves = kernels.unionByName(baseline).groupBy(group, "point", "bandwidth").agg(density.alias("density"))
     return curves.select(group, "point", place.alias(value), "bandwidth", "density")

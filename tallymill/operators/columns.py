@@ -55,6 +55,12 @@ def stack_rows(frames: Iterable[DataFrame]) -> DataFrame:
     return functools.reduce(lambda upper, lower: upper.unionByName(lower), frames)
 
 
+def melt(frame: DataFrame, columns: Sequence[str], kind: str) -> DataFrame:
+    """One row per cell of ``columns``: its ``column_name`` and its ``value`` as the SQL type ``kind``."""
+    typed = frame.selectExpr(*[f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}" for name in columns])
+    return typed.unpivot([], None, "column_name", "value")
+
+
 def keep_within(frame: DataFrame, ranges: Sequence[tuple[str, float, float]], inclusive: bool = True) -> DataFrame:
     """Rows inside every ``(column, low, high)`` range. A null is inside none."""
     require_columns(frame, [name for name, _, _ in ranges])

@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.arrays import column_matrix, matrix_columns
 from tallymill.functions.numbers import quoted
-from tallymill.functions.text import short_key
 from tallymill.operators.columns import categorical_columns, numeric_columns
 from tallymill.operators.joins import Lookup, lookup_join, suffixed
-from tallymill.operators.moments import Moments, complete_rows, fold_moments
+from tallymill.operators.moments import Moments, complete_rows, moments
 from tallymill.operators.parallel import reduce_partitions
 from tallymill.sources.inline import inline_frame
 from tallymill.sources.scratch import durable
@@ -24,16 +23,19 @@ def group_correlations(frame: DataFrame, columns: Sequence[str], by: Sequence[st
     """Pearson's correlations over each group's complete rows; null where a column is constant."""
     cells = []
     for a, b in itertools.combinations(sorted(columns), 2):
-        x, y = F.col(quoted(a)), F.col(quoted(b))
-        correlation = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.covar_pop(x, y) / F.stddev_pop(x) / F.stddev_pop(y)))
-        defined = F.when((F.max(x) > F.min(x)) & (F.max(y) > F.min(y)), correlation)
+        x, y = quoted(a), quoted(b)
+        correlation = F.expr(f"greatest(-1, least(1, covar_pop({x}, {y}) / stddev_pop({x}) / stddev_pop({y})))")
+        defined = F.when(F.expr(f"max({x}) > min({x}) AND max({y}) > min({y})"), correlation)
         cells.append(F.struct(F.lit(a).alias("variable_a"), F.lit(b).alias("variable_b"), defined.alias("correlation")))
-    matrices = complete_rows(frame, columns).groupBy(*by).agg(F.count("*").alias("rows"), F.array(*cells).alias("cells"))
-    return matrices.select(*by, "rows", F.inline("cells"))
+    groups = complete_rows(frame, columns).groupBy(*by)
+    return groups.agg(F.count("*").alias("rows"), F.array(*cells).alias("cells")).select(*by, "rows", F.inline("cells"))
 
 
 def _pair_summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """Matrices whose entry (i, j) describes column i on the rows where column j is present too."""
+    """Count, mean, minimum, maximum, centred squares and centred products with column j.
+
+    Each is a matrix whose entry (i, j) describes column i on the rows where column j is present too.
+    """
     for batch in batches:
         values = column_matrix(batch)
         present = ~np.isnan(values)
@@ -50,11 +52,13 @@ def _pair_summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 
 
 def _merge_pair_summaries(left: tuple, right: tuple) -> tuple:
-    count, gap = left[0] + right[0], right[1] - left[1]
-    share = right[0] / np.maximum(count, 1)
-    squares = left[4] + right[4] + gap * gap * left[0] * share
-    products = left[5] + right[5] + gap * gap.T * left[0] * share
-    return count, left[1] + gap * share, np.minimum(left[2], right[2]), np.maximum(left[3], right[3]), squares, products
+    count_a, mean_a, low_a, high_a, squares_a, products_a = left
+    count_b, mean_b, low_b, high_b, squares_b, products_b = right
+    count, gap = count_a + count_b, mean_b - mean_a
+    share = count_b / np.maximum(count, 1)
+    squares = squares_a + squares_b + gap * gap * count_a * share
+    products = products_a + products_b + gap * gap.T * count_a * share
+    return count, mean_a + gap * share, np.minimum(low_a, low_b), np.maximum(high_a, high_b), squares, products
 
 
 def pairwise_correlations(frame: DataFrame, columns: Sequence[str]) -> list[tuple[str, str, int, float | None]]:
@@ -83,17 +87,19 @@ def association_matrix(frame: DataFrame) -> DataFrame:
     """The association of every two columns: Pearson's r, Cramér's V or the correlation ratio, as their types ask.
 
     Text columns are categories, with null as one of them; null numbers count as 0. A constant column gives 0.
+    A category travels as a 64-bit fingerprint of its column and exact text, so that long texts are never shuffled.
     """
     numbers, categories = sorted(numeric_columns(frame)), sorted(categorical_columns(frame))
-    keys = [F.coalesce(F.concat(F.lit("="), short_key(F.col(quoted(name)))), F.lit("")) for name in categories]
-    filled = [F.expr(f"coalesce(double({quoted(name)}), 0) AS {quoted(name)}") for name in numbers]
-    rows = durable(frame.select(*filled, F.array(*keys).cast("array<string>").alias("_keys")))
-    overall = Moments.pooled(numbers, fold_moments(rows, numbers, F.lit(0)).values() if numbers else [])
+    keys = ", ".join(f"xxhash64({column}, {quoted(name)})" for column, name in enumerate(categories))
+    filled = [f"coalesce(double({name}), 0) AS {name}" for name in map(quoted, numbers)]
+    rows = durable(frame.selectExpr(*filled, f"CAST(array({keys}) AS array<bigint>) AS _keys"))
+    overall = moments(rows, numbers) if numbers else Moments.empty(numbers)
 
-    deviations = [F.sum(F.col(quoted(name)) - float(mean)).alias(name) for name, mean in zip(numbers, overall.mean)]
+    # Per category, the summed deviations of each number from its overall mean.
+    excess = [F.expr(f"sum({name} - {mean}D) AS {name}") for name, mean in zip(map(quoted, numbers), overall.mean)]
     by_level = rows.select("*", F.posexplode("_keys").alias("_column", "_key")).groupBy("_column", "_key")
-    levels = durable(by_level.agg(F.count("*").alias("_rows"), *deviations))
-    between = [F.expr(f"sum({quoted(name)} * {quoted(name)} / _rows) AS {quoted(name)}") for name in numbers]
+    levels = durable(by_level.agg(F.count("*").alias("_rows"), *excess))
+    between = [F.expr(f"sum({name} * {name} / _rows) AS {name}") for name in map(quoted, numbers)]
     per_column = levels.groupBy("_column").agg(F.count("*").alias("_levels"), F.sum("_rows").alias("_rows"), *between)
     facts = {categories[row["_column"]]: row for row in per_column.collect()}
     level_count = {name: facts[name]["_levels"] if facts else 0 for name in categories}
@@ -108,7 +114,8 @@ def association_matrix(frame: DataFrame) -> DataFrame:
         both_vary = level_count[category] > 1 and overall.varies[i]
         ratio = _root_of_share(facts[category][number], overall.scatter[i, i]) if both_vary else 0.0
         cells.append((*sorted((category, number)), "correlation_ratio", ratio))
-    return inline_frame(frame.sparkSession, cells, "column_a string, column_b string, measure string, association double")
+    schema = "column_a string, column_b string, measure string, association double"
+    return inline_frame(frame.sparkSession, cells, schema)
 
 
 def _root_of_share(part: float, whole: float) -> float:
@@ -120,18 +127,14 @@ def _phi_squared(rows: DataFrame, levels: DataFrame, count: int) -> dict[tuple[i
 
     An empty cell adds its expected count, so together the empty cells add what the occupied ones leave of the total.
     """
-    first = rows.select("_keys", F.posexplode("_keys").alias("_column_a", "_key_a"))
-    later = F.slice("_keys", F.col("_column_a") + 2, F.size("_keys"))
-    cells = (
-        first.select("_column_a", "_key_a", F.posexplode(later).alias("_step", "_key_b"))
-        .groupBy("_column_a", (F.col("_column_a") + F.col("_step") + 1).alias("_column_b"), "_key_a", "_key_b")
-        .count()
-    )
+    first = rows.select("_keys", F.posexplode("_keys").alias("_column", "_key_a"))
+    later = F.slice("_keys", F.col("_column") + 2, F.size("_keys"))
+    cells = first.select("_key_a", F.explode(later).alias("_key_b")).groupBy("_key_a", "_key_b").count()
     margins = Lookup.of(levels.select("_column", "_key", "_rows"))
     if not margins.is_small:
         cells = durable(cells)
     for side in ("_a", "_b"):
-        cells = lookup_join(cells, Lookup(suffixed(margins.rows, side), margins.size), ["_column" + side, "_key" + side])
+        cells = lookup_join(cells, Lookup(suffixed(margins.rows, side), margins.size), "_key" + side)
     margin_product = F.col("_rows_a").cast("double") * F.col("_rows_b")
     expected = margin_product / count
     sums = cells.groupBy("_column_a", "_column_b").agg(

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import quoted
+from tallymill.operators.columns import melt
 from tallymill.operators.joins import Lookup, lookup_join
 from tallymill.operators.ordering import with_rank
 from tallymill.operators.profile import column_facts, value_frequencies
@@ -88,18 +89,22 @@ class Scaler:
     @classmethod
     def standard(cls, train: DataFrame, columns: Sequence[str], sample: bool = False) -> "Scaler":
         """To mean 0 and deviation 1, the deviation in population form unless ``sample``."""
-        return cls._fit(train, columns, "avg({0})", "stddev_samp({0})" if sample else "stddev_pop({0})")
+        return cls._fit(train, columns, F.avg("value"), F.stddev_samp("value") if sample else F.stddev_pop("value"))
 
     @classmethod
     def min_max(cls, train: DataFrame, columns: Sequence[str]) -> "Scaler":
         """To the range from 0 to 1."""
-        return cls._fit(train, columns, "min({0})", "max({0}) - min({0})")
+        return cls._fit(train, columns, F.min("value"), F.max("value") - F.min("value"))
 
     @classmethod
-    def _fit(cls, train: DataFrame, columns: Sequence[str], offset: str, divisor: str) -> "Scaler":
-        template = f"IF(max({{0}}) > min({{0}}), array({offset}, {divisor}), array(min({{0}}), 1))"
-        scales = train.selectExpr(*[template.format(f"double({quoted(name)})") for name in columns]).first()
-        return cls(dict(zip(columns, map(tuple, scales))))
+    def _fit(cls, train: DataFrame, columns: Sequence[str], offset: Column, divisor: Column) -> "Scaler":
+        varies = F.max("value") > F.min("value")
+        fitted = melt(train, columns, "double").groupBy("column_name").agg(
+            F.when(varies, offset).otherwise(F.min("value")).alias("offset"),
+            F.when(varies, divisor).otherwise(1.0).alias("divisor"),
+        )
+        scales = {row.column_name: (row.offset, row.divisor) for row in fitted.collect()}
+        return cls({name: scales.get(name, (None, 1.0)) for name in columns})
 
     def scaled(self, name: str) -> Column:
         offset, divisor = self.scales[name]

@@ -13,18 +13,21 @@ from tallymill.functions.arrays import column_matrix, matrix_columns
 from tallymill.functions.numbers import quoted
 from tallymill.operators.parallel import reduce_partitions
 
+# Up to this many columns, the aggregates for all cross products still fit Spark's whole-stage code generation.
+_GENERATED_COLUMNS = 5
+
 # Row count, means, minima, maxima and the matrix of centred cross products.
 Summary = tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
 def merge_summaries(left: Summary, right: Summary) -> Summary:
     """Pool two summaries without forming raw sums of squares (Chan, Golub and LeVeque, 1979)."""
-    if not left[0] or not right[0]:
-        return left if left[0] else right
-    count, gap = left[0] + right[0], right[1] - left[1]
-    scatter = left[4] + right[4] + np.outer(gap, gap) * (left[0] * right[0] / count)
-    mean = left[1] + gap * (right[0] / count)
-    return count, mean, np.minimum(left[2], right[2]), np.maximum(left[3], right[3]), scatter
+    (count_a, mean_a, low_a, high_a, scatter_a), (count_b, mean_b, low_b, high_b, scatter_b) = left, right
+    if not count_a or not count_b:
+        return left if count_a else right
+    count, gap = count_a + count_b, mean_b - mean_a
+    scatter = scatter_a + scatter_b + np.outer(gap, gap) * (count_a * count_b / count)
+    return count, mean_a + gap * (count_b / count), np.minimum(low_a, low_b), np.maximum(high_a, high_b), scatter
 
 
 def _settled(count: int, mean: np.ndarray, low: np.ndarray, high: np.ndarray, scatter: np.ndarray) -> Summary:
@@ -103,6 +106,8 @@ def group_moments(frame: DataFrame, columns: Sequence[str], by: Sequence[str] =
 
 def moments(frame: DataFrame, columns: Sequence[str]) -> Moments:
     """Moments of all complete rows."""
+    if len(columns) > _GENERATED_COLUMNS:
+        return Moments.pooled(columns, fold_moments(frame, columns, F.lit(0)).values())
     row = group_moments(frame, columns).first()
     return Moments(columns, *summary_of_row(row)) if row["rows"] else Moments.empty(columns)
 
@@ -119,9 +124,9 @@ def fold_moments(frame: DataFrame, columns: Sequence[str], fold: Column) -> dict
             matrix = column_matrix(batch)
             for number in np.unique(matrix[:, 0]):
                 block = matrix[matrix[:, 0] == number, 1:]
-                mean = block.mean(axis=0)
+                mean, low, high = block.mean(axis=0), block.min(axis=0), block.max(axis=0)
                 centred = block - mean
-                yield {int(number): _settled(len(block), mean, block.min(axis=0), block.max(axis=0), centred.T @ centred)}
+                yield {int(number): _settled(len(block), mean, low, high, centred.T @ centred)}
 
     def merge(left: dict[int, Summary], right: dict[int, Summary]) -> dict[int, Summary]:
         return left | {key: merge_summaries(left[key], part) if key in left else part for key, part in right.items()}

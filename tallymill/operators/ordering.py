@@ -36,38 +36,32 @@ def top_per_group(frame: DataFrame, by: Sequence[str], order: Order, limit: int,
 
 
 def with_running_total(
-    frame: DataFrame, by: Sequence[str], order: Order, weight: Column, running: str, group_total: str
+    frame: DataFrame, by: Sequence[str], order: Order, weight: Column, running: str, **group_sums: Column
 ) -> DataFrame:
-    """Add the sum of ``weight`` up to and including each row of its group, and over the whole group.
+    """Add the ``running`` sum of ``weight`` up to and including each row of its group, and any ``group_sums``.
 
     ``order`` must be unique within a group. Rows are cut into ranges, so a large group spans many tasks; each range
     is summed on its own and shifted by the totals of the ranges before it. The ranges are checkpointed because their
     bounds are sampled and must not move between the two uses.
     """
-    group = F.struct(*by) if by else F.lit(0)
-    ranged = frame.repartitionByRange(*by, *order)
-    ranged = durable(ranged.withColumns({"_group": group, "_range": F.spark_partition_id(), "_weight": weight}))
+    place = {"_group": F.struct(*by) if by else F.lit(0), "_range": F.spark_partition_id()}
+    ranged = durable(frame.repartitionByRange(*by, *order).withColumns(place))
+    own_range = Window.partitionBy(*place)
+    so_far = F.sum(weight).over(own_range.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+    if ranged.rdd.getNumPartitions() <= 1:
+        # Adaptive execution found the rows few enough for one range, so there is nothing to shift or to shuffle.
+        sums = {name: F.sum(value).over(own_range) for name, value in group_sums.items()}
+        return ranged.coalesce(1).withColumns({**sums, running: so_far}).drop(*place)
 
     all_ranges = Window.partitionBy("_group")
     earlier_ranges = all_ranges.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        ranged.groupBy("_group", "_range")
-        .agg(F.sum("_weight").alias("_weight"))
-        .select(
-            "_group",
-            "_range",
-            F.coalesce(F.sum("_weight").over(earlier_ranges), F.lit(0)).alias("_offset"),
-            F.sum("_weight").over(all_ranges).alias(group_total),
-        )
-    )
-    within_range = Window.partitionBy("_group", "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        ranged.join(offsets, ["_group", "_range"])
-        .withColumn(running, F.col("_offset") + F.sum("_weight").over(within_range))
-        .drop("_group", "_range", "_weight", "_offset")
+    offsets = ranged.groupBy(*place).agg(
+        F.zeroifnull(F.sum(F.sum(weight)).over(earlier_ranges)).alias("_offset"),
+        *[F.sum(F.sum(value)).over(all_ranges).alias(name) for name, value in group_sums.items()],
     )
+    return ranged.join(offsets, list(place)).withColumn(running, F.col("_offset") + so_far).drop(*place, "_offset")
 
 
 def with_rank(frame: DataFrame, order: Order, by: Sequence[str] = (), rank: str = "rank") -> DataFrame:
     """Number all rows of each group from 1, however many there are."""
-    return with_running_total(frame, by, order, F.lit(1), rank, "_rows").drop("_rows")
+    return with_running_total(frame, by, order, F.lit(1), rank)

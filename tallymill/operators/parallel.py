@@ -22,12 +22,12 @@ _SUMMARIES = "part bigint, summary binary"
 
 
 def spread(frame: DataFrame, key: str) -> DataFrame:
-    """Repartition a scan by its unique ``key`` if it has fewer splits than the cluster has cores.
+    """Before heavy work per row, repartition a scan by its unique ``key`` unless it has more splits than cores.
 
     Compressed exports and single row groups do not split. A large table has enough splits and is left unshuffled.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame if frame.rdd.getNumPartitions() >= cores else frame.repartition(cores, key)
+    return frame if frame.rdd.getNumPartitions() > cores else frame.repartition(cores, key)
 
 
 def shuffle_width(frame: DataFrame) -> int:

@@ -13,21 +13,15 @@ from pyspark.sql.types import LongType, NumericType
 from tallymill.functions.numbers import quoted
 from tallymill.functions.text import short_key
 from tallymill.operators import quantiles
-from tallymill.operators.columns import numeric_columns, require_columns, stack_rows
+from tallymill.operators.columns import melt, numeric_columns, require_columns, stack_rows
 from tallymill.operators.correlation import pairwise_correlations
 from tallymill.operators.ordering import top_rows, with_running_total
 from tallymill.sources.inline import inline_frame
-from tallymill.sources.scratch import durable
 
 _SKETCH_BITS = 14
 _RANK_ACCURACY = 4000
 
 
-def _melt(frame: DataFrame, columns: Sequence[str], kind: str) -> DataFrame:
-    typed = frame.selectExpr(*[f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}" for name in columns])
-    return typed.unpivot([], None, "column_name", "value")
-
-
 def _melt_by_type(frame: DataFrame, columns: Sequence[str]) -> Iterator[tuple[bool, DataFrame]]:
     """``(is_text, melted)`` per type. Big integers stay apart from doubles, which cannot tell all of them apart."""
     require_columns(frame, columns)
@@ -36,7 +30,7 @@ def _melt_by_type(frame: DataFrame, columns: Sequence[str]) -> Iterator[tuple[bo
         kind = frame.schema[name].dataType
         family = "bigint" if isinstance(kind, LongType) else "double" if isinstance(kind, NumericType) else "string"
         families.setdefault(family, []).append(name)
-    return ((family == "string", _melt(frame, names, family)) for family, names in families.items())
+    return ((family == "string", melt(frame, names, family)) for family, names in families.items())
 
 
 def _number(is_text: bool) -> Column:
@@ -121,17 +115,13 @@ def approximate_profile(frame: DataFrame) -> DataFrame:
 
 
 def _number_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    doubles = frame.withColumns({name: F.col(quoted(name)).cast("double") for name in columns})
-    return durable(value_frequencies(doubles, columns).selectExpr("column_name", "number AS value", "frequency"))
+    doubles = frame.selectExpr(*[f"double({name}) AS {name}" for name in map(quoted, columns)])
+    return value_frequencies(doubles, columns).selectExpr("column_name", "number AS value", "frequency")
 
 
 def numeric_profile(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, nulls, mean, sample deviation, extremes and exact quartiles of each column."""
-    summary = quantiles.against_summary(_number_counts(frame, columns), ["column_name"]).agg(
-        quantiles.rows_where(F.col("value").isNull()).alias("null_count"), quantiles.sample_deviation().alias("stddev")
-    )
-    figures = ("null_count", "mean", "stddev", "minimum", "q1", "median", "q3", "maximum")
-    return summary.select("column_name", F.zeroifnull("value_count").alias("value_count"), *figures)
+    return quantiles.summarise_counts(_number_counts(frame, columns), ["column_name"])
 
 
 def outlier_fences(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -142,13 +132,14 @@ def outlier_fences(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
         quantiles.rows_where(F.col("value") > upper).alias("above_count"),
     )
     figures = ("q1", "q3", lower.alias("lower_fence"), upper.alias("upper_fence"), "below_count", "above_count")
-    return summary.select("column_name", F.zeroifnull("value_count").alias("value_count"), *figures)
+    return summary.select("column_name", "value_count", *figures)
 
 
 def frequency_extremes(frame: DataFrame, columns: Sequence[str], levels: int) -> DataFrame:
     """The ``levels`` most and least frequent non-null values of each column, ranked among all its values."""
-    counts = _melt(frame, columns, "string").dropna().groupBy("column_name", F.col("value").alias("level")).count()
-    ranked = with_running_total(counts, ["column_name"], [F.desc("count"), "level"], F.lit(1), "rank", "level_count")
+    counts = melt(frame, columns, "string").dropna().groupBy("column_name", F.col("value").alias("level")).count()
+    order = [F.desc("count"), "level"]
+    ranked = with_running_total(counts, ["column_name"], order, F.lit(1), "rank", level_count=F.lit(1))
     extremes = ranked.where((F.col("rank") <= levels) | (F.col("rank") > F.col("level_count") - levels))
     return extremes.selectExpr("column_name", "level", "count AS frequency", "int(rank)", "int(level_count)")
 
@@ -170,7 +161,7 @@ def screen_columns(
 
     numbers = sorted(name for name in numeric_columns(frame) if verdicts.get(name) == "keep")
     partners = {}
-    for earlier, later, _, correlation in sorted(pairwise_correlations(frame, numbers), key=lambda pair: pair[1::-1]):
+    for earlier, later, _, correlation in pairwise_correlations(frame, numbers):
         if verdicts[earlier] == verdicts[later] == "keep" and abs(correlation or 0) > max_correlation:
             verdicts[later], partners[later] = "collinear", earlier
     return [(name, facts[name].null_count, verdicts[name], partners.get(name)) for name in columns]

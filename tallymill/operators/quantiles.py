@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.joins import lookup_join
 from tallymill.operators.ordering import with_running_total
+from tallymill.sources.scratch import durable
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 FENCE_REACH = 1.5
@@ -23,7 +24,7 @@ def value_counts(frame: DataFrame, by: Sequence[str], value: Column) -> DataFram
 
 
 def summarise_counts(counts: DataFrame, by: Sequence[str], rule: str = "linear") -> DataFrame:
-    """``value_count``, ``mean``, ``minimum``, ``q1``, ``median``, ``q3`` and ``maximum`` from value counts.
+    """Per group of value counts: ``value_count``, ``null_count``, ``mean``, sample ``stddev``, extremes and quartiles.
 
     A quartile lies at 0-based position q × (n − 1). Between two values, the ``"linear"`` rule interpolates and the
     ``"midpoint"`` rule takes their mean.
@@ -31,7 +32,8 @@ def summarise_counts(counts: DataFrame, by: Sequence[str], rule: str = "linear")
     if rule not in ("linear", "midpoint"):
         raise ValueError("rule must be 'linear' or 'midpoint'")
     value, frequency = F.col("value"), F.col("frequency")
-    ranked = with_running_total(counts.where(value.isNotNull()), by, [value], frequency, "_through", "_rows")
+    present = F.when(value.isNotNull(), frequency).otherwise(0)
+    ranked = with_running_total(counts, by, [value], present, "_through", _rows=present, _sum=value * frequency)
 
     def quartile(probability: float) -> Column:
         position = (F.col("_rows") - 1) * probability
@@ -40,10 +42,13 @@ def summarise_counts(counts: DataFrame, by: Sequence[str], rule: str = "linear")
             return (lower + upper) / 2
         return lower + F.max(position - F.floor(position)) * (upper - lower)
 
-    mean = F.sum(value * frequency) / F.sum(frequency)
+    mean, varies = F.try_divide("_sum", "_rows"), F.max(value) > F.min(value)
+    squares = F.when(varies, F.sum(frequency * (value - mean) ** 2)).otherwise(0.0)
     return ranked.groupBy(*by).agg(
-        F.sum(frequency).alias("value_count"),
-        F.greatest(F.min(value), F.least(F.max(value), mean)).alias("mean"),
+        F.sum(present).alias("value_count"),
+        F.sum(frequency - present).alias("null_count"),
+        F.when(varies, F.max(mean)).otherwise(F.min(value)).alias("mean"),
+        F.when(F.sum(present) > 1, F.sqrt(squares / (F.sum(present) - 1))).alias("stddev"),
         F.min(value).alias("minimum"),
         *[quartile(probability).alias(name) for name, probability in QUARTILES.items()],
         F.max(value).alias("maximum"),
@@ -51,25 +56,32 @@ def summarise_counts(counts: DataFrame, by: Sequence[str], rule: str = "linear")
 
 
 def against_summary(counts: DataFrame, by: Sequence[str], rule: str = "linear") -> GroupedData:
-    """The counts grouped under their summary, for figures that need it first, such as deviations and outliers.
+    """The counts grouped under their summary, for figures that need it first, such as outliers.
 
-    ``counts`` is read twice, so pass a checkpoint. Group keys must not be null.
+    Group keys must not be null.
     """
+    counts = durable(counts)
     summary = summarise_counts(counts, by, rule)
     return lookup_join(counts, summary, by, "left").groupBy(*summary.columns)
 
 
+def equal_frequency_bins(counts: DataFrame, by: Sequence[str], bins: int) -> DataFrame:
+    """The ``lowest`` and ``highest`` value in each of at most ``bins`` bins of about equal rows per group.
+
+    A group with no more distinct values than that gets a bin for each.
+    """
+    frequency = F.col("frequency")
+    ranked = with_running_total(counts, by, ["value"], frequency, "_through", _rows=frequency, _values=F.lit(1))
+    by_middle_row = F.floor((F.col("_through") - frequency / 2) * bins / F.col("_rows"))
+    place = F.when(F.col("_values") <= bins, F.col("_through")).otherwise(by_middle_row).alias("_bin")
+    return ranked.groupBy(*by, place).agg(F.min("value").alias("lowest"), F.max("value").alias("highest")).drop("_bin")
+
+
 def rows_where(condition: Column) -> Column:
     """Aggregate over value counts: how many rows meet ``condition``."""
     return F.sum(F.when(condition, F.col("frequency")).otherwise(0))
 
 
-def sample_deviation() -> Column:
-    """Aggregate for ``against_summary``: the sample standard deviation, null below two values."""
-    squares = F.sum(F.col("frequency") * (F.col("value") - F.col("mean")) ** 2)
-    return F.sqrt(F.try_divide(squares, F.col("value_count") - 1))
-
-
 def fences() -> tuple[Column, Column]:
     """The lower and upper interquartile fence of a summary row."""
     reach = FENCE_REACH * (F.col("q3") - F.col("q1"))

@@ -4,6 +4,8 @@ A message counts once for every user row of its id. The user table has no constr
 into counts per id; multiplying by those counts gives the same totals without multiplying rows.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,9 +25,9 @@ _JSON_SPACE = " \t\r\n"
 
 
 def _object_text(value: Column) -> Column:
-    """The payload if it is enclosed in braces. Spark's parser would overlook text after the object."""
-    text = F.btrim(value.cast("string"), F.lit(_JSON_SPACE))
-    return F.when(text.like("{%}"), text)
+    """The payload if it ends like a JSON object. Spark's parser would overlook text after the object."""
+    text = value.cast("string")
+    return F.when(F.rtrim(text, F.lit(_JSON_SPACE)).endswith("}"), text)
 
 
 def decode_messages(records: DataFrame) -> DataFrame:
@@ -54,17 +56,18 @@ def enrich_messages(messages: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def window_totals(messages: DataFrame, users: DataFrame, length: str = WINDOW) -> DataFrame:
-    """Bytes of known users per window by user, by antenna and by app, all in one aggregation."""
-    return _totals(messages, users, ("id", "antenna_id", "app"), length)
+    """Bytes of known users per window by user, by antenna and by app."""
+    return _totals(messages, _accounts(users, "id"), ("id", "antenna_id", "app"), length).drop("quota")
 
 
-def hourly_totals(messages: DataFrame, users: DataFrame, usage: DataFrame | None = None) -> DataFrame:
-    """Bytes of known users per hour by antenna and by email. Pass ``usage`` if ``email_usage`` is at hand."""
-    usage = email_usage(messages, users) if usage is None else usage
-    by_email = usage.select(
-        "timestamp", F.col("email").alias("id"), F.col("usage").alias("value"), F.lit(TOTAL_TYPES["email"]).alias("type")
-    )
-    return _totals(messages, users, ("antenna_id",), HOUR).unionByName(by_email)
+def hourly_report(messages: DataFrame, users: DataFrame) -> DataFrame:
+    """Bytes of known users per hour by antenna and by email, with the mean ``quota`` over the messages behind each."""
+    return _totals(messages, _accounts(users, "id", "email"), ("antenna_id", "email"), HOUR)
+
+
+def hourly_totals(messages: DataFrame, users: DataFrame) -> DataFrame:
+    """Bytes of known users per hour by antenna and by email."""
+    return hourly_report(messages, users).drop("quota")
 
 
 def antenna_activity(messages: DataFrame, length: str = WINDOW) -> DataFrame:
@@ -77,29 +80,22 @@ def antenna_activity(messages: DataFrame, length: str = WINDOW) -> DataFrame:
     )
 
 
-def email_usage(messages: DataFrame, users: DataFrame) -> DataFrame:
-    """Bytes used per hour and email, with the mean quota over the email's messages."""
-    accounts = users.groupBy("id", "email").agg(
-        F.count("*").alias("copies"),
-        F.count("quota").alias("quota_count"),
-        F.sum(F.col("quota").cast("double")).alias("quota_sum"),
-    )
-    hour = F.window("timestamp", HOUR)
+def quota_breaches(messages: DataFrame, users: DataFrame) -> DataFrame:
+    """The hours in which an email's ``usage`` lies strictly above the mean ``quota`` over its messages."""
+    accounts = _accounts(users, "id", "email")
     if messages.isStreaming:
-        sent = lookup_join(messages, accounts, "id").withColumn("messages", F.lit(1))
-        hours = _event_timed(sent).groupBy(hour, "email")
-    else:
-        sent = messages.groupBy(hour, "id").agg(F.sum("bytes").alias("bytes"), F.count("*").alias("messages"))
-        hours = sent.join(accounts, "id").groupBy("window", "email")
-    quota_sum, quota_count = (F.sum(F.col(name) * F.col("messages")) for name in ("quota_sum", "quota_count"))
-    return hours.agg(
-        F.sum(F.col("bytes") * F.col("copies")).alias("usage"), F.try_divide(quota_sum, quota_count).alias("quota")
-    ).select("email", "usage", "quota", F.col("window.start").alias("timestamp"))
+        return over_quota(_totals(messages, accounts, ("email",), HOUR))
+    # Stored messages are summed per user first, so the busiest user brings one row per hour to the join.
+    sent = messages.groupBy(F.window("timestamp", HOUR), "id").agg(
+        F.sum("bytes").alias("bytes"), F.count("*").alias("messages")
+    )
+    return over_quota(_sum_by(sent.join(accounts, "id"), F.col("window"), ("email",)))
 
 
-def over_quota(usage: DataFrame) -> DataFrame:
-    """The rows of ``email_usage`` that lie strictly above their quota."""
-    return usage.where(F.col("usage") > F.col("quota"))
+def over_quota(report: DataFrame) -> DataFrame:
+    """``(email, usage, quota, timestamp)`` of the emails that an ``hourly_report`` shows strictly above their quota."""
+    over = report.where((F.col("type") == TOTAL_TYPES["email"]) & (F.col("value") > F.col("quota")))
+    return over.select(F.col("id").alias("email"), F.col("value").alias("usage"), "quota", "timestamp")
 
 
 def _event_timed(messages: DataFrame) -> DataFrame:
@@ -107,13 +103,24 @@ def _event_timed(messages: DataFrame) -> DataFrame:
     return timed.withWatermark("timestamp", ALLOWED_LATENESS) if messages.isStreaming else timed
 
 
-def _totals(messages: DataFrame, users: DataFrame, keys: tuple[str, ...], length: str) -> DataFrame:
-    paired = lookup_join(messages, users.groupBy("id").agg(F.count("*").alias("copies")), "id")
-    keyed = F.array(*[F.struct(F.lit(TOTAL_TYPES[key]).alias("type"), F.col(key).alias("id")) for key in keys])
-    return (
-        _event_timed(paired)
-        .select("timestamp", (F.col("bytes") * F.col("copies")).alias("bytes"), F.inline(keyed))
-        .groupBy(F.window("timestamp", length), "type", "id")
-        .agg(F.sum("bytes").alias("value"))
-        .select(F.col("window.start").alias("timestamp"), "id", "value", "type")
+def _accounts(users: DataFrame, *keys: str) -> DataFrame:
+    return users.groupBy(*keys).agg(
+        F.count("*").alias("copies"),
+        F.count("quota").alias("quota_count"),
+        F.sum(F.col("quota").cast("double")).alias("quota_sum"),
+    )
+
+
+def _totals(messages: DataFrame, accounts: DataFrame, keys: Sequence[str], length: str) -> DataFrame:
+    paired = lookup_join(messages, accounts, "id").withColumn("messages", F.lit(1))
+    return _sum_by(_event_timed(paired), F.window("timestamp", length), keys)
+
+
+def _sum_by(paired: DataFrame, window: Column, keys: Sequence[str]) -> DataFrame:
+    """The totals by each of the ``keys`` in a single aggregation: one scan, one shuffle and one state store."""
+    labels = F.array(*[F.struct(F.lit(TOTAL_TYPES[key]).alias("type"), F.col(key).alias("_key")) for key in keys])
+    quota_sum, quota_count = (F.sum(F.col(name) * F.col("messages")) for name in ("quota_sum", "quota_count"))
+    totals = paired.select("*", F.inline(labels)).groupBy(window, "type", "_key").agg(
+        F.sum(F.col("bytes") * F.col("copies")).alias("value"), F.try_divide(quota_sum, quota_count).alias("quota")
     )
+    return totals.selectExpr("window.start AS timestamp", "_key AS id", "value", "type", "quota")

@@ -12,6 +12,7 @@ from tallymill.operators.neighbours import nearest_neighbours
 from tallymill.operators.ordering import top_rows
 from tallymill.plans.flat_sizes import SIZE, VARIABLES, fill_sizes, fit_size_model, read_flats
 from tallymill.sources.inline import inline_frame
+from tallymill.sources.scratch import durable
 
 DESCRIBED_FLAT = {
     "accommodates": 6,
@@ -36,7 +37,7 @@ def similar_flats_job(
     if undescribed:
         raise ValueError(f"the described flat lacks: {', '.join(undescribed)}")
     city_flats = read_flats(spark, tables)
-    candidates = complete_rows(fill_sizes(city_flats, fit_size_model(city_flats)), VARIABLES)
+    candidates = durable(complete_rows(fill_sizes(city_flats, fit_size_model(city_flats)), VARIABLES))
     components = PrincipalComponents.fit(candidates, VARIABLES)
     distances = candidates.where(F.lit(components.count >= 2)).select(
         "id", "neighbourhood", SIZE, components.distance_to(described).alias("distance")

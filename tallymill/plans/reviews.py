@@ -98,7 +98,7 @@ def review_balanced_sample(spark: SparkSession, tables: str, size: int = SAMPLE_
 
 def review_text_normalisation(spark: SparkSession, tables: str) -> DataFrame:
     """Review texts in lower case, without links, punctuation and stop words, and with nouns in their base form."""
-    plain = text.stripped_words(text.without_links(F.lower(_text())), r"a-z0-9\-")
+    plain = text.stripped_words(text.without_links(F.lower(_text())), text.LETTERS_AND_DIGITS + "-")
     documents = read_reviews(spark, tables).select(KEY, _text().isNotNull().alias("has_text"), plain.alias("words"))
     nouns = read_table(spark, tables, "word_lemmas").where("pos = 'n'").select("token", "lemma")
     cleaned = words.replace_words(_without_stop_words(documents, tables), KEY, nouns)

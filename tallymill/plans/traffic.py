@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators import traffic
-from tallymill.operators.parallel import concurrently
+from tallymill.operators.parallel import concurrently, spread
 from tallymill.sources import archive
 from tallymill.sources.archive import HOUR_FOLDERS, MESSAGE_FIELDS
 from tallymill.sources.scratch import durable, new_folder
@@ -28,9 +28,8 @@ def run_hourly_job(
     if copy_folder.rstrip("/") == archive_folder.rstrip("/"):
         raise ValueError("the hour cannot be copied into the archive it is read from")
     messages = archive.in_hours(archive.read_archive(users.sparkSession, archive_folder), [hour])
-    usage = durable(traffic.email_usage(messages, users))
-    hour_totals = durable(traffic.hourly_totals(messages, users, usage))
-    over = traffic.over_quota(usage)
+    report = durable(traffic.hourly_report(messages, users))
+    hour_totals, over = report.drop("quota"), traffic.over_quota(report)
     writes = [
         lambda: totals.replace_hours(hour_totals, [hour]),
         lambda: breaches.replace_hours(over, [hour]),
@@ -80,7 +79,7 @@ def traffic_store_provisioning(spark: SparkSession, tables: str) -> DataFrame:
 def antenna_message_validation(spark: SparkSession, tables: str) -> DataFrame:
     """Every raw message decoded and marked valid, incomplete or unreadable."""
     store = open_store(spark, new_folder(spark, "store"))
-    records = read_table(spark, tables, "antenna_messages")
+    records = spread(read_table(spark, tables, "antenna_messages"), "message_id")
     return run_validation(records, store.table("metadata"), store.table("quarantine", QUARANTINE))
 
 
@@ -93,7 +92,7 @@ def antenna_hourly_backfill(spark: SparkSession, tables: str) -> DataFrame:
 
 def user_quota_breaches(spark: SparkSession, tables: str) -> DataFrame:
     """Every archived hour in which an email used more bytes than its quota."""
-    return traffic.over_quota(traffic.email_usage(*_archive_and_users(spark, tables)))
+    return traffic.quota_breaches(*_archive_and_users(spark, tables))
 
 
 def antenna_window_totals_replay(spark: SparkSession, tables: str) -> DataFrame:

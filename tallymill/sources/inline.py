@@ -17,5 +17,5 @@ def arrow_batch(rows: Iterable[Sequence], schema: pa.Schema) -> pa.RecordBatch:
 
 
 def inline_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """Hand the rows over as Arrow, so that they become a literal relation and need no Python worker."""
-    return spark.createDataFrame(pa.Table.from_batches([arrow_batch(rows, arrow_schema(schema))]))
+    """Hand the rows over as Arrow, so that they need no Python worker, and keep them in one task and one file."""
+    return spark.createDataFrame(pa.Table.from_batches([arrow_batch(rows, arrow_schema(schema))])).coalesce(1)

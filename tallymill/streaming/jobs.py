@@ -82,7 +82,7 @@ def run_quota_alerts(
 
     for table in alerts:
         table.create_if_absent()
-    breaches = traffic.over_quota(traffic.email_usage(traffic.decode_messages(records), users.read()))
+    breaches = traffic.quota_breaches(traffic.decode_messages(records), users.read())
     run_sinks({"alerts": _each_batch(breaches, publish)}, checkpoint, trigger_interval)
 
 

@@ -82,7 +82,7 @@ def test_binary_payloads_are_parsed_once(spark, users):
 
 
 def test_quota_is_the_mean_over_messages_and_must_be_exceeded(messages, users):
-    assert_rows(traffic.over_quota(traffic.email_usage(messages, users)), [("shared", 21, 61 / 3, ONE)])
+    assert_rows(traffic.quota_breaches(messages, users), [("shared", 21, 61 / 3, ONE)])
 
 
 def test_backfill_ignores_the_session_time_zone_and_reruns(spark, tmp_path, messages, users, either_join):
