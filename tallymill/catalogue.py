@@ -48,6 +48,8 @@ _REPORTS = (
     areas.priciest_areas_size_anova,
     areas.three_bedroom_share_test,
     areas.area_density_curves,
+    areas.area_size_density_curves,
+    areas.area_bedroom_price_boxes,
     areas.area_correlation_matrices,
     areas.area_price_regression,
     areas.price_stepwise_selection,
@@ -58,6 +60,7 @@ _REPORTS = (
     flat_sizes.area_cluster_silhouette,
     flat_sizes.size_stepwise_selection,
     flat_sizes.size_gaussian_model,
+    flat_sizes.size_cluster_model,
     flat_sizes.size_holdout_residuals,
     flat_sizes.size_what_if_scoring,
     flat_similarity.similar_flats_job,
@@ -99,10 +102,12 @@ _REPORTS = (
     review_models.review_sentiment_scores,
     review_models.review_sequence_sentiment_job,
     review_models.review_word_vectors,
+    review_models.review_learnt_vectors,
     pages.page_text_tokens,
     pages.page_similarity_job,
     pages.similar_page_pairs,
     pages.similar_page_pairs_approximate,
+    pages.similar_page_word_vectors,
 )
 
 REPORTS = {report.__name__: report for report in _REPORTS}

@@ -10,7 +10,17 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.catalogue import REPORTS
-from tallymill.plans import areas, flat_sizes, houses, listings, price_features, price_models, review_models, reviews, traffic
+from tallymill.plans import (
+    areas,
+    flat_sizes,
+    houses,
+    listings,
+    price_features,
+    price_models,
+    review_models,
+    reviews,
+    traffic,
+)
 from tallymill.session import build_session
 from tallymill.sources.archive import read_archive
 from tallymill.sources.store import STANDARD_TABLES, USER_TABLE, Store, Table, open_store, provision
@@ -34,6 +44,7 @@ OPTIONS = {
     "--source": {"required": True, "help": "kafka://HOST:PORT[,HOST:PORT]/TOPIC, or a folder of arriving records"},
     "--checkpoint": {"required": True, "help": "folder that lets the stream resume"},
     "--every": {"help": 'trigger interval such as "30 seconds"; without it, the backlog is worked off once'},
+    "--sink": {"required": True, "help": "folder that the stream appends Parquet files to"},
     "--archive": {"required": True, "help": "folder of the message archive"},
     "--hour": {"required": True, "type": datetime.datetime.fromisoformat, "help": "such as 2022-02-27T01:00Z"},
     "--copy-to": {"required": True, "help": "folder that receives the hour's raw rows"},
@@ -47,6 +58,8 @@ COMMANDS: dict[Command, Sequence[str]] = {}
 
 
 def command(*options: str) -> Callable[[Command], Command]:
+    """Make a function the subcommand of its name, with the given ``OPTIONS`` and its docstring as help."""
+
     def register(run: Command) -> Command:
         COMMANDS[run] = options
         return run
@@ -84,6 +97,31 @@ def stream_alerts(spark, args):
     jobs.run_quota_alerts(_topic(spark, args), _users(spark, args), [alerts], args.checkpoint, args.every)
 
 
+@command("--source", "--checkpoint", "--every", "--archive")
+def stream_archive(spark, args):
+    """File every message in hourly folders."""
+    jobs.run_archiver(_topic(spark, args), args.archive, args.checkpoint, args.every)
+
+
+@command("--source", "--checkpoint", "--every", "--sink")
+def stream_antennas(spark, args):
+    """Write each antenna's 90-second totals as their windows close."""
+    jobs.run_antenna_activity(_topic(spark, args), args.sink, args.checkpoint, args.every)
+
+
+@command(*_STREAM, "--every", "--sink")
+def stream_enriched(spark, args):
+    """Write the messages of known users with their name, email and quota."""
+    jobs.run_enrichment(_topic(spark, args), _users(spark, args), args.sink, args.checkpoint, args.every)
+
+
+@command("--tables", "--store", "--connection")
+def validate_messages(spark, args):
+    """Add the valid raw messages to the table metadata, and the others to the table quarantine."""
+    store, records = _store(spark, args), read_table(spark, args.tables, "antenna_messages")
+    traffic.run_validation(records, store.table("metadata"), store.table("quarantine", traffic.QUARANTINE))
+
+
 @command(*_STREAM, "--hourly-table", "--archive")
 def catch_up(spark, args):
     """Archive the backlog and report afresh the hours it touched."""

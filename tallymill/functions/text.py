@@ -45,11 +45,6 @@ def _words_of(text: Column, alphabet: str, filler: str) -> Column:
     return F.array_remove(F.split(F.lower(kept), " "), "")
 
 
-def short_key(text: Column) -> Column:
-    """The text itself, or its SHA-256 digest if that is shorter. Use it to group by texts that need not be shown."""
-    return F.when(F.octet_length(text) < 64, text).otherwise(F.sha2(text, 256))
-
-
 def ascii_words(text: Column, alphabet: str = LETTERS) -> Column:
     """The runs of the ASCII characters in ``alphabet``, lower-cased; any other character separates words."""
     return _words_of(text, alphabet, " ")
@@ -97,19 +92,19 @@ def token_set(tokens: Column) -> Column:
 
 
 def presence_vectors(left: Column, right: Column) -> Column:
-    """Two token lists as binary vectors over their union: a struct of ``words``, ``left`` and ``right``."""
-
-    def flags(words: Column, tokens: Column) -> Column:
-        return F.transform(words, lambda word: F.array_contains(tokens, word).cast("int"))
-
-    def over_union(lists: Column) -> Column:
-        def vectors(words: Column) -> Column:
-            in_left, in_right = flags(words, lists[0]), flags(words, lists[1])
-            return F.struct(words.alias("words"), in_left.alias("left"), in_right.alias("right"))
-
-        return _once(token_set(F.flatten(lists)), vectors)
-
-    return _once(F.array(left, right), over_union)
+    """Two token lists as binary vectors over their sorted union: a struct of ``words``, ``left`` and ``right``."""
+
+    def flagged(words: Column, in_left: int, in_right: int) -> Column:
+        flags = F.lit(in_left).alias("left"), F.lit(in_right).alias("right")
+        return F.transform(words, lambda word: F.struct(word.alias("words"), *flags))
+
+    union = F.concat(
+        flagged(F.array_intersect(left, right), 1, 1),
+        flagged(F.array_except(left, right), 1, 0),
+        flagged(F.array_except(right, left), 0, 1),
+    )
+    names = ("words", "left", "right")
+    return _once(F.sort_array(union), lambda entries: F.struct(*[entries[name].alias(name) for name in names]))
 
 
 def count_terms(words: Column) -> Column:

@@ -5,49 +5,72 @@ So the model is one row per term, and neither it nor the matrix is ever made den
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import lookup_join
+from tallymill.operators.joins import Lookup, vocabulary_join
 from tallymill.sources.scratch import durable
 
+CLASSES = (0, 1)
 # Every variance grows by this share of the largest one, so that none is zero.
 VARIANCE_SMOOTHING = 1e-9
 
 
 @dataclass(frozen=True)
 class GaussianBayes:
-    terms: DataFrame
+    """``terms`` holds the ``quadratic`` and ``linear`` weight of each term; ``bias`` scores a document without any."""
+
+    terms: Lookup
     bias: float
 
     @classmethod
     def fit(cls, documents: DataFrame, cells: DataFrame, label: str, value: str) -> "GaussianBayes":
         """``documents`` are all training documents, also those without cells; both frames carry the 0/1 ``label``."""
-        sizes = documents.agg(*[F.count_if(F.col(label) == which) for which in (0, 1)]).first()
-
-        def distribution(present: Column, count: int) -> Column:
-            """Mean and variance over ``count`` documents, those without the term counting as 0."""
-            share, mean = F.count(present) / max(count, 1), F.zeroifnull(F.avg(present))
-            variance = share * (F.zeroifnull(F.var_pop(present)) + (1 - share) * mean * mean)
-            return F.struct((share * mean).alias("mean"), variance.alias("variance"))
-
-        in_class = [distribution(F.when(F.col(label) == which, F.col(value)), sizes[which]) for which in (0, 1)]
-        overall = distribution(F.col(value), sum(sizes))
-        terms = durable(cells.groupBy("term").agg(in_class[0].alias("c0"), in_class[1].alias("c1"), overall.alias("both")))
-        smoothing = VARIANCE_SMOOTHING * (terms.agg(F.max("both.variance")).first()[0] or 1.0)
-
-        m0, m1 = F.col("c0.mean"), F.col("c1.mean")
-        v0, v1 = F.col("c0.variance") + smoothing, F.col("c1.variance") + smoothing
-        when_absent = terms.agg(F.sum((F.log(v0 / v1) + m0 * m0 / v0 - m1 * m1 / v1) / 2)).first()[0] or 0.0
-        prior = math.log(sizes[1] / sizes[0]) if all(sizes) else math.inf if sizes[1] else -math.inf
-        weights = terms.select("term", ((1 / v0 - 1 / v1) / 2).alias("quadratic"), (m1 / v1 - m0 / v0).alias("linear"))
-        return cls(weights, prior + when_absent)
+        sizes = documents.agg(*[F.count_if(F.col(label) == which) for which in CLASSES]).first()
+        terms = durable(_class_distributions(cells, label, value, sizes))
+        smoothing = VARIANCE_SMOOTHING * (_largest_variance(terms, sizes) or 1.0)
+
+        mean0, mean1 = F.col("mean0"), F.col("mean1")
+        variance0, variance1 = F.col("variance0") + smoothing, F.col("variance1") + smoothing
+        when_absent = (F.log(variance0 / variance1) + mean0 * mean0 / variance0 - mean1 * mean1 / variance1) / 2
+        weights = terms.select(
+            "term",
+            ((1 / variance0 - 1 / variance1) / 2).alias("quadratic"),
+            (mean1 / variance1 - mean0 / variance0).alias("linear"),
+        )
+        return cls(Lookup.measured(weights), _prior_log_odds(sizes) + (terms.agg(F.sum(when_absent)).first()[0] or 0.0))
 
     def score(self, documents: DataFrame, cells: DataFrame, key: str, value: str) -> DataFrame:
-        """Add the ``log_odds`` and the ``probability`` of class 1 to each document."""
+        """Add the ``log_odds`` and the ``probability`` of class 1 to each document. Unknown terms count for nothing."""
         evidence = F.sum(F.col(value) * (F.col("quadratic") * F.col(value) + F.col("linear")))
-        sums = lookup_join(cells, self.terms, "term").groupBy(key).agg(evidence.alias("log_odds"))
+        sums = vocabulary_join(cells, self.terms, "term").groupBy(key).agg(evidence.alias("log_odds"))
         scored = documents.join(sums, key, "left").withColumn("log_odds", F.zeroifnull("log_odds") + self.bias)
         return scored.withColumn("probability", 1 / (1 + F.exp(-F.col("log_odds"))))
+
+
+def _class_distributions(cells: DataFrame, label: str, value: str, sizes: Sequence[int]) -> DataFrame:
+    """Each term's mean and variance over all documents of either class, those without the term counting as 0."""
+    figures = []
+    for which in CLASSES:
+        present = F.when(F.col(label) == which, F.col(value))
+        share, mean = F.count(present) / max(sizes[which], 1), F.zeroifnull(F.avg(present))
+        variance = share * (F.zeroifnull(F.var_pop(present)) + (1 - share) * mean * mean)
+        figures += [(share * mean).alias(f"mean{which}"), variance.alias(f"variance{which}")]
+    return cells.groupBy("term").agg(*figures)
+
+
+def _largest_variance(terms: DataFrame, sizes: Sequence[int]) -> float | None:
+    """Over both classes together: the variance within them plus the variance between them."""
+    share0, share1 = (size / max(sum(sizes), 1) for size in sizes)
+    within = share0 * F.col("variance0") + share1 * F.col("variance1")
+    between = share0 * share1 * (F.col("mean1") - F.col("mean0")) ** 2
+    return terms.agg(F.max(within + between)).first()[0]
+
+
+def _prior_log_odds(sizes: Sequence[int]) -> float:
+    if all(sizes):
+        return math.log(sizes[1] / sizes[0])
+    return math.inf if sizes[1] else -math.inf

@@ -4,7 +4,7 @@ MLlib shuffles a full histogram for every node, and a deep ensemble has a millio
 *crowded* nodes are split from histograms that Spark sums over all partitions. Once the rows of a node fit a task they
 are shuffled to one, which grows the whole subtree. Both ways use all rows and find the same splits.
 
-The root is node 1, and node k leads to 2k and 2k + 1. A *cut* is feature × BINS + the last bin that goes left.
+The root is node 1, and node k leads to 2k and 2k + 1.
 """
 
 import itertools
@@ -18,21 +18,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.arrays import row_matrix
+from tallymill.models.splits import BINS, Histograms, best_splits, goes_right, histograms_of
 from tallymill.operators import quantiles
 from tallymill.operators.columns import melt, stack_rows
 from tallymill.operators.parallel import shuffle_width
 from tallymill.sources.scratch import durable
 
-BINS = 32
 # The most rows that one task grows a subtree on; they take about 50 MB.
 TASK_ROWS = 500_000
 
 _BATCHES_AT_ONCE = 25
+_NODES_PER_GROUP = 256
 _POISSON_CDF = np.cumsum([1 / math.e / math.factorial(draws) for draws in range(16)])
+_HISTOGRAMS = "tree bigint, node bigint, cut bigint, weight double, total double"
 _NODES = """
-    tree bigint, node bigint, cut bigint, threshold double, row_count double, left_count double, prediction double
+    tree bigint, node bigint, threshold double, cut bigint, row_count double, left_count double, prediction double
 """
-_HISTOGRAMS = "tree bigint, node bigint, cut bigint, weight double, total double"
 
 
 def grow_bagged_trees(
@@ -51,8 +52,7 @@ def grow_bagged_trees(
         F.col(label).cast("double").alias("label"),
         F.array(*features).cast("array<double>").alias("values"),
     )
-    roots = np.tile([False, train.count() > task_rows], (trees, 1))
-    tops = _TreeTops(_thresholds(train, features), depth, np.full(roots.shape, -1, np.int32), roots)
+    tops = _TreeTops.roots(trees, depth, _thresholds(train, features), are_crowded=train.count() > task_rows)
     levels = []
     while tops.has_crowded_tips:
         levels.append(durable(_split_crowded_tips(rows, tops)))
@@ -71,24 +71,35 @@ def grow_bagged_trees(
 
 def _thresholds(train: DataFrame, features: Sequence[str]) -> np.ndarray:
     """Per feature, the upper bound of each bin: midway to the next bin, or infinite from the last one on."""
-    counts = quantiles.value_counts(melt(train, features, "double"), ["column_name"], F.col("value"))
-    bins = sorted(quantiles.equal_frequency_bins(counts, ["column_name"], BINS).collect())
+    counts = quantiles.value_counts(melt(train, features, "double"), ["position"], F.col("value"))
+    bins = sorted(quantiles.equal_frequency_bins(counts, ["position"], BINS).collect())
     thresholds = np.full((len(features), BINS), np.inf)
-    for name, own in itertools.groupby(bins, lambda row: row.column_name):
+    for feature, own in itertools.groupby(bins, lambda row: row.position):
         bounds = [(below.highest + above.lowest) / 2 for below, above in itertools.pairwise(own)]
-        thresholds[features.index(name), : len(bounds)] = bounds
+        thresholds[feature, : len(bounds)] = bounds
     return thresholds
 
 
 @dataclass(frozen=True)
 class _TreeTops:
-    """The levels split so far: by tree and node, its cut (or -1) and whether it is too crowded for one task."""
+    """The levels split so far: by tree and node, its cut (or -1) and whether it is too crowded for one task.
+
+    The nodes of the last level are the *tips*.
+    """
 
     thresholds: np.ndarray
     depth: int
     cuts: np.ndarray
     crowded: np.ndarray
 
+    @classmethod
+    def roots(cls, trees: int, depth: int, thresholds: np.ndarray, are_crowded: bool) -> "_TreeTops":
+        return cls(thresholds, depth, np.full((trees, 2), -1, np.int32), np.tile([False, are_crowded], (trees, 1)))
+
+    @property
+    def tree_count(self) -> int:
+        return len(self.cuts)
+
     @property
     def first_tip(self) -> int:
         return self.cuts.shape[1] // 2
@@ -111,6 +122,7 @@ class _TreeTops:
         return replace(self, cuts=cuts, crowded=crowded)
 
     def binned(self, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        """Blocks of ``row_type`` records."""
         for table in map(pa.Table.from_batches, itertools.batched(batches, _BATCHES_AT_ONCE)):
             rows = np.empty(len(table), self.row_type)
             rows["ticket"], rows["label"] = table["ticket"].to_numpy(), table["label"].to_numpy()
@@ -122,35 +134,19 @@ class _TreeTops:
         nodes = np.ones(len(rows), int)
         for _ in range(self.first_tip.bit_length() - 1):
             cuts = self.cuts[tree, nodes]
-            nodes = np.where(cuts < 0, nodes, 2 * nodes + _goes_right(rows["bins"].T, cuts))
+            nodes = np.where(cuts < 0, nodes, 2 * nodes + goes_right(rows["bins"].T, cuts))
         return nodes
 
-    def best_splits(self, tree: int, nodes: np.ndarray, histograms: Sequence[np.ndarray]) -> dict[str, np.ndarray]:
-        """Describe each of the ``nodes``, with the cut that lowers its squared error most."""
-        place, cut, weight, total = histograms
-        count, label_sum = (np.bincount(place[cut < BINS], sums[cut < BINS]) for sums in (weight, total))
-        mean = label_sum / count
-        # The deviations from a node's mean cancel within each feature, so one running sum restarts by itself.
-        left_excess = np.cumsum(total - weight * mean[place])
-        left = np.cumsum(weight) - cut // BINS * count.sum() - (np.cumsum(count) - count)[place]
-        right = count[place] - left
+    def may_split(self, nodes: np.ndarray) -> np.ndarray:
+        return nodes < 2**self.depth
+
+    def describe(self, tree: int, nodes: np.ndarray, histograms: Histograms) -> dict[str, np.ndarray]:
+        """The columns of ``_NODES`` for some nodes of one tree."""
         # Small nodes have many equally good cuts. Each tree has its own slight preference among them.
         preference = 1 + 1e-6 * np.random.default_rng(tree).random(self.thresholds.size)
-        gain = left_excess**2 / np.maximum(left * right, 1) * preference[cut] * (right > 0)
-        best = np.where(nodes < 2**self.depth, (1e-9 * np.abs(total / weight).max()) ** 2, np.inf)
-        np.maximum.at(best, place, gain)
-        winners = np.flatnonzero((gain == best[place]) & (gain > 0))
-        cuts, left_count = np.full(len(nodes), -1), np.zeros(len(nodes))
-        cuts[place[winners]], left_count[place[winners]] = cut[winners], left[winners]
-        return {
-            "tree": np.full(len(nodes), tree),
-            "node": nodes,
-            "cut": cuts,
-            "threshold": self.thresholds.ravel()[cuts],
-            "row_count": count,
-            "left_count": left_count,
-            "prediction": mean,
-        }
+        splits = best_splits(histograms, self.may_split(nodes), preference)
+        threshold = self.thresholds.ravel()[splits.cut]
+        return {"tree": np.full(len(nodes), tree), "node": nodes, "threshold": threshold, **splits._asdict()}
 
 
 def _split_crowded_tips(rows: DataFrame, tops: _TreeTops) -> DataFrame:
@@ -158,12 +154,12 @@ def _split_crowded_tips(rows: DataFrame, tops: _TreeTops) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in tops.binned(batches):
-            for tree in range(len(tops.cuts)):
+            for tree in range(tops.tree_count):
                 reached, draws = tops.nodes_reached(tree, block), _draws(block, tree)
                 used = tops.crowded[tree, reached] & (reached >= tops.first_tip) & (draws > 0)
                 if used.any():
                     nodes, places = np.unique(reached[used], return_inverse=True)
-                    place, *cells = _histograms(block["bins"][used].T, block["label"][used], draws[used], places)
+                    place, *cells = histograms_of(block["bins"][used].T, block["label"][used], draws[used], places)
                     columns = [np.full(len(place), tree), nodes[place], *cells]
                     yield pa.record_batch(columns, ["tree", "node", "cut", "weight", "total"])
 
@@ -171,35 +167,32 @@ def _split_crowded_tips(rows: DataFrame, tops: _TreeTops) -> DataFrame:
         node, cut, weight, total = (cells[name].to_numpy() for name in ("node", "cut", "weight", "total"))
         nodes, place = np.unique(node, return_inverse=True)
         order = np.lexsort((cut, place, cut // BINS))
-        histograms = [column[order] for column in (place, cut, weight, total)]
-        return pa.table(tops.best_splits(cells["tree"][0].as_py(), nodes, histograms))
+        histograms = Histograms(place[order], cut[order], weight[order], total[order])
+        return pa.table(tops.describe(cells["tree"][0].as_py(), nodes, histograms))
 
     cells = rows.mapInArrow(count, _HISTOGRAMS).groupBy("tree", "node", "cut")
     summed = cells.agg(F.sum("weight").alias("weight"), F.sum("total").alias("total"))
-    return summed.groupBy("tree", F.expr("node DIV 256")).applyInArrow(split, _NODES)
+    return summed.groupBy("tree", F.expr(f"node DIV {_NODES_PER_GROUP}")).applyInArrow(split, _NODES)
 
 
 def _grow_subtrees(rows: DataFrame, tops: _TreeTops) -> DataFrame:
-    """Everything below the crowded nodes. If not even the roots are crowded, a lane of trees shares its rows."""
-    trees, width = len(tops.cuts), shuffle_width(rows)
-    lanes = trees if tops.crowded.any() else min(trees, width)
+    """Everything below the crowded nodes. The rows of a subtree travel to its task in *parcels* of packed records.
+
+    Each tree is a *lane* with its own parcels. If not even the roots are crowded, several trees share a lane.
+    """
+    trees, width = tops.tree_count, shuffle_width(rows)
+    lanes = trees if tops.crowded.any() else min(trees, width, rows.sparkSession.sparkContext.defaultParallelism)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in tops.binned(batches):
             for lane in range(lanes):
-                drawn = block[_draws(block, lane) > 0] if lanes == trees else block
-                reached = tops.nodes_reached(lane, drawn)
-                order = np.argsort(reached)
-                order = order[~tops.crowded[lane, reached[order]]]
-                if len(order):
-                    nodes, starts = np.unique(reached[order], return_index=True)
-                    parcels = [parcel.tobytes() for parcel in np.split(drawn[order], starts[1:])]
-                    yield pa.record_batch({"lane": np.full(len(nodes), lane), "node": nodes, "parcel": parcels})
+                yield from _parcels(tops, lane, block[_draws(block, lane) > 0] if lanes == trees else block)
 
     def grow(group: tuple[pa.Scalar, ...], parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, lane, root = (value.as_py() for value in group)
         packed = b"".join(parcel for batch in parcels for parcel in batch["parcel"].to_pylist())
         block = np.frombuffer(packed, tops.row_type)
+        # Parcels arrive in any order. Sorted, they give the same sums when a task is retried.
         block = block[np.argsort(block["ticket"])]
         for tree in range(lane, trees, lanes):
             if levels := list(_subtree_levels(tops, tree, root, block)):
@@ -210,17 +203,31 @@ def _grow_subtrees(rows: DataFrame, tops: _TreeTops) -> DataFrame:
     return parcels.repartitionById(width, "task").groupBy("task", "lane", "node").applyInArrow(grow, _NODES)
 
 
+def _parcels(tops: _TreeTops, lane: int, rows: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The rows packed by the node they reach, without those that end in a crowded leaf."""
+    reached = tops.nodes_reached(lane, rows)
+    order = np.argsort(reached)
+    order = order[~tops.crowded[lane, reached[order]]]
+    if len(order):
+        nodes, starts = np.unique(reached[order], return_index=True)
+        parcels = [parcel.tobytes() for parcel in np.split(rows[order], starts[1:])]
+        yield pa.record_batch({"lane": np.full(len(nodes), lane), "node": nodes, "parcel": parcels})
+
+
 def _subtree_levels(tops: _TreeTops, tree: int, root: int, rows: np.ndarray) -> Iterator[dict[str, np.ndarray]]:
+    """Grow a subtree level by level. Rows that reach a leaf take no part in the further levels."""
     draws = _draws(rows, tree)
     bins, labels, places, nodes = rows["bins"].T, rows["label"], np.zeros(len(rows), int), np.array([root])
     remaining = np.flatnonzero(draws)
     while len(remaining):
         bins, labels, draws, places = (column.take(remaining, axis=-1) for column in (bins, labels, draws, places))
-        level = tops.best_splits(tree, nodes, _histograms(bins, labels, draws, places))
+        # The deepest level needs counts and means only, which any one feature's histogram gives.
+        searched = bins if tops.may_split(nodes).any() else bins[:1]
+        level = tops.describe(tree, nodes, histograms_of(searched, labels, draws, places))
         yield level
         is_split = level["cut"] >= 0
         remaining = np.flatnonzero(is_split[places])
-        places = 2 * (np.cumsum(is_split) - 1)[places] + _goes_right(bins, level["cut"][places])
+        places = 2 * (np.cumsum(is_split) - 1)[places] + goes_right(bins, level["cut"][places])
         nodes = (2 * nodes[is_split, None] + [0, 1]).ravel()
 
 
@@ -228,19 +235,3 @@ def _draws(rows: np.ndarray, tree: int) -> np.ndarray:
     """How often each row is in the tree's resample: a Poisson draw that depends on the row's key and the tree alone."""
     multiplier = np.random.default_rng(tree).integers(2**64, dtype=np.uint64) | np.uint64(1)
     return np.searchsorted(_POISSON_CDF, rows["ticket"] * multiplier / 2.0**64).astype(float)
-
-
-def _goes_right(bins: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-    return bins[cuts // BINS, np.arange(len(cuts))] > cuts % BINS
-
-
-def _histograms(bins: np.ndarray, labels: np.ndarray, draws: np.ndarray, places: np.ndarray) -> list[np.ndarray]:
-    """Node place, cut, weight and label total of every occupied bin, ordered by feature, node and bin."""
-    parts, first_cells, totals = [], places * BINS, labels * draws
-    for feature, own_bins in enumerate(bins):
-        cells = first_cells + own_bins
-        weight, total = np.bincount(cells, draws), np.bincount(cells, totals)
-        used = np.flatnonzero(weight > 0)
-        place = used // BINS
-        parts.append((place, used + (feature - place) * BINS, weight[used], total[used]))
-    return [np.concatenate(column) for column in zip(*parts)]

@@ -1,20 +1,19 @@
 """Least-squares models solved from ``Moments``, so that any number of fits costs one pass over the rows."""
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.distributions import SMALLEST_P_VALUE, t_critical, t_two_sided
 from tallymill.functions.numbers import linear_combination
-from tallymill.operators.moments import Moments, group_moments, merge_summaries, summary_of_row
-from tallymill.operators.parallel import map_summaries, reduce_partitions
+from tallymill.operators.joins import Lookup, lookup_join
+from tallymill.operators.moments import Moments, complete_rows, moments
+from tallymill.operators.parallel import map_summaries
 from tallymill.sources.inline import inline_frame
-from tallymill.sources.scratch import durable
 
 # An eigenvalue of the correlation matrix below this is rounding noise: the predictors are linearly dependent.
 RANK_TOLERANCE = 1e-10
@@ -105,9 +104,9 @@ def _solve(rows: Moments) -> tuple[int, np.ndarray, np.ndarray, float]:
     return int(kept.sum()), inverse, weights, float(max(rows.scatter[-1, -1] - weights @ rows.scatter[:-1, -1], 0))
 
 
-def least_squares(moments: Moments, features: Sequence[str], label: str) -> LeastSquares | None:
+def least_squares(summary: Moments, features: Sequence[str], label: str) -> LeastSquares | None:
     """Fit with an intercept; None if the fit is not unique."""
-    rows = moments.select([*features, label])
+    rows = summary.select([*features, label])
     rank, inverse, weights, rss = _solve(rows)
     if rank < len(features) or rows.count <= len(features):
         return None
@@ -116,9 +115,9 @@ def least_squares(moments: Moments, features: Sequence[str], label: str) -> Leas
     )
 
 
-def fit_size(moments: Moments, features: Sequence[str], label: str) -> tuple[int, float]:
+def fit_size(summary: Moments, features: Sequence[str], label: str) -> tuple[int, float]:
     """Independent coefficients and residual sum of squares of a fit, unique or not."""
-    rank, _, _, rss = _solve(moments.select([*features, label]))
+    rank, _, _, rss = _solve(summary.select([*features, label]))
     return rank + 1, rss
 
 
@@ -167,7 +166,7 @@ def stepwise_search(
 
 
 def gradient_descent(
-    moments: Moments, features: Sequence[str], label: str, start: Sequence[float], learning_rate: float, steps: int
+    summary: Moments, features: Sequence[str], label: str, start: Sequence[float], learning_rate: float, steps: int
 ) -> list[tuple]:
     """Full-batch descent on standardised features: ``(step, mean squared error before, intercept, *weights after)``.
 
@@ -175,7 +174,7 @@ def gradient_descent(
     """
     if len(start) != len(features) + 1:
         raise ValueError("start needs the intercept and one weight per feature")
-    rows = moments.select([*features, label])
+    rows = summary.select([*features, label])
     if not rows.varies[:-1].all():
         return []
     scale = np.append(rows.deviation(sample=True)[:-1], 1)
@@ -208,20 +207,15 @@ class FactorMoments:
 
     @classmethod
     def of(cls, frame: DataFrame, columns: Sequence[str], factor: str) -> "FactorMoments":
-        def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-            for batch in batches:
-                yield from ((1, summary, summary[-1]) for summary in map(summary_of_row, batch.to_pylist()))
-
-        def merge(left: tuple, right: tuple) -> tuple:
-            return left[0] + right[0], merge_summaries(left[1], right[1]), left[2] + right[2]
-
-        levels = durable(group_moments(frame.dropna(subset=[factor]), columns, [factor]))
-        pooled = reduce_partitions(levels, summarise, merge)
-        if pooled is None:
-            return cls(factor, levels, 0, Moments.empty(columns), Moments.empty(columns))
-        level_count, (count, *location, scatter), within_scatter = pooled
-        within = Moments(columns, count - level_count + 1, *location, within_scatter)
-        return cls(factor, levels, level_count, Moments(columns, count, *location, scatter), within)
+        """Two passes over the complete rows: one for the level means, and one for all cross products."""
+        rows = complete_rows(frame, [factor, *columns])
+        # A level's only value is taken as it is, so that its deviations are exactly 0.
+        means = [F.when(F.max(name) > F.min(name), F.avg(name)).otherwise(F.min(name)) for name in columns]
+        levels = Lookup.of(rows.groupBy(factor).agg(F.count("*").alias("rows"), F.array(*means).alias("mean")))
+        deviations = {f"_deviation{at}": F.col(name) - F.col("mean")[at] for at, name in enumerate(columns)}
+        both = moments(lookup_join(rows, levels, factor).withColumns(deviations), [*columns, *deviations])
+        within = replace(both.select(list(deviations)), columns=columns, count=both.count - max(levels.count - 1, 0))
+        return cls(factor, levels.rows, levels.count, both.select(columns), within)
 
     def fit_size(self, terms: Sequence[str], label: str) -> tuple[int, float]:
         """Independent coefficients and residual sum of squares; ``terms`` may name the factor."""

@@ -1,0 +1,68 @@
+"""Histograms of the binned rows in some tree nodes, and each node's best split. These run inside tasks.
+
+The nodes in hand are numbered by their 0-based *place*. A *cut* names a split: feature × BINS + the last bin that
+goes left. ``bins`` has one row per feature and one column per data row.
+"""
+
+from typing import NamedTuple
+
+import numpy as np
+
+BINS = 32
+# A split must move the mean label by more than this share of the largest label; less is rounding noise.
+_LEAST_EFFECT = 1e-9
+
+
+class Histograms(NamedTuple):
+    """The row ``weight`` and label ``total`` of every occupied bin, ordered by feature, node and bin."""
+
+    place: np.ndarray
+    cut: np.ndarray
+    weight: np.ndarray
+    total: np.ndarray
+
+
+class Splits(NamedTuple):
+    """Per node: its best ``cut`` or -1, its rows, those of them that go left, and their mean label."""
+
+    cut: np.ndarray
+    row_count: np.ndarray
+    left_count: np.ndarray
+    prediction: np.ndarray
+
+
+def histograms_of(bins: np.ndarray, labels: np.ndarray, weights: np.ndarray, places: np.ndarray) -> Histograms:
+    parts, first_cells, totals = [], places * BINS, labels * weights
+    for feature, own_bins in enumerate(bins):
+        cells = first_cells + own_bins
+        weight, total = np.bincount(cells, weights), np.bincount(cells, totals)
+        occupied = np.flatnonzero(weight > 0)
+        place = occupied // BINS
+        parts.append((place, occupied + (feature - place) * BINS, weight[occupied], total[occupied]))
+    return Histograms(*(np.concatenate(column) for column in zip(*parts)))
+
+
+def best_splits(histograms: Histograms, may_split: np.ndarray, preference: np.ndarray) -> Splits:
+    """The cut that lowers each node's squared error most. ``preference``, a factor near 1 per cut, breaks ties."""
+    place, cut, weight, total = histograms
+    first_feature = slice(np.count_nonzero(cut < BINS))
+    count = np.bincount(place[first_feature], weight[first_feature])
+    mean = np.bincount(place[first_feature], total[first_feature]) / count
+
+    # The deviations from a node's mean cancel within each feature, so one running sum restarts by itself.
+    left_excess = np.cumsum(total - weight * mean[place])
+    left = np.cumsum(weight) - cut // BINS * count.sum() - (np.cumsum(count) - count)[place]
+    right = count[place] - left
+    gain = left_excess**2 / np.maximum(left * right, 1) * preference[cut] * (right > 0)
+
+    best_gain = np.where(may_split, (_LEAST_EFFECT * np.abs(mean).max()) ** 2, np.inf)
+    np.maximum.at(best_gain, place, gain)
+    winners = np.flatnonzero((gain == best_gain[place]) & (gain > 0))
+    cuts, left_count = np.full(len(count), -1), np.zeros(len(count))
+    cuts[place[winners]], left_count[place[winners]] = cut[winners], left[winners]
+    return Splits(cuts, count, left_count, mean)
+
+
+def goes_right(bins: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """Whether each data row lies beyond its own cut."""
+    return bins[cuts // BINS, np.arange(len(cuts))] > cuts % BINS

@@ -1,7 +1,7 @@
 """The numbers behind histograms, box plots and density curves. Drawing is left to the reader's tool."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,18 +43,18 @@ def histograms(frame: DataFrame, series: Mapping[str, tuple[Column, int]]) -> Da
     return filled.withColumns({"frequency": frequency, "density": frequency / F.col("area")}).drop("area", "count")
 
 
-def box_summary(frame: DataFrame, group: str, value: str) -> DataFrame:
-    """Quartiles, whiskers and the distinct outliers of ``value`` in each non-null group."""
-    counts = quantiles.value_counts(frame.dropna(subset=[group]), [group], F.col(value))
+def box_summary(frame: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """Quartiles, whiskers and the distinct outliers of ``value`` in each group that has no null key."""
+    counts = quantiles.value_counts(frame.dropna(subset=list(by)), by, F.col(value))
     inside = F.col("value").between(*quantiles.fences())
-    summary = quantiles.against_summary(counts, [group]).agg(
+    summary = quantiles.against_summary(counts, by).agg(
         F.min(F.when(inside, F.col("value"))).alias("lower_whisker"),
         F.max(F.when(inside, F.col("value"))).alias("upper_whisker"),
         quantiles.rows_where(~inside).alias("outlier_count"),
         F.sort_array(F.collect_list(F.when(~inside, F.col("value")))).alias("outliers"),
     )
     box = ("lower_whisker", "q1", "median", "q3", "upper_whisker")
-    return summary.select(group, "value_count", *box, "outlier_count", "outliers")
+    return summary.select(*by, "value_count", *box, "outlier_count", "outliers")
 
 
 def density_curves(frame: DataFrame, group: str, value: str, points: int = 512) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import squared_distance
 from tallymill.operators.columns import stack_rows
-from tallymill.operators.joins import matrix_cells
+from tallymill.operators.tiles import matrix_cells
 from tallymill.sources.inline import inline_frame
 from tallymill.sources.scratch import durable
 

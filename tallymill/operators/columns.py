@@ -56,9 +56,17 @@ def stack_rows(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def melt(frame: DataFrame, columns: Sequence[str], kind: str) -> DataFrame:
-    """One row per cell of ``columns``: its ``column_name`` and its ``value`` as the SQL type ``kind``."""
-    typed = frame.selectExpr(*[f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}" for name in columns])
-    return typed.unpivot([], None, "column_name", "value")
+    """One row per cell: its column's 0-based ``position`` in ``columns``, and its ``value`` as the SQL type ``kind``.
+
+    Positions are cheaper to group by than names; ``with_column_names`` names them once the rows are few.
+    """
+    values = ", ".join(f"CAST({quoted(name)} AS {kind})" for name in columns)
+    return frame.selectExpr(f"array({values}) AS cells").select(F.posexplode_outer("cells").alias("position", "value"))
+
+
+def with_column_names(melted: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace the ``position`` that ``melt`` gave by the ``column_name``."""
+    return melted.select(F.lit(list(columns))[F.col("position")].alias("column_name"), "*").drop("position")
 
 
 def keep_within(frame: DataFrame, ranges: Sequence[tuple[str, float, float]], inclusive: bool = True) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Correlation and association of columns, in long form: one row per pair of columns."""
+"""Correlations of numeric columns, in long form: one row per pair of columns."""
 
 import itertools
 import math
@@ -11,12 +11,8 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.arrays import column_matrix, matrix_columns
 from tallymill.functions.numbers import quoted
-from tallymill.operators.columns import categorical_columns, numeric_columns
-from tallymill.operators.joins import Lookup, lookup_join, suffixed
-from tallymill.operators.moments import Moments, complete_rows, moments
+from tallymill.operators.moments import complete_rows
 from tallymill.operators.parallel import reduce_partitions
-from tallymill.sources.inline import inline_frame
-from tallymill.sources.scratch import durable
 
 
 def group_correlations(frame: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -81,63 +77,3 @@ def pairwise_correlations(frame: DataFrame, columns: Sequence[str]) -> list[tupl
         return float(np.clip(products[i, j] / math.sqrt(squares[i, j] * squares[j, i]), -1, 1))
 
     return [(columns[i], columns[j], int(count[i, j]), correlation(i, j)) for i, j in pairs]
-
-
-def association_matrix(frame: DataFrame) -> DataFrame:
-    """The association of every two columns: Pearson's r, Cramér's V or the correlation ratio, as their types ask.
-
-    Text columns are categories, with null as one of them; null numbers count as 0. A constant column gives 0.
-    A category travels as a 64-bit fingerprint of its column and exact text, so that long texts are never shuffled.
-    """
-    numbers, categories = sorted(numeric_columns(frame)), sorted(categorical_columns(frame))
-    keys = ", ".join(f"xxhash64({column}, {quoted(name)})" for column, name in enumerate(categories))
-    filled = [f"coalesce(double({name}), 0) AS {name}" for name in map(quoted, numbers)]
-    rows = durable(frame.selectExpr(*filled, f"CAST(array({keys}) AS array<bigint>) AS _keys"))
-    overall = moments(rows, numbers) if numbers else Moments.empty(numbers)
-
-    # Per category, the summed deviations of each number from its overall mean.
-    excess = [F.expr(f"sum({name} - {mean}D) AS {name}") for name, mean in zip(map(quoted, numbers), overall.mean)]
-    by_level = rows.select("*", F.posexplode("_keys").alias("_column", "_key")).groupBy("_column", "_key")
-    levels = durable(by_level.agg(F.count("*").alias("_rows"), *excess))
-    between = [F.expr(f"sum({name} * {name} / _rows) AS {name}") for name in map(quoted, numbers)]
-    per_column = levels.groupBy("_column").agg(F.count("*").alias("_levels"), F.sum("_rows").alias("_rows"), *between)
-    facts = {categories[row["_column"]]: row for row in per_column.collect()}
-    level_count = {name: facts[name]["_levels"] if facts else 0 for name in categories}
-    phi_squared = _phi_squared(rows, levels, facts[categories[0]]["_rows"]) if facts else {}
-
-    correlation = overall.correlation()
-    cells = [(a, b, "pearson", correlation[i, j]) for (i, a), (j, b) in itertools.combinations(enumerate(numbers), 2)]
-    for (i, a), (j, b) in itertools.combinations(enumerate(categories), 2):
-        freedom = min(level_count[a], level_count[b]) - 1
-        cells.append((a, b, "cramers_v", _root_of_share(phi_squared[i, j], freedom) if freedom > 0 else 0.0))
-    for category, (i, number) in itertools.product(categories, enumerate(numbers)):
-        both_vary = level_count[category] > 1 and overall.varies[i]
-        ratio = _root_of_share(facts[category][number], overall.scatter[i, i]) if both_vary else 0.0
-        cells.append((*sorted((category, number)), "correlation_ratio", ratio))
-    schema = "column_a string, column_b string, measure string, association double"
-    return inline_frame(frame.sparkSession, cells, schema)
-
-
-def _root_of_share(part: float, whole: float) -> float:
-    return math.sqrt(min(max(part / whole, 0), 1))
-
-
-def _phi_squared(rows: DataFrame, levels: DataFrame, count: int) -> dict[tuple[int, int], float]:
-    """Chi-squared over the row count for every two category columns, from the occupied cells alone.
-
-    An empty cell adds its expected count, so together the empty cells add what the occupied ones leave of the total.
-    """
-    first = rows.select("_keys", F.posexplode("_keys").alias("_column", "_key_a"))
-    later = F.slice("_keys", F.col("_column") + 2, F.size("_keys"))
-    cells = first.select("_key_a", F.explode(later).alias("_key_b")).groupBy("_key_a", "_key_b").count()
-    margins = Lookup.of(levels.select("_column", "_key", "_rows"))
-    if not margins.is_small:
-        cells = durable(cells)
-    for side in ("_a", "_b"):
-        cells = lookup_join(cells, Lookup(suffixed(margins.rows, side), margins.size), "_key" + side)
-    margin_product = F.col("_rows_a").cast("double") * F.col("_rows_b")
-    expected = margin_product / count
-    sums = cells.groupBy("_column_a", "_column_b").agg(
-        F.sum((F.col("count") - expected) ** 2 / expected), F.sum(margin_product)
-    )
-    return {(a, b): occupied / count + (count**2 - covered) / count**2 for a, b, occupied, covered in sums.collect()}

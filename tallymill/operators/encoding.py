@@ -1,9 +1,11 @@
 """Null filling, category codes and scaling. Each is fitted on training rows and then applied to any rows."""
 
+import itertools
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import quoted
@@ -16,9 +18,32 @@ from tallymill.sources.inline import inline_frame
 from tallymill.sources.scratch import durable
 
 _BYTES_PER_CODE = 24
-_RULES = """
-    column_name string, is_category boolean, mode_number double, mode_text string, level_count bigint, size bigint
-"""
+# A category whose codes take no more than this has a few dozen levels. They are searched in the row, without a join.
+_INLINE_BYTES = 2048
+_RULES = "name string, is_category boolean, mode_number double, mode_text string, level_count bigint, size bigint"
+
+
+class ColumnRule(NamedTuple):
+    """What training showed of one column. ``size`` is the number of bytes that a category's codes take."""
+
+    name: str
+    is_category: bool
+    mode_number: float | None
+    mode_text: str | None
+    level_count: int
+    size: int
+
+    @classmethod
+    def of(cls, facts: Row, is_category: bool) -> "ColumnRule":
+        size = facts.text_bytes + _BYTES_PER_CODE * facts.distinct_count
+        return cls(facts.column_name, is_category, facts.mode_number, facts.mode_text, facts.distinct_count, size)
+
+    def filled(self) -> Column:
+        mode = F.lit(self.mode_text) if self.is_category else F.lit(self.mode_number).cast("double")
+        return F.coalesce(quoted(self.name), mode)
+
+    def coded(self, known_code: Column) -> Column:
+        return F.when(F.col(quoted(self.name)).isNotNull(), F.coalesce(known_code, F.lit(self.level_count)).cast("int"))
 
 
 @dataclass(frozen=True)
@@ -26,63 +51,76 @@ class TableEncoder:
     """Fills nulls with each column's mode and replaces categories by their 0-based place in sorted order.
 
     A category unseen in training gets the next free code. A column without any training value keeps its nulls.
+    ``codes`` has the ``code`` of each ``column_name`` and ``text``.
     """
 
-    rules: Sequence[tuple]
+    rules: Sequence[ColumnRule]
     codes: DataFrame
 
     @classmethod
     def fit(cls, train: DataFrame, numbers: Sequence[str], categories: Sequence[str]) -> "TableEncoder":
         frequencies = durable(value_frequencies(train, [*numbers, *categories]))
-        rules, total_size = [], 0
-        for row in sorted(column_facts(frequencies).collect()):
-            is_category = row.column_name in categories
-            size = row.text_bytes + _BYTES_PER_CODE * row.distinct_count if is_category else 0
-            rules.append((row.column_name, is_category, row.mode_number, row.mode_text, row.distinct_count, size))
-            total_size += size
-        levels = Lookup(frequencies.dropna(subset=["text"]).select("column_name", "text"), total_size)
-        return cls(rules, _number_levels(levels))
+        rules = [ColumnRule.of(row, row.column_name in categories) for row in column_facts(frequencies).collect()]
+        levels = Lookup(
+            frequencies.dropna(subset=["text"]).select("column_name", "text"),
+            count=sum(rule.level_count for rule in rules if rule.is_category),
+            size=sum(rule.size for rule in rules if rule.is_category),
+        )
+        return cls(sorted(rules), _number_levels(levels))
 
     def apply(self, frame: DataFrame) -> DataFrame:
-        order = list(map(quoted, frame.columns))
-        fills = {
-            name: F.coalesce(quoted(name), F.lit(text) if is_category else F.lit(number).cast("double"))
-            for name, is_category, number, text, _, _ in self.rules
-        }
-        frame = frame.withColumns(fills)
-        coded = {}
-        for index, (name, is_category, _, _, level_count, size) in enumerate(self.rules):
-            if is_category:
+        categories = [rule for rule in self.rules if rule.is_category]
+        short = [rule.name for rule in categories if rule.size <= _INLINE_BYTES]
+        listed = _sorted_levels(self.codes.where(F.col("column_name").isin(short)))
+
+        encoded = frame.withColumns({rule.name: rule.filled() for rule in categories})
+        results = {rule.name: rule.filled() for rule in self.rules if not rule.is_category}
+        for index, rule in enumerate(categories):
+            if rule.name in listed:
+                place = F.array_position(F.lit(listed[rule.name]), F.col(quoted(rule.name)))
+                results[rule.name] = rule.coded(F.nullif(place, F.lit(0)) - 1)
+            else:
                 code = f"_code{index}"
-                levels = self.codes.where(F.col("column_name") == name).select("text", "code").toDF(name, code)
-                frame = lookup_join(frame, Lookup(levels, size), name, "left")
-                coded[name] = F.when(F.col(quoted(name)).isNotNull(), F.coalesce(code, F.lit(level_count)).cast("int"))
-        return frame.withColumns(coded).select(*order)
+                codes = self.codes.where(F.col("column_name") == rule.name).select("text", "code").toDF(rule.name, code)
+                encoded = lookup_join(encoded, Lookup(codes, rule.level_count, rule.size), rule.name, "left")
+                results[rule.name] = rule.coded(F.col(code))
+        return encoded.withColumns(results).select(*map(quoted, frame.columns))
+
+    @property
+    def unfilled(self) -> list[str]:
+        """The columns that had no training value, and so can still be null after ``apply``."""
+        return [rule.name for rule in self.rules if not rule.level_count]
 
     def save(self, folder: str) -> None:
         write_reports(folder, rules=inline_frame(self.codes.sparkSession, self.rules, _RULES), codes=self.codes)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TableEncoder":
-        return cls(spark.read.parquet(f"{folder}/rules").collect(), spark.read.parquet(f"{folder}/codes"))
+        rules = [ColumnRule(*row) for row in spark.read.parquet(f"{folder}/rules").collect()]
+        return cls(rules, spark.read.parquet(f"{folder}/codes"))
 
 
 def _number_levels(levels: Lookup) -> DataFrame:
-    """Codes by sorted order. Levels few enough to broadcast are sorted in memory, where a broadcast takes them anyway."""
+    """Codes by sorted order. Levels few enough to broadcast are sorted in memory, where a broadcast takes them too."""
     if not levels.is_small:
         ranked = with_rank(levels.rows, ["text"], ["column_name"])
         return durable(ranked.select("column_name", "text", (F.col("rank") - 1).alias("code")))
-    by_column: dict[str, list[str]] = {}
-    for name, text in sorted(levels.rows.collect()):
-        by_column.setdefault(name, []).append(text)
+    by_column = _sorted_levels(levels.rows)
     codes = [(name, text, code) for name, texts in by_column.items() for code, text in enumerate(texts)]
     return inline_frame(levels.rows.sparkSession, codes, "column_name string, text string, code bigint")
 
 
+def _sorted_levels(few_levels: DataFrame) -> dict[str, list[str]]:
+    rows = sorted(few_levels.select("column_name", "text").collect())
+    return {name: [row.text for row in own] for name, own in itertools.groupby(rows, lambda row: row.column_name)}
+
+
 @dataclass(frozen=True)
 class Scaler:
-    """Maps each column to (value − offset) / divisor. A constant column is divided by 1; one without training values
-    becomes null. Other rows than the training ones are not clipped."""
+    """Maps each column to (value − offset) / divisor.
+
+    A constant column is divided by 1, and one without training values becomes null. Nothing is clipped.
+    """
 
     scales: Mapping[str, tuple[float | None, float]]
 
@@ -99,12 +137,9 @@ class Scaler:
     @classmethod
     def _fit(cls, train: DataFrame, columns: Sequence[str], offset: Column, divisor: Column) -> "Scaler":
         varies = F.max("value") > F.min("value")
-        fitted = melt(train, columns, "double").groupBy("column_name").agg(
-            F.when(varies, offset).otherwise(F.min("value")).alias("offset"),
-            F.when(varies, divisor).otherwise(1.0).alias("divisor"),
-        )
-        scales = {row.column_name: (row.offset, row.divisor) for row in fitted.collect()}
-        return cls({name: scales.get(name, (None, 1.0)) for name in columns})
+        figures = F.when(varies, offset).otherwise(F.min("value")), F.when(varies, divisor).otherwise(1.0)
+        fitted = melt(train, columns, "double").groupBy("position").agg(*figures).collect()
+        return cls(dict.fromkeys(columns, (None, 1.0)) | {columns[at]: tuple(scale) for at, *scale in fitted})
 
     def scaled(self, name: str) -> Column:
         offset, divisor = self.scales[name]

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tallymill.functions import distributions
 from tallymill.functions.distributions import SMALLEST_P_VALUE, StudentisedRange
-from tallymill.operators.joins import matrix_cells
 from tallymill.operators.parallel import map_summaries
+from tallymill.operators.tiles import matrix_cells
 from tallymill.sources.scratch import durable
 
 

@@ -1,4 +1,8 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins with lookup tables that stay balanced when one key holds a large share of the rows.
+
+Nothing is broadcast on an estimate: a lookup's size is measured and compared with the session's broadcast threshold,
+and every join has a shuffled form for lookups beyond it.
+"""
 
 import re
 from collections.abc import Sequence
@@ -6,15 +10,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, NumericType, StringType, StructType
 
 from tallymill.functions.numbers import quoted, total
 from tallymill.operators.parallel import shuffle_width
 from tallymill.sources.scratch import durable
 
-ROWS_PER_PIECE = 2_000_000
-MAX_HOT_KEYS = 50_000
+# A key is hot if it would fill more than a quarter of an average shuffle partition, and is cut into such quarters.
+PIECES_PER_PARTITION = 4
+# A stream's hot keys are not known in advance, so each of its keys is cut into this many pieces.
 STREAM_PIECES = 16
+# Key frequencies are estimated from this share of the rows. The estimate only steers the plan; every row is joined.
+_PROBED_SHARE = 0.01
+
+_FIXED_BYTES, _HEADER_BYTES = 8.0, 16.0
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -24,117 +33,106 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)
 
 
-def _bytes_of(value: Column, kind: DataType) -> Column:
-    if isinstance(kind, (StringType, BinaryType)):
-        return F.coalesce(F.octet_length(value), F.lit(0)) + 16.0
-    if isinstance(kind, AtomicType):
-        return F.lit(8.0)
-    if isinstance(kind, StructType):
-        return total(_bytes_of(value[field.name], field.dataType) for field in kind)
-    if isinstance(kind, ArrayType):
-        elements = F.aggregate(value, F.lit(16.0), lambda size, element: size + _bytes_of(element, kind.elementType))
-        return F.coalesce(elements, F.lit(8.0))
-    raise TypeError(f"cannot measure a column of type {kind.simpleString()}")
-
-
 @dataclass(frozen=True)
 class Lookup:
-    """A snapshot of a lookup table with its measured size, so that no broadcast rests on an estimate."""
+    """A lookup table with its measured ``count`` of rows and ``size`` in bytes."""
 
     rows: DataFrame
+    count: int
     size: float
 
     @classmethod
     def of(cls, frame: DataFrame) -> "Lookup":
-        rows = durable(frame)
-        row_bytes = total(_bytes_of(F.col(quoted(field.name)), field.dataType) for field in rows.schema)
-        return cls(rows, rows.agg(F.sum(row_bytes)).first()[0] or 0.0)
+        """Compute a derived table once, and measure it."""
+        return cls.measured(durable(frame))
+
+    @classmethod
+    def measured(cls, frame: DataFrame) -> "Lookup":
+        """Measure a table that is read again by every join: a stored table, or one that a stream follows."""
+        row_bytes = total(_bytes_of(F.col(quoted(field.name)), field.dataType) for field in frame.schema)
+        return cls(frame, *frame.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first())
 
     @property
     def is_small(self) -> bool:
         return self.size <= broadcast_limit(self.rows.sparkSession)
 
 
-def lookup_join(
-    facts: DataFrame,
-    lookup: DataFrame | Lookup,
-    on: str | Sequence[str],
-    how: str = "inner",
-    rows_per_piece: int = ROWS_PER_PIECE,
-) -> DataFrame:
+def lookup_join(facts: DataFrame, lookup: DataFrame | Lookup, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Inner, left, semi or anti join of a large table or a stream with a lookup table.
 
-    The lookup is broadcast if its measured size allows. Otherwise the rows of each hot key are cut into pieces and
-    only the lookup rows of those keys are copied to every piece. A stream's hot keys are not known in advance, so
-    all its keys are cut into a fixed number of pieces.
+    A small lookup is broadcast. Otherwise the rows of each hot key are cut into pieces, and only the lookup rows of
+    those keys are copied to every piece. A stream reads its lookup anew for each micro-batch.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if not isinstance(lookup, Lookup):
-        lookup = Lookup.of(lookup)
+        lookup = Lookup.measured(lookup) if facts.isStreaming else Lookup.of(lookup)
     if lookup.is_small:
         return facts.join(F.broadcast(lookup.rows), keys, how)
 
+    sides = facts, _with_key_types_of(facts, lookup.rows, keys)
     if facts.isStreaming:
-        facts, rows = (side.withColumn("_pieces", F.lit(STREAM_PIECES)) for side in (facts, lookup.rows))
-    else:
-        hot = _hot_keys(facts, keys, rows_per_piece)
-        facts, rows = (
-            side.withColumn("_key", F.xxhash64(*keys)).join(F.broadcast(hot), "_key", "left").drop("_key")
-            for side in (facts, _with_key_types_of(facts, lookup.rows, keys))
-        )
-    pieces = F.coalesce("_pieces", F.lit(1))
-    # The input partition picks the piece: it is the same when a task is retried, and it parts identical rows too.
-    facts = facts.withColumn("_piece", F.spark_partition_id() % pieces).drop("_pieces")
-    rows = rows.withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1))).drop("_pieces")
-    return facts.join(rows.hint("merge"), [*keys, "_piece"], how).drop("_piece")
-
+        return _join_in_pieces(*(side.withColumn("_pieces", F.lit(STREAM_PIECES)) for side in sides), keys, how)
+    hot = F.broadcast(_frequent_keys(facts, keys, PIECES_PER_PARTITION * shuffle_width(facts)))
+    marked = (side.withColumn("_hash", F.xxhash64(*keys)).join(hot, "_hash", "left").drop("_hash") for side in sides)
+    return _join_in_pieces(*marked, keys, how)
 
-def _with_key_types_of(facts: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Equal numbers of different types hash differently. A key that the facts' type cannot hold matches nothing."""
-    converted = {key: F.col(key).try_cast(facts.schema[key].dataType) for key in keys}
-    return rows.withColumns({key: F.when(value == F.col(key), value) for key, value in converted.items()})
 
+def vocabulary_join(facts: DataFrame, vocabulary: Lookup, on: str, how: str = "inner") -> DataFrame:
+    """``lookup_join`` for a key such as a word, whose few commonest values make up most of the rows.
 
-def _hot_keys(facts: DataFrame, keys: Sequence[str], rows_per_piece: int) -> DataFrame:
-    """Hashes of the most frequent keys with their piece counts. Any other key holds under 1/MAX_HOT_KEYS of the rows."""
-    counts = facts.groupBy(F.xxhash64(*keys).alias("_key")).count().where(F.col("count") > rows_per_piece)
-    hottest = counts.orderBy(F.desc("count"), "_key").limit(MAX_HOT_KEYS)
-    return durable(hottest.select("_key", F.ceil(F.col("count") / rows_per_piece).cast("int").alias("_pieces")))
+    If the whole vocabulary is too large to broadcast, its common part still is, and only the rows with a rarer key
+    are shuffled. ``facts`` is then read three times, so derive it from a checkpoint.
+    """
+    if vocabulary.is_small or not vocabulary.count:
+        return lookup_join(facts, vocabulary, on, how)
+    fitting = broadcast_limit(facts.sparkSession) * vocabulary.count / vocabulary.size
+    common = F.broadcast(_frequent_keys(facts, [on], max(fitting, PIECES_PER_PARTITION * shuffle_width(facts))))
 
+    def part(frame: DataFrame, which: str) -> DataFrame:
+        return frame.join(common, F.xxhash64(on) == F.col("_hash"), which)
 
-def block_count(rows: Column, block_rows: int) -> Column:
-    """How many blocks of about ``block_rows`` hold ``rows`` rows."""
-    return F.greatest(F.ceil(rows / block_rows), F.lit(1)).cast("int")
+    with_common_key = lookup_join(part(facts, "semi"), part(vocabulary.rows, "semi"), on, how)
+    return with_common_key.unionByName(part(facts, "anti").join(vocabulary.rows.hint("merge"), on, how))
 
 
-def into_tiles(frame: DataFrame, member: str, blocks: Column, own: str, other: str) -> DataFrame:
-    """Give each row its block number on the tile axis ``own`` and copy it to every block of the axis ``other``."""
-    return frame.withColumns(
-        {own: F.pmod(F.xxhash64(member), blocks).cast("int"), other: F.explode(F.sequence(F.lit(0), blocks - 1))}
-    )
+def _frequent_keys(facts: DataFrame, keys: Sequence[str], portions: float) -> DataFrame:
+    """The ``_hash`` of each key that holds more than 1/``portions`` of the rows, and how many such ``_pieces``.
 
+    Fewer than ``portions`` keys can be that frequent, whatever the data, so the result may be broadcast.
+    """
+    probed = facts.select(F.xxhash64(*keys).alias("_hash")).sample(_PROBED_SHARE, seed=0)
+    counts = durable(probed.groupBy("_hash").count())
+    portion = (counts.agg(F.sum("count")).first()[0] or 1) / portions
+    pieces = F.ceil(F.col("count") / portion).cast("int").alias("_pieces")
+    return counts.where(F.col("count") > portion).select("_hash", pieces)
 
-def tiled_join(
-    left: DataFrame, right: DataFrame, members: tuple[str, str], blocks: Column, on: Sequence[str] = ()
-) -> DataFrame:
-    """Many-to-many join for results that are themselves pairs, cut into tiles of bounded size.
 
-    Both sides of a key are hashed by their ``members`` column into ``blocks`` blocks, and each pair of blocks is its
-    own join key. ``blocks`` is evaluated on both sides and must depend on the key alone.
-    """
-    keys = [*on, "_tile_row", "_tile_column"]
-    width = shuffle_width(left)
-    left = into_tiles(left, members[0], blocks, "_tile_row", "_tile_column").repartition(width, *keys)
-    right = into_tiles(right, members[1], blocks, "_tile_column", "_tile_row").repartition(width, *keys)
-    return left.join(right.hint("merge"), keys).drop("_tile_row", "_tile_column")
+def _join_in_pieces(facts: DataFrame, rows: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join two sides whose column ``_pieces`` says into how many pieces a row's key is cut; null means one."""
+    pieces = F.coalesce("_pieces", F.lit(1))
+    # The input partition picks the piece: it is the same when a task is retried, and it parts identical rows too.
+    facts = facts.withColumn("_piece", F.spark_partition_id() % pieces).drop("_pieces")
+    rows = rows.withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1))).drop("_pieces")
+    return facts.join(rows.hint("merge"), [*keys, "_piece"], how).drop("_piece")
 
 
-def suffixed(frame: DataFrame, suffix: str, keep: Sequence[str] = ()) -> DataFrame:
-    """One side of a self-join: every column but those in ``keep`` gets the suffix."""
-    return frame.toDF(*[name if name in keep else name + suffix for name in frame.columns])
+def _with_key_types_of(facts: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Equal numbers of different types hash differently. A key that the facts' type cannot hold matches nothing."""
+    converted = {key: F.col(key).try_cast(facts.schema[key].dataType) for key in keys}
+    return rows.withColumns({key: F.when(value == F.col(key), value) for key, value in converted.items()})
 
 
-def matrix_cells(groups: DataFrame, key: str, count: int, block_rows: int = 256) -> DataFrame:
-    """One row per cell of a square matrix over ``count`` group summaries, with columns suffixed ``_a`` and ``_b``."""
-    blocks = block_count(F.lit(count), block_rows)
-    return tiled_join(suffixed(groups, "_a"), suffixed(groups, "_b"), (f"{key}_a", f"{key}_b"), blocks)
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, (StringType, BinaryType)):
+        return F.zeroifnull(F.octet_length(value)) + _HEADER_BYTES
+    if isinstance(kind, AtomicType):
+        return F.lit(_FIXED_BYTES)
+    if isinstance(kind, StructType):
+        return total(_bytes_of(value[field.name], field.dataType) for field in kind)
+    if not isinstance(kind, ArrayType):
+        raise TypeError(f"cannot measure a column of type {kind.simpleString()}")
+    if isinstance(kind.elementType, NumericType):
+        elements = F.array_size(value) * _FIXED_BYTES
+    else:
+        elements = F.aggregate(value, F.lit(0.0), lambda size, element: size + _bytes_of(element, kind.elementType))
+    return F.zeroifnull(elements) + _HEADER_BYTES

@@ -47,6 +47,8 @@ def summary_of_row(row: Mapping) -> Summary:
 
 @dataclass(frozen=True)
 class Moments:
+    """What the rows say about linear relations of ``columns``. ``scatter`` holds the centred cross products."""
+
     columns: Sequence[str]
     count: int
     mean: np.ndarray
@@ -83,32 +85,21 @@ class Moments:
         return np.clip(self.scatter / np.outer(length, length), -1, 1)
 
 
-def _as_doubles(columns: Sequence[str]) -> list[str]:
-    return [f"double({quoted(name)})" for name in columns]
-
-
 def complete_rows(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return frame.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns))
 
 
-def group_moments(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Moments of each group's complete rows by built-in aggregates. Suits up to about a dozen columns."""
-    values = _as_doubles(columns)
-    arrays = {
-        "mean": [f"avg({value})" for value in values],
-        "low": [f"min({value})" for value in values],
-        "high": [f"max({value})" for value in values],
-        "covariance": [f"covar_pop({values[i]}, {values[j]})" for i, j in zip(*np.tril_indices(len(values)))],
-    }
-    aggregates = [F.expr(f"array({', '.join(parts)}) AS {name}") for name, parts in arrays.items()]
-    return complete_rows(frame, columns).groupBy(*by).agg(F.count("*").alias("rows"), *aggregates)
+def group_moments(frame: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Moments of each group's complete rows, for a handful of columns. ``summary_of_row`` unpacks a result row."""
+    return complete_rows(frame, columns).groupBy(*by).agg(*_aggregates(columns, np.zeros(len(columns))))
 
 
 def moments(frame: DataFrame, columns: Sequence[str]) -> Moments:
     """Moments of all complete rows."""
     if len(columns) > _GENERATED_COLUMNS:
         return Moments.pooled(columns, fold_moments(frame, columns, F.lit(0)).values())
-    row = group_moments(frame, columns).first()
+    rows = complete_rows(frame, columns)
+    row = rows.agg(*_aggregates(columns, _origin(rows, columns))).first()
     return Moments(columns, *summary_of_row(row)) if row["rows"] else Moments.empty(columns)
 
 
@@ -118,19 +109,47 @@ def fold_moments(frame: DataFrame, columns: Sequence[str], fold: Column) -> dict
     With dozens of columns there are hundreds of cross products, which one matrix product per Arrow batch gives far
     faster than an aggregate each.
     """
+    rows = complete_rows(frame, columns)
+    origin = _origin(rows, columns)
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[int, Summary]]:
         for batch in batches:
             matrix = column_matrix(batch)
             for number in np.unique(matrix[:, 0]):
                 block = matrix[matrix[:, 0] == number, 1:]
-                mean, low, high = block.mean(axis=0), block.min(axis=0), block.max(axis=0)
-                centred = block - mean
-                yield {int(number): _settled(len(block), mean, low, high, centred.T @ centred)}
+                offsets = block - origin
+                mean = offsets.mean(axis=0)
+                offsets -= mean
+                yield {int(number): (len(block), mean, block.min(axis=0), block.max(axis=0), offsets.T @ offsets)}
 
     def merge(left: dict[int, Summary], right: dict[int, Summary]) -> dict[int, Summary]:
         return left | {key: merge_summaries(left[key], part) if key in left else part for key, part in right.items()}
 
-    rows = complete_rows(frame, columns).select(fold, *map(F.expr, _as_doubles(columns)))
-    summaries = reduce_partitions(matrix_columns(rows), summarise, merge) or {}
-    return {number: Moments(columns, *summaries[number]) for number in sorted(summaries)}
+    matrix = matrix_columns(rows.withColumn("_fold", fold).selectExpr("_fold", *_as_doubles(columns)))
+    summaries = reduce_partitions(matrix, summarise, merge) or {}
+    return {
+        number: Moments(columns, *_settled(count, mean + origin, *spread))
+        for number, (count, mean, *spread) in sorted(summaries.items())
+    }
+
+
+def _as_doubles(columns: Sequence[str]) -> list[str]:
+    return [f"double({quoted(name)})" for name in columns]
+
+
+def _origin(rows: DataFrame, columns: Sequence[str]) -> np.ndarray:
+    """Any one row. Measured from it, the partial means of a large but nearly constant column keep their digits."""
+    return np.array(rows.selectExpr(*_as_doubles(columns)).first() or [0.0] * len(columns))
+
+
+def _aggregates(columns: Sequence[str], origin: np.ndarray) -> list[Column]:
+    values = _as_doubles(columns)
+    offsets = [f"{value} - {start}D" for value, start in zip(values, origin.tolist())]
+    arrays = {
+        "mean": [f"avg({value})" for value in values],
+        "low": [f"min({value})" for value in values],
+        "high": [f"max({value})" for value in values],
+        "covariance": [f"covar_pop({offsets[i]}, {offsets[j]})" for i, j in zip(*np.tril_indices(len(values)))],
+    }
+    listed = [F.expr(f"array({', '.join(parts)}) AS {name}") for name, parts in arrays.items()]
+    return [F.count("*").alias("rows"), *listed]

@@ -27,7 +27,7 @@ def spread(frame: DataFrame, key: str) -> DataFrame:
     Compressed exports and single row groups do not split. A large table has enough splits and is left unshuffled.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame if frame.rdd.getNumPartitions() > cores else frame.repartition(cores, key)
+    return frame if frame.select(key).rdd.getNumPartitions() > cores else frame.repartition(cores, key)
 
 
 def shuffle_width(frame: DataFrame) -> int:

@@ -4,16 +4,15 @@ The columns are turned into rows and counted by value, so one scan and one pre-a
 of columns, and a value that fills a third of a column is one row after the map side.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, NumericType
 
 from tallymill.functions.numbers import quoted
-from tallymill.functions.text import short_key
 from tallymill.operators import quantiles
-from tallymill.operators.columns import melt, numeric_columns, require_columns, stack_rows
+from tallymill.operators.columns import melt, numeric_columns, require_columns, stack_rows, with_column_names
 from tallymill.operators.correlation import pairwise_correlations
 from tallymill.operators.ordering import top_rows, with_running_total
 from tallymill.sources.inline import inline_frame
@@ -22,31 +21,39 @@ _SKETCH_BITS = 14
 _RANK_ACCURACY = 4000
 
 
-def _melt_by_type(frame: DataFrame, columns: Sequence[str]) -> Iterator[tuple[bool, DataFrame]]:
-    """``(is_text, melted)`` per type. Big integers stay apart from doubles, which cannot tell all of them apart."""
+def _families(frame: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+    """The columns by the SQL type that holds them. Big integers stay apart from doubles, which would round them."""
     require_columns(frame, columns)
     families: dict[str, list[str]] = {}
     for name in columns:
         kind = frame.schema[name].dataType
         family = "bigint" if isinstance(kind, LongType) else "double" if isinstance(kind, NumericType) else "string"
         families.setdefault(family, []).append(name)
-    return ((family == "string", melt(frame, names, family)) for family, names in families.items())
+    return families
 
 
-def _number(is_text: bool) -> Column:
-    return (F.lit(None) if is_text else F.col("value")).cast("double").alias("number")
+def _number(family: str) -> Column:
+    return (F.lit(None) if family == "string" else F.col("value")).cast("double").alias("number")
 
 
-def value_frequencies(frame: DataFrame, columns: Sequence[str], digest_long_texts: bool = False) -> DataFrame:
-    """``(column_name, number, text, frequency)`` per distinct value. Every column has a row for null, perhaps of 0."""
+def _text(family: str) -> Column:
+    return (F.col("value") if family == "string" else F.lit(None)).cast("string").alias("text")
+
+
+def value_frequencies(frame: DataFrame, columns: Sequence[str], keep_texts: bool = True) -> DataFrame:
+    """``(column_name, number, text, frequency)`` per distinct value. Every column has a row for null, perhaps of 0.
+
+    Without ``keep_texts``, a text is shuffled as a 128-bit fingerprint of all its characters and reported as empty.
+    """
     schema = "column_name string, number double, text string, frequency bigint"
     parts = [inline_frame(frame.sparkSession, [(name, None, None, 0) for name in columns], schema)]
-    for is_text, melted in _melt_by_type(frame, columns):
-        if is_text and digest_long_texts:
-            melted = melted.withColumn("value", short_key(F.col("value")))
-        counted = melted.groupBy("column_name", "value").agg(F.count("*").alias("frequency"))
-        text = (F.col("value") if is_text else F.lit(None)).cast("string").alias("text")
-        parts.append(counted.select("column_name", _number(is_text), text, "frequency"))
+    for family, names in _families(frame, columns).items():
+        identity = [F.col("value")]
+        if family == "string" and not keep_texts:
+            emptied = F.when(F.col("value").isNotNull(), "").alias("value")
+            identity = [emptied, F.xxhash64("value"), F.xxhash64(F.lit(1), "value")]
+        counted = melt(frame, names, family).groupBy("position", *identity).agg(F.count("*").alias("frequency"))
+        parts.append(with_column_names(counted.select("position", _number(family), _text(family), "frequency"), names))
     return stack_rows(parts)
 
 
@@ -83,7 +90,7 @@ def column_modes(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 def column_audit(frame: DataFrame) -> DataFrame:
     """Kind, null share and exact number of distinct values of every column, ranked by nulls."""
     name = F.col("column_name")
-    audit = column_facts(value_frequencies(frame, frame.columns, digest_long_texts=True)).select(
+    audit = column_facts(value_frequencies(frame, frame.columns, keep_texts=False)).select(
         name,
         F.array_position(F.lit(frame.columns), name).cast("int").alias("position"),
         F.when(name.isin(numeric_columns(frame)), "numeric").otherwise("categorical").alias("kind"),
@@ -100,16 +107,20 @@ def approximate_profile(frame: DataFrame) -> DataFrame:
 
     Distinct counts have a standard error of 0.8%; quartiles are off by at most 1/4000 of the rows in rank.
     """
-    schema = "column_name string, fingerprint bigint, number double"
-    parts = [inline_frame(frame.sparkSession, [(name, None, None) for name in frame.columns], schema)]
-    for is_text, melted in _melt_by_type(frame, frame.columns):
-        values = melted.where(F.col("value").isNotNull())
-        parts.append(values.select("column_name", F.xxhash64("value").alias("fingerprint"), _number(is_text)))
-    sketched = stack_rows(parts).groupBy("column_name").agg(
+    schema = "position int, fingerprint bigint, number double"
+    parts = [inline_frame(frame.sparkSession, [(at, None, None) for at in range(len(frame.columns))], schema)]
+    columns: list[str] = []
+    for family, names in _families(frame, frame.columns).items():
+        position = (F.col("position") + len(columns)).alias("position")
+        values = melt(frame, names, family).dropna(subset=["value"])
+        parts.append(values.select(position, F.xxhash64("value").alias("fingerprint"), _number(family)))
+        columns += names
+    sketches = (
         F.count("fingerprint").alias("value_count"),
         F.hll_sketch_estimate(F.hll_sketch_agg("fingerprint", _SKETCH_BITS)).alias("distinct_estimate"),
         F.percentile_approx("number", list(quantiles.QUARTILES.values()), _RANK_ACCURACY).alias("quartiles"),
     )
+    sketched = with_column_names(stack_rows(parts).groupBy("position").agg(*sketches), columns)
     named = {name: F.col("quartiles")[index] for index, name in enumerate(quantiles.QUARTILES)}
     return sketched.withColumns(named).drop("quartiles")
 
@@ -137,7 +148,8 @@ def outlier_fences(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def frequency_extremes(frame: DataFrame, columns: Sequence[str], levels: int) -> DataFrame:
     """The ``levels`` most and least frequent non-null values of each column, ranked among all its values."""
-    counts = melt(frame, columns, "string").dropna().groupBy("column_name", F.col("value").alias("level")).count()
+    counts = melt(frame, columns, "string").dropna().groupBy("position", F.col("value").alias("level")).count()
+    counts = with_column_names(counts, columns)
     order = [F.desc("count"), "level"]
     ranked = with_running_total(counts, ["column_name"], order, F.lit(1), "rank", level_count=F.lit(1))
     extremes = ranked.where((F.col("rank") <= levels) | (F.col("rank") > F.col("level_count") - levels))
@@ -152,7 +164,7 @@ def screen_columns(
     The first verdict that applies counts: 'target', 'sparse' (among the ``sparsest`` with most nulls), 'constant',
     'collinear' (with a kept numeric column earlier by name), 'keep'.
     """
-    frequencies = value_frequencies(frame, columns, digest_long_texts=True)
+    frequencies = value_frequencies(frame, columns, keep_texts=False)
     facts = {row.column_name: row for row in column_facts(frequencies).collect()}
     others = sorted(set(columns) - {target})
     verdicts = {name: "constant" if facts[name].distinct_count < 2 else "keep" for name in others}

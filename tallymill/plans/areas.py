@@ -89,6 +89,17 @@ def area_density_curves(spark: SparkSession, tables: str) -> DataFrame:
     return charts.density_curves(_homes(spark, tables), "area", "price")
 
 
+def area_size_density_curves(spark: SparkSession, tables: str) -> DataFrame:
+    """A smooth density curve of the advertised floor sizes of homes for each area."""
+    return charts.density_curves(_homes(spark, tables), "area", "square_meters")
+
+
+def area_bedroom_price_boxes(spark: SparkSession, tables: str) -> DataFrame:
+    """Box-plot numbers of home prices by area and number of bedrooms, to spot outliers before a regression."""
+    boxes = charts.box_summary(_homes(spark, tables), ["area", "bedrooms"], "price")
+    return boxes.withColumnRenamed("value_count", "price_count")
+
+
 def area_correlation_matrices(spark: SparkSession, tables: str) -> DataFrame:
     """Each area's correlations of price and its predictors, over the homes that have them all."""
     cells = group_correlations(_homes(spark, tables), _VARIABLES, ["area"])

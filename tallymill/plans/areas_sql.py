@@ -2,6 +2,8 @@
 
 import itertools
 
+from tallymill.plans.listings_sql import price_boxes
+
 HOMES = """
 SELECT *, neighbourhood_cleansed AS area, square_feet * 0.092903 AS square_meters FROM listings
 WHERE room_type = 'Entire home/apt' AND zipcode LIKE '28_%' AND neighbourhood_cleansed IS NOT NULL
@@ -15,3 +17,5 @@ AREA_CORRELATIONS = " UNION ALL ".join(
         FROM ({HOMES}) WHERE {" + ".join(_VARIABLES)} IS NOT NULL GROUP BY area"""
     for a, b in itertools.combinations(_VARIABLES, 2)
 )
+
+BEDROOM_PRICE_BOXES = price_boxes(HOMES, "area, bedrooms")

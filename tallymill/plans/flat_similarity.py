@@ -37,7 +37,8 @@ def similar_flats_job(
     if undescribed:
         raise ValueError(f"the described flat lacks: {', '.join(undescribed)}")
     city_flats = read_flats(spark, tables)
-    candidates = durable(complete_rows(fill_sizes(city_flats, fit_size_model(city_flats)), VARIABLES))
+    filled = durable(fill_sizes(city_flats, fit_size_model(city_flats)).select("id", "neighbourhood", *VARIABLES))
+    candidates = complete_rows(filled, VARIABLES)
     components = PrincipalComponents.fit(candidates, VARIABLES)
     distances = candidates.where(F.lit(components.count >= 2)).select(
         "id", "neighbourhood", SIZE, components.distance_to(described).alias("distance")

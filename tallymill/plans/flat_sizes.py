@@ -39,13 +39,12 @@ def run_size_imputation(spark: SparkSession, export: str, output: str, city: str
     needed = ["id", "city", "room_type", "neighbourhood", "square_feet", *FLAT_MEASURES]
     city_flats = durable(flats(read_csv(spark, export, LISTINGS, ";", needed), city))
     model = fit_size_model(city_flats)
-    clusters = cluster_neighbourhoods(city_flats).labels.withColumnRenamed("item", "neighbourhood")
     terms = [("intercept", model.intercept), *zip(model.features, model.weights.tolist())] if model else []
     write_reports(
         output,
         size_shares=size_completeness(city_flats, []).drop("dropped"),
         dropped_neighbourhoods=size_completeness(city_flats, ["neighbourhood"]).where("dropped"),
-        flat_clusters=lookup_join(city_flats.select("id", "neighbourhood"), clusters, "neighbourhood"),
+        flat_clusters=with_cluster(city_flats).select("id", "neighbourhood", "cluster"),
         coefficients=inline_frame(spark, terms, "term string, estimate double"),
         holdout_error=regression_errors(holdout_residuals(city_flats, model), SIZE, "predicted", []),
     )
@@ -79,12 +78,35 @@ def cluster_neighbourhoods(city_flats: DataFrame, cut_height: float = CUT_HEIGHT
     return clustering.complete_linkage(neighbourhood_distances(city_flats), cut_height)
 
 
+def with_cluster(city_flats: DataFrame, cut_height: float = CUT_HEIGHT) -> DataFrame:
+    """Add each flat's neighbourhood ``cluster``. Neighbourhoods without a measured flat have none and drop out."""
+    labels = cluster_neighbourhoods(city_flats, cut_height).labels
+    return lookup_join(city_flats, labels.withColumnRenamed("item", "neighbourhood"), "neighbourhood")
+
+
 def fit_size_model(city_flats: DataFrame) -> LeastSquares | None:
     """Learn size from the training share of the complete flats; None if the fit is not unique."""
     train = complete_rows(city_flats, VARIABLES).where(_in_training_share())
     return least_squares(moments(train, [*SIZE_PREDICTORS, SIZE]), SIZE_PREDICTORS, SIZE)
 
 
+def full_size_model(city_flats: DataFrame, factor: str) -> DataFrame:
+    """The Gaussian model of size on all measures and a categorical ``factor``; empty if not unique or if perfect."""
+    rows = FactorMoments.of(city_flats, VARIABLES, factor)
+    fit = least_squares(rows.within, FLAT_MEASURES, SIZE)
+    if fit is None or fit.rss < _PERFECT_FIT_RSS or not fit.freedom:
+        figures = "std_error double, t_value double, flat_count bigint, deviance double, aic double"
+        return inline_frame(city_flats.sparkSession, [], f"term string, estimate double, {figures}")
+    return rows.coefficients(fit).withColumns(
+        {
+            "t_value": F.col("estimate") / F.col("std_error"),
+            "flat_count": F.lit(rows.overall.count).cast("bigint"),
+            "deviance": F.lit(fit.rss),
+            "aic": F.lit(gaussian_aic(rows.overall.count, fit.rss, len(FLAT_MEASURES) + rows.level_count)),
+        }
+    )
+
+
 def holdout_residuals(city_flats: DataFrame, model: LeastSquares | None) -> DataFrame:
     """Prediction and residual of each complete flat that the model has not seen."""
     unseen = complete_rows(city_flats, VARIABLES).where(~_in_training_share() & F.lit(model is not None))
@@ -159,19 +181,12 @@ def size_stepwise_selection(spark: SparkSession, tables: str, max_steps: int = 1
 
 def size_gaussian_model(spark: SparkSession, tables: str) -> DataFrame:
     """Coefficients, deviance and AIC of the size model with all measures and the neighbourhood."""
-    rows = FactorMoments.of(read_flats(spark, tables), VARIABLES, "neighbourhood")
-    fit = least_squares(rows.within, FLAT_MEASURES, SIZE)
-    if fit is None or fit.rss < _PERFECT_FIT_RSS or not fit.freedom:
-        figures = "std_error double, t_value double, flat_count bigint, deviance double, aic double"
-        return inline_frame(spark, [], f"term string, estimate double, {figures}")
-    return rows.coefficients(fit).withColumns(
-        {
-            "t_value": F.col("estimate") / F.col("std_error"),
-            "flat_count": F.lit(rows.overall.count).cast("bigint"),
-            "deviance": F.lit(fit.rss),
-            "aic": F.lit(gaussian_aic(rows.overall.count, fit.rss, len(FLAT_MEASURES) + rows.level_count)),
-        }
-    )
+    return full_size_model(read_flats(spark, tables), "neighbourhood")
+
+
+def size_cluster_model(spark: SparkSession, tables: str, cut_height: float = CUT_HEIGHT) -> DataFrame:
+    """The size model with neighbourhood clusters for neighbourhoods; a lower AIC shows that the clusters suffice."""
+    return full_size_model(with_cluster(read_flats(spark, tables), cut_height), "cluster")
 
 
 def size_holdout_residuals(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

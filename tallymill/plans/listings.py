@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import square_meters
-from tallymill.operators import charts, correlation, profile, sampling
+from tallymill.operators import association, charts, correlation, profile, sampling
 from tallymill.operators.columns import drop_columns, numeric_columns, screen_rows
 from tallymill.operators.encoding import Scaler
 from tallymill.operators.parallel import spread
@@ -117,7 +117,7 @@ def listing_histograms(spark: SparkSession, tables: str) -> DataFrame:
 
 def price_box_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Box-plot numbers of the nightly price for each room type."""
-    boxes = charts.box_summary(read_listings(spark, tables), "room_type", "price")
+    boxes = charts.box_summary(read_listings(spark, tables), ["room_type"], "price")
     return boxes.withColumnRenamed("value_count", "price_count")
 
 
@@ -134,7 +134,7 @@ def listing_association_matrix(spark: SparkSession, tables: str, output: str | N
     columns = drop_columns(spread(read_listings(spark, tables), "id"), IDENTIFIERS + FREE_TEXTS + SPARSE_COLUMNS)
     strength = F.abs("association")
     strong = (strength > STRONG_ASSOCIATION) & (strength < 1 - 1e-9)
-    matrix = correlation.association_matrix(columns).withColumn("strong", strong)
+    matrix = association.association_matrix(columns).withColumn("strong", strong)
     write_csv(matrix.where("strong").drop("strong").coalesce(1), f"{output}/strong_pairs", ";")
     return matrix
 

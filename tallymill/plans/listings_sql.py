@@ -115,18 +115,24 @@ SELECT series, bin::INT AS bin, low + bin * span / bins AS lower_edge, low + (bi
 FROM (SELECT *, unnest(range(bins)) AS bin FROM spans) LEFT JOIN counts USING (series, bin)
 """
 
-PRICE_BOXES = """
-SELECT room_type, count(*) AS price_count, min(price) FILTER (inside) AS lower_whisker, q1, median, q3,
-       max(price) FILTER (inside) AS upper_whisker, count(*) FILTER (NOT inside) AS outlier_count,
-       coalesce(list(DISTINCT price ORDER BY price) FILTER (NOT inside), []) AS outliers
-FROM (
-    SELECT *, price BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1) AS inside
-    FROM listings JOIN (
-        SELECT room_type, quantile_cont(price, 0.25) AS q1, median(price) AS median, quantile_cont(price, 0.75) AS q3
-        FROM listings GROUP BY room_type) USING (room_type)
-    WHERE price IS NOT NULL)
-GROUP BY room_type, q1, median, q3
-"""
+
+def price_boxes(rows: str, keys: str) -> str:
+    """Box-plot numbers of the prices in the query ``rows``, by the comma-separated ``keys``."""
+    return f"""
+    SELECT {keys}, count(*) AS price_count, min(price) FILTER (inside) AS lower_whisker, q1, median, q3,
+           max(price) FILTER (inside) AS upper_whisker, count(*) FILTER (NOT inside) AS outlier_count,
+           coalesce(list(DISTINCT price ORDER BY price) FILTER (NOT inside), []) AS outliers
+    FROM (
+        SELECT *, price BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1) AS inside
+        FROM ({rows}) JOIN (
+            SELECT {keys}, quantile_cont(price, 0.25) AS q1, median(price) AS median, quantile_cont(price, 0.75) AS q3
+            FROM ({rows}) GROUP BY {keys}) USING ({keys})
+        WHERE price IS NOT NULL)
+    GROUP BY {keys}, q1, median, q3
+    """
+
+
+PRICE_BOXES = price_boxes("SELECT * FROM listings", "room_type")
 
 ABSOLUTE_CORRELATIONS = f"""
 WITH cells AS ({_per_column("SELECT id, '{c}' AS c, {c}::DOUBLE AS x FROM listings", MODEL_NUMBERS + SIDE_NUMBERS)})

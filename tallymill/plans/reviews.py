@@ -167,7 +167,8 @@ def review_bag_of_words(spark: SparkSession, tables: str) -> DataFrame:
 def review_tfidf_weights(spark: SparkSession, tables: str) -> DataFrame:
     """TF-IDF weights of all reviews, with document frequencies from the train reviews."""
     documents = _counted_terms(spark, tables)
-    return terms.tfidf(documents, documents.where("split = 'train'"), KEY).select(KEY, "split", "term", "idf", "weight")
+    tfidf = terms.TfIdf.fit(documents.where("split = 'train'"))
+    return tfidf.apply(documents, KEY).select(KEY, "split", "term", "idf", "weight")
 
 
 def review_padded_sequences(

@@ -5,14 +5,15 @@ streams restart.
 """
 
 import datetime
+import functools
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, closing, contextmanager
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType, TimestampType
 
 from tallymill.functions.dates import hour_fields, utc_hour
 from tallymill.sources.archive import hours_of
@@ -29,6 +30,7 @@ RESULT_TABLES = {
 }
 USER_TABLE = "user_metadata"
 STANDARD_TABLES = {**RESULT_TABLES, USER_TABLE: USERS}
+READ_CONNECTIONS = 8
 
 
 class Table(Protocol):
@@ -38,6 +40,9 @@ class Table(Protocol):
 
     def read(self) -> DataFrame: ...
 
+    def follow(self) -> DataFrame:
+        """The table for a running stream to join. A database is read afresh each time; a folder as it is now."""
+
     def append(self, rows: DataFrame) -> None: ...
 
     def replace(self, rows: DataFrame) -> None:
@@ -91,6 +96,10 @@ class FolderTable:
     def read(self) -> DataFrame:
         return self._spark.read.schema(f"{self._schema}, part string").parquet(self._path).drop("part")
 
+    def follow(self) -> DataFrame:
+        # Spark lists a folder's files once, so replacing the table would pull them from under the stream.
+        return durable(self.read())
+
     def append(self, rows: DataFrame) -> None:
         self._write_part(rows, "all", "append")
 
@@ -126,9 +135,20 @@ class JdbcStore:
     def table(self, name: str, schema: str | None = None) -> "JdbcTable":
         return JdbcTable(self, name, schema or STANDARD_TABLES[name])
 
-    def load(self, name: str, predicates: Sequence[str] | None = None) -> DataFrame:
-        """Read a table, in one task per predicate if a list of disjoint SQL ``predicates`` is given."""
-        return self.spark.read.jdbc(self._url, name, predicates=predicates, properties=self._connection)
+    def load(self, name: str, split_on: str | None = None) -> DataFrame:
+        """Read a table. With a number or timestamp column to ``split_on``, several tasks read a range of it each.
+
+        Their number is the connection property ``numPartitions``. The outer ranges are open, and one takes the nulls.
+        """
+        ranges = {}
+        if split_on:
+            column = self._quoted(f'"{split_on}"')
+            bounds = self.load(f"(SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {name}) bounds")
+            lowest, highest = bounds.select(*[F.col(bound).cast("string") for bound in bounds.columns]).first()
+            if lowest is not None:
+                ranges = {"partitionColumn": split_on, "lowerBound": lowest, "upperBound": highest}
+        properties = {"numPartitions": str(READ_CONNECTIONS), **self._connection, **ranges}
+        return self.spark.read.jdbc(self._url, name, properties=properties)
 
     def save(self, rows: DataFrame, name: str, mode: str) -> None:
         rows.write.jdbc(self._url, name, mode=mode, properties=self._connection)
@@ -153,22 +173,32 @@ class JdbcStore:
 
     def transaction(self, *statements: str) -> None:
         """Run SQL statements so that either all or none take effect. Write quoted names with double quotes."""
+        statements = [self._quoted(statement) for statement in statements]
+        with self._connect() as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+            except Exception:
+                connection.rollback()
+                raise
+            connection.commit()
+
+    def _quoted(self, sql: str) -> str:
+        return sql.replace('"', self._quote)
+
+    @functools.cached_property
+    def _quote(self) -> str:
+        with self._connect() as connection:
+            return connection.getMetaData().getIdentifierQuoteString()
+
+    def _connect(self) -> closing:
+        """A connection of Spark's own JVM. Its JDBC source can read and append, but cannot run a transaction."""
         java = self.spark._jvm.java
         properties = java.util.Properties()
         for key, value in self._connection.items():
             properties.setProperty(key, value)
-        connection = java.sql.DriverManager.getConnection(self._url, properties)
-        try:
-            connection.setAutoCommit(False)
-            quote = connection.getMetaData().getIdentifierQuoteString()
-            for statement in statements:
-                connection.createStatement().executeUpdate(statement.replace('"', quote))
-            connection.commit()
-        except Exception:
-            connection.rollback()
-            raise
-        finally:
-            connection.close()
+        return closing(java.sql.DriverManager.getConnection(self._url, properties))
 
 
 class JdbcTable:
@@ -181,7 +211,12 @@ class JdbcTable:
         self._store.save(inline_frame(self._store.spark, [], self._schema), self._name, "ignore")
 
     def read(self) -> DataFrame:
-        return _conform(self._store.load(self._name), self._schema)
+        fields = StructType.fromDDL(self._schema)
+        ordered = (field.name for field in fields if isinstance(field.dataType, (IntegralType, TimestampType)))
+        return _conform(self._store.load(self._name, split_on=next(ordered, None)), self._schema)
+
+    def follow(self) -> DataFrame:
+        return self.read()
 
     def append(self, rows: DataFrame) -> None:
         with self._staged(rows) as staged:
@@ -200,7 +235,7 @@ class JdbcTable:
         with self._staged(rows) as staged, self._store.staged(further) as cleared:
             self._store.transaction(self._delete_periods(cleared), self._delete_periods(staged), self._insert(staged))
 
-    def _staged(self, rows: DataFrame):
+    def _staged(self, rows: DataFrame) -> AbstractContextManager[str]:
         self.create_if_absent()
         return self._store.staged(_conform(rows, self._schema))
 

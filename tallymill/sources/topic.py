@@ -13,7 +13,7 @@ def kafka_topic(spark: SparkSession, servers: str, topic: str, **options: str) -
     """
     defaults = {"minPartitions": str(spark.sparkContext.defaultParallelism)}
     settings = {**defaults, **options, "kafka.bootstrap.servers": servers, "subscribe": topic}
-    return spark.readStream.format("kafka").options(**settings).load()
+    return spark.readStream.format("kafka").options(**settings).load().select("partition", "offset", "value")
 
 
 def folder_topic(spark: SparkSession, path: str, **options: str) -> DataFrame:

@@ -40,7 +40,7 @@ def run_traffic_stream(
     messages = traffic.decode_messages(records)
     totals.create_if_absent()
     sinks = {
-        "totals": _each_batch(traffic.window_totals(messages, users.read()), totals.append_windows),
+        "totals": _each_batch(traffic.window_totals(messages, users.follow()), totals.append_windows),
         "archive": archive_sink(messages, archive),
     }
     run_sinks(sinks, checkpoint, trigger_interval)
@@ -55,7 +55,7 @@ def run_enrichment(
     records: DataFrame, users: Table, output: str, checkpoint: str, trigger_interval: str | None = None
 ) -> DataFrame:
     """Write the messages of known users with name, email and quota; return what has been written."""
-    enriched = traffic.enrich_messages(traffic.decode_messages(records).drop("value"), users.read())
+    enriched = traffic.enrich_messages(traffic.decode_messages(records).drop("value"), users.follow())
     return _run_to_folder(enriched, output, checkpoint, trigger_interval)
 
 
@@ -82,7 +82,7 @@ def run_quota_alerts(
 
     for table in alerts:
         table.create_if_absent()
-    breaches = traffic.quota_breaches(traffic.decode_messages(records), users.read())
+    breaches = traffic.quota_breaches(traffic.decode_messages(records), users.follow())
     run_sinks({"alerts": _each_batch(breaches, publish)}, checkpoint, trigger_interval)
 
 

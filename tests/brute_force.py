@@ -36,6 +36,14 @@ def anova(values: pd.Series, groups: pd.Series) -> tuple[float, float, float, fl
     return between, within, statistic, max(f_tail(statistic, df1, df2), 1e-12)
 
 
+def kernel_density(values: np.ndarray, grid: np.ndarray) -> tuple[float, np.ndarray]:
+    """Silverman's bandwidth, and the Gaussian kernel density on the grid."""
+    spread = np.subtract(*np.quantile(values, [0.75, 0.25])) / 1.34 or math.inf
+    bandwidth = 0.9 * min(values.std(ddof=1), spread) * len(values) ** -0.2
+    kernels = np.exp(-0.5 * ((grid[:, None] - values) / bandwidth) ** 2)
+    return bandwidth, kernels.mean(axis=1) / bandwidth / math.sqrt(2 * math.pi)
+
+
 def design(rows: pd.DataFrame, terms: list[str]) -> pd.DataFrame:
     """An intercept, the numeric terms, and indicators for all but the first level of each text term."""
     columns = rows[list(terms)].assign(intercept=1.0)

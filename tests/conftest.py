@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from tallymill.session import build_session
@@ -6,6 +8,7 @@ from tests.support import sample_folder, session_setting
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A local session that, like a cluster, tries a failed task again."""
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.sql.shuffle.partitions": "8",
@@ -14,7 +17,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch / 'derby.log'}",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -24,6 +27,15 @@ def tables():
     return sample_folder("sf0.01")
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def any_tables(request):
+    """The ordinary sample, and the one with more nulls and repeats where it is at hand."""
+    folder = sample_folder(request.param)
+    if request.param == "odd" and not Path(folder).is_dir():
+        pytest.skip("no sample folder with odd rows")
+    return folder
+
+
 @pytest.fixture
 def no_broadcast(spark):
     """Every lookup counts as too large to broadcast."""

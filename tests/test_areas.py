@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 
 from tallymill.operators.inference import one_way_anova
@@ -8,6 +9,11 @@ from tests import brute_force
 from tests.support import assert_rows, plan_of, rows_of, sql_frame, table_frame
 
 
+@pytest.fixture(scope="module")
+def tables(any_tables):
+    return any_tables
+
+
 @pytest.fixture(scope="module")
 def homes(tables):
     return sql_frame(tables, HOMES)
@@ -67,9 +73,18 @@ def test_three_bedroom_shares(spark, tables, homes):
     assert "EqualTo(room_type,Entire home/apt)" in plan_of(found) and "description" not in plan_of(found)
 
 
-def test_density_curves_cover_the_areas_that_vary(spark, tables, homes):
-    expected = [(area, 512) for area, prices in homes.groupby("area").price if prices.nunique() > 1]
-    assert_rows(areas.area_density_curves(spark, tables).groupBy("area").count(), expected)
+@pytest.mark.parametrize(
+    ("report", "column"), [(areas.area_density_curves, "price"), (areas.area_size_density_curves, "square_meters")]
+)
+def test_density_curves_of_the_areas_that_vary(spark, tables, homes, report, column):
+    varying = {area: values.dropna() for area, values in homes.groupby("area")[column] if values.nunique() > 1}
+    grid = np.linspace(min(map(min, varying.values())), max(map(max, varying.values())), 512)
+    curves = dict(list(report(spark, tables).toPandas().sort_values("point").groupby("area")))
+    assert set(curves) == set(varying)
+    for area, values in varying.items():
+        _, exact = brute_force.kernel_density(values.to_numpy(), grid)
+        assert np.allclose(curves[area][column], grid)
+        assert np.abs(curves[area].density - exact).max() <= 0.003 * exact.max()
 
 
 def test_price_regressions(spark, tables, homes):

@@ -1,0 +1,66 @@
+"""Deep bagged trees, whether their nodes are split from Spark's histograms or inside a task."""
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from tallymill.models import splits
+from tallymill.models.deep_trees import grow_bagged_trees
+from tallymill.models.trees import Trees, TreeSettings
+from tallymill.sources.inline import inline_frame
+from tests.support import assert_rows, rows_of
+
+FEATURES = ["smooth", "steps", "constant"]
+
+
+@pytest.fixture(scope="module")
+def rows(spark):
+    """A third of the rows are copies of one."""
+    random = np.random.default_rng(18)
+    smooth, steps = random.normal(size=900), random.integers(0, 4, 900)
+    values = np.column_stack([smooth, steps, np.ones(900), np.sin(2 * smooth) + steps + random.normal(0, 0.1, 900)])
+    values[::3] = values[0]
+    schema = "id bigint, smooth double, steps double, constant double, y double"
+    return inline_frame(spark, [(at, *row) for at, row in enumerate(values.tolist())], schema).repartition(3, "id")
+
+
+def test_best_splits_equal_trying_every_cut():
+    random = np.random.default_rng(19)
+    bins, places = random.integers(0, 6, (3, 200)), random.integers(0, 4, 200)
+    labels, weights = np.where(places == 2, 0.1, random.normal(size=200)), random.integers(1, 4, 200).astype(float)
+
+    def error(inside):
+        return weights[inside] @ (labels[inside] - np.average(labels[inside], weights=weights[inside])) ** 2
+
+    def best_cut(node):
+        sides = {feature * splits.BINS + last: bins[feature] <= last for feature in range(3) for last in range(5)}
+        return min(sides, key=lambda cut: error(node & sides[cut]) + error(node & ~sides[cut]))
+
+    histograms = splits.histograms_of(bins, labels, weights, places)
+    found = splits.best_splits(histograms, np.arange(4) != 3, np.ones(3 * splits.BINS))
+    assert found.cut.tolist() == [best_cut(places == 0), best_cut(places == 1), -1, -1]
+    assert found.prediction == pytest.approx(np.bincount(places, weights * labels) / np.bincount(places, weights))
+
+
+@pytest.mark.parametrize("task_rows", [1, 200])
+def test_crowded_nodes_get_the_splits_of_a_single_task(rows, task_rows):
+    shape = {"trees": 3, "depth": 3, "seed": 1}
+    in_tasks = grow_bagged_trees(rows, FEATURES, "y", "id", **shape)
+    assert_rows(grow_bagged_trees(rows, FEATURES, "y", "id", **shape, task_rows=task_rows), rows_of(in_tasks))
+
+
+def test_deep_trees_predict_as_well_as_mllib(rows):
+    train, test = rows.where("id % 5 <> 0"), rows.where("id % 5 = 0")
+
+    def error(settings):
+        prediction = Trees.fit(train, FEATURES, "y", "id", settings).prediction()
+        return test.agg(F.avg((prediction - F.col("y")) ** 2)).first()[0]
+
+    deep, by_mllib = TreeSettings(trees=12, depth=11), TreeSettings(trees=12, depth=10)
+    assert deep.is_deep_bagging and not by_mllib.is_deep_bagging
+    assert error(deep) <= 1.25 * error(by_mllib)
+
+
+def test_ensemble_too_large_to_broadcast_is_refused():
+    with pytest.raises(ValueError, match="nodes"):
+        TreeSettings(trees=1000, depth=20)

@@ -1,7 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import Lookup, broadcast_limit, lookup_join, matrix_cells
+from tallymill.operators.joins import Lookup, broadcast_limit, lookup_join, vocabulary_join
+from tallymill.operators.tiles import matrix_cells
 from tests.support import assert_rows, plan_of, rows_of, session_setting
 
 
@@ -19,12 +20,12 @@ def lookup(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_lookup_join_equals_plain_join(either_join, facts, lookup, how):
-    assert_rows(lookup_join(facts, lookup, "key", how, rows_per_piece=100), rows_of(facts.join(lookup, "key", how)))
+    assert_rows(lookup_join(facts, lookup, "key", how), rows_of(facts.join(lookup, "key", how)))
 
 
 def test_hot_key_is_spread_over_tasks(spark, no_broadcast, facts, lookup):
     with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
-        joined = lookup_join(facts, lookup, "key", rows_per_piece=100).withColumn("task", F.spark_partition_id())
+        joined = lookup_join(facts, lookup, "key").withColumn("task", F.spark_partition_id())
         loads = [load for _, load in rows_of(joined.where("key = 0").groupBy("task").count())]
     assert sum(loads) == facts.join(lookup, "key").where("key = 0").count()
     assert max(loads) <= 1000
@@ -40,6 +41,18 @@ def test_broadcast_follows_the_measured_size(spark, facts):
         assert "SortMergeJoin" in plan_of(lookup_join(facts, wide, "key"))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi"])
+@pytest.mark.parametrize("threshold", ["-1", "4k", "1m"])
+def test_vocabulary_join_equals_plain_join(spark, threshold, how):
+    """Word frequencies fall with their rank. The second commonest word is unknown, and the third is null."""
+    words = spark.range(0, 20_000, 1, 4).selectExpr("id", "string(nullif(int(exp(id % 997 / 130)), 3)) AS word")
+    vocabulary = spark.range(1500).where("id <> 2").selectExpr("string(id) AS word", "id * 2 AS code")
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", threshold):
+        joined = vocabulary_join(words, Lookup.of(vocabulary), "word", how)
+        assert ("SortMergeJoin" in plan_of(joined)) == (threshold != "1m")
+        assert_rows(joined, rows_of(words.join(vocabulary, "word", how)))
+
+
 def test_matrix_has_each_cell_once(spark):
     cells = matrix_cells(spark.range(23), "id", 23, block_rows=4)
     assert "Cartesian" not in plan_of(cells) and "NestedLoop" not in plan_of(cells)

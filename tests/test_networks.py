@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.models import layers
+from tallymill.models.recurrent import word_lstm
 from tallymill.models.training import Network, Schedule, train
 from tallymill.plans import price_features, price_networks, review_models
 from tallymill.sources.inline import inline_frame
@@ -16,8 +17,8 @@ def test_gradients_equal_finite_differences(classifies):
     branches = layers.side_by_side(
         layers.chain(layers.column("features"), layers.dense("d", 3, 2)),
         layers.chain(*pictures, layers.average_pooling()),
-        layers.chain(layers.column("words"), layers.word_lstm("ahead", 5, 3, 2, reverse=False)),
-        layers.chain(layers.column("words"), layers.word_lstm("back", 5, 3, 2, reverse=True)),
+        layers.chain(layers.column("words"), word_lstm("ahead", 5, 3, 2, reverse=False)),
+        layers.chain(layers.column("words"), word_lstm("back", 5, 3, 2, reverse=True)),
     )
     network = Network(layers.chain(branches, layers.dense("out", 8, 1, rectified=False)), [], classifies)
     words = np.array([[1, 2, 0, 0], [0, 0, 0, 0], [4, 4, 3, 1]])
@@ -37,7 +38,7 @@ def test_gradients_equal_finite_differences(classifies):
 
 
 def test_lstm_reads_in_either_direction_and_skips_padding():
-    ahead, back = (layers.word_lstm("lstm", 5, 3, 2, reverse) for reverse in (False, True))
+    ahead, back = (word_lstm("lstm", 5, 3, 2, reverse) for reverse in (False, True))
     weights = ahead.initial_weights(0)
     assert ahead.forward(weights, np.array([[1, 2, 3]]))[0] == pytest.approx(back.forward(weights, np.array([[3, 2, 1, 0, 0]]))[0])
     assert not ahead.forward(weights, np.zeros((2, 4), int))[0].any()

@@ -45,8 +45,9 @@ def test_quartiles_equal_numpy(spark, many_ranges, rule):
     groups[0] = [2.5] * 300 + [-1e12, 1e12]
     rows = [(group, value) for group, values in groups.items() for value in [*values, None]] + [(-1, None)]
     counts = quantiles.value_counts(spark.createDataFrame(rows, "group int, x double"), ["group"], F.col("x"))
-    expected = [
-        (group, len(values), np.mean(values), *np.quantile(values, [0, 0.25, 0.5, 0.75, 1], method=rule))
-        for group, values in groups.items()
-    ]
+    expected = []
+    for group, values in groups.items():
+        deviation = np.std(values, ddof=1) if len(values) > 1 else None
+        five_numbers = np.quantile(values, [0, 0.25, 0.5, 0.75, 1], method=rule)
+        expected.append((group, len(values), 0, np.mean(values), deviation, *five_numbers))
     assert_rows(quantiles.summarise_counts(counts, ["group"], rule), expected)

@@ -91,8 +91,10 @@ def test_odd_reviews_match_sql(spark, folder, report, sql):
 
 def test_sequences_can_be_cut_at_the_end(spark, folder, tmp_path):
     sequences = dict(rows_of(reviews.review_padded_sequences(spark, folder, "end", str(tmp_path)), "review_id", "sequence"))
-    assert sequences[10] == (1,) * 150 + (2,) * 50 and sequences[3] == (2, 2) + (0,) * 198
-    assert dict(rows_of(spark.read.parquet(str(tmp_path / "word_index"))))["the"] == 2
+    index = dict(rows_of(spark.read.parquet(str(tmp_path / "word_index"))))
+    # Both occur three times in train, "b" in a pair of tags and in a link, so the alphabet decides.
+    assert (index["b"], index["the"]) == (2, 3)
+    assert sequences[10] == (1,) * 150 + (3,) * 50 and sequences[3] == (3, 3) + (0,) * 198
 
 
 def test_ingest_keeps_null_and_empty_text_apart(spark, export, tmp_path):
@@ -103,7 +105,7 @@ def test_ingest_keeps_null_and_empty_text_apart(spark, export, tmp_path):
 def test_exploration(spark, folder, export, tmp_path):
     found = reviews.run_review_exploration(spark, export, read_table(spark, folder, "stop_words"), str(tmp_path), top_words=1)
     tallies = [("sentiment", 0, "all", 3, 1), ("sentiment", 1, "all", 3, 1), ("rating", 0, "3", 3, 1), ("rating", 1, "4", 3, 1)]
-    assert_rows(found, [*tallies, ("word", 0, "3", 1, 1), ("word", 1, "1", 1, 1)])
+    assert_rows(found, [*tallies, ("word", 0, "b", 2, 1), ("word", 1, "1", 1, 1)])
     assert_rows(spark.read.parquet(str(tmp_path / "null_counts")), [(7, 1, 1)])
 
 
@@ -187,3 +189,15 @@ def test_every_frequent_word_gets_a_vector(spark, tables):
     runs = f"SELECT unnest({reviews_sql.ascii_runs('a-z', 'cleaned_text')}) AS word FROM ({reviews_sql.PREPARED_REVIEWS})"
     found = review_models.review_word_vectors(spark, tables).selectExpr("word", "frequency", "size(vector) AS size")
     assert_matches_sql(found, tables, f"SELECT word, count(*) AS frequency, 1000 AS size FROM ({runs}) GROUP BY 1 HAVING frequency > 2")
+
+
+def test_learnt_review_vectors_keep_the_sentiments_apart(spark, tables):
+    found = review_models.review_learnt_vectors(spark, tables, size=40).toPandas()
+    prepared = run_sql(tables, reviews_sql.PREPARED_REVIEWS).to_pandas().merge(found, on="review_id", how="outer")
+    texts = prepared.cleaned_text.str.findall("[a-z]+")
+    counts = collections.Counter(word for listed in texts for word in listed)
+    assert prepared.known_count.tolist() == [sum(counts[word] >= 3 for word in listed) for listed in texts]
+
+    vectors, is_test = np.column_stack([np.stack(prepared.mean_vector), np.ones(len(prepared))]), prepared.review_id % 5 == 0
+    weights = np.linalg.lstsq(vectors[~is_test], prepared.sentiment[~is_test])[0]
+    assert np.corrcoef(vectors[is_test] @ weights, prepared.sentiment[is_test])[0, 1] > 0.3

@@ -6,7 +6,7 @@ import uuid
 import pytest
 
 from tallymill.sources.inline import inline_frame
-from tallymill.sources.store import RESULT_TABLES, TOTALS, USER_TABLE, open_store, provision
+from tallymill.sources.store import READ_CONNECTIONS, RESULT_TABLES, TOTALS, USER_TABLE, open_store, provision
 from tallymill.sources.tables import USERS
 from tests.support import assert_rows
 
@@ -56,6 +56,23 @@ def test_replacing_hours_clears_those_left_without_rows(spark, store):
     assert_rows(table.read(), [(ONE, "b", 9, "t"), (THREE, "a", 3, "t")])
 
 
+def test_database_tables_are_read_in_ranges_that_miss_no_row(spark, database):
+    users = [(str(quota), None, None, quota) for quota in (None, -5, *range(100))]
+    database.table(USER_TABLE).replace(inline_frame(spark, users, USERS))
+    followed = database.table(USER_TABLE).follow()
+    database.table(USER_TABLE).append(inline_frame(spark, [("new", None, None, 10**12)], USERS))
+    assert followed.rdd.getNumPartitions() == READ_CONNECTIONS
+    assert_rows(followed, [*users, ("new", None, None, 10**12)])
+
+
+def test_followed_folder_outlives_a_reload(spark, tmp_path):
+    users = open_store(spark, str(tmp_path)).table(USER_TABLE)
+    users.replace(inline_frame(spark, USER_ROWS, USERS))
+    followed = users.follow()
+    users.replace(inline_frame(spark, [], USERS))
+    assert_rows(followed, USER_ROWS)
+
+
 def test_failed_transaction_changes_nothing(spark, database):
     database.table("bytes").append(totals(spark, (ONE, "a", 1, "t")))
     with pytest.raises(Exception, match="does not exist"):
