@@ -13,7 +13,8 @@ def matrix_columns(frame: DataFrame) -> DataFrame:
 
 def column_matrix(batch: pa.RecordBatch) -> np.ndarray:
     """Numeric columns side by side, with NaN for null."""
-    return np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch.columns]).astype(float, copy=False)
+    columns = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
+    return np.column_stack(columns).astype(float, copy=False)
 
 
 def row_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -27,7 +27,8 @@ DOUBLE_SUFFIXES = {
     "biliti": "ble",
 }
 DERIVED_SUFFIXES = {"icate": "ic", "ative": "", "alize": "al", "iciti": "ic", "ical": "ic", "ful": "", "ness": ""}
-FINAL_SUFFIXES = dict.fromkeys("al ance ence er ic able ible ant ement ment ent ion ou ism ate iti ous ive ize".split(), "")
+FINAL_ENDINGS = "al ance ence er ic able ible ant ement ment ent ion ou ism ate iti ous ive ize".split()
+FINAL_SUFFIXES = dict.fromkeys(FINAL_ENDINGS, "")
 
 
 def _shape(word: str) -> str:

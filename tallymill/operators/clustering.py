@@ -64,7 +64,8 @@ def complete_linkage(distances: DataFrame, cut_height: float, local_clusters: in
         if height <= cut_height:
             roots[absorbed] = roots.get(cluster, cluster)
     labels = _follow(labels, "cluster", inline_frame(spark, roots.items(), "absorbed string, cluster string"))
-    return Clustering(labels.select("item", "cluster"), stack_rows([*merges, inline_frame(spark, last_merges, _MERGES)]))
+    merges.append(inline_frame(spark, last_merges, _MERGES))
+    return Clustering(labels.select("item", "cluster"), stack_rows(merges))
 
 
 def _follow(frame: DataFrame, column: str, merges: DataFrame) -> DataFrame:
@@ -102,4 +103,6 @@ def silhouette(distances: DataFrame, labels: DataFrame) -> DataFrame:
     )
     inner, outer = F.col("inner"), F.col("outer_distance")
     width = F.when(outer.isNotNull(), F.coalesce(F.try_divide(outer - inner, F.greatest(inner, outer)), F.lit(0.0)))
-    return items.select("item", "cluster", F.zeroifnull(inner).alias("inner_distance"), outer, width.alias("silhouette"))
+    return items.select(
+        "item", "cluster", F.zeroifnull(inner).alias("inner_distance"), outer, width.alias("silhouette")
+    )

@@ -51,9 +51,13 @@ def run_area_statistics(spark: SparkSession, extract: str) -> DataFrame:
 def rank_areas(area_homes: DataFrame) -> DataFrame:
     """Each area's figures, with its rank by homes, by price, and on the shortlist of dear areas with many homes."""
     areas = _area_figures(area_homes)
-    scores = {"count_rank": F.col("home_count"), "price_rank": F.col("mean_price"), "shortlist_rank": _shortlist_price()}
-    entries = areas.withColumns(scores).unpivot(areas.columns, list(scores), "ranking", "score").dropna(subset=["score"])
-    ranked = with_rank(entries, [F.desc("score"), "area"], ["ranking"])
+    scores = {
+        "count_rank": F.col("home_count"),
+        "price_rank": F.col("mean_price"),
+        "shortlist_rank": _shortlist_price(),
+    }
+    entries = areas.withColumns(scores).unpivot(areas.columns, list(scores), "ranking", "score")
+    ranked = with_rank(entries.dropna(subset=["score"]), [F.desc("score"), "area"], ["ranking"])
     ranked = ranked.where((F.col("ranking") != "shortlist_rank") | (F.col("rank") <= SHORTLIST_LENGTH))
     ranks = [F.max(F.when(F.col("ranking") == name, F.col("rank"))).cast("int").alias(name) for name in scores]
     return ranked.groupBy(*areas.columns).agg(*ranks)
@@ -117,7 +121,9 @@ def area_price_regression(spark: SparkSession, tables: str) -> DataFrame:
 
     def model_row(model: str, predictors: Sequence[str]) -> Column:
         """Predictors outside the model are set to 0, so that their nulls do not cost it any homes."""
-        values = [(F.col(name) if name in predictors else F.lit(0)).cast("double").alias(name) for name in PRICE_PREDICTORS]
+        values = [
+            (F.col(name) if name in predictors else F.lit(0)).cast("double").alias(name) for name in PRICE_PREDICTORS
+        ]
         return F.struct(F.lit(model).alias("model"), *values)
 
     per_model = F.inline(F.array(*[model_row(model, predictors) for model, predictors in PRICE_MODELS.items()]))

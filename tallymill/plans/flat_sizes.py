@@ -174,7 +174,9 @@ def size_stepwise_selection(spark: SparkSession, tables: str, max_steps: int = 1
         return rows.fit_size(chosen, SIZE)
 
     if measure(terms)[1] >= _PERFECT_FIT_RSS:
-        path = stepwise_search(terms, rows.overall.count, measure, allow_adding=False, max_steps=max_steps, min_gain=1e-7)
+        path = stepwise_search(
+            terms, rows.overall.count, measure, allow_adding=False, max_steps=max_steps, min_gain=1e-7
+        )
     steps = [(number, step.term, step.parameters, step.rss, step.aic) for number, step in enumerate(path)]
     return inline_frame(spark, steps, "step int, dropped string, parameters int, rss double, aic double")
 

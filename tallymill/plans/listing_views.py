@@ -75,7 +75,7 @@ def homes(listings: DataFrame) -> DataFrame:
 
 def flats(listings: DataFrame, city: str = CITY) -> DataFrame:
     """One city's entire homes that name a neighbourhood; ``square_meters`` is the ``stated_size`` where plausible."""
-    kept = listings.where((F.col("city") == city) & (F.col("room_type") == ENTIRE_HOME) & (F.col("neighbourhood") != ""))
+    is_flat = (F.col("city") == city) & (F.col("room_type") == ENTIRE_HOME) & (F.col("neighbourhood") != "")
     stated = square_meters(F.col("square_feet"))
-    plausible = null_outside(stated, *PLAUSIBLE_SQUARE_METERS)
-    return kept.select("id", "neighbourhood", *FLAT_MEASURES, stated.alias("stated_size"), plausible.alias("square_meters"))
+    sizes = stated.alias("stated_size"), null_outside(stated, *PLAUSIBLE_SQUARE_METERS).alias("square_meters")
+    return listings.where(is_flat).select("id", "neighbourhood", *FLAT_MEASURES, *sizes)

@@ -129,7 +129,7 @@ def listing_absolute_correlations(spark: SparkSession, tables: str) -> DataFrame
 
 
 def listing_association_matrix(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """How strongly every two columns are related. The strong, but not perfect, pairs go to ``<output>/strong_pairs``."""
+    """How strongly every two columns are related. Strong but imperfect pairs go to ``<output>/strong_pairs``."""
     output = output or new_folder(spark, "associations")
     columns = drop_columns(spread(read_listings(spark, tables), "id"), IDENTIFIERS + FREE_TEXTS + SPARSE_COLUMNS)
     strength = F.abs("association")

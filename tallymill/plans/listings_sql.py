@@ -74,7 +74,9 @@ SELECT id, zipcode, postcode,
 FROM ({_WITH_POSTCODE})
 """
 
-_LEVELS = "SELECT '{c}' AS column_name, {c} AS level, count(*) AS frequency FROM located WHERE {c} IS NOT NULL GROUP BY {c}"
+_LEVELS = """
+SELECT '{c}' AS column_name, {c} AS level, count(*) AS frequency FROM located WHERE {c} IS NOT NULL GROUP BY {c}
+"""
 
 FREQUENCY_EXTREMES = f"""
 WITH located AS (SELECT * FROM ({_WITH_POSTCODE}) WHERE postcode IS NOT NULL)
@@ -106,7 +108,9 @@ WITH points AS (
     SELECT 'price' AS series, 30 AS bins, price AS x FROM listings WHERE price > 30 AND price < 140
     UNION ALL SELECT 'log_price', 30, log10(price) FROM listings WHERE price > 30 AND price < 140
     UNION ALL SELECT 'square_meters', 40, square_feet * 0.092903 FROM listings WHERE square_feet > 0),
-spans AS (SELECT series, bins, min(x) AS low, max(x) - min(x) AS span, count(*) AS n FROM points GROUP BY ALL HAVING span > 0),
+spans AS (
+    SELECT series, bins, min(x) AS low, max(x) - min(x) AS span, count(*) AS n
+    FROM points GROUP BY ALL HAVING span > 0),
 counts AS (
     SELECT series, least(floor(bins * (x - low) / span), bins - 1) AS bin, count(*) AS found
     FROM points JOIN spans USING (series, bins) GROUP BY ALL)

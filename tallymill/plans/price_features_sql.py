@@ -22,14 +22,17 @@ def encoded_features(rows: str, fitted_on: str, carried: str) -> str:
         FROM ({rows})),
     fitted AS (SELECT * FROM raw WHERE {fitted_on})
     SELECT * FROM (
-        SELECT id, {carried}, {", ".join([*numbers, *map(coded, MODEL_CATEGORIES)])}, {filled("host_days")}::INT AS host_days
+        SELECT id, {carried}, {", ".join([*numbers, *map(coded, MODEL_CATEGORIES)])},
+               {filled("host_days")}::INT AS host_days
         FROM raw)
     WHERE price > 30 AND price < 140
     """
 
 
 PHOTOGRAPHED_LISTINGS = encoded_features(
-    "SELECT * FROM listings JOIN listing_images ON id = listing_id AND was_loaded = 1", "true", "md5(pixels) AS pixels_md5"
+    "SELECT * FROM listings JOIN listing_images ON id = listing_id AND was_loaded = 1",
+    fitted_on="true",
+    carried="md5(pixels) AS pixels_md5",
 )
 
 SCALED_PHOTOS = """

@@ -7,7 +7,8 @@ def _log_odds(documents: str, text: str, value: str) -> str:
     """``(review_id, sentiment, log_odds)`` of the test reviews."""
     return f"""
     {weighted_terms(documents, text)},
-    labelled AS (SELECT review_id, split, sentiment, term, {value} AS x FROM cells JOIN documents USING (review_id, split)),
+    labelled AS (
+        SELECT review_id, split, sentiment, term, {value} AS x FROM cells JOIN documents USING (review_id, split)),
     classes AS (SELECT sentiment AS class, count(*) AS n FROM documents WHERE split = 'train' GROUP BY 1),
     smoothing AS (
         SELECT 1e-9 * max(squares / n - (total / n) ** 2) AS growth

@@ -86,11 +86,14 @@ def run_review_preparation(
     """Clean and label an export of JSON lines. A sample balanced by rating goes to ``<output>/sample`` as CSV."""
     prepared = durable(prepare(spread(read_json_lines(spark, export, REVIEWS), KEY), stop_words, lemmas))
     marked = mark_balanced_sample(prepared, "stars", KEY, SAMPLE_PER_RATING, seed)
-    write_csv(marked.where("in_sample").select("cleaned_text", "stars", "sentiment").hint("rebalance"), f"{output}/sample")
+    sample = marked.where("in_sample").select("cleaned_text", "stars", "sentiment")
+    write_csv(sample.hint("rebalance"), f"{output}/sample")
     return marked
 
 
-def review_balanced_sample(spark: SparkSession, tables: str, size: int = SAMPLE_PER_RATING, seed: int = 42) -> DataFrame:
+def review_balanced_sample(
+    spark: SparkSession, tables: str, size: int = SAMPLE_PER_RATING, seed: int = 42
+) -> DataFrame:
     """An equally large random sample of reviews for each star rating."""
     reviews = rated(read_table(spark, tables, "product_reviews")).select(KEY, "stars", "review_text")
     return mark_balanced_sample(reviews, "stars", KEY, size, seed).where("in_sample").drop("in_sample")
@@ -114,7 +117,8 @@ def review_stemmed_words(spark: SparkSession, tables: str) -> DataFrame:
 
 def review_sentence_words(spark: SparkSession, tables: str) -> DataFrame:
     """Each sentence of each review as a list of letter-only words."""
-    sentences = read_reviews(spark, tables).select(KEY, F.posexplode(text.sentence_words(_text())).alias("place", "words"))
+    each_sentence = F.posexplode(text.sentence_words(_text())).alias("place", "words")
+    sentences = read_reviews(spark, tables).select(KEY, each_sentence)
     return sentences.select(KEY, (F.col("place") + 1).alias("sentence_no"), "words")
 
 
@@ -123,7 +127,8 @@ def review_corpus_size(spark: SparkSession, tables: str) -> DataFrame:
 
     Each review adds a null word that carries its own figures through the count by word.
     """
-    documents = read_reviews(spark, tables).select(F.length(_text()).alias("length"), text.ascii_words(_text()).alias("words"))
+    measures = {"length": F.length(_text()), "words": text.ascii_words(_text())}
+    documents = read_reviews(spark, tables).withColumns(measures)
     entries = documents.select(
         "length", F.size("words").alias("size"), F.explode(F.array_append("words", None)).alias("word")
     )
@@ -146,7 +151,8 @@ def review_top_trigrams(spark: SparkSession, tables: str, limit: int = 30) -> Da
     """The most frequent three-word phrases of positive and of negative reviews, stop words left out."""
     documents = rated(read_reviews(spark, tables)).select(KEY, "sentiment", text.unicode_words(_text()).alias("words"))
     trigrams = words.each_trigram(_without_stop_words(documents, tables), "sentiment")
-    return words.most_frequent(trigrams, "trigram", ["sentiment"], limit).select("sentiment", "rank", "trigram", "frequency")
+    ranked = words.most_frequent(trigrams, "trigram", ["sentiment"], limit)
+    return ranked.select("sentiment", "rank", "trigram", "frequency")
 
 
 def review_frequent_trigrams_approximate(
@@ -154,7 +160,8 @@ def review_frequent_trigrams_approximate(
 ) -> DataFrame:
     """The common three-word phrases of a corpus too large for counting every phrase."""
     documents = read_reviews(spark, tables).select(KEY, text.unicode_words(_text()).alias("words"))
-    return words.frequent_items(words.each_trigram(_without_stop_words(documents, tables)), "trigram", min_share, error_share)
+    trigrams = words.each_trigram(_without_stop_words(documents, tables))
+    return words.frequent_items(trigrams, "trigram", min_share, error_share)
 
 
 def review_bag_of_words(spark: SparkSession, tables: str) -> DataFrame:
@@ -174,7 +181,10 @@ def review_tfidf_weights(spark: SparkSession, tables: str) -> DataFrame:
 def review_padded_sequences(
     spark: SparkSession, tables: str, truncate: str = "start", output: str | None = None
 ) -> DataFrame:
-    """Every review as 200 word indexes, cut at its ``"start"`` or ``"end"``. The index goes to ``<output>/word_index``."""
+    """Every review as 200 word indexes, cut at its ``"start"`` or ``"end"`` if it is longer.
+
+    The index goes to ``<output>/word_index``.
+    """
     output = output or new_folder(spark, "sequences")
     plain = text.ascii_words(_text(), text.LETTERS_AND_DIGITS + "'")
     documents = read_reviews(spark, tables).select(KEY, train_test_split(), plain.alias("words"))

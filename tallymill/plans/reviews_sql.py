@@ -76,7 +76,8 @@ WITH documents AS (SELECT length(review_text) AS characters, {ascii_runs("A-Za-z
 counts AS (SELECT count(*) AS n FROM (SELECT unnest(words) AS word FROM documents) GROUP BY word)
 SELECT count(*) AS review_count, coalesce(sum(characters), 0)::BIGINT AS character_count,
        coalesce(sum(len(words)), 0)::BIGINT AS word_count, (SELECT count(*) FROM counts) AS distinct_words,
-       (SELECT count(*) FROM counts WHERE n >= 3) AS frequent_words, count(*) FILTER (len(words) = 0) AS wordless_reviews
+       (SELECT count(*) FROM counts WHERE n >= 3) AS frequent_words,
+       count(*) FILTER (len(words) = 0) AS wordless_reviews
 FROM documents
 """
 
@@ -100,7 +101,8 @@ TFIDF_WEIGHTS = f"{_ALL_CELLS} SELECT review_id, split, term, idf, weight FROM c
 
 PADDED_SEQUENCES = f"""
 WITH documents AS (SELECT review_id, {SPLIT} AS split, {ascii_runs("A-Za-z0-9''")} AS words FROM product_reviews),
-placed AS (SELECT review_id, split, unnest(range(len(words))) - len(words) AS place, unnest(words) AS word FROM documents),
+placed AS (
+    SELECT review_id, split, unnest(range(len(words))) - len(words) AS place, unnest(words) AS word FROM documents),
 known AS (
     SELECT word, row_number() OVER (ORDER BY count(*) DESC, word) + 1 AS number
     FROM placed WHERE split = 'train' GROUP BY word QUALIFY number < 5000),

@@ -22,13 +22,26 @@ def points(spark, vectors):
 
 def test_vector_expressions(spark):
     a, b, zero = F.lit([1, 2, 3]), F.lit([3, 2, 1]), F.lit([0, 0, 0])
-    found = spark.range(1).select(numbers.dot(a, b), numbers.cosine(a, b), numbers.cosine(a, zero), numbers.squared_distance(a, b))
+    found = spark.range(1).select(
+        numbers.dot(a, b), numbers.cosine(a, b), numbers.cosine(a, zero), numbers.squared_distance(a, b)
+    )
     assert found.first() == (10.0, pytest.approx(5 / 7), None, 8.0)
 
 
 def test_order_cost_pairs_by_key(spark, tmp_path):
-    parts = [{"p_partkey": key, "p_retailprice": cost} for key, cost in enumerate([2.5, 1.5, 0.006, 0.45, float("inf")])]
-    lines = [(1, 3, 11.0), (1, 0, 6.0), (1, 2, 7.0), (1, 1, 14.0), (1, 9, 1.0), (2, 4, 1.0), (2, 0, None), (2, None, 1.0)]
+    parts = [
+        {"p_partkey": key, "p_retailprice": cost} for key, cost in enumerate([2.5, 1.5, 0.006, 0.45, float("inf")])
+    ]
+    lines = [
+        (1, 3, 11.0),
+        (1, 0, 6.0),
+        (1, 2, 7.0),
+        (1, 1, 14.0),
+        (1, 9, 1.0),
+        (2, 4, 1.0),
+        (2, 0, None),
+        (2, None, 1.0),
+    ]
     lines = [dict(zip(("l_orderkey", "l_partkey", "l_quantity"), line)) for line in lines]
     folder = write_tables(spark, tmp_path, part=parts, lineitem=lines)
     assert_rows(matrices.order_weighted_cost(spark, folder), [(1, 40.992, 4, 1), (2, None, 0, 3)])
@@ -46,7 +59,9 @@ def test_house_line_uses_the_houses_inside_the_ranges(spark, tmp_path):
 
 def test_descent_on_moments_equals_descent_on_rows(spark):
     values = np.random.default_rng(7).normal([5, 100, 0], [1, 30, 9], (50, 3)).cumsum(axis=1)
-    design = np.column_stack([np.ones(50), (values[:, :2] - values[:, :2].mean(axis=0)) / values[:, :2].std(axis=0, ddof=1)])
+    design = np.column_stack(
+        [np.ones(50), (values[:, :2] - values[:, :2].mean(axis=0)) / values[:, :2].std(axis=0, ddof=1)]
+    )
     weights, expected = np.array([0.5, -1, 2]), []
     for step in range(1, 41):
         errors = design @ weights - values[:, 2]
@@ -59,7 +74,12 @@ def test_descent_on_moments_equals_descent_on_rows(spark):
 def test_search_in_both_directions_can_take_a_term_back():
     rss = {"abcd": 10, "bcd": 9, "cd": 8, "d": 7, "ad": 6}
     path = stepwise_search("abcd", 100, lambda terms: (1, rss.get("".join(terms), 99)), allow_adding=True)
-    assert [(step.action, step.term) for step in path[1:]] == [("drop", "a"), ("drop", "b"), ("drop", "c"), ("add", "a")]
+    assert [(step.action, step.term) for step in path[1:]] == [
+        ("drop", "a"),
+        ("drop", "b"),
+        ("drop", "c"),
+        ("add", "a"),
+    ]
 
 
 def test_svd_of_a_small_matrix(spark):
@@ -87,13 +107,21 @@ def test_embedding_decomposition_and_rebuild(spark, tmp_path, count):
     rank = min(50, count)
     rebuilt = left[:, :rank] * values[:rank] @ right[:rank]
     errors = ((matrix - rebuilt) ** 2).sum(axis=1)
-    expected = [(at, rebuilt[at].tolist(), errors[at], errors.sum(), rank * (count + 65) / (64 * count)) for at in range(count)]
+    expected = [
+        (at, rebuilt[at].tolist(), errors[at], errors.sum(), rank * (count + 65) / (64 * count)) for at in range(count)
+    ]
     assert_rows(matrices.embedding_low_rank_rebuild(spark, folder), expected)
 
 
 def test_picture_compression(spark, tmp_path):
     picture = np.random.default_rng(9).integers(0, 256, (7, 11), dtype=np.uint8)
-    shapes = [(7, 11, picture.tobytes()), (11, 7, picture.T.tobytes()), (2, 2, b"\xff" * 4), (2, 2, b"abc"), (2, 2, None)]
+    shapes = [
+        (7, 11, picture.tobytes()),
+        (11, 7, picture.T.tobytes()),
+        (2, 2, b"\xff" * 4),
+        (2, 2, b"abc"),
+        (2, 2, None),
+    ]
     rows = [dict(zip(("image_id", "height", "width", "pixels"), (at, *shape))) for at, shape in enumerate(shapes)]
     folder = write_tables(spark, tmp_path, grey_images=rows)
     found = matrices.image_compression_job(spark, folder, 3, folder)
@@ -101,7 +129,9 @@ def test_picture_compression(spark, tmp_path):
     values = np.sqrt(np.linalg.eigvalsh(picture.astype(float) @ picture.T))
     figures = (3, ((picture - rebuilt) ** 2).sum(), values[-1], 3 * 19 / 77)
     assert figures[1] == pytest.approx((values[:-3] ** 2).sum())
-    assert_rows(found, [(0, *figures), (1, *figures), (2, 2, 0.0, 510.0, 2.5), (3, *[None] * 4), (4, *[None] * 4)], 1e-6)
+    assert_rows(
+        found, [(0, *figures), (1, *figures), (2, 2, 0.0, 510.0, 2.5), (3, *[None] * 4), (4, *[None] * 4)], 1e-6
+    )
 
 
 @pytest.mark.parametrize("cell_rows", [12, 1024])
@@ -116,7 +146,9 @@ def test_exact_neighbours_with_ties_copies_and_outliers(spark, cell_rows):
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_few_points_have_all_others_as_neighbours(spark, count):
     vectors = np.arange(count, dtype=float).reshape(-1, 1) ** 2
-    assert_rows(nearest_neighbours(points(spark, vectors), 5, 0.4), brute_force.neighbours(list(range(count)), vectors, 5))
+    assert_rows(
+        nearest_neighbours(points(spark, vectors), 5, 0.4), brute_force.neighbours(list(range(count)), vectors, 5)
+    )
 
 
 def test_cosine_ignores_length_and_zero_vectors(spark):

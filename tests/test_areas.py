@@ -96,7 +96,9 @@ def test_price_regressions(spark, tables, homes):
                 *figures, low, high, found_r2, adjusted = found.pop((area, model, term))
                 t_value = estimate / errors[term]
                 p_value = max(brute_force.f_tail(t_value**2, 1, freedom), 1e-12)
-                assert figures == pytest.approx([len(rows), estimate, errors[term], t_value, p_value], abs=1e-9, rel=1e-7)
+                assert figures == pytest.approx(
+                    [len(rows), estimate, errors[term], t_value, p_value], abs=1e-9, rel=1e-7
+                )
                 assert (low + high) / 2 == pytest.approx(estimate, abs=1e-7)
                 assert brute_force.f_tail(((high - estimate) / errors[term]) ** 2, 1, freedom) == pytest.approx(0.05)
                 assert (found_r2, adjusted) == pytest.approx((r2, 1 - (1 - r2) * (len(rows) - 1) / freedom))
@@ -106,6 +108,10 @@ def test_price_regressions(spark, tables, homes):
 def test_stepwise_paths(spark, tables, homes):
     expected = []
     for area, rows, *_ in usable_fits(homes, areas.PRICE_PREDICTORS):
-        for step, (aic, term, terms, _, rss) in enumerate(brute_force.stepwise(rows, areas.PRICE_PREDICTORS, "price", True)):
-            expected.append((area, step, "add" if term in terms else "drop" if term else "start", term, terms, rss, aic))
+        for step, (aic, term, terms, _, rss) in enumerate(
+            brute_force.stepwise(rows, areas.PRICE_PREDICTORS, "price", True)
+        ):
+            expected.append(
+                (area, step, "add" if term in terms else "drop" if term else "start", term, terms, rss, aic)
+            )
     assert_rows(areas.price_stepwise_selection(spark, tables), expected)

@@ -35,9 +35,18 @@ def test_rule_on_null_is_not_passed(spark):
 
 
 def test_postcode_repair_is_exact_and_final(spark):
-    cases = {"2804": "28004", "28002\n20882": "28002", "28012 ": "28012 ", " 28012": None, "28": None, "": None, None: None}
+    cases = {
+        "2804": "28004",
+        "28002\n20882": "28002",
+        "28012 ": "28012 ",
+        " 28012": None,
+        "28": None,
+        "": None,
+        None: None,
+    }
     once = repaired_postcode(F.col("zipcode"))
-    found = spark.createDataFrame([(code,) for code in cases], "zipcode string").select("zipcode", once, repaired_postcode(once))
+    codes = spark.createDataFrame([(code,) for code in cases], "zipcode string")
+    found = codes.select("zipcode", once, repaired_postcode(once))
     assert_rows(found, [(code, repaired, repaired) for code, repaired in cases.items()])
 
 
@@ -52,7 +61,9 @@ def test_encoder_applies_what_it_learnt_from_train(spark, tmp_path, either_join)
     train = [(1, 10.0, "b", None), (2, 9.0, "B", None), (3, None, "b", None), (4, None, "B", None), (5, None, "", None)]
     encoder = TableEncoder.fit(spark.createDataFrame(train, schema), ["size"], ["kind", "unknown"])
     encoder.save(str(tmp_path))
-    new = spark.createDataFrame([(1, None, None, None), (2, 5.0, "new", "x"), (3, 1.0, "", None), (4, 1.0, "b", None)], schema)
+    new = spark.createDataFrame(
+        [(1, None, None, None), (2, 5.0, "new", "x"), (3, 1.0, "", None), (4, 1.0, "b", None)], schema
+    )
     for version in (encoder, TableEncoder.load(spark, str(tmp_path))):
         assert_rows(version.apply(new), [(1, 9.0, 1, None), (2, 5.0, 3, 0), (3, 1.0, 0, None), (4, 1.0, 2, None)])
 
@@ -60,7 +71,9 @@ def test_encoder_applies_what_it_learnt_from_train(spark, tmp_path, either_join)
 @pytest.mark.parametrize(("fit", "scaled"), [(Scaler.standard, 3.0), (Scaler.min_max, 2.0)])
 def test_scalers_handle_constant_and_empty_columns(spark, fit, scaled):
     schema = "a int, constant double, empty double"
-    scaler = fit(spark.createDataFrame([(0, 0.1, None), (4, 0.1, None), (None, 0.1, None)], schema), ["a", "constant", "empty"])
+    scaler = fit(
+        spark.createDataFrame([(0, 0.1, None), (4, 0.1, None), (None, 0.1, None)], schema), ["a", "constant", "empty"]
+    )
     new = scaler.apply(spark.createDataFrame([(8, 2.1, 5.0)], schema))
     assert_rows(new.withColumn("back", scaler.restored("a", F.col("a"))), [(scaled, 2.0, None, 8.0)])
 
@@ -81,7 +94,9 @@ def test_balanced_sample_is_exact_even_and_independent_of_layout(spark, either_j
     rows = spark.range(6000).selectExpr("id", "CASE WHEN id < 5000 THEN 5 WHEN id < 5300 THEN 1 END AS stars")
 
     def drawn(frame, seed):
-        return set(rows_of(sampling.mark_balanced_sample(frame, "stars", "id", 1000, seed).where("in_sample"), "stars", "id"))
+        return set(
+            rows_of(sampling.mark_balanced_sample(frame, "stars", "id", 1000, seed).where("in_sample"), "stars", "id")
+        )
 
     sample = drawn(rows, 1)
     assert sum(stars == 5 for stars, _ in sample) == 1000 and len(sample) == 1300

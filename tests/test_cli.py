@@ -54,7 +54,8 @@ def test_traffic_from_the_topic_to_an_hourly_report(spark, small_tables, tmp_pat
 
     published = open_store(spark, str(store))
     assert_matches_sql(published.table("bytes").read(), small_tables, replays_sql.CLOSED_WINDOW_TOTALS)
-    one_hour = f"""SELECT * FROM ({traffic_sql.DECODED_MESSAGES}) WHERE date_trunc('hour', "timestamp") = '2022-02-28 23:00'"""
+    in_hour = """date_trunc('hour', "timestamp") = '2022-02-28 23:00'"""
+    one_hour = f"SELECT * FROM ({traffic_sql.DECODED_MESSAGES}) WHERE {in_hour}"
     hour_totals = traffic_sql.paired(one_hour) + traffic_sql.TOTALS_PER_HOUR
     assert_matches_sql(published.table("bytes_hourly").read(), small_tables, hour_totals)
 

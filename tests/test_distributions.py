@@ -42,9 +42,12 @@ def test_billions_of_trials_meet_the_normal_limit():
     assert (high - low) / 2 == pytest.approx(1.959964 * math.sqrt(0.09 / trials), rel=1e-4)
 
 
-@pytest.mark.parametrize(("groups", "df", "critical"), [(3, 1, 26.976), (3, 10, 3.877), (10, 20, 5.008), (20, 10**9, 5.012)])
+@pytest.mark.parametrize(
+    ("groups", "df", "critical"), [(3, 1, 26.976), (3, 10, 3.877), (10, 20, 5.008), (20, 10**9, 5.012)]
+)
 def test_studentised_range_meets_its_tables(groups, df, critical):
-    assert distributions.StudentisedRange(groups, df).upper_tail(np.array([0, critical])) == pytest.approx([1, 0.05], abs=6e-5)
+    tails = distributions.StudentisedRange(groups, df).upper_tail(np.array([0, critical]))
+    assert tails == pytest.approx([1, 0.05], abs=6e-5)
 
 
 @pytest.mark.parametrize("df", [1, 2, 7, 29, 30, 400])

@@ -30,17 +30,22 @@ def test_gradients_equal_finite_differences(classifies):
     backward(network.assess(output, labels)[1], sums)
 
     def loss(name, change):
-        return network.assess(network.layers.forward(weights | {name: weights[name] + change}, batch)[0], labels)[0][1] / 3
+        changed, _ = network.layers.forward(weights | {name: weights[name] + change}, batch)
+        (count, total, _), _ = network.assess(changed, labels)
+        return total / count
 
     for name, gradient in sums.items():
         change = random.normal(0, 1e-6, gradient.shape)
-        assert gradient.any() and (gradient * change).sum() == pytest.approx((loss(name, change) - loss(name, -change)) / 2, rel=1e-4)
+        assert gradient.any() and (gradient * change).sum() == pytest.approx(
+            (loss(name, change) - loss(name, -change)) / 2, rel=1e-4
+        )
 
 
 def test_lstm_reads_in_either_direction_and_skips_padding():
     ahead, back = (word_lstm("lstm", 5, 3, 2, reverse) for reverse in (False, True))
     weights = ahead.initial_weights(0)
-    assert ahead.forward(weights, np.array([[1, 2, 3]]))[0] == pytest.approx(back.forward(weights, np.array([[3, 2, 1, 0, 0]]))[0])
+    read_ahead, _ = ahead.forward(weights, np.array([[1, 2, 3]]))
+    assert read_ahead == pytest.approx(back.forward(weights, np.array([[3, 2, 1, 0, 0]]))[0])
     assert not ahead.forward(weights, np.zeros((2, 4), int))[0].any()
 
 
@@ -49,17 +54,27 @@ def test_shards_learn_brightness_together_and_ignore_test_rows(spark):
     levels = random.integers(0, 200, 5000)
     photos = (levels[:, None] + random.integers(0, 50, (5000, 48))).astype(np.uint8)
     splits = ["train", "train", "train", "validation", "test"] * 1000
-    rows = inline_frame(spark, zip(range(5000), splits, map(bytes, photos), levels / 100), "id int, split string, pixels binary, y double")
+    rows = inline_frame(
+        spark,
+        zip(range(5000), splits, map(bytes, photos), levels / 100),
+        "id int, split string, pixels binary, y double",
+    )
     network, schedule = Network(price_networks.photo_branch(4, 4, 1), ["pixels"]), Schedule(passes=6, patience=2)
     trained = train(network, rows, "id", F.col("y"), schedule)
-    error, variance = rows.where("split = 'test'").agg(F.avg((trained.prediction() - F.col("y")) ** 2), F.var_pop("y")).first()
+    squared_error = F.avg((trained.prediction() - F.col("y")) ** 2)
+    error, variance = rows.where("split = 'test'").agg(squared_error, F.var_pop("y")).first()
     assert error < 0.02 * variance
-    assert train(network, rows.where("split <> 'test'").repartition(5), "id", F.col("y"), schedule).losses == trained.losses
+    without_test = rows.where("split <> 'test'").repartition(5)
+    assert train(network, without_test, "id", F.col("y"), schedule).losses == trained.losses
 
 
 @pytest.mark.parametrize(
     ("report", "error_share"),
-    [(price_networks.price_dense_network, 0.75), (price_networks.hybrid_price_model_job, 0.75), (price_networks.image_price_network, 1.05)],
+    [
+        (price_networks.price_dense_network, 0.75),
+        (price_networks.hybrid_price_model_job, 0.75),
+        (price_networks.image_price_network, 1.05),
+    ],
 )
 def test_price_networks_stop_early_and_keep_their_best_pass(spark, tables, tmp_path, report, error_share):
     """The sample photos say little about price, so the network on photos alone need only match the mean."""
@@ -68,7 +83,8 @@ def test_price_networks_stop_early_and_keep_their_best_pass(spark, tables, tmp_p
     baseline = ((found[found.split == "test"].price - found[found.split == "train"].price.mean()) ** 2).mean()
     assert np.isfinite(found.predicted_price).all() and errors["test"] <= error_share**2 * baseline
     history = spark.read.parquet(str(tmp_path / "history")).toPandas().set_index("pass").validation_mse
-    assert len(history) == min(history.idxmin() + 5, 100) and history.min() == pytest.approx(errors["validation"], rel=1e-4)
+    assert len(history) == min(history.idxmin() + 5, 100)
+    assert history.min() == pytest.approx(errors["validation"], rel=1e-4)
     assert_rows(spark.read.parquet(str(tmp_path / "errors")).select("split", "mse"), list(errors.items()))
 
 

@@ -19,7 +19,9 @@ def test_rank_runs_across_ranges(spark, many_ranges):
 
 
 def test_rank_restarts_in_each_group_and_null_is_one(spark, many_ranges):
-    rows = spark.range(600).selectExpr("id", "CASE WHEN id < 400 THEN 'hot' WHEN id < 590 THEN NULL ELSE '' END AS group")
+    rows = spark.range(600).selectExpr(
+        "id", "CASE WHEN id < 400 THEN 'hot' WHEN id < 590 THEN NULL ELSE '' END AS group"
+    )
     starts = {"hot": range(400), None: range(400, 590), "": range(590, 600)}
     expected = [(value, group, rank) for group, values in starts.items() for rank, value in enumerate(values, 1)]
     assert_rows(with_rank(rows, ["id"], ["group"]), expected)

@@ -44,10 +44,15 @@ def squared_error(predict, part):
 def test_features_from_an_export(spark, tables, tmp_path, rows):
     export = str(tmp_path / "export")
     write_csv(read_listings(spark, tables), export, ";")
-    assert_rows(run_listing_ingest(spark, export, str(tmp_path / "table")), rows_of(read_listings(spark, tables).replace("", None)))
+    assert_rows(
+        run_listing_ingest(spark, export, str(tmp_path / "table")),
+        rows_of(read_listings(spark, tables).replace("", None)),
+    )
     assert_matches_sql(run_price_features(spark, export, str(tmp_path)), tables, FEATURE_SQL)
     for split, part in rows.groupby("split"):
-        assert_rows(spark.read.csv(str(tmp_path / split), sep=";", header=True).selectExpr("bigint(id)"), list(zip(part.id)))
+        assert_rows(
+            spark.read.csv(str(tmp_path / split), sep=";", header=True).selectExpr("bigint(id)"), list(zip(part.id))
+        )
     fences = spark.read.parquet(str(tmp_path / "price_fences")).first()
     assert fences.value_count == read_listings(spark, tables).where("id % 5 <> 0").count()
 
@@ -66,7 +71,8 @@ def test_lasso_meets_its_optimality_conditions_on_dependent_features(alpha):
 
 def test_lasso_equals_mllib(spark, rows):
     train = rows[rows.split == "train"]
-    scaled = ((train[FEATURES] - train[FEATURES].mean()) / train[FEATURES].std(ddof=0)).fillna(0).assign(label=train.price)
+    features = train[FEATURES]
+    scaled = ((features - features.mean()) / features.std(ddof=0)).fillna(0).assign(label=train.price)
     vectors = spark.createDataFrame(scaled).select(array_to_vector(F.array(*FEATURES)).alias("features"), "label")
     expected = LinearRegression(elasticNetParam=1, regParam=0.7, tol=1e-12, maxIter=1000).fit(vectors).coefficients
     validation = CrossValidation.of(spark.createDataFrame(rows), FEATURES, "price", F.col("split"), F.col("id") % 2)
@@ -77,7 +83,10 @@ def test_lasso_equals_mllib(spark, rows):
 def test_lasso_search_equals_refitting_every_fold(spark, tables, tmp_path, rows):
     train, test = rows[rows.split == "train"], rows[rows.split == "test"]
     fold, deviation = train.id // 5 % 20, train[FEATURES].std(ddof=0)
-    errors = [squared_error(shortest_fit(train[fold != n], FEATURES, "price", deviation)[1], train[fold == n]) for n in range(20)]
+    errors = [
+        squared_error(shortest_fit(train[fold != n], FEATURES, "price", deviation)[1], train[fold == n])
+        for n in range(20)
+    ]
     weights, predict = shortest_fit(train, FEATURES, "price", deviation)
     found = price_models.price_lasso_search(spark, tables, output=str(tmp_path)).toPandas()
     assert found.alpha.tolist() == pytest.approx(np.logspace(-15, -5, 20), rel=1e-9, abs=0)
@@ -105,11 +114,15 @@ def test_feature_elimination_equals_refitting_every_fold(spark, tables, tmp_path
             weights, predict = shortest_fit(part, list(left), "price", deviation)
             yield left.pop(np.abs(weights).round(9).argmin()), predict
 
-    errors = np.mean([[squared_error(fit, train[fold == n]) for _, fit in eliminate(train[fold != n])] for n in range(5)], axis=0)
+    errors = np.mean(
+        [[squared_error(fit, train[fold == n]) for _, fit in eliminate(train[fold != n])] for n in range(5)], axis=0
+    )
     best = np.flatnonzero(errors <= errors.min() * (1 + 1e-9)).max().item()
     expected = [(27 - at, weakest, errors[at], at == best) for at, (weakest, _) in enumerate(eliminate(train))]
     assert_rows(price_models.price_feature_elimination(spark, tables, str(tmp_path)), expected)
-    assert_rows(spark.read.parquet(str(tmp_path / "chosen_features")).select("feature"), [row[1:2] for row in expected[best:]])
+    assert_rows(
+        spark.read.parquet(str(tmp_path / "chosen_features")).select("feature"), [row[1:2] for row in expected[best:]]
+    )
 
 
 def test_cost_search_equals_separate_fits(spark):
@@ -157,7 +170,9 @@ def best_tree_error(part, depth):
 
 def test_tree_rules_describe_the_train_rows(spark, tables, rows):
     reaching, error = {1: rows[rows.split == "train"]}, 0
-    for node, depth, feature, threshold, count, mean in sorted(rows_of(price_models.price_decision_tree(spark, tables))):
+    for node, depth, feature, threshold, count, mean in sorted(
+        rows_of(price_models.price_decision_tree(spark, tables))
+    ):
         part = reaching[node]
         assert depth <= 4 and count == len(part) and mean == pytest.approx(part.price.mean())
         if feature:

@@ -45,7 +45,12 @@ ROWS = [{"review_id": at + 1, "review_text": body, "overall": 3.5 + at % 2} for
 
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
-    lemmas = [("knives", "n", "knife", True), ("saw", "n", "saw", False), ("saw", "v", "see", True), ("boxes", "n", "box", True)]
+    lemmas = [
+        ("knives", "n", "knife", True),
+        ("saw", "n", "saw", False),
+        ("saw", "v", "see", True),
+        ("boxes", "n", "box", True),
+    ]
     return write_tables(
         spark,
         tmp_path_factory.mktemp("reviews"),
@@ -68,7 +73,14 @@ def test_porter_stems():
 
 
 def test_stemmed_reviews(spark, folder, either_join):
-    stems = ["knive aren t sharp saw two box 3 4 no", "see http shop exampl org b 1 it s well made caf more", "", "", "", ""]
+    stems = [
+        "knive aren t sharp saw two box 3 4 no",
+        "see http shop exampl org b 1 it s well made caf more",
+        "",
+        "",
+        "",
+        "",
+    ]
     expected = [(at + 1, line.split()) for at, line in enumerate(stems)] + [(10, ["unseen"] * 150)]
     assert_rows(reviews.review_stemmed_words(spark, folder), expected)
 
@@ -90,7 +102,9 @@ def test_odd_reviews_match_sql(spark, folder, report, sql):
 
 
 def test_sequences_can_be_cut_at_the_end(spark, folder, tmp_path):
-    sequences = dict(rows_of(reviews.review_padded_sequences(spark, folder, "end", str(tmp_path)), "review_id", "sequence"))
+    sequences = dict(
+        rows_of(reviews.review_padded_sequences(spark, folder, "end", str(tmp_path)), "review_id", "sequence")
+    )
     index = dict(rows_of(spark.read.parquet(str(tmp_path / "word_index"))))
     # Both occur three times in train, "b" in a pair of tags and in a link, so the alphabet decides.
     assert (index["b"], index["the"]) == (2, 3)
@@ -103,8 +117,15 @@ def test_ingest_keeps_null_and_empty_text_apart(spark, export, tmp_path):
 
 
 def test_exploration(spark, folder, export, tmp_path):
-    found = reviews.run_review_exploration(spark, export, read_table(spark, folder, "stop_words"), str(tmp_path), top_words=1)
-    tallies = [("sentiment", 0, "all", 3, 1), ("sentiment", 1, "all", 3, 1), ("rating", 0, "3", 3, 1), ("rating", 1, "4", 3, 1)]
+    found = reviews.run_review_exploration(
+        spark, export, read_table(spark, folder, "stop_words"), str(tmp_path), top_words=1
+    )
+    tallies = [
+        ("sentiment", 0, "all", 3, 1),
+        ("sentiment", 1, "all", 3, 1),
+        ("rating", 0, "3", 3, 1),
+        ("rating", 1, "4", 3, 1),
+    ]
     assert_rows(found, [*tallies, ("word", 0, "b", 2, 1), ("word", 1, "1", 1, 1)])
     assert_rows(spark.read.parquet(str(tmp_path / "null_counts")), [(7, 1, 1)])
 
@@ -113,14 +134,16 @@ def test_preparation_writes_its_sample(spark, folder, export, tmp_path, either_j
     dictionaries = [read_table(spark, folder, name) for name in ("stop_words", "word_lemmas")]
     prepared = reviews.run_review_preparation(spark, export, *dictionaries, str(tmp_path))
     assert_matches_sql(prepared.where("in_sample").drop("in_sample"), folder, reviews_sql.PREPARED_REVIEWS)
-    sample = read_csv(spark, str(tmp_path / "sample"), "cleaned_text string, stars int, sentiment int", keep_empty_text=True)
+    sample = read_csv(
+        spark, str(tmp_path / "sample"), "cleaned_text string, stars int, sentiment int", keep_empty_text=True
+    )
     assert_rows(sample, rows_of(prepared, *sample.columns))
     assert ("knife arent sharpsaw btwob box 3 4no", 3, 0) in rows_of(sample)
 
 
 def test_presence_vectors_give_the_cosine_of_two_word_lists(spark):
     vectors = text.presence_vectors(F.lit(["pen", "red", "red", "new"]), F.lit(["pen", "old"]))
-    found = spark.range(1).select(vectors.alias("v")).select("v.*").withColumn("c", cosine(F.col("left"), F.col("right")))
+    found = spark.range(1).select(F.inline(F.array(vectors))).withColumn("c", cosine(F.col("left"), F.col("right")))
     assert_rows(found, [(["new", "old", "pen", "red"], [1, 0, 1, 1], [0, 1, 1, 0], 6**-0.5)])
 
 
@@ -138,7 +161,8 @@ def test_frequent_trigrams(spark, tables):
     found = rows_of(reviews.review_frequent_trigrams_approximate(spark, tables))
     assert {trigram for trigram, count in counts.items() if count >= 0.0005 * total} <= {row[0] for row in found}
     for trigram, estimate, found_total in found:
-        assert found_total == total and counts[trigram] >= 0.0004 * total and abs(estimate - counts[trigram]) <= 0.0001 * total
+        assert found_total == total and counts[trigram] >= 0.0004 * total
+        assert abs(estimate - counts[trigram]) <= 0.0001 * total
 
 
 def test_sparse_bayes_equals_the_dense_formula(spark):
@@ -149,7 +173,9 @@ def test_sparse_bayes_equals_the_dense_formula(spark):
     scores = []
     for rows in (matrix[labels == 0], matrix[labels == 1]):
         variance = rows.var(axis=0) + 1e-9 * matrix.var(axis=0).max()
-        scores.append(np.log(len(rows)) - (np.log(variance) + (matrix - rows.mean(axis=0)) ** 2 / variance).sum(axis=1) / 2)
+        scores.append(
+            np.log(len(rows)) - (np.log(variance) + (matrix - rows.mean(axis=0)) ** 2 / variance).sum(axis=1) / 2
+        )
     documents = inline_frame(spark, enumerate(labels), "id int, label int")
     cells = [(row, labels[row], term, matrix[row, term]) for row, term in zip(*np.nonzero(matrix))]
     cells = inline_frame(spark, cells, "id int, label int, term int, x double")
@@ -163,11 +189,16 @@ def test_sparse_bayes_equals_the_dense_formula(spark):
 def test_class_that_is_never_predicted_scores_zero(spark):
     confusion = metrics.confusion_matrix(spark.createDataFrame([(1, 1), (1, 1), (0, 1)], "a int, p int"), "a", "p")
     assert_rows(confusion, [(0, 0, 0), (0, 1, 1), (1, 0, 0), (1, 1, 2)])
-    assert_rows(metrics.classification_report(confusion), [(0, 1, 0, 0, 0.0, 0.0, 0.0, 2 / 3), (1, 2, 3, 2, 2 / 3, 1.0, 0.8, 2 / 3)])
+    assert_rows(
+        metrics.classification_report(confusion),
+        [(0, 1, 0, 0, 0.0, 0.0, 0.0, 2 / 3), (1, 2, 3, 2, 2 / 3, 1.0, 0.8, 2 / 3)],
+    )
 
 
 def test_review_vector_is_the_mean_over_known_words(spark, either_join):
-    rows = [{"review_id": at, "review_text": body} for at, body in enumerate(["Pen pen, ink and more", "unknown", None])]
+    rows = [
+        {"review_id": at, "review_text": body} for at, body in enumerate(["Pen pen, ink and more", "unknown", None])
+    ]
     vectors = inline_frame(spark, [("pen", [3, 0]), ("ink", [0, 6])], "word string, vector array<float>")
     found = review_models.review_vectors(table_frame(spark, "product_reviews", rows), "review_text", vectors, 2)
     assert_rows(found, [(0, 3, [2.0, 2.0]), (1, 0, [0.0, 0.0]), (2, 0, [0.0, 0.0])])
@@ -186,9 +217,12 @@ def test_words_of_one_topic_get_near_vectors(spark, trained_words):
 
 
 def test_every_frequent_word_gets_a_vector(spark, tables):
-    runs = f"SELECT unnest({reviews_sql.ascii_runs('a-z', 'cleaned_text')}) AS word FROM ({reviews_sql.PREPARED_REVIEWS})"
+    letter_runs = reviews_sql.ascii_runs("a-z", "cleaned_text")
+    runs = f"SELECT unnest({letter_runs}) AS word FROM ({reviews_sql.PREPARED_REVIEWS})"
     found = review_models.review_word_vectors(spark, tables).selectExpr("word", "frequency", "size(vector) AS size")
-    assert_matches_sql(found, tables, f"SELECT word, count(*) AS frequency, 1000 AS size FROM ({runs}) GROUP BY 1 HAVING frequency > 2")
+    assert_matches_sql(
+        found, tables, f"SELECT word, count(*) AS frequency, 1000 AS size FROM ({runs}) GROUP BY 1 HAVING frequency > 2"
+    )
 
 
 def test_learnt_review_vectors_keep_the_sentiments_apart(spark, tables):
@@ -198,6 +232,7 @@ def test_learnt_review_vectors_keep_the_sentiments_apart(spark, tables):
     counts = collections.Counter(word for listed in texts for word in listed)
     assert prepared.known_count.tolist() == [sum(counts[word] >= 3 for word in listed) for listed in texts]
 
-    vectors, is_test = np.column_stack([np.stack(prepared.mean_vector), np.ones(len(prepared))]), prepared.review_id % 5 == 0
+    vectors = np.column_stack([np.stack(prepared.mean_vector), np.ones(len(prepared))])
+    is_test = prepared.review_id % 5 == 0
     weights = np.linalg.lstsq(vectors[~is_test], prepared.sentiment[~is_test])[0]
     assert np.corrcoef(vectors[is_test] @ weights, prepared.sentiment[is_test])[0, 1] > 0.3

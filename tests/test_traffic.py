@@ -17,11 +17,13 @@ from tests.support import assert_rows, plan_of, rows_of, session_setting
 ONE, TWO = datetime.datetime(2022, 2, 27, 1), datetime.datetime(2022, 2, 27, 2)
 MINUTE = datetime.datetime(1970, 1, 1, 0, 1)
 NOTHING = (None,) * 5
+REORDERED = ' {"app":"\\u00d1 ","x":{"id":"z"},\n"bytes":0,"antenna_id":7,"id":"U","timestamp":60}\n'
+OVERFLOWING = '{"timestamp":9000000000000000000,"bytes":9223372036854775808,"id":"u"}'
 PAYLOADS = {
     '{"timestamp":60,"id":"u","antenna_id":"a","bytes":-1,"app":""}': (MINUTE, "u", "a", -1, "", "valid"),
-    ' {"app":"\\u00d1 ","x":{"id":"z"},\n"bytes":0,"antenna_id":7,"id":"U","timestamp":60}\n': (MINUTE, "U", "7", 0, "Ñ ", "valid"),
+    REORDERED: (MINUTE, "U", "7", 0, "Ñ ", "valid"),
     '{"timestamp":"60","id":"u","bytes":1.5,"app":"p"}': (None, "u", None, None, "p", "incomplete"),
-    '{"timestamp":9000000000000000000,"bytes":9223372036854775808,"id":"u"}': (None, "u", None, None, None, "incomplete"),
+    OVERFLOWING: (None, "u", None, None, None, "incomplete"),
     '{"ID":"u","bytes":"n/a"}': (*NOTHING, "incomplete"),
     "{}": (*NOTHING, "incomplete"),
     '{"timestamp":60,"id":"u"': (*NOTHING, "unreadable"),
@@ -68,15 +70,21 @@ SECOND_HOUR = [(TWO, "a", 14, "TotalByAntenna_id"), (TWO, None, 14, "TotalByEmai
 def test_validation_sorts_out_odd_payloads(spark, tmp_path):
     store = open_store(spark, str(tmp_path))
     accepted, quarantine = store.table("metadata"), store.table("quarantine", QUARANTINE)
-    checked = run_validation(inline_frame(spark, enumerate(PAYLOADS), "message_id bigint, value string"), accepted, quarantine)
+    checked = run_validation(
+        inline_frame(spark, enumerate(PAYLOADS), "message_id bigint, value string"), accepted, quarantine
+    )
     numbered = list(enumerate(PAYLOADS.items()))
     assert_rows(checked, [(at, *decoded) for at, (_, decoded) in numbered])
     assert_rows(accepted.read(), [decoded[:5] for decoded in PAYLOADS.values() if decoded[5] == "valid"])
-    assert_rows(quarantine.read(), [(at, text, decoded[5]) for at, (text, decoded) in numbered if decoded[5] != "valid"])
+    assert_rows(
+        quarantine.read(), [(at, text, decoded[5]) for at, (text, decoded) in numbered if decoded[5] != "valid"]
+    )
 
 
 def test_binary_payloads_are_parsed_once(spark, users):
-    records = spark.range(1).select(F.encode(F.format_string('{"timestamp":60,"id":"at","bytes":%d}', "id"), "UTF-8").alias("value"))
+    records = spark.range(1).select(
+        F.encode(F.format_string('{"timestamp":60,"id":"at","bytes":%d}', "id"), "UTF-8").alias("value")
+    )
     totals = traffic.window_totals(traffic.decode_messages(records), users)
     assert plan_of(totals).count("from_json(") == 1 and totals.count() == 3
 
