@@ -55,72 +55,73 @@ def enrich_messages(messages: DataFrame, users: DataFrame) -> DataFrame:
     return lookup_join(messages, users, "id").select(*messages.columns, "name", "email", "quota")
 
 
-def window_totals(messages: DataFrame, users: DataFrame, length: str = WINDOW) -> DataFrame:
-    """Bytes of known users per window by user, by antenna and by app."""
-    return _totals(messages, _accounts(users, "id"), ("id", "antenna_id", "app"), length).drop("quota")
+def from_known_users(messages: DataFrame, users: DataFrame) -> DataFrame:
+    """Each message of a known user once, with the number of user rows of its id as ``copies``."""
+    return lookup_join(messages, users.groupBy("id").agg(F.count("*").alias("copies")), "id")
 
 
-def hourly_report(messages: DataFrame, users: DataFrame) -> DataFrame:
-    """Bytes of known users per hour by antenna and by email, with the mean ``quota`` over the messages behind each."""
-    return _totals(messages, _accounts(users, "id", "email"), ("antenna_id", "email"), HOUR)
-
-
-def hourly_totals(messages: DataFrame, users: DataFrame) -> DataFrame:
-    """Bytes of known users per hour by antenna and by email."""
-    return hourly_report(messages, users).drop("quota")
+def window_totals(
+    messages: DataFrame, users: DataFrame, length: str = WINDOW, keys: Sequence[str] = ("id", "antenna_id", "app")
+) -> DataFrame:
+    """Bytes of known users per window by each of the ``keys``, in one scan, one shuffle and one state store."""
+    labels = F.array(*[F.struct(F.lit(TOTAL_TYPES[key]).alias("type"), F.col(key).alias("key")) for key in keys])
+    return (
+        _event_timed(from_known_users(messages, users))
+        .select("*", F.inline(labels))
+        .groupBy(F.window("timestamp", length), "type", "key")
+        .agg(F.sum(F.col("bytes") * F.col("copies")).alias("value"))
+        .selectExpr("window.start AS timestamp", "key AS id", "value", "type")
+    )
 
 
-def antenna_activity(messages: DataFrame, length: str = WINDOW) -> DataFrame:
-    """Messages and bytes per window and antenna, whoever sent them."""
+def activity(messages: DataFrame, key: str, length: str) -> DataFrame:
+    """The ``message_count`` and the bytes, as ``value``, per window and ``key``, whoever sent them."""
     return (
         _event_timed(messages)
-        .groupBy(F.window("timestamp", length), "antenna_id")
+        .groupBy(F.window("timestamp", length), key)
         .agg(F.count("*").alias("message_count"), F.sum("bytes").alias("value"))
-        .select(F.col("window.start").alias("timestamp"), "antenna_id", "message_count", "value")
+        .select(F.col("window.start").alias("timestamp"), key, "message_count", "value")
     )
 
 
-def quota_breaches(messages: DataFrame, users: DataFrame) -> DataFrame:
-    """The hours in which an email's ``usage`` lies strictly above the mean ``quota`` over its messages."""
-    accounts = _accounts(users, "id", "email")
-    if messages.isStreaming:
-        return over_quota(_totals(messages, accounts, ("email",), HOUR))
-    # Stored messages are summed per user first, so the busiest user brings one row per hour to the join.
-    sent = messages.groupBy(F.window("timestamp", HOUR), "id").agg(
-        F.sum("bytes").alias("bytes"), F.count("*").alias("messages")
+def email_totals(user_activity: DataFrame, users: DataFrame) -> DataFrame:
+    """From the ``activity`` by user id: the bytes per period and email, with the mean ``quota`` over their messages.
+
+    Since messages are summed first, even the busiest user brings only one row per period to the join.
+    """
+    accounts = users.groupBy("id", "email").agg(
+        F.count("*").alias("copies"),
+        F.count("quota").alias("quota_count"),
+        F.sum(F.col("quota").cast("double")).alias("quota_sum"),
     )
-    return over_quota(_sum_by(sent.join(accounts, "id"), F.col("window"), ("email",)))
+    quota_sum, quota_count = (F.sum(F.col(name) * F.col("message_count")) for name in ("quota_sum", "quota_count"))
+    value, quota = F.sum(F.col("value") * F.col("copies")), F.try_divide(quota_sum, quota_count)
+    by_email = user_activity.join(accounts, "id").groupBy("timestamp", F.col("email").alias("id"))
+    return by_email.agg(value.alias("value"), F.lit(TOTAL_TYPES["email"]).alias("type"), quota.alias("quota"))
 
 
-def over_quota(report: DataFrame) -> DataFrame:
-    """``(email, usage, quota, timestamp)`` of the emails that an ``hourly_report`` shows strictly above their quota."""
-    over = report.where((F.col("type") == TOTAL_TYPES["email"]) & (F.col("value") > F.col("quota")))
-    return over.select(F.col("id").alias("email"), F.col("value").alias("usage"), "quota", "timestamp")
+def hourly_report(messages: DataFrame, users: DataFrame) -> DataFrame:
+    """Bytes of known users per hour by antenna and by email, the latter with their mean ``quota``."""
+    by_antenna = window_totals(messages, users, HOUR, ["antenna_id"])
+    return by_antenna.unionByName(email_totals(activity(messages, "id", HOUR), users), allowMissingColumns=True)
 
 
-def _event_timed(messages: DataFrame) -> DataFrame:
-    timed = messages.where(F.col("timestamp").isNotNull())
-    return timed.withWatermark("timestamp", ALLOWED_LATENESS) if messages.isStreaming else timed
+def hourly_totals(messages: DataFrame, users: DataFrame) -> DataFrame:
+    """Bytes of known users per hour by antenna and by email."""
+    return hourly_report(messages, users).drop("quota")
 
 
-def _accounts(users: DataFrame, *keys: str) -> DataFrame:
-    return users.groupBy(*keys).agg(
-        F.count("*").alias("copies"),
-        F.count("quota").alias("quota_count"),
-        F.sum(F.col("quota").cast("double")).alias("quota_sum"),
-    )
+def quota_breaches(messages: DataFrame, users: DataFrame) -> DataFrame:
+    """The hours in which an email's ``usage`` lies strictly above the mean ``quota`` over its stored messages."""
+    return over_quota(email_totals(activity(messages, "id", HOUR), users))
 
 
-def _totals(messages: DataFrame, accounts: DataFrame, keys: Sequence[str], length: str) -> DataFrame:
-    paired = lookup_join(messages, accounts, "id").withColumn("messages", F.lit(1))
-    return _sum_by(_event_timed(paired), F.window("timestamp", length), keys)
+def over_quota(totals: DataFrame) -> DataFrame:
+    """``(email, usage, quota, timestamp)`` of the totals that have a quota and lie strictly above it."""
+    over = totals.where(F.col("value") > F.col("quota"))
+    return over.select(F.col("id").alias("email"), F.col("value").alias("usage"), "quota", "timestamp")
 
 
-def _sum_by(paired: DataFrame, window: Column, keys: Sequence[str]) -> DataFrame:
-    """The totals by each of the ``keys`` in a single aggregation: one scan, one shuffle and one state store."""
-    labels = F.array(*[F.struct(F.lit(TOTAL_TYPES[key]).alias("type"), F.col(key).alias("_key")) for key in keys])
-    quota_sum, quota_count = (F.sum(F.col(name) * F.col("messages")) for name in ("quota_sum", "quota_count"))
-    totals = paired.select("*", F.inline(labels)).groupBy(window, "type", "_key").agg(
-        F.sum(F.col("bytes") * F.col("copies")).alias("value"), F.try_divide(quota_sum, quota_count).alias("quota")
-    )
-    return totals.selectExpr("window.start AS timestamp", "_key AS id", "value", "type", "quota")
+def _event_timed(messages: DataFrame) -> DataFrame:
+    timed = messages.where(F.col("timestamp").isNotNull())
+    return timed.withWatermark("timestamp", ALLOWED_LATENESS) if messages.isStreaming else timed

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallymill.operators import traffic
 from tallymill.sources.archive import archive_sink, hours_of, in_hours, read_archive
+from tallymill.sources.scratch import durable
 from tallymill.sources.store import Table
 from tallymill.sources.tables import ARCHIVED_MESSAGES
 
@@ -63,27 +64,31 @@ def run_antenna_activity(
     records: DataFrame, output: str, checkpoint: str, trigger_interval: str | None = None
 ) -> DataFrame:
     """Write each antenna's 90-second totals once, 15 seconds after the window ends; later messages are dropped."""
-    activity = traffic.antenna_activity(traffic.decode_messages(records))
+    activity = traffic.activity(traffic.decode_messages(records), "antenna_id", traffic.WINDOW)
     return _run_to_folder(activity, output, checkpoint, trigger_interval)
 
 
 def run_quota_alerts(
     records: DataFrame, users: Table, alerts: list[Table], checkpoint: str, trigger_interval: str | None = None
 ) -> None:
-    """Add the emails that went over their quota to each of the ``alerts`` tables as an hour closes."""
+    """Add the emails that went over their quota to each of the ``alerts`` tables as an hour closes.
 
-    def publish(batch: DataFrame) -> None:
-        batch.persist()
-        try:
+    The stream keeps one sum per user and hour. All sums of an hour close in the same micro-batch, which adds them up
+    by email.
+    """
+    known = users.follow()
+
+    def publish(closed: DataFrame) -> None:
+        closed = durable(closed)
+        if not closed.isEmpty():
+            breaches = durable(traffic.over_quota(traffic.email_totals(closed, known)))
             for table in alerts:
-                table.replace_hours(batch)
-        finally:
-            batch.unpersist()
+                table.replace_hours(breaches)
 
     for table in alerts:
         table.create_if_absent()
-    breaches = traffic.quota_breaches(traffic.decode_messages(records), users.follow())
-    run_sinks({"alerts": _each_batch(breaches, publish)}, checkpoint, trigger_interval)
+    usage = traffic.activity(traffic.from_known_users(traffic.decode_messages(records), known), "id", traffic.HOUR)
+    run_sinks({"alerts": _each_batch(usage, publish)}, checkpoint, trigger_interval)
 
 
 def run_hourly_refresh(

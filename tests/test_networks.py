@@ -7,7 +7,7 @@ from tallymill.models.recurrent import word_lstm
 from tallymill.models.training import Network, Schedule, train
 from tallymill.plans import price_features, price_networks, review_models
 from tallymill.sources.inline import inline_frame
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, rows_of, write_tables
 
 
 @pytest.mark.parametrize("classifies", [False, True])
@@ -88,6 +88,19 @@ def test_price_networks_stop_early_and_keep_their_best_pass(spark, tables, tmp_p
     assert_rows(spark.read.parquet(str(tmp_path / "errors")).select("split", "mse"), list(errors.items()))
 
 
+def test_photos_of_any_size_or_state_get_a_prediction(spark, tmp_path):
+    # Made-up photos: the usual size, twice as wide, cut short and empty.
+    shapes = [*[(1, 2, b"abcdef")] * 3, (1, 4, b"abc...def..."), (1, 2, b"abc"), (0, 0, b"")]
+    names = ("listing_id", "was_loaded", "height", "width", "pixels")
+    photos = [dict(zip(names, (key, 1, *shape))) for key, shape in enumerate(shapes, 4)]
+    listings = [{"id": photo["listing_id"], "price": 40.0 + photo["listing_id"]} for photo in photos]
+    folder = write_tables(spark, tmp_path, listings=listings, listing_images=photos)
+    scored = price_networks.hybrid_price_model_job(spark, folder, Schedule(passes=1))
+    predicted = dict(rows_of(scored, "id", "predicted_price"))
+    assert np.isfinite(list(predicted.values())).all() and len(predicted) == len(photos)
+    assert predicted[4] == predicted[7] != predicted[8] == predicted[9]
+
+
 def test_image_data_set_keeps_rows_and_photos_in_step(spark, tables, tmp_path):
     ids = rows_of(price_features.listing_image_dataset_job(spark, tables, str(tmp_path)), "id")
     assert_rows(spark.read.csv(str(tmp_path / "rows"), header=True).selectExpr("bigint(id)"), ids)

@@ -19,7 +19,7 @@ from tallymill.plans import review_models, reviews, reviews_sql
 from tallymill.sources.files import read_csv
 from tallymill.sources.inline import inline_frame
 from tallymill.sources.tables import read_table
-from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql, table_frame, write_tables
+from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql, session_setting, table_frame, write_tables
 
 # Words and their stems, each pair exercising another rule.
 STEMS = """
@@ -155,6 +155,13 @@ def test_sketch_keeps_its_bounds_when_it_overflows(spark):
     assert found and all(0 <= estimate - counts[item] <= 400 and total == 200_000 for item, estimate, total in found)
 
 
+@pytest.mark.parametrize("count", [0, 2])
+def test_sketches_merge_past_empty_partitions(spark, count):
+    items = spark.range(0, count, 1, 3).selectExpr("'same' AS item")
+    with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        assert_rows(words.frequent_items(items, "item", 0.5, 0.1), [("same", 2, 2)] if count else [])
+
+
 def test_frequent_trigrams(spark, tables):
     counts = collections.Counter(run_sql(tables, reviews_sql.TRIGRAMS)["trigram"].to_pylist())
     total = counts.total()
