@@ -46,13 +46,19 @@ def grow_bagged_trees(
     seed: int,
     task_rows: int = TASK_ROWS,
 ) -> DataFrame:
-    """The nodes of ``trees`` trees, each on its own resample of ``train``, which is read once per crowded level."""
+    """The nodes of ``trees`` trees, each on its own resample of ``train``, which is read once per crowded level.
+
+    A row goes left if its ``feature``, given by position, is at most the node's ``threshold``. A leaf has feature -1.
+    """
+    count = train.count()
+    if not count:
+        raise ValueError("there are no rows to train on")
     rows = train.select(
         F.xxhash64(F.lit(seed), key).alias("ticket"),
         F.col(label).cast("double").alias("label"),
         F.array(*features).cast("array<double>").alias("values"),
     )
-    tops = _TreeTops.roots(trees, depth, _thresholds(train, features), are_crowded=train.count() > task_rows)
+    tops = _TreeTops.roots(trees, depth, _thresholds(train, features), are_crowded=count > task_rows)
     levels = []
     while tops.has_crowded_tips:
         levels.append(durable(_split_crowded_tips(rows, tops)))
@@ -60,8 +66,6 @@ def grow_bagged_trees(
     return stack_rows([*levels, durable(_grow_subtrees(rows, tops))]).selectExpr(
         "int(tree)",
         "int(node)",
-        "IF(cut < 0, -1, int(2 * node)) AS left",
-        "IF(cut < 0, -1, int(2 * node + 1)) AS right",
         f"int(floor(cut / {BINS})) AS feature",
         "IF(cut < 0, NULL, threshold) AS threshold",
         "bigint(row_count)",

@@ -48,53 +48,70 @@ def search_costs(
     # All models see the features in one scale. Standardising on its own rows only changes a model's penalty.
     scale = np.where(train.varies, train.deviation(sample=False), 1)
     ratios = [np.where(own.varies, own.deviation(sample=False) / scale, 1) for own in training_sets]
-    penalties = np.repeat([np.append(ratio**2, 0) for ratio in ratios], len(costs), axis=0)
+    models = _Models(
+        left_out=np.repeat(left_out, len(costs)),
+        costs=np.tile(costs, len(left_out)),
+        penalties=np.repeat([np.append(ratio**2, 0) for ratio in ratios], len(costs), axis=0),
+    )
     scaled = [(F.col(name) - float(mean)) / float(unit) for name, mean, unit in zip(features, train.mean, scale)]
     design = complete_rows(rows, features).select(fold, *scaled, F.lit(1.0), F.when(is_positive, 1.0).otherwise(-1.0))
 
-    correct = _train(matrix_columns(design), np.repeat(left_out, len(costs)), np.tile(costs, len(left_out)), penalties)
-    correct = dict(zip(left_out, correct.reshape(len(left_out), len(costs))))
+    correct = dict(zip(left_out, models.train(matrix_columns(design)).reshape(len(left_out), len(costs))))
     accuracy = {number: correct[number] / part.count for number, part in parts.items()}
     tested = accuracy[_TEST_FOLD].tolist() if _TEST_FOLD in parts else [None] * len(costs)
     return CostSearch(train.count, np.mean([accuracy[n] for n in train_folds], axis=0).tolist(), tested)
 
 
-def _train(design: DataFrame, left_out: np.ndarray, costs: np.ndarray, penalties: np.ndarray) -> np.ndarray:
-    """Damped Newton steps for all models at once. Returns how many left-out rows each final model gets right."""
-    weights, trial = np.zeros((2, *penalties.shape))
-    objective, correct = np.full(len(costs), np.inf), np.zeros(len(costs))
-    for _ in range(_MAX_PASSES):
-        products, hits = _margin_products(design, left_out, trial)
-        residual = np.column_stack([trial, -np.ones(len(trial))])
+@dataclass(frozen=True)
+class _Models:
+    """All models of a search. Each array has one entry per model: the fold it leaves out, its cost, and the penalty
+    on each of its weights, the last of which is the free intercept."""
+
+    left_out: np.ndarray
+    costs: np.ndarray
+    penalties: np.ndarray
+
+    def train(self, design: DataFrame) -> np.ndarray:
+        """How many left-out rows each final model gets right. ``design`` has the fold, the features, 1 and y = ±1.
+
+        A model whose Newton step made it worse tries half the step next.
+        """
+        accepted, trial = np.zeros((2, *self.penalties.shape))
+        objective, correct = np.full(len(self.costs), np.inf), np.zeros(len(self.costs))
+        for _ in range(_MAX_PASSES):
+            products, hits = self._margin_products(design, trial)
+            reached, step, promised_gain = self._newton_step(products, trial)
+            better = reached <= objective * (1 + _TOLERANCE)
+            accepted[better], objective[better], correct[better] = trial[better], reached[better], hits[better]
+            if better.all() and (promised_gain <= _TOLERANCE * (1 + objective)).all():
+                break
+            trial = np.where(better[:, None], trial - step, (accepted + trial) / 2)
+        return correct
+
+    def _margin_products(self, design: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """One pass. Per model: cross products of its training rows inside the margin, and its correct left-out rows."""
+        size = weights.shape[1] + 1
+        first, second = np.triu_indices(size)
+
+        def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+            for batch in batches:
+                folds, rows = np.hsplit(column_matrix(batch), [1])
+                scores, signs = rows[:, :-1] @ weights.T, rows[:, -1:]
+                inside = (scores * signs < 1) & (folds != self.left_out) & (folds != _TEST_FOLD)
+                hits = ((scores > 0) == (signs > 0)) & (folds == self.left_out)
+                yield np.column_stack([inside.T.astype(float) @ (rows[:, first] * rows[:, second]), hits.sum(axis=0)])
+
+        sums = reduce_partitions(design, summarise, operator.add)
+        products = np.zeros((len(weights), size, size))
+        products[:, first, second] = products[:, second, first] = sums[:, :-1]
+        return products, sums[:, -1]
+
+    def _newton_step(self, products: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per model: the objective at ``weights``, the step to subtract from them, and the gain that it promises."""
+        residual = np.column_stack([weights, -np.ones(len(weights))])
         loss = np.einsum("mi,mij,mj->m", residual, products, residual)
-        reached = (penalties * trial**2).sum(axis=1) / 2 + costs * loss
-        better = reached <= objective * (1 + _TOLERANCE)
-        weights[better], objective[better], correct[better] = trial[better], reached[better], hits[better]
-
-        pull = 2 * costs[:, None, None] * products[:, :-1]
-        hessian = pull[:, :, :-1] + (penalties + _TOLERANCE)[:, :, None] * np.eye(penalties.shape[1])
-        gradient = penalties * trial + np.einsum("mij,mj->mi", pull, residual)
+        pull = 2 * self.costs[:, None, None] * products[:, :-1]
+        hessian = pull[:, :, :-1] + (self.penalties + _TOLERANCE)[:, :, None] * np.eye(weights.shape[1])
+        gradient = self.penalties * weights + np.einsum("mij,mj->mi", pull, residual)
         step = np.linalg.solve(hessian, gradient[:, :, None])[:, :, 0]
-        if better.all() and ((gradient * step).sum(axis=1) <= _TOLERANCE * (1 + objective)).all():
-            break
-        trial = np.where(better[:, None], trial - step, (weights + trial) / 2)
-    return correct
-
-
-def _margin_products(design: DataFrame, left_out: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per model: cross products of its training rows inside the margin, and its correct left-out rows."""
-    size = weights.shape[1] + 1
-    first, second = np.triu_indices(size)
-
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for batch in batches:
-            folds, rows = np.hsplit(column_matrix(batch), [1])
-            scores, signs = rows[:, :-1] @ weights.T, rows[:, -1:]
-            inside = (scores * signs < 1) & (folds != left_out) & (folds != _TEST_FOLD)
-            hits = ((scores > 0) == (signs > 0)) & (folds == left_out)
-            yield np.column_stack([inside.T.astype(float) @ (rows[:, first] * rows[:, second]), hits.sum(axis=0)])
-
-    sums = reduce_partitions(design, summarise, operator.add)
-    products = np.zeros((len(weights), size, size))
-    products[:, first, second] = products[:, second, first] = sums[:, :-1]
-    return products, sums[:, -1]
+        return (self.penalties * weights**2).sum(axis=1) / 2 + self.costs * loss, step, (gradient * step).sum(axis=1)

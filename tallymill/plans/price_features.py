@@ -22,6 +22,7 @@ from tallymill.sources.tables import LISTINGS, read_table
 PRICE_RANGE = (30, 140)
 # The day on which a host's seniority is measured.
 EXPORT_DAY = datetime.date(2017, 12, 31)
+TEST_ONE_IN = 5
 
 FEATURES = [*views.MODEL_NUMBERS, *views.MODEL_CATEGORIES, "host_days"]
 UNUSED_COLUMNS = [
@@ -43,7 +44,7 @@ class PriceFeatures:
     @classmethod
     def of(cls, raw: DataFrame) -> "PriceFeatures":
         """From the output of ``raw_features``."""
-        raw = raw.select("id", holdout_split("id", 5).alias("split"), "price", *FEATURES)
+        raw = raw.select("id", holdout_split("id", TEST_ONE_IN).alias("split"), "price", *FEATURES)
         encoder = _fit_encoder(raw.where("split = 'train'"))
         return cls(encoder, encoder.apply(raw))
 

@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.models import splits
+from tallymill.models.bagging import Bagging
 from tallymill.models.deep_trees import grow_bagged_trees
-from tallymill.models.trees import Trees, TreeSettings
+from tallymill.models.trees import TreeSettings, fit_trees
 from tallymill.sources.inline import inline_frame
 from tests.support import assert_rows, rows_of
 
@@ -49,18 +50,22 @@ def test_crowded_nodes_get_the_splits_of_a_single_task(rows, task_rows):
     assert_rows(grow_bagged_trees(rows, FEATURES, "y", "id", **shape, task_rows=task_rows), rows_of(in_tasks))
 
 
+def test_deep_trees_cut_short_are_the_shallow_trees(rows):
+    deep, shallow = (Bagging(FEATURES, "y", "id", trees=4).fit(rows, depth) for depth in (7, 3))
+    assert_rows(rows.select("id", deep.predictions_by_depth()[3]), rows_of(rows.select("id", shallow.prediction())))
+
+
 def test_deep_trees_predict_as_well_as_mllib(rows):
     train, test = rows.where("id % 5 <> 0"), rows.where("id % 5 = 0")
 
-    def error(settings):
-        prediction = Trees.fit(train, FEATURES, "y", "id", settings).prediction()
-        return test.agg(F.avg((prediction - F.col("y")) ** 2)).first()[0]
+    def error(scored):
+        return scored.agg(F.avg((F.col("prediction") - F.col("y")) ** 2)).first()[0]
 
-    deep, by_mllib = TreeSettings(trees=12, depth=11), TreeSettings(trees=12, depth=10)
-    assert deep.is_deep_bagging and not by_mllib.is_deep_bagging
-    assert error(deep) <= 1.25 * error(by_mllib)
+    deep = Bagging(FEATURES, "y", "id", trees=12).fit(train, depth=11)
+    by_mllib = fit_trees(train, FEATURES, "y", "id", TreeSettings(trees=12, depth=10))
+    assert error(test.withColumn("prediction", deep.prediction())) <= 1.25 * error(by_mllib.transform(test))
 
 
-def test_ensemble_too_large_to_broadcast_is_refused():
+def test_ensemble_too_large_to_broadcast_is_refused(rows):
     with pytest.raises(ValueError, match="nodes"):
-        TreeSettings(trees=1000, depth=20)
+        Bagging(FEATURES, "y", "id", trees=1000).fit(rows, depth=20)
