@@ -22,9 +22,10 @@ from tallymill.plans import (
     traffic,
 )
 from tallymill.session import build_session
+from tallymill.sources import media
 from tallymill.sources.archive import read_archive
-from tallymill.sources.store import STANDARD_TABLES, USER_TABLE, Store, Table, open_store, provision
-from tallymill.sources.tables import read_table
+from tallymill.sources.store import Store, Table, open_store, provision
+from tallymill.sources.tables import STANDARD_TABLES, USER_TABLE, read_table
 from tallymill.sources.topic import folder_topic, kafka_topic
 from tallymill.streaming import jobs
 
@@ -32,7 +33,7 @@ OPTIONS = {
     "name": {"choices": REPORTS, "metavar": "NAME", "help": "a report; `tallymill list` names them"},
     "--set": {"action": "append", "default": [], "metavar": "KEY=JSON", "help": "a further argument of the report"},
     "--tables": {"required": True, "help": "folder of <name>.parquet tables"},
-    "--export": {"required": True, "help": "file or folder of the CSV or JSON export"},
+    "--export": {"required": True, "help": "file or folder to read"},
     "--output": {"required": True, "help": "new folder for the results"},
     "--model": {"required": True, "help": "the folder OUTPUT/model of listing_price_model_job"},
     "--store": {"required": True, "help": "folder or jdbc: address of the traffic store"},
@@ -150,6 +151,18 @@ def ingest_listings(spark, args):
     listings.run_listing_ingest(spark, args.export, f"{args.output}/listings.parquet")
 
 
+@command(*_EXPORT)
+def ingest_photos(spark, args):
+    """Load a folder of <listing id>.<format> photos as OUTPUT/listing_images.parquet."""
+    media.read_photos(spark, args.export).write.parquet(f"{args.output}/listing_images.parquet")
+
+
+@command(*_EXPORT)
+def ingest_pages(spark, args):
+    """Load a folder of saved web pages as OUTPUT/pages.parquet."""
+    media.read_pages(spark, args.export).write.parquet(f"{args.output}/pages.parquet")
+
+
 @command(*_EXPORT)
 def rank_areas(spark, args):
     """Rank the areas of a listings extract."""

@@ -41,8 +41,13 @@ def _words_of(text: Column, alphabet: str, filler: str) -> Column:
 
     The characters are spelt out because Java then tests them against a bit set, several times faster than ranges.
     """
-    kept = F.regexp_replace(_or_empty(text), f"[^{re.escape(alphabet)} ]", filler)
-    return F.array_remove(F.split(F.lower(kept), " "), "")
+    kept = F.regexp_replace(text, f"[^{re.escape(alphabet)} ]", filler)
+    return spaced_words(F.lower(kept))
+
+
+def spaced_words(text: Column) -> Column:
+    """The pieces between plain spaces, for text that is already clean."""
+    return F.array_remove(F.split(_or_empty(text), " "), "")
 
 
 def ascii_words(text: Column, alphabet: str = LETTERS) -> Column:

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import NumericType, StringType, StructType
 
 from tallymill.functions.numbers import quoted
 
@@ -33,6 +33,11 @@ def rename_by_position(frame: DataFrame, names: Sequence[str]) -> DataFrame:
     return frame.toDF(*names)
 
 
+def conform(frame: DataFrame, schema: str) -> DataFrame:
+    """The columns of ``schema``, picked by name and cast to its types."""
+    return frame.select(*[F.col(quoted(field.name)).cast(field.dataType) for field in StructType.fromDDL(schema)])
+
+
 def numeric_columns(frame: DataFrame) -> list[str]:
     return [field.name for field in frame.schema if isinstance(field.dataType, NumericType)]
 

@@ -22,7 +22,7 @@ _RANK_ACCURACY = 4000
 
 
 def _families(frame: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    """The columns by the SQL type that holds them. Big integers stay apart from doubles, which would round them."""
+    """The columns by the SQL type that holds them. Big integers stay apart from doubles, which lose their digits."""
     require_columns(frame, columns)
     families: dict[str, list[str]] = {}
     for name in columns:

@@ -10,8 +10,8 @@ from tallymill.operators.parallel import concurrently, spread
 from tallymill.sources import archive
 from tallymill.sources.archive import HOUR_FOLDERS, MESSAGE_FIELDS
 from tallymill.sources.scratch import durable, new_folder
-from tallymill.sources.store import USER_TABLE, Table, open_store, provision
-from tallymill.sources.tables import read_table
+from tallymill.sources.store import Table, open_store, provision
+from tallymill.sources.tables import USER_TABLE, read_table
 
 REPORT_HOUR = datetime.datetime(2022, 2, 27, 1, tzinfo=datetime.UTC)
 QUARANTINE = "message_id bigint, value string, status string"

@@ -1,27 +1,49 @@
 """A Spark session with the settings the jobs are tuned for. Any other session works too."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # The JVM's own lower-casing gives the same words, and spares every executor seconds of loading ICU tables.
-    "spark.sql.icu.caseMappings.enabled": "false",
+# These must be known before the session starts.
+STARTUP_SETTINGS = {
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative jobs meet the same generated code again after more than the default of 100 other classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+# These give way to whatever the caller, spark-submit or the cluster sets.
+SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The JVM's own lower-casing spares every executor seconds of loading ICU tables.
+    "spark.sql.icu.caseMappings.enabled": "false",
+}
+# On a cluster, the open windows of a long backlog are kept on disk, since they can outgrow the executors' memory.
+CLUSTER_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Leave ``master`` out under ``spark-submit``."""
-    builder = SparkSession.builder.appName("tallymill").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    settings = settings or {}
+    builder = SparkSession.builder.appName("tallymill").config(map={**STARTUP_SETTINGS, **settings})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for key, value in (SQL_DEFAULTS if is_single_machine(spark) else SQL_DEFAULTS | CLUSTER_DEFAULTS).items():
+        if key not in settings and not given.contains(key):
+            spark.conf.set(key, value)
+    return spark
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

@@ -1,11 +1,12 @@
 """Intermediate results in the shared folder named by ``spark.checkpoint.dir``, where they outlive any executor."""
 
-import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.session import is_single_machine
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared scratch folder. Only a single-machine session may fall back on a temporary one."""
@@ -13,7 +14,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_single_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tallymill-"))
     return context.getCheckpointDir()

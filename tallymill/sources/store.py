@@ -5,32 +5,14 @@ streams restart.
 """
 
 import datetime
-import functools
-import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import AbstractContextManager, closing, contextmanager
+from collections.abc import Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType, TimestampType
-
-from tallymill.functions.dates import hour_fields, utc_hour
-from tallymill.sources.archive import hours_of
-from tallymill.sources.inline import inline_frame
-from tallymill.sources.scratch import durable
-from tallymill.sources.tables import MESSAGES, USERS
-
-TOTALS = "timestamp timestamp, id string, value bigint, type string"
-RESULT_TABLES = {
-    "bytes": TOTALS,
-    "bytes_hourly": TOTALS,
-    "user_quota_limit": "email string, usage bigint, quota bigint, timestamp timestamp",
-    "metadata": MESSAGES,
-}
-USER_TABLE = "user_metadata"
-STANDARD_TABLES = {**RESULT_TABLES, USER_TABLE: USERS}
-READ_CONNECTIONS = 8
+
+from tallymill.sources.database_store import JdbcStore
+from tallymill.sources.folder_store import FolderStore
+from tallymill.sources.tables import RESULT_TABLES, USER_TABLE
 
 
 class Table(Protocol):
@@ -70,178 +52,3 @@ def provision(store: Store, users: DataFrame) -> None:
     for name in RESULT_TABLES:
         store.table(name).create_if_absent()
     store.table(USER_TABLE).replace(users)
-
-
-def _conform(rows: DataFrame, schema: str) -> DataFrame:
-    return rows.select(*[F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(schema)])
-
-
-class FolderStore:
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark, self._folder = spark, folder
-
-    def table(self, name: str, schema: str | None = None) -> "FolderTable":
-        return FolderTable(self._spark, f"{self._folder}/{name}", schema or STANDARD_TABLES[name])
-
-
-class FolderTable:
-    """Parquet in ``part=`` subfolders, each named for what it holds, so that a repeated write lands on itself."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self._spark, self._path, self._schema = spark, path, schema
-
-    def create_if_absent(self) -> None:
-        self._write_part(inline_frame(self._spark, [], self._schema), "all", "ignore")
-
-    def read(self) -> DataFrame:
-        return self._spark.read.schema(f"{self._schema}, part string").parquet(self._path).drop("part")
-
-    def follow(self) -> DataFrame:
-        # Spark lists a folder's files once, so replacing the table would pull them from under the stream.
-        return durable(self.read())
-
-    def append(self, rows: DataFrame) -> None:
-        self._write_part(rows, "all", "append")
-
-    def replace(self, rows: DataFrame) -> None:
-        self._write_part(rows, "all", "overwrite")
-
-    def append_windows(self, rows: DataFrame) -> None:
-        rows = durable(rows)
-        start = F.unix_seconds("timestamp")
-        first, last = rows.agg(F.min(start), F.max(start)).first()
-        if first is not None:
-            self._write_part(rows, f"{first}_{last}", "overwrite")
-
-    def replace_hours(self, rows: DataFrame, hours: Sequence[datetime.datetime] = ()) -> None:
-        rows = _conform(rows, self._schema)
-        part_name = "%04d-%02d-%02dT%02d"
-        if hours:
-            rows = durable(rows)
-            for emptied in set(map(utc_hour, hours)) - set(hours_of(rows)):
-                self._write_part(rows.limit(0), part_name % emptied.timetuple()[:4], "overwrite")
-        filed = rows.withColumn("part", F.format_string(part_name, *hour_fields(F.col("timestamp")).values()))
-        writer = filed.hint("rebalance", "part").write.partitionBy("part")
-        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self._path)
-
-    def _write_part(self, rows: DataFrame, part: str, mode: str) -> None:
-        _conform(rows, self._schema).write.mode(mode).parquet(f"{self._path}/part={part}")
-
-
-class JdbcStore:
-    def __init__(self, spark: SparkSession, url: str, connection: dict[str, str]):
-        self.spark, self._url, self._connection = spark, url, connection
-
-    def table(self, name: str, schema: str | None = None) -> "JdbcTable":
-        return JdbcTable(self, name, schema or STANDARD_TABLES[name])
-
-    def load(self, name: str, split_on: str | None = None) -> DataFrame:
-        """Read a table. With a number or timestamp column to ``split_on``, several tasks read a range of it each.
-
-        Their number is the connection property ``numPartitions``. The outer ranges are open, and one takes the nulls.
-        """
-        ranges = {}
-        if split_on:
-            column = self._quoted(f'"{split_on}"')
-            bounds = self.load(f"(SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {name}) bounds")
-            lowest, highest = bounds.select(*[F.col(bound).cast("string") for bound in bounds.columns]).first()
-            if lowest is not None:
-                ranges = {"partitionColumn": split_on, "lowerBound": lowest, "upperBound": highest}
-        properties = {"numPartitions": str(READ_CONNECTIONS), **self._connection, **ranges}
-        return self.spark.read.jdbc(self._url, name, properties=properties)
-
-    def save(self, rows: DataFrame, name: str, mode: str) -> None:
-        rows.write.jdbc(self._url, name, mode=mode, properties=self._connection)
-
-    @contextmanager
-    def staged(self, rows: DataFrame) -> Iterator[str]:
-        """Load rows into a new table that is dropped afterwards, and give its name.
-
-        A task that is lost between its commit and its report inserts twice; the count catches that before any
-        result table sees the rows.
-        """
-        name = f"staged_{uuid.uuid4().hex[:20]}"
-        rows = durable(rows)
-        self.save(rows.limit(0), name, "errorifexists")
-        try:
-            self.save(rows, name, "append")
-            if self.load(name).count() != rows.count():
-                raise RuntimeError("a retried task staged rows twice; nothing was published, so run the job again")
-            yield name
-        finally:
-            self.transaction(f"DROP TABLE {name}")
-
-    def transaction(self, *statements: str) -> None:
-        """Run SQL statements so that either all or none take effect. Write quoted names with double quotes."""
-        statements = [self._quoted(statement) for statement in statements]
-        with self._connect() as connection:
-            connection.setAutoCommit(False)
-            try:
-                for statement in statements:
-                    connection.createStatement().executeUpdate(statement)
-            except Exception:
-                connection.rollback()
-                raise
-            connection.commit()
-
-    def _quoted(self, sql: str) -> str:
-        return sql.replace('"', self._quote)
-
-    @functools.cached_property
-    def _quote(self) -> str:
-        with self._connect() as connection:
-            return connection.getMetaData().getIdentifierQuoteString()
-
-    def _connect(self) -> closing:
-        """A connection of Spark's own JVM. Its JDBC source can read and append, but cannot run a transaction."""
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
-        for key, value in self._connection.items():
-            properties.setProperty(key, value)
-        return closing(java.sql.DriverManager.getConnection(self._url, properties))
-
-
-class JdbcTable:
-    """Executors load a staging table in parallel; one transaction then swaps its rows in."""
-
-    def __init__(self, store: JdbcStore, name: str, schema: str):
-        self._store, self._name, self._schema = store, name, schema
-
-    def create_if_absent(self) -> None:
-        self._store.save(inline_frame(self._store.spark, [], self._schema), self._name, "ignore")
-
-    def read(self) -> DataFrame:
-        fields = StructType.fromDDL(self._schema)
-        ordered = (field.name for field in fields if isinstance(field.dataType, (IntegralType, TimestampType)))
-        return _conform(self._store.load(self._name, split_on=next(ordered, None)), self._schema)
-
-    def follow(self) -> DataFrame:
-        return self.read()
-
-    def append(self, rows: DataFrame) -> None:
-        with self._staged(rows) as staged:
-            self._store.transaction(self._insert(staged))
-
-    def replace(self, rows: DataFrame) -> None:
-        with self._staged(rows) as staged:
-            self._store.transaction(f"DELETE FROM {self._name}", self._insert(staged))
-
-    def append_windows(self, rows: DataFrame) -> None:
-        with self._staged(rows) as staged:
-            self._store.transaction(self._delete_periods(staged), self._insert(staged))
-
-    def replace_hours(self, rows: DataFrame, hours: Sequence[datetime.datetime] = ()) -> None:
-        further = inline_frame(self._store.spark, [(utc_hour(hour),) for hour in hours], "timestamp timestamp")
-        with self._staged(rows) as staged, self._store.staged(further) as cleared:
-            self._store.transaction(self._delete_periods(cleared), self._delete_periods(staged), self._insert(staged))
-
-    def _staged(self, rows: DataFrame) -> AbstractContextManager[str]:
-        self.create_if_absent()
-        return self._store.staged(_conform(rows, self._schema))
-
-    def _delete_periods(self, staged: str) -> str:
-        return f'DELETE FROM {self._name} WHERE "timestamp" IN (SELECT "timestamp" FROM {staged})'
-
-    def _insert(self, staged: str) -> str:
-        columns = ", ".join(f'"{name}"' for name in StructType.fromDDL(self._schema).names)
-        return f"INSERT INTO {self._name} ({columns}) SELECT {columns} FROM {staged}"

@@ -1,4 +1,4 @@
-"""Declared schemas of the input tables, and their reader."""
+"""Declared schemas of all tables, and the reader of the input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,6 +54,17 @@ SCHEMAS = {
     "part": "p_partkey bigint, p_retailprice double",
 }
 
+# The tables of the traffic store.
+TOTALS = "timestamp timestamp, id string, value bigint, type string"
+RESULT_TABLES = {
+    "bytes": TOTALS,
+    "bytes_hourly": TOTALS,
+    "user_quota_limit": "email string, usage bigint, quota bigint, timestamp timestamp",
+    "metadata": MESSAGES,
+}
+USER_TABLE = "user_metadata"
+STANDARD_TABLES = {**RESULT_TABLES, USER_TABLE: USERS}
+
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """Read ``<tables>/<name>.parquet``, a file or a folder.

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.sources.scratch import new_folder
-from tallymill.sources.store import USER_TABLE, Store, open_store
-from tallymill.sources.tables import read_table
+from tallymill.sources.store import Store, open_store
+from tallymill.sources.tables import USER_TABLE, read_table
 from tallymill.sources.topic import stored_topic
 from tallymill.streaming import jobs
 

@@ -5,9 +5,10 @@ import uuid
 
 import pytest
 
+from tallymill.sources.database_store import READ_CONNECTIONS
 from tallymill.sources.inline import inline_frame
-from tallymill.sources.store import READ_CONNECTIONS, RESULT_TABLES, TOTALS, USER_TABLE, open_store, provision
-from tallymill.sources.tables import USERS
+from tallymill.sources.store import open_store, provision
+from tallymill.sources.tables import RESULT_TABLES, TOTALS, USERS, USER_TABLE
 from tests.support import assert_rows
 
 ONE, TWO, THREE = (datetime.datetime(2022, 2, 27, hour) for hour in (1, 2, 3))
@@ -80,9 +81,14 @@ def test_failed_transaction_changes_nothing(spark, database):
     assert database.table("bytes").read().count() == 1
 
 
-def test_rows_staged_twice_are_not_published(spark, database, monkeypatch):
+def test_tasks_that_commit_twice_publish_their_rows_once(spark, database, monkeypatch):
     save = database.save
-    monkeypatch.setattr(database, "save", lambda rows, name, mode: save(rows.union(rows), name, mode))
-    with pytest.raises(RuntimeError, match="twice"):
-        database.table("bytes").append(totals(spark, (ONE, "a", 1, "t")))
-    assert database.table("bytes").read().isEmpty()
+
+    def save_twice(rows, name, mode):
+        save(rows, name, mode)
+        save(rows, name, "append")
+
+    monkeypatch.setattr(database, "save", save_twice)
+    rows = [(ONE, "a", 1, "t")] * 2 + [(ONE, key, 2, "t") for key in "bcdef"]
+    database.table("bytes").append(totals(spark, *rows).repartition(3, "id"))
+    assert_rows(database.table("bytes").read(), rows)

@@ -7,8 +7,10 @@ from unittest.mock import MagicMock
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallymill.session import CLUSTER_DEFAULTS
 from tallymill.sources.archive import read_archive
-from tallymill.sources.store import USER_TABLE, open_store
+from tallymill.sources.store import open_store
+from tallymill.sources.tables import USER_TABLE
 from tallymill.sources.topic import folder_topic, kafka_topic
 from tallymill.streaming import jobs
 from tests.support import assert_rows, rows_of, table_frame
@@ -43,7 +45,17 @@ def store(spark, tmp_path):
     return store
 
 
-def test_windows_close_once_and_late_messages_drop(deliver, tmp_path):
+@pytest.fixture(params=["in memory", "on disk"])
+def either_state_store(request, spark):
+    settings = CLUSTER_DEFAULTS if request.param == "on disk" else {}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key in settings:
+        spark.conf.unset(key)
+
+
+def test_windows_close_once_and_late_messages_drop(deliver, tmp_path, either_state_store):
     def run(*messages):
         return jobs.run_antenna_activity(deliver(*messages), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
 
