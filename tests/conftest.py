@@ -8,10 +8,11 @@ from tests.support import sample_folder, session_setting
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session that, like a cluster, tries a failed task again."""
+    """A local session that, like a cluster, tries a failed task again. It refuses accidental cross joins."""
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.crossJoin.enabled": "false",
         "spark.driver.memory": "6g",
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
