@@ -21,13 +21,15 @@ MERGE_FAN_IN = 64
 _SUMMARIES = "part bigint, summary binary"
 
 
-def spread(frame: DataFrame, key: str) -> DataFrame:
+def spread(frame: DataFrame, key: str, stored: DataFrame | None = None) -> DataFrame:
     """Before heavy work per row, repartition a scan by its unique ``key`` unless it has more splits than cores.
 
     Compressed exports and single row groups do not split. A large table has enough splits and is left unshuffled.
+    The splits of a stream are those of the ``stored`` table that it replays.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame if frame.select(key).rdd.getNumPartitions() > cores else frame.repartition(cores, key)
+    splits = (frame if stored is None else stored).select(key).rdd.getNumPartitions()
+    return frame if splits > cores else frame.repartition(cores, key)
 
 
 def shuffle_width(frame: DataFrame) -> int:

@@ -78,5 +78,5 @@ def flat_neighbours_approximate(
 
 
 def _measured_flats(spark: SparkSession, tables: str) -> tuple[DataFrame, PrincipalComponents]:
-    measured = complete_rows(read_flats(spark, tables), VARIABLES)
+    measured = durable(complete_rows(read_flats(spark, tables), VARIABLES).select("id", *VARIABLES))
     return measured, PrincipalComponents.fit(measured, VARIABLES)

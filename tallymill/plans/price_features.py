@@ -46,7 +46,7 @@ class PriceFeatures:
         """From the output of ``raw_features``."""
         raw = raw.select("id", holdout_split("id", TEST_ONE_IN).alias("split"), "price", *FEATURES)
         encoder = _fit_encoder(raw.where("split = 'train'"))
-        return cls(encoder, encoder.apply(raw))
+        return cls(encoder, encoder.apply(spread(raw, "id")))
 
     @property
     def rows(self) -> DataFrame:
@@ -85,7 +85,7 @@ def loaded_photos(spark: SparkSession, tables: str) -> DataFrame:
 def photographed_listings(spark: SparkSession, tables: str) -> DataFrame:
     """Features of the listings with a loaded photo, filled and encoded by the statistics of those listings."""
     has_photo = loaded_photos(spark, tables).select(F.col("listing_id").alias("id"))
-    raw = durable(raw_features(views.read_listings(spark, tables)).join(has_photo, "id", "semi"))
+    raw = durable(spread(raw_features(views.read_listings(spark, tables)), "id").join(has_photo, "id", "semi"))
     return _with_whole_days(_without_price_outliers(_fit_encoder(raw).apply(raw)))
 
 

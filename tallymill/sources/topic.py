@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.sources.tables import TOPIC_RECORDS
+from tallymill.operators.parallel import spread
+from tallymill.sources.tables import TOPIC_RECORDS, read_table
 
 
 def kafka_topic(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
@@ -23,4 +24,5 @@ def folder_topic(spark: SparkSession, path: str, **options: str) -> DataFrame:
 
 def stored_topic(spark: SparkSession, tables: str) -> DataFrame:
     """Replay the table ``antenna_messages``. As a glob, the path may name either one file or a folder."""
-    return folder_topic(spark, f"{tables}/{{antenna_messages}}.parquet")
+    records = folder_topic(spark, f"{tables}/{{antenna_messages}}.parquet")
+    return spread(records, "message_id", stored=read_table(spark, tables, "antenna_messages"))
