@@ -5,6 +5,8 @@ import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+HOUR = 3600
+
 # Epoch seconds of 0001-01-01 00:00:00 and 9999-12-31 23:59:59, the range of an SQL timestamp.
 _FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
 
@@ -14,16 +16,17 @@ def from_epoch_seconds(seconds: Column) -> Column:
     return F.timestamp_seconds(F.when(seconds.between(_FIRST_SECOND, _LAST_SECOND), seconds))
 
 
-def hour_start(instant: Column) -> Column:
+def period_start(instant: Column, length: int) -> Column:
+    """The start of the period of ``length`` seconds that holds the instant, counting periods from the epoch."""
     seconds = F.unix_seconds(instant)
-    return F.timestamp_seconds(seconds - F.pmod(seconds, 3600))
+    return F.timestamp_seconds(seconds - F.pmod(seconds, length))
 
 
 def hour_fields(instant: Column) -> dict[str, Column]:
     """The year, month, day and hour of an instant."""
     seconds = F.unix_seconds(instant)
     date = F.date_from_unix_date(F.floor(seconds / 86_400).cast("int"))
-    hour = (F.pmod(seconds, 86_400) / 3600).cast("int")
+    hour = (F.pmod(seconds, 86_400) / HOUR).cast("int")
     return {"year": F.year(date), "month": F.month(date), "day": F.dayofmonth(date), "hour": hour}
 
 

@@ -10,8 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 LINK = r"(?:http|https|ftp|ssh)://[\w-]+\.[\w-]+(?:[\w.,@?^=%&:/~+#-]*[\w@?^=%&/~+#-])?"
-# A tag within running text, where any other '<' is just a character.
-INLINE_TAG = r"<[A-Za-z/!][^>]*>"
+# A tag within running text, where any other '<' is just a character. An unclosed one is captured to the end of the
+# text, to be kept; if it failed to match, every further '<' would scan that far again.
+INLINE_TAG = r"<[A-Za-z/!][^>]*+>|(<[A-Za-z/!][^>]*+)"
 # What a page does not display: comments, script and style elements, and tags. Unclosed markup runs to the end.
 PAGE_MARKUP = (
     r"(?is)<(?:!--.*?(?:-->|\z)"
@@ -80,15 +81,23 @@ def without_links(text: Column) -> Column:
     return F.regexp_replace(text, LINK, "")
 
 
-def readable_text(markup: Column, pattern: str = PAGE_MARKUP) -> Column:
-    """Remove what ``pattern`` matches, leaving no gap, then decode HTML character references once."""
+def without_inline_tags(text: Column) -> Column:
+    return F.regexp_replace(text, INLINE_TAG, "$1")
+
+
+def without_page_markup(page: Column) -> Column:
+    return F.regexp_replace(page, PAGE_MARKUP, "")
+
+
+def unescaped(text: Column) -> Column:
+    """Decode HTML character references, once."""
 
     @F.arrow_udf("string")
     def decode_characters(texts: pa.Array) -> pa.Array:
         # Python refuses to convert thousands of digits, so one absurd reference would fail the whole job.
         return pa.array((html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)) for text in texts.to_pylist()), texts.type)
 
-    return decode_characters(F.regexp_replace(_or_empty(markup), pattern, ""))
+    return decode_characters(_or_empty(text))
 
 
 def token_set(tokens: Column) -> Column:

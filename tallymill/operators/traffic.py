@@ -6,16 +6,16 @@ into counts per id; multiplying by those counts gives the same totals without mu
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tallymill.functions.dates import from_epoch_seconds
+from tallymill.functions.dates import HOUR, from_epoch_seconds, period_start
 from tallymill.operators.joins import lookup_join
 from tallymill.sources.archive import MESSAGE_FIELDS
 
 PAYLOAD = "timestamp bigint, id string, antenna_id string, bytes bigint, app string"
-WINDOW = "90 seconds"
-HOUR = "1 hour"
+# Window lengths are in seconds.
+WINDOW = 90
 ALLOWED_LATENESS = "15 seconds"
 
 # The type under which the totals by each column are published.
@@ -61,27 +61,19 @@ def from_known_users(messages: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def window_totals(
-    messages: DataFrame, users: DataFrame, length: str = WINDOW, keys: Sequence[str] = ("id", "antenna_id", "app")
+    messages: DataFrame, users: DataFrame, length: int = WINDOW, keys: Sequence[str] = ("id", "antenna_id", "app")
 ) -> DataFrame:
     """Bytes of known users per window by each of the ``keys``, in one scan, one shuffle and one state store."""
     labels = F.array(*[F.struct(F.lit(TOTAL_TYPES[key]).alias("type"), F.col(key).alias("key")) for key in keys])
-    return (
-        _event_timed(from_known_users(messages, users))
-        .select("*", F.inline(labels))
-        .groupBy(F.window("timestamp", length), "type", "key")
-        .agg(F.sum(F.col("bytes") * F.col("copies")).alias("value"))
-        .selectExpr("window.start AS timestamp", "key AS id", "value", "type")
-    )
+    labelled = from_known_users(messages, users).select("*", F.inline(labels))
+    totals = _by_window(labelled, length, "type", "key").agg(F.sum(F.col("bytes") * F.col("copies")).alias("value"))
+    return totals.select("timestamp", F.col("key").alias("id"), "value", "type")
 
 
-def activity(messages: DataFrame, key: str, length: str) -> DataFrame:
+def activity(messages: DataFrame, key: str, length: int) -> DataFrame:
     """The ``message_count`` and the bytes, as ``value``, per window and ``key``, whoever sent them."""
-    return (
-        _event_timed(messages)
-        .groupBy(F.window("timestamp", length), key)
-        .agg(F.count("*").alias("message_count"), F.sum("bytes").alias("value"))
-        .select(F.col("window.start").alias("timestamp"), key, "message_count", "value")
-    )
+    totals = _by_window(messages, length, key).agg(F.count("*").alias("message_count"), F.sum("bytes").alias("value"))
+    return totals.select("timestamp", key, "message_count", "value")
 
 
 def email_totals(user_activity: DataFrame, users: DataFrame) -> DataFrame:
@@ -122,6 +114,13 @@ def over_quota(totals: DataFrame) -> DataFrame:
     return over.select(F.col("id").alias("email"), F.col("value").alias("usage"), "quota", "timestamp")
 
 
-def _event_timed(messages: DataFrame) -> DataFrame:
+def _by_window(messages: DataFrame, length: int, *keys: str) -> GroupedData:
+    """The timed messages grouped by their window's start, as ``timestamp``, and by the ``keys``."""
     timed = messages.where(F.col("timestamp").isNotNull())
-    return timed.withWatermark("timestamp", ALLOWED_LATENESS) if messages.isStreaming else timed
+    start = period_start(F.col("timestamp"), length).alias("timestamp")
+    if not messages.isStreaming:
+        return timed.groupBy(start, *keys)
+    # A stream's first watermark is the epoch. Earlier windows close with the first one after it, or they would be lost.
+    clock = F.greatest("timestamp", F.timestamp_seconds(F.lit(0)))
+    watched = timed.withColumn("clock", clock).withWatermark("clock", ALLOWED_LATENESS)
+    return watched.groupBy(F.window("clock", f"{length} seconds"), start, *keys)

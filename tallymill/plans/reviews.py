@@ -110,7 +110,7 @@ def review_text_normalisation(spark: SparkSession, tables: str) -> DataFrame:
 
 def review_stemmed_words(spark: SparkSession, tables: str) -> DataFrame:
     """The stems of each review's words, without markup and stop words."""
-    plain = text.ascii_words(text.readable_text(_text(), text.INLINE_TAG), text.LETTERS_AND_DIGITS)
+    plain = text.ascii_words(text.unescaped(text.without_inline_tags(_text())), text.LETTERS_AND_DIGITS)
     documents = _without_stop_words(read_reviews(spark, tables).select(KEY, plain.alias("words")), tables)
     return documents.select(KEY, words.stemmed(F.col("words")).alias("stems"))
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallymill.functions.dates import hour_fields, hour_start, utc_hour
+from tallymill.functions.dates import HOUR, hour_fields, period_start, utc_hour
 from tallymill.sources.tables import ARCHIVED_MESSAGES
 
 MESSAGE_FIELDS = ("timestamp", "id", "antenna_id", "bytes", "app")
@@ -28,7 +28,7 @@ def in_hours(archived: DataFrame, hours: Sequence[datetime.datetime]) -> DataFra
 
 def hours_of(rows: DataFrame) -> list[datetime.datetime]:
     """The UTC hours in which the rows have a ``timestamp``: one entry per hour of the time span at most."""
-    starts = rows.select(F.unix_seconds(hour_start(F.col("timestamp")))).dropna().distinct().collect()
+    starts = rows.select(F.unix_seconds(period_start(F.col("timestamp"), HOUR))).dropna().distinct().collect()
     return sorted(_EPOCH + datetime.timedelta(seconds=start) for (start,) in starts)
 
 

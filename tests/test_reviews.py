@@ -72,6 +72,12 @@ def test_porter_stems():
     assert {word: porter_stem(word) for word in expected} == expected
 
 
+def test_unclosed_tags_stay_text_however_many(spark):
+    unclosed = "<a " * 60_000
+    texts = inline_frame(spark, [("<b>x</b> < y<br/>" + unclosed,)], "body string")
+    assert_rows(texts.select(text.without_inline_tags(F.col("body"))), [("x < y" + unclosed,)])
+
+
 def test_stemmed_reviews(spark, folder, either_join):
     stems = [
         "knive aren t sharp saw two box 3 4 no",

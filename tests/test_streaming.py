@@ -66,6 +66,13 @@ def test_windows_close_once_and_late_messages_drop(deliver, tmp_path, either_sta
     assert_rows(run((200, 999), (465, 1)), [*closed, (after(360), "a", 1, 64)])
 
 
+def test_backlog_keeps_messages_from_before_the_epoch(deliver, tmp_path):
+    long_ago = datetime.datetime(1969, 7, 20)
+    records = deliver((int((long_ago - START).total_seconds()), 5), (0, 1))
+    published = jobs.run_antenna_activity(records, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    assert_rows(published, [(long_ago, "a", 1, 5)])
+
+
 def test_crash_after_publishing_neither_loses_nor_repeats(spark, deliver, store, tmp_path, monkeypatch):
     totals, folders = store.table("bytes"), (str(tmp_path / "archive"), str(tmp_path / "checkpoint"))
     publish = totals.append_windows
