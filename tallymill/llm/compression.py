@@ -4,8 +4,8 @@ from collections.abc import Callable, Mapping
 
 import zstandard
 
-# What a frame takes besides its one block's content: a descriptor, the window size and the block's header.
-_FRAME_BYTES = 5
+# Follows every block. Without it, zstandard seeks no match in the last bytes and stores a short block as it is.
+_PADDING = bytes(32)
 
 
 def primed_compressor(known: bytes, search: Mapping[str, int]) -> Callable[[bytes], int]:
@@ -13,11 +13,11 @@ def primed_compressor(known: bytes, search: Mapping[str, int]) -> Callable[[byte
 
     ``search`` holds zstandard's match-finder parameters. The dictionary is indexed once, here.
     """
-    bare = {"format": zstandard.FORMAT_ZSTD1_MAGICLESS, "write_content_size": False, "write_checksum": False}
-    parameters = zstandard.ZstdCompressionParameters(**bare, **search)
+    parameters = zstandard.ZstdCompressionParameters(write_content_size=False, write_checksum=False, **search)
     dictionary = None
     if known:
         dictionary = zstandard.ZstdCompressionDict(known, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         dictionary.precompute_compress(compression_params=parameters)
     compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
-    return lambda block: len(compressor.compress(block)) - _FRAME_BYTES
+    overhead = len(compressor.compress(_PADDING))
+    return lambda block: len(compressor.compress(block + _PADDING)) - overhead
