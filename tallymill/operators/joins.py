@@ -5,12 +5,23 @@ and every join has a shuffled form for lookups beyond it.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, NumericType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    AtomicType,
+    BinaryType,
+    DataType,
+    DateType,
+    NumericType,
+    StringType,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from tallymill.functions.numbers import quoted, total
 from tallymill.operators.parallel import shuffle_width
@@ -18,11 +29,13 @@ from tallymill.sources.scratch import durable
 
 # A key is hot if it would fill more than a quarter of an average shuffle partition, and is cut into such quarters.
 PIECES_PER_PARTITION = 4
-# A stream's hot keys are not known in advance, so each of its keys is cut into this many pieces.
-STREAM_PIECES = 16
 # Key frequencies are estimated from this share of the rows. The estimate only steers the plan; every row is joined.
-_PROBED_SHARE = 0.01
+PROBED_SHARE = 0.01
+# Gives a sample of a stream's rows as a table.
+Probe = Callable[[], DataFrame]
 
+# A hot key's rows are dealt out by so many of their narrow columns.
+_DEALING_COLUMNS = 3
 _FIXED_BYTES, _HEADER_BYTES = 8.0, 16.0
 
 
@@ -48,7 +61,7 @@ class Lookup:
 
     @classmethod
     def measured(cls, frame: DataFrame) -> "Lookup":
-        """Measure a table that is read again by every join: a stored table, or one that a stream follows."""
+        """Measure a stored table, which is read again by every join."""
         row_bytes = total(_bytes_of(F.col(quoted(field.name)), field.dataType) for field in frame.schema)
         return cls(frame, *frame.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first())
 
@@ -57,22 +70,29 @@ class Lookup:
         return self.size <= broadcast_limit(self.rows.sparkSession)
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame | Lookup, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Inner, left, semi or anti join of a large table or a stream with a lookup table.
+def lookup_join(
+    facts: DataFrame,
+    lookup: DataFrame | Lookup,
+    on: str | Sequence[str],
+    how: str = "inner",
+    probe: Probe | None = None,
+) -> DataFrame:
+    """Inner, left, semi or anti join of a large table or a stream with a lookup table as it is now.
 
-    A small lookup is broadcast. Otherwise the rows of each hot key are cut into pieces, and only the lookup rows of
-    those keys are copied to every piece. A stream reads its lookup anew for each micro-batch.
+    A small lookup is broadcast. Otherwise the rows of each hot key are cut into as many pieces as they need, and only
+    the lookup rows of those keys are copied to every piece. A stream's hot keys are those of its ``probe``, which is
+    called only in that case.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if not isinstance(lookup, Lookup):
-        lookup = Lookup.measured(lookup) if facts.isStreaming else Lookup.of(lookup)
+    lookup = lookup if isinstance(lookup, Lookup) else Lookup.of(lookup)
     if lookup.is_small:
         return facts.join(F.broadcast(lookup.rows), keys, how)
+    if facts.isStreaming and probe is None:
+        raise ValueError("a stream needs a probe to join a table that is too large to broadcast")
 
     sides = facts, _with_key_types_of(facts, lookup.rows, keys)
-    if facts.isStreaming:
-        return _join_in_pieces(*(side.withColumn("_pieces", F.lit(STREAM_PIECES)) for side in sides), keys, how)
-    hot = F.broadcast(_frequent_keys(facts, keys, PIECES_PER_PARTITION * shuffle_width(facts)))
+    probed = probe() if probe else _probed(facts, keys)
+    hot = F.broadcast(_frequent_keys(probed, keys, PIECES_PER_PARTITION * shuffle_width(facts)))
     marked = (side.withColumn("_hash", F.xxhash64(*keys)).join(hot, "_hash", "left").drop("_hash") for side in sides)
     return _join_in_pieces(*marked, keys, how)
 
@@ -86,7 +106,8 @@ def vocabulary_join(facts: DataFrame, vocabulary: Lookup, on: str, how: str = "i
     if vocabulary.is_small or not vocabulary.count:
         return lookup_join(facts, vocabulary, on, how)
     fitting = broadcast_limit(facts.sparkSession) * vocabulary.count / vocabulary.size
-    common = F.broadcast(_frequent_keys(facts, [on], max(fitting, PIECES_PER_PARTITION * shuffle_width(facts))))
+    portions = max(fitting, PIECES_PER_PARTITION * shuffle_width(facts))
+    common = F.broadcast(_frequent_keys(_probed(facts, [on]), [on], portions))
 
     def part(frame: DataFrame, which: str) -> DataFrame:
         return frame.join(common, F.xxhash64(on) == F.col("_hash"), which)
@@ -95,13 +116,16 @@ def vocabulary_join(facts: DataFrame, vocabulary: Lookup, on: str, how: str = "i
     return with_common_key.unionByName(part(facts, "anti").join(vocabulary.rows.hint("merge"), on, how))
 
 
-def _frequent_keys(facts: DataFrame, keys: Sequence[str], portions: float) -> DataFrame:
+def _probed(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return facts.select(*keys).sample(PROBED_SHARE, seed=0)
+
+
+def _frequent_keys(probed: DataFrame, keys: Sequence[str], portions: float) -> DataFrame:
     """The ``_hash`` of each key that holds more than 1/``portions`` of the rows, and how many such ``_pieces``.
 
     Fewer than ``portions`` keys can be that frequent, whatever the data, so the result may be broadcast.
     """
-    probed = facts.select(F.xxhash64(*keys).alias("_hash")).sample(_PROBED_SHARE, seed=0)
-    counts = durable(probed.groupBy("_hash").count())
+    counts = durable(probed.groupBy(F.xxhash64(*keys).alias("_hash")).count())
     portion = (counts.agg(F.sum("count")).first()[0] or 1) / portions
     pieces = F.ceil(F.col("count") / portion).cast("int").alias("_pieces")
     return counts.where(F.col("count") > portion).select("_hash", pieces)
@@ -110,8 +134,12 @@ def _frequent_keys(facts: DataFrame, keys: Sequence[str], portions: float) -> Da
 def _join_in_pieces(facts: DataFrame, rows: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join two sides whose column ``_pieces`` says into how many pieces a row's key is cut; null means one."""
     pieces = F.coalesce("_pieces", F.lit(1))
-    # The input partition picks the piece: it is the same when a task is retried, and it parts identical rows too.
-    facts = facts.withColumn("_piece", F.spark_partition_id() % pieces).drop("_pieces")
+    # A row's numbers and its partition pick its piece. Both are the same when a task is retried, and they part the
+    # rows of a key whether these are all alike or were gathered by an earlier shuffle.
+    narrow = (NumericType, DateType, TimestampType, TimestampNTZType)
+    numbers = [field.name for field in facts.schema if isinstance(field.dataType, narrow) and field.name not in keys]
+    dealt = F.hash(*map(quoted, numbers[:_DEALING_COLUMNS])).cast("bigint") + F.spark_partition_id()
+    facts = facts.withColumn("_piece", F.pmod(dealt, pieces).cast("int")).drop("_pieces")
     rows = rows.withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1))).drop("_pieces")
     return facts.join(rows.hint("merge"), [*keys, "_piece"], how).drop("_piece")
 

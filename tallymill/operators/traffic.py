@@ -8,10 +8,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from tallymill.functions.dates import HOUR, from_epoch_seconds, period_start
-from tallymill.operators.joins import lookup_join
+from tallymill.operators.joins import Probe, lookup_join
 from tallymill.sources.archive import MESSAGE_FIELDS
+from tallymill.sources.scratch import durable
 
 PAYLOAD = "timestamp bigint, id string, antenna_id string, bytes bigint, app string"
 # Window lengths are in seconds.
@@ -21,59 +23,56 @@ ALLOWED_LATENESS = "15 seconds"
 # The type under which the totals by each column are published.
 TOTAL_TYPES = {"id": "TotalById", "antenna_id": "TotalByAntenna_id", "app": "TotalByApp", "email": "TotalByEmail"}
 
-_JSON_SPACE = " \t\r\n"
-
-
-def _object_text(value: Column) -> Column:
-    """The payload if it ends like a JSON object. Spark's parser would overlook text after the object."""
-    text = value.cast("string")
-    return F.when(F.rtrim(text, F.lit(_JSON_SPACE)).endswith("}"), text)
+# Spark's parser overlooks whatever follows an object. So a payload is parsed as the first element of a list, and is
+# whole only if the second and last is this end mark.
+_END_MARK = "end of payload"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
 
 def decode_messages(records: DataFrame) -> DataFrame:
     """Add the five message fields from the JSON in ``value``. Whatever is missing or mistyped becomes null."""
-    payload = F.from_json(_object_text(F.col("value")), PAYLOAD, {"allowSingleQuotes": "false"})
-    # As a generator the payload is parsed once; as a projection it would be parsed again by every later filter.
-    decoded = records.select("*", F.inline(F.array(payload)))
-    return decoded.withColumn("timestamp", from_epoch_seconds(F.col("timestamp")))
+    return _decoded(records).drop("is_object")
 
 
 def validate_messages(records: DataFrame) -> DataFrame:
     """Decode, and add a ``status``: 'valid', 'incomplete' (a field is null) or 'unreadable' (no JSON object)."""
     fields_present = sum(F.col(name).isNotNull().cast("int") for name in MESSAGE_FIELDS)
-    is_object = F.try_parse_json(_object_text(F.col("value"))).isNotNull()
-    status = (
-        F.when(fields_present == len(MESSAGE_FIELDS), "valid")
-        .when((fields_present > 0) | is_object, "incomplete")
-        .otherwise("unreadable")
-    )
-    return decode_messages(records).withColumn("status", status)
+    status = F.when(fields_present == len(MESSAGE_FIELDS), "valid").when(F.col("is_object"), "incomplete")
+    return _decoded(records).withColumn("status", status.otherwise("unreadable")).drop("is_object")
 
 
-def enrich_messages(messages: DataFrame, users: DataFrame) -> DataFrame:
-    """One row per message and user row of the same id; messages of unknown users drop out."""
-    return lookup_join(messages, users, "id").select(*messages.columns, "name", "email", "quota")
+def enrich_messages(messages: DataFrame, users: DataFrame, probe: Probe | None = None) -> DataFrame:
+    """One row per message and user row of the same id; messages of unknown users drop out.
+
+    Here and below, a stream needs a ``probe`` of its messages for its busiest users to be split.
+    """
+    return lookup_join(messages, users, "id", probe=probe).select(*messages.columns, "name", "email", "quota")
 
 
-def from_known_users(messages: DataFrame, users: DataFrame) -> DataFrame:
+def from_known_users(messages: DataFrame, users: DataFrame, probe: Probe | None = None) -> DataFrame:
     """Each message of a known user once, with the number of user rows of its id as ``copies``."""
-    return lookup_join(messages, users.groupBy("id").agg(F.count("*").alias("copies")), "id")
+    return lookup_join(messages, users.groupBy("id").agg(F.count("*").alias("copies")), "id", probe=probe)
 
 
 def window_totals(
-    messages: DataFrame, users: DataFrame, length: int = WINDOW, keys: Sequence[str] = ("id", "antenna_id", "app")
+    messages: DataFrame,
+    users: DataFrame,
+    length: int = WINDOW,
+    keys: Sequence[str] = ("id", "antenna_id", "app"),
+    probe: Probe | None = None,
 ) -> DataFrame:
     """Bytes of known users per window by each of the ``keys``, in one scan, one shuffle and one state store."""
     labels = F.array(*[F.struct(F.lit(TOTAL_TYPES[key]).alias("type"), F.col(key).alias("key")) for key in keys])
-    labelled = from_known_users(messages, users).select("*", F.inline(labels))
+    labelled = from_known_users(messages, users, probe).select("*", F.inline(labels))
     totals = _by_window(labelled, length, "type", "key").agg(F.sum(F.col("bytes") * F.col("copies")).alias("value"))
     return totals.select("timestamp", F.col("key").alias("id"), "value", "type")
 
 
-def activity(messages: DataFrame, key: str, length: int) -> DataFrame:
-    """The ``message_count`` and the bytes, as ``value``, per window and ``key``, whoever sent them."""
-    totals = _by_window(messages, length, key).agg(F.count("*").alias("message_count"), F.sum("bytes").alias("value"))
-    return totals.select("timestamp", key, "message_count", "value")
+def activity(messages: DataFrame, keys: Sequence[str], length: int) -> DataFrame:
+    """The ``message_count`` and the bytes, as ``value``, per window and ``keys``, whoever sent them."""
+    sums = F.count("*").alias("message_count"), F.sum("bytes").alias("value")
+    return _by_window(messages, length, *keys).agg(*sums).select("timestamp", *keys, "message_count", "value")
 
 
 def email_totals(user_activity: DataFrame, users: DataFrame) -> DataFrame:
@@ -93,9 +92,14 @@ def email_totals(user_activity: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def hourly_report(messages: DataFrame, users: DataFrame) -> DataFrame:
-    """Bytes of known users per hour by antenna and by email, the latter with their mean ``quota``."""
-    by_antenna = window_totals(messages, users, HOUR, ["antenna_id"])
-    return by_antenna.unionByName(email_totals(activity(messages, "id", HOUR), users), allowMissingColumns=True)
+    """Bytes of known users per hour by antenna and by email, the latter with their mean ``quota``.
+
+    The messages are read once, and summed by hour, user and antenna. Both reports follow from those sums.
+    """
+    sums = durable(activity(messages, ["id", "antenna_id"], HOUR))
+    by_antenna = window_totals(sums.withColumnRenamed("value", "bytes"), users, HOUR, ["antenna_id"])
+    by_user = sums.groupBy("timestamp", "id").agg(*[F.sum(name).alias(name) for name in ("message_count", "value")])
+    return by_antenna.unionByName(email_totals(by_user, users), allowMissingColumns=True)
 
 
 def hourly_totals(messages: DataFrame, users: DataFrame) -> DataFrame:
@@ -105,7 +109,7 @@ def hourly_totals(messages: DataFrame, users: DataFrame) -> DataFrame:
 
 def quota_breaches(messages: DataFrame, users: DataFrame) -> DataFrame:
     """The hours in which an email's ``usage`` lies strictly above the mean ``quota`` over its stored messages."""
-    return over_quota(email_totals(activity(messages, "id", HOUR), users))
+    return over_quota(email_totals(activity(messages, ["id"], HOUR), users))
 
 
 def over_quota(totals: DataFrame) -> DataFrame:
@@ -114,6 +118,24 @@ def over_quota(totals: DataFrame) -> DataFrame:
     return over.select(F.col("id").alias("email"), F.col("value").alias("usage"), "quota", "timestamp")
 
 
+def _decoded(records: DataFrame) -> DataFrame:
+    """Add the message fields, and whether the payload ``is_object``: one JSON object and nothing else."""
+    text = _with_text_fields_quoted(F.col("value").cast("string"))
+    listed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]'))
+    parsed = F.from_json(listed, ArrayType(StructType.fromDDL(PAYLOAD).add(_END_MARK, "boolean")), _STRICT_JSON)
+    # As a generator the payload is parsed once; as a projection it would be parsed again by every later filter.
+    rows, elements = records.withColumn("_parsed", F.explode(F.array(parsed))), F.col("_parsed")
+    payload = F.when((F.array_size(elements) == 2) & F.get(elements, 1)[_END_MARK], F.get(elements, 0))
+    fields = {name: payload[name] for name in MESSAGE_FIELDS} | {"timestamp": from_epoch_seconds(payload["timestamp"])}
+    return rows.withColumns(fields | {"is_object": payload.isNotNull()}).drop("_parsed")
+
+
+def _with_text_fields_quoted(payload: Column) -> Column:
+    """Quote a number that stands in a text field, which Spark's parser would otherwise respell: 1.50 as 1.5."""
+    names = ("".join(rf"(?:{c}|\\u00(?i:{ord(c):x}))" for c in name) for name in ("id", "antenna_id", "app"))
+    return F.regexp_replace(payload, rf'("(?:{"|".join(names)})"\s*+:\s*+)({_JSON_NUMBER})', '$1"$2"')
+
+
 def _by_window(messages: DataFrame, length: int, *keys: str) -> GroupedData:
     """The timed messages grouped by their window's start, as ``timestamp``, and by the ``keys``."""
     timed = messages.where(F.col("timestamp").isNotNull())

@@ -22,8 +22,8 @@ def run_hourly_job(
 ) -> DataFrame:
     """Report one archived hour, and copy its raw rows to the same hour of ``copy_folder``.
 
-    The hour's earlier results are replaced, so a rerun repeats nothing. Returns what was published: the totals by
-    antenna and by email, and the emails over quota as type 'OverQuota'.
+    This folder's earlier results are replaced and no others, so a rerun repeats nothing. Returns what was published:
+    the totals by antenna and by email, and the emails over quota as type 'OverQuota'.
     """
     if copy_folder.rstrip("/") == archive_folder.rstrip("/"):
         raise ValueError("the hour cannot be copied into the archive it is read from")
@@ -31,8 +31,8 @@ def run_hourly_job(
     report = durable(traffic.hourly_report(messages, users))
     hour_totals, over = report.drop("quota"), traffic.over_quota(report)
     writes = [
-        lambda: totals.replace_hours(hour_totals, [hour]),
-        lambda: breaches.replace_hours(over, [hour]),
+        lambda: totals.replace_report(hour_totals, hour),
+        lambda: breaches.replace_report(over, hour),
         lambda: archive.replace_hours(messages, copy_folder),
     ]
     concurrently(lambda write: write(), writes)

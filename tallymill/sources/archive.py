@@ -1,23 +1,41 @@
-"""The message archive: Parquet in year/month/day/hour folders."""
+"""The message archive: Parquet in year/month/day/hour folders.
+
+Compaction never touches a file that the stream has committed. It writes merged files under ``_compactions``, and then
+records in one step which files they replace. ``read_archive`` follows those records.
+"""
 
 import datetime
-from collections.abc import Sequence
+import re
+import urllib.parse
+import uuid
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallymill.functions.dates import HOUR, hour_fields, period_start, utc_hour
+from tallymill.operators.columns import stack_rows
+from tallymill.operators.joins import Lookup, lookup_join
+from tallymill.sources import folders
+from tallymill.sources.inline import inline_frame
+from tallymill.sources.scratch import durable
 from tallymill.sources.tables import ARCHIVED_MESSAGES
 
 MESSAGE_FIELDS = ("timestamp", "id", "antenna_id", "bytes", "app")
 HOUR_FOLDERS = ("year", "month", "day", "hour")
 
+# An hour is compact if all its files but one hold this many bytes on average. Merged files aim at four times as many.
+COMPACT_FILE_BYTES = 64 << 20
+HOURS_AT_ONCE = 1000
+
 _EPOCH = datetime.datetime(1970, 1, 1, tzinfo=datetime.UTC)
+_CHANGES = "file string, is_replaced boolean"
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(ARCHIVED_MESSAGES).parquet(folder)
+    """The committed messages, from the merged files where there are any."""
+    return _read_with(spark, folder, _compactions(spark, folder))
 
 
 def in_hours(archived: DataFrame, hours: Sequence[datetime.datetime]) -> DataFrame:
@@ -26,10 +44,13 @@ def in_hours(archived: DataFrame, hours: Sequence[datetime.datetime]) -> DataFra
     return archived.where(filed_under.isin([int(f"{utc_hour(hour):%Y%m%d%H}") for hour in hours]))
 
 
-def hours_of(rows: DataFrame) -> list[datetime.datetime]:
-    """The UTC hours in which the rows have a ``timestamp``: one entry per hour of the time span at most."""
-    starts = rows.select(F.unix_seconds(period_start(F.col("timestamp"), HOUR))).dropna().distinct().collect()
-    return sorted(_EPOCH + datetime.timedelta(seconds=start) for (start,) in starts)
+def hour_groups(rows: DataFrame, size: int = HOURS_AT_ONCE) -> Iterator[list[datetime.datetime]]:
+    """All UTC hours in which the rows have a ``timestamp``, in order and ``size`` at a time: bad clocks make many."""
+    start = F.unix_seconds(period_start(F.col("timestamp"), HOUR)).alias("start")
+    remaining = starts = durable(rows.select(start).dropna().distinct())
+    while group := [row.start for row in remaining.orderBy("start").take(size)]:
+        yield [_EPOCH + datetime.timedelta(seconds=seconds) for seconds in group]
+        remaining = starts.where(F.col("start") > group[-1])
 
 
 def replace_hours(archived: DataFrame, folder: str) -> None:
@@ -45,3 +66,86 @@ def archive_sink(messages: DataFrame, folder: str) -> DataStreamWriter:
     """A sink that files a decoded stream by event time. Its commit log makes each message appear exactly once."""
     filed = messages.select(*MESSAGE_FIELDS).withColumns(hour_fields(F.col("timestamp")))
     return filed.writeStream.format("parquet").partitionBy(*HOUR_FOLDERS).option("path", folder)
+
+
+def hour_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Each hour's ``row_count`` and ``total_bytes``, with the ``file_count`` and ``stored_size`` of its files."""
+    return _hour_files(_read_with(spark, folder, _compactions(spark, folder), "_metadata"))
+
+
+def compact_archive(spark: SparkSession, folder: str, file_bytes: int = COMPACT_FILE_BYTES) -> None:
+    """Merge the files of every hour that is not compact. The stream may go on writing meanwhile.
+
+    A run that is stopped before its record is in place has changed nothing for readers. The small files stay on disk,
+    for readers that began earlier and for streams that follow the archive; ``replaced_files`` names them.
+    """
+    while True:
+        earlier = _compactions(spark, folder)
+        archived = _read_with(spark, folder, earlier, "_metadata").withColumn("filed_under", F.struct(*HOUR_FOLDERS))
+        scattered = _hour_files(archived).where(F.col("file_count") > 1 + F.col("stored_size") / file_bytes)
+        wanted_files = F.greatest(F.floor(F.col("stored_size") / (4 * file_bytes)), F.lit(1)).alias("files")
+        hours = Lookup.of(scattered.select(F.struct(*HOUR_FOLDERS).alias("filed_under"), wanted_files))
+        if not hours.count:
+            return
+        _merge(lookup_join(archived, hours, "filed_under"), folder, len(earlier))
+
+
+def replaced_files(spark: SparkSession, folder: str) -> list[str]:
+    """The files below the archive that compaction has replaced, for a retention job to clear."""
+    return sorted(_changes(spark, _compactions(spark, folder))[1])
+
+
+def _merge(rows: DataFrame, folder: str, number: int) -> None:
+    spark, run = rows.sparkSession, f"{folder}/_compactions/run={uuid.uuid4().hex}"
+    piece = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.row_index"), "files")
+    merged = rows.select(*MESSAGE_FIELDS, *HOUR_FOLDERS, piece.alias("piece")).repartition(*HOUR_FOLDERS, "piece")
+    merged.drop("piece").write.partitionBy(*HOUR_FOLDERS).parquet(run)
+
+    sources = [path for (path,) in rows.select("_metadata.file_path").distinct().collect()]
+    results = spark.read.schema(ARCHIVED_MESSAGES).parquet(run).inputFiles()
+    changes = [(_name(path), True) for path in sources] + [(_name(path), False) for path in results]
+    inline_frame(spark, changes, _CHANGES).write.parquet(f"{run}/_record")
+    # Of two runs from the same state, only one gets this name.
+    folders.publish(spark, f"{run}/_record", f"{folder}/_compactions/record-{number}")
+
+
+def _hour_files(archived: DataFrame) -> DataFrame:
+    by_file = archived.groupBy(*HOUR_FOLDERS, "_metadata.file_path", "_metadata.file_size")
+    files = by_file.agg(F.count("*").alias("rows"), F.sum("bytes").alias("bytes"))
+    return files.groupBy(*HOUR_FOLDERS).agg(
+        F.sum("rows").alias("row_count"),
+        F.sum("bytes").alias("total_bytes"),
+        F.count("*").cast("int").alias("file_count"),
+        F.sum("file_size").alias("stored_size"),
+    )
+
+
+def _compactions(spark: SparkSession, folder: str) -> list[str]:
+    return folders.matching(spark, f"{folder}/_compactions/record-*")
+
+
+def _changes(spark: SparkSession, compactions: Sequence[str]) -> tuple[set[str], set[str]]:
+    """The names of the merged files that are in use, and of all replaced files."""
+    changes = spark.read.schema(_CHANGES).parquet(*compactions).collect() if compactions else []
+    replaced = {change.file for change in changes if change.is_replaced}
+    return {change.file for change in changes} - replaced, replaced
+
+
+def _read_with(spark: SparkSession, folder: str, compactions: Sequence[str], *hidden: str) -> DataFrame:
+    """The archive as it is after the given ``compactions``, with any ``hidden`` columns of Spark's file source."""
+    committed = spark.read.schema(ARCHIVED_MESSAGES).parquet(folder)
+    parts = [committed]
+    merged, replaced = _changes(spark, compactions)
+    if merged:
+        by_base = {
+            folder: [urllib.parse.unquote(path) for path in committed.inputFiles() if _name(path) not in replaced],
+            f"{folder}/_compactions": [f"{folder}/{name}" for name in merged],
+        }
+        reader = spark.read.schema(ARCHIVED_MESSAGES)
+        parts = [reader.option("basePath", base).parquet(*files) for base, files in by_base.items() if files]
+    return stack_rows(part.select(*MESSAGE_FIELDS, *HOUR_FOLDERS, *hidden) for part in parts)
+
+
+def _name(path: str) -> str:
+    """A data file's path below the archive."""
+    return re.search(r"(_compactions/run=\w+/)?year=[^/]+/month=[^/]+/day=[^/]+/hour=[^/]+/[^/]+$", path)[0]

@@ -111,9 +111,6 @@ class JdbcTable:
         ordered = (field.name for field in fields if isinstance(field.dataType, (IntegralType, TimestampType)))
         return conform(self._store.load(self._name, split_on=next(ordered, None)), self._schema)
 
-    def follow(self) -> DataFrame:
-        return self.read()
-
     def append(self, rows: DataFrame) -> None:
         with self._staged(rows) as staged:
             self._store.transaction(self._insert(staged))
@@ -127,16 +124,49 @@ class JdbcTable:
             self._store.transaction(self._delete_periods(staged), self._insert(staged))
 
     def replace_hours(self, rows: DataFrame, hours: Sequence[datetime.datetime] = ()) -> None:
-        further = inline_frame(self._store.spark, [(utc_hour(hour),) for hour in hours], "timestamp timestamp")
-        with self._staged(rows) as staged, self._store.staged(further) as cleared:
-            self._store.transaction(self._delete_periods(cleared), self._delete_periods(staged), self._insert(staged))
+        misfiled = self._misfiled()
+        with self._staged(rows) as staged, self._store.staged(self._stamps(hours)) as cleared:
+            deletions = [table._delete_periods(periods) for table in (self, misfiled) for periods in (cleared, staged)]
+            self._store.transaction(*deletions, self._insert(staged))
+
+    def replace_report(self, rows: DataFrame, hour: datetime.datetime) -> None:
+        rows, misfiled, own = conform(rows, self._schema), self._misfiled(), F.lit(utc_hour(hour))
+        noted, stamp = misfiled.read(), F.col("timestamp")
+        sent_before, sent_now = noted.where(F.col("folder") == own).drop("folder"), rows.where(stamp != own)
+        # SQL cannot delete one of two equal rows, so every hour that is touched is written again as a whole.
+        other_hours = sent_before.union(sent_now).select("timestamp").distinct()
+        theirs = self.read().join(other_hours, "timestamp", "semi").select(*rows.columns).exceptAll(sent_before)
+        received = noted.where(stamp == own).drop("folder")
+        with (
+            self._staged(rows.union(theirs).union(received)) as staged,
+            misfiled._staged(sent_now.withColumn("folder", own)) as notes,
+            self._store.staged(self._stamps([hour])) as this_hour,
+            self._store.staged(other_hours) as those_hours,
+        ):
+            self._store.transaction(
+                self._delete_periods(this_hour),
+                self._delete_periods(those_hours),
+                self._insert(staged),
+                misfiled._delete_periods(this_hour, "folder"),
+                misfiled._insert(notes),
+            )
+
+    def _misfiled(self) -> "JdbcTable":
+        """A copy of the rows that came from another hour's archive ``folder``, for which this table has no column."""
+        table = JdbcTable(self._store, f"{self._name}_misfiled", f"{self._schema}, folder timestamp")
+        self.create_if_absent()
+        table.create_if_absent()
+        return table
+
+    def _stamps(self, hours: Sequence[datetime.datetime]) -> DataFrame:
+        return inline_frame(self._store.spark, [(utc_hour(hour),) for hour in hours], "timestamp timestamp")
 
     def _staged(self, rows: DataFrame) -> AbstractContextManager[str]:
         self.create_if_absent()
         return self._store.staged(conform(rows, self._schema))
 
-    def _delete_periods(self, staged: str) -> str:
-        return f'DELETE FROM {self._name} WHERE "timestamp" IN (SELECT "timestamp" FROM {staged})'
+    def _delete_periods(self, staged: str, column: str = "timestamp") -> str:
+        return f'DELETE FROM {self._name} WHERE "{column}" IN (SELECT "timestamp" FROM {staged})'
 
     def _insert(self, staged: str) -> str:
         columns = ", ".join(f'"{name}"' for name in StructType.fromDDL(self._schema).names)

@@ -1,18 +1,22 @@
 """The traffic store as Parquet folders."""
 
 import datetime
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.dates import hour_fields, utc_hour
 from tallymill.operators.columns import conform
-from tallymill.sources.archive import hours_of
+from tallymill.sources import folders
 from tallymill.sources.inline import inline_frame
 from tallymill.sources.scratch import durable
 from tallymill.sources.tables import STANDARD_TABLES
 
+_HOUR_NAME = "%04d-%02d-%02dT%02d"
+# Rows of misfiled messages lie in a part named for their own hour, this word, and the hour of their archive folder.
+_FROM = "_from_"
+
 
 class FolderStore:
     def __init__(self, spark: SparkSession, folder: str):
@@ -34,10 +38,6 @@ class FolderTable:
     def read(self) -> DataFrame:
         return self._spark.read.schema(f"{self._schema}, part string").parquet(self._path).drop("part")
 
-    def follow(self) -> DataFrame:
-        # Spark lists a folder's files once, so replacing the table would pull them from under the stream.
-        return durable(self.read())
-
     def append(self, rows: DataFrame) -> None:
         self._write_part(rows, "all", "append")
 
@@ -52,15 +52,47 @@ class FolderTable:
             self._write_part(rows, f"{first}_{last}", "overwrite")
 
     def replace_hours(self, rows: DataFrame, hours: Sequence[datetime.datetime] = ()) -> None:
-        rows = conform(rows, self._schema)
-        part_name = "%04d-%02d-%02dT%02d"
-        if hours:
-            rows = durable(rows)
-            for emptied in set(map(utc_hour, hours)) - set(hours_of(rows)):
-                self._write_part(rows.limit(0), part_name % emptied.timetuple()[:4], "overwrite")
-        filed = rows.withColumn("part", F.format_string(part_name, *hour_fields(F.col("timestamp")).values()))
+        filed, cleared = self._by_stamp(rows), set(map(_hour_name, hours))
+        misfiled = {part: part.partition(_FROM)[0] for part in self._parts(f"*{_FROM}*")}
+        if cleared or misfiled:
+            filed = durable(filed)
+            present = _among(filed, cleared | set(misfiled.values()))
+            outdated = {part for part, stamp in misfiled.items() if stamp in cleared | present}
+            self._clear(outdated | (cleared - present))
+        self._overwrite_parts(filed)
+
+    def replace_report(self, rows: DataFrame, hour: datetime.datetime) -> None:
+        own, stamp = _hour_name(hour), F.col("part")
+        part = F.when(stamp == own, stamp).otherwise(F.concat(stamp, F.lit(_FROM + own)))
+        filed, earlier = self._by_stamp(rows).withColumn("part", part), self._parts(f"*{own}")
+        if earlier:
+            filed = durable(filed)
+            self._clear(earlier - _among(filed, earlier))
+        self._overwrite_parts(filed)
+
+    def _by_stamp(self, rows: DataFrame) -> DataFrame:
+        stamp = F.format_string(_HOUR_NAME, *hour_fields(F.col("timestamp")).values())
+        return conform(rows, self._schema).withColumn("part", stamp)
+
+    def _parts(self, pattern: str) -> set[str]:
+        return {path.rpartition("part=")[2] for path in folders.matching(self._spark, f"{self._path}/part={pattern}")}
+
+    def _clear(self, parts: Iterable[str]) -> None:
+        for part in parts:
+            self._write_part(inline_frame(self._spark, [], self._schema), part, "overwrite")
+
+    def _overwrite_parts(self, filed: DataFrame) -> None:
         writer = filed.hint("rebalance", "part").write.partitionBy("part")
         writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self._path)
 
     def _write_part(self, rows: DataFrame, part: str, mode: str) -> None:
         conform(rows, self._schema).write.mode(mode).parquet(f"{self._path}/part={part}")
+
+
+def _hour_name(hour: datetime.datetime) -> str:
+    return _HOUR_NAME % utc_hour(hour).timetuple()[:4]
+
+
+def _among(filed: DataFrame, parts: set[str]) -> set[str]:
+    """Those of the ``parts`` that have rows."""
+    return {row.part for row in filed.where(F.col("part").isin(parts)).select("part").distinct().collect()}

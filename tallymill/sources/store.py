@@ -22,9 +22,6 @@ class Table(Protocol):
 
     def read(self) -> DataFrame: ...
 
-    def follow(self) -> DataFrame:
-        """The table for a running stream to join. A database is read afresh each time; a folder as it is now."""
-
     def append(self, rows: DataFrame) -> None: ...
 
     def replace(self, rows: DataFrame) -> None:
@@ -36,6 +33,13 @@ class Table(Protocol):
     def replace_hours(self, rows: DataFrame, hours: Sequence[datetime.datetime] = ()) -> None:
         """Replace the hours that ``rows`` are stamped with, and clear any further ``hours``."""
 
+    def replace_report(self, rows: DataFrame, hour: datetime.datetime) -> None:
+        """Replace what was reported from one hour's archive folder, and nothing else.
+
+        A misfiled message gives rows that are stamped with another hour. They stand beside that hour's own, until
+        either their folder is reported again or that whole hour is replaced.
+        """
+
 
 class Store(Protocol):
     def table(self, name: str, schema: str | None = None) -> Table:

@@ -3,32 +3,48 @@
 Each takes a stream of topic records, its sinks and a checkpoint folder. With a ``trigger_interval`` such as
 "30 seconds" it runs until it is stopped; without one it works off the backlog and returns. Calling it again with the
 same checkpoint folder resumes where it left off, with its open windows.
+
+A job joins a snapshot of the user table, planned for that table's size and for the users who send most. So a job that
+keeps running resumes itself every ``REPLAN_SECONDS``, with a new snapshot and a new plan.
 """
 
+import math
+import time
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallymill.operators import traffic
-from tallymill.sources.archive import archive_sink, hours_of, in_hours, read_archive
+from tallymill.operators.columns import stack_rows
+from tallymill.operators.joins import PROBED_SHARE, Probe
+from tallymill.sources.archive import archive_sink, hour_groups, in_hours, read_archive
+from tallymill.sources.inline import inline_frame
 from tallymill.sources.scratch import durable
 from tallymill.sources.store import Table
 from tallymill.sources.tables import ARCHIVED_MESSAGES
 
+Sinks = Mapping[str, DataStreamWriter]
+
+REPLAN_SECONDS = 600
 _POLL_SECONDS = 1
 
 
-def run_sinks(sinks: Mapping[str, DataStreamWriter], checkpoint: str, trigger_interval: str | None = None) -> None:
-    """Run the sinks side by side, each with its own checkpoint. If one fails, the others are stopped."""
+def run_sinks(sinks: Sinks, checkpoint: str, trigger_interval: str | None = None, seconds: float = math.inf) -> bool:
+    """Run the sinks side by side, each with its own checkpoint. If one fails, the others are stopped.
+
+    Returns true when they have ended. After ``seconds``, once each has made progress, they are stopped instead.
+    """
     trigger = {"processingTime": trigger_interval} if trigger_interval else {"availableNow": True}
-    queries = []
+    queries: list[StreamingQuery] = []
+    deadline = time.monotonic() + seconds
     try:
         for name, sink in sinks.items():
             queries.append(sink.option("checkpointLocation", f"{checkpoint}/{name}").trigger(**trigger).start())
         running = queries
-        while running:
+        while running and not (time.monotonic() > deadline and all(query.lastProgress for query in running)):
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+        return not running
     finally:
         for query in queries:
             query.stop()
@@ -39,12 +55,15 @@ def run_traffic_stream(
 ) -> None:
     """Publish closed 90-second totals by user, antenna and app, and archive every message."""
     messages = traffic.decode_messages(records)
+
+    def plan(known: DataFrame, probe: Probe) -> Sinks:
+        return {
+            "totals": _each_batch(traffic.window_totals(messages, known, probe=probe), totals.append_windows),
+            "archive": archive_sink(messages, archive),
+        }
+
     totals.create_if_absent()
-    sinks = {
-        "totals": _each_batch(traffic.window_totals(messages, users.follow()), totals.append_windows),
-        "archive": archive_sink(messages, archive),
-    }
-    run_sinks(sinks, checkpoint, trigger_interval)
+    _run_with_users(plan, records, users, checkpoint, trigger_interval)
 
 
 def run_archiver(records: DataFrame, archive: str, checkpoint: str, trigger_interval: str | None = None) -> None:
@@ -56,16 +75,23 @@ def run_enrichment(
     records: DataFrame, users: Table, output: str, checkpoint: str, trigger_interval: str | None = None
 ) -> DataFrame:
     """Write the messages of known users with name, email and quota; return what has been written."""
-    enriched = traffic.enrich_messages(traffic.decode_messages(records).drop("value"), users.follow())
-    return _run_to_folder(enriched, output, checkpoint, trigger_interval)
+    messages = traffic.decode_messages(records).drop("value")
+
+    def plan(known: DataFrame, probe: Probe) -> Sinks:
+        return _to_folder(traffic.enrich_messages(messages, known, probe), output)
+
+    _run_with_users(plan, records, users, checkpoint, trigger_interval)
+    schema = f"{messages.schema.toDDL()}, {users.read().drop('id').schema.toDDL()}"
+    return records.sparkSession.read.schema(schema).parquet(output)
 
 
 def run_antenna_activity(
     records: DataFrame, output: str, checkpoint: str, trigger_interval: str | None = None
 ) -> DataFrame:
     """Write each antenna's 90-second totals once, 15 seconds after the window ends; later messages are dropped."""
-    activity = traffic.activity(traffic.decode_messages(records), "antenna_id", traffic.WINDOW)
-    return _run_to_folder(activity, output, checkpoint, trigger_interval)
+    activity = traffic.activity(traffic.decode_messages(records), ["antenna_id"], traffic.WINDOW)
+    run_sinks(_to_folder(activity, output), checkpoint, trigger_interval)
+    return records.sparkSession.read.schema(activity.schema).parquet(output)
 
 
 def run_quota_alerts(
@@ -76,19 +102,21 @@ def run_quota_alerts(
     The stream keeps one sum per user and hour. All sums of an hour close in the same micro-batch, which adds them up
     by email.
     """
-    known = users.follow()
 
     def publish(closed: DataFrame) -> None:
         closed = durable(closed)
         if not closed.isEmpty():
-            breaches = durable(traffic.over_quota(traffic.email_totals(closed, known)))
+            breaches = durable(traffic.over_quota(traffic.email_totals(closed, users.read())))
             for table in alerts:
                 table.replace_hours(breaches)
 
+    def plan(known: DataFrame, probe: Probe) -> Sinks:
+        messages = traffic.from_known_users(traffic.decode_messages(records), known, probe)
+        return {"alerts": _each_batch(traffic.activity(messages, ["id"], traffic.HOUR), publish)}
+
     for table in alerts:
         table.create_if_absent()
-    usage = traffic.activity(traffic.from_known_users(traffic.decode_messages(records), known), "id", traffic.HOUR)
-    run_sinks({"alerts": _each_batch(usage, publish)}, checkpoint, trigger_interval)
+    _run_with_users(plan, records, users, checkpoint, trigger_interval)
 
 
 def run_hourly_refresh(
@@ -98,10 +126,9 @@ def run_hourly_refresh(
     spark = users.read().sparkSession
 
     def refresh(arrivals: DataFrame) -> None:
-        hours = hours_of(arrivals)
-        if hours:
-            messages = in_hours(read_archive(spark, archive), hours)
-            totals.replace_hours(traffic.hourly_totals(messages, users.read()), hours)
+        archived = read_archive(spark, archive)
+        for hours in hour_groups(arrivals):
+            totals.replace_hours(traffic.hourly_totals(in_hours(archived, hours), users.read()), hours)
 
     totals.create_if_absent()
     arrivals = spark.readStream.schema(ARCHIVED_MESSAGES).parquet(archive).select("timestamp")
@@ -114,10 +141,27 @@ def catch_up_hourly_reports(records: DataFrame, users: Table, totals: Table, arc
     run_hourly_refresh(archive, users, totals, checkpoint)
 
 
+def _run_with_users(
+    plan: Callable[[DataFrame, Probe], Sinks], records: DataFrame, users: Table, checkpoint: str, interval: str | None
+) -> None:
+    def senders() -> DataFrame:
+        """A sample of the user ids among the records that have arrived since the last plan, the backlog included."""
+        samples = [inline_frame(records.sparkSession, [], "id string")]
+
+        def take(batch: DataFrame) -> None:
+            samples.append(durable(traffic.decode_messages(batch.sample(PROBED_SHARE, seed=0)).select("id")))
+
+        run_sinks({"senders": _each_batch(records, take)}, checkpoint)
+        return stack_rows(samples)
+
+    ended = False
+    while not ended:
+        ended = run_sinks(plan(users.read(), senders), checkpoint, interval, REPLAN_SECONDS if interval else math.inf)
+
+
 def _each_batch(stream: DataFrame, write: Callable[[DataFrame], None]) -> DataStreamWriter:
     return stream.writeStream.foreachBatch(lambda batch, _: write(batch))
 
 
-def _run_to_folder(stream: DataFrame, folder: str, checkpoint: str, trigger_interval: str | None) -> DataFrame:
-    run_sinks({"files": stream.writeStream.format("parquet").option("path", folder)}, checkpoint, trigger_interval)
-    return stream.sparkSession.read.schema(stream.schema).parquet(folder)
+def _to_folder(stream: DataFrame, folder: str) -> Sinks:
+    return {"files": stream.writeStream.format("parquet").option("path", folder)}

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.joins import Lookup, broadcast_limit, lookup_join, vocabulary_join
 from tallymill.operators.tiles import matrix_cells
+from tallymill.streaming.jobs import run_sinks
 from tests.support import assert_rows, plan_of, rows_of, session_setting
 
 
@@ -23,7 +24,9 @@ def test_lookup_join_equals_plain_join(either_join, facts, lookup, how):
     assert_rows(lookup_join(facts, lookup, "key", how), rows_of(facts.join(lookup, "key", how)))
 
 
-def test_hot_key_is_spread_over_tasks(spark, no_broadcast, facts, lookup):
+@pytest.mark.parametrize("gathered", [False, True])
+def test_hot_key_is_spread_over_tasks(spark, no_broadcast, facts, lookup, gathered):
+    facts = facts.repartition("key") if gathered else facts
     with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
         joined = lookup_join(facts, lookup, "key").withColumn("task", F.spark_partition_id())
         loads = [load for _, load in rows_of(joined.where("key = 0").groupBy("task").count())]
@@ -31,6 +34,20 @@ def test_hot_key_is_spread_over_tasks(spark, no_broadcast, facts, lookup):
     assert max(loads) <= 1000
 
 
+def test_only_the_hot_keys_of_a_stream_are_split(spark, no_broadcast, facts, lookup, tmp_path):
+    facts.write.parquet(f"{tmp_path}/facts")
+    stream, batches = spark.readStream.schema(facts.schema).parquet(f"{tmp_path}/facts"), []
+    joined = lookup_join(stream, lookup, "key", probe=lambda: facts).withColumn("task", F.spark_partition_id())
+    with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        sink = joined.writeStream.foreachBatch(lambda batch, _: batches.extend(batch.collect()))
+        run_sinks({"joined": sink}, str(tmp_path))
+    assert_rows([row[:-1] for row in batches], rows_of(facts.join(lookup, "key")))
+    hot_tasks, other_tasks = ({row.task for row in batches if row.key == key} for key in (0, 1))
+    assert len(hot_tasks) > 4 and len(other_tasks) == 1
+    with pytest.raises(ValueError, match="probe"):
+        lookup_join(stream, lookup, "key")
+
+
 def test_broadcast_follows_the_measured_size(spark, facts):
     wide = spark.range(50).selectExpr("id AS key", "array(struct(repeat('x', 1000))) AS payload")
     assert 50_000 < Lookup.of(wide).size < 60_000

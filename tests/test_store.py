@@ -5,6 +5,7 @@ import uuid
 
 import pytest
 
+from tallymill.operators.traffic import enrich_messages
 from tallymill.sources.database_store import READ_CONNECTIONS
 from tallymill.sources.inline import inline_frame
 from tallymill.sources.store import open_store, provision
@@ -57,21 +58,40 @@ def test_replacing_hours_clears_those_left_without_rows(spark, store):
     assert_rows(table.read(), [(ONE, "b", 9, "t"), (THREE, "a", 3, "t")])
 
 
+def test_a_report_replaces_only_what_its_folder_gave(spark, store):
+    table = store.table("bytes_hourly")
+    own, misfiled, later = (ONE, "a", 1000, "t"), (ONE, "a", 1, "t"), (TWO, None, 5, "t")
+    steps = [
+        (ONE, [own], [own]),
+        (TWO, [misfiled, own, later], [own, misfiled, own, later]),
+        (TWO, [misfiled], [own, misfiled]),
+        (ONE, [], [misfiled]),
+        (ONE, [own], [own, misfiled]),
+    ]
+    for hour, rows, stored in steps:
+        table.replace_report(totals(spark, *rows), hour)
+        assert_rows(table.read(), stored)
+    table.replace_hours(totals(spark, misfiled))
+    assert_rows(table.read(), [misfiled])
+    table.replace_report(totals(spark, later), TWO)
+    assert_rows(table.read(), [misfiled, later])
+
+
 def test_database_tables_are_read_in_ranges_that_miss_no_row(spark, database):
     users = [(str(quota), None, None, quota) for quota in (None, -5, *range(100))]
     database.table(USER_TABLE).replace(inline_frame(spark, users, USERS))
-    followed = database.table(USER_TABLE).follow()
+    followed = database.table(USER_TABLE).read()
     database.table(USER_TABLE).append(inline_frame(spark, [("new", None, None, 10**12)], USERS))
     assert followed.rdd.getNumPartitions() == READ_CONNECTIONS
     assert_rows(followed, [*users, ("new", None, None, 10**12)])
 
 
-def test_followed_folder_outlives_a_reload(spark, tmp_path):
-    users = open_store(spark, str(tmp_path)).table(USER_TABLE)
+def test_planned_join_outlives_a_reload_of_the_users(spark, store):
+    users = store.table(USER_TABLE)
     users.replace(inline_frame(spark, USER_ROWS, USERS))
-    followed = users.follow()
+    joined = enrich_messages(inline_frame(spark, [("u1",)], "id string"), users.read())
     users.replace(inline_frame(spark, [], USERS))
-    assert_rows(followed, USER_ROWS)
+    assert_rows(joined, USER_ROWS[:2])
 
 
 def test_failed_transaction_changes_nothing(spark, database):

@@ -2,13 +2,14 @@
 
 import datetime
 import json
+from pathlib import Path
 from unittest.mock import MagicMock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallymill.session import CLUSTER_DEFAULTS
-from tallymill.sources.archive import read_archive
+from tallymill.sources import archive
 from tallymill.sources.store import open_store
 from tallymill.sources.tables import USER_TABLE
 from tallymill.sources.topic import folder_topic, kafka_topic
@@ -94,7 +95,7 @@ def test_crash_after_publishing_neither_loses_nor_repeats(spark, deliver, store,
     assert_rows(
         totals.read(), [(after(at), key, size, kind) for at, size in ((0, 5), (180, 8)) for key, kind in keys.items()]
     )
-    archived = rows_of(read_archive(spark, folders[0]), "hour", "bytes")
+    archived = rows_of(archive.read_archive(spark, folders[0]), "hour", "bytes")
     assert_rows(archived, [(0, 5), (0, 7), (0, 1), (1, 2), (None, None), (None, None)])
 
 
@@ -105,7 +106,7 @@ def test_alert_is_raised_once_its_hour_closes(deliver, store, tmp_path):
         assert_rows(alerts.read(), expected)
 
 
-def test_late_message_refreshes_only_its_hour(deliver, store, tmp_path):
+def test_late_message_refreshes_only_its_hour(deliver, store, tmp_path, either_join):
     totals, folders = store.table("bytes_hourly"), (str(tmp_path / "archive"), str(tmp_path / "checkpoint"))
     jobs.catch_up_hourly_reports(deliver(), store.table(USER_TABLE), totals, *folders)
     jobs.catch_up_hourly_reports(deliver((1, 5), (7200, 7)), store.table(USER_TABLE), totals, *folders)
@@ -116,6 +117,54 @@ def test_late_message_refreshes_only_its_hour(deliver, store, tmp_path):
     assert_rows(rows_of(totals.read(), "timestamp", "value"), [(START, 105), (after(7200), 7)] * 2)
 
 
+def test_running_stream_is_replanned_with_the_current_users(spark, deliver, store, tmp_path, monkeypatch, either_join):
+    users, run_sinks, plans = store.table(USER_TABLE), jobs.run_sinks, []
+
+    def run_then_reload(sinks, *arguments):
+        if "senders" in sinks:
+            return run_sinks(sinks, *arguments)
+        plans.append(run_sinks(sinks, *arguments))
+        users.replace(table_frame(spark, USER_TABLE, [{"id": "u", "email": "new"}]))
+        deliver((2, 7))
+        return len(plans) == 2
+
+    monkeypatch.setattr(jobs, "REPLAN_SECONDS", 0)
+    monkeypatch.setattr(jobs, "run_sinks", run_then_reload)
+    written = jobs.run_enrichment(deliver((1, 5)), users, f"{tmp_path}/out", f"{tmp_path}/checkpoint", "1 hour")
+    assert plans == [False, False]
+    assert_rows(written.select("bytes", "email"), [(5, "mail"), (7, "new")])
+
+
+def test_compaction_changes_no_row_and_the_stream_goes_on(spark, deliver, store, tmp_path, monkeypatch, either_join):
+    folder, totals = f"{tmp_path}/an archive", store.table("bytes_hourly")
+
+    def catch_up(*messages):
+        jobs.catch_up_hourly_reports(deliver(*messages), store.table(USER_TABLE), totals, folder, f"{tmp_path}/state")
+
+    def layout():
+        return rows_of(archive.hour_files(spark, folder), "hour", "row_count", "total_bytes", "file_count")
+
+    catch_up((1, 1), (3600, 2))
+    catch_up((1, 1))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(archive.folders, "publish", MagicMock(side_effect=OSError("stopped")))
+        archive.compact_archive(spark, folder)
+    assert_rows(layout(), [(0, 2, 2, 2), (1, 1, 2, 1), (None, 2, None, 2)])
+
+    archive.compact_archive(spark, folder)
+    assert_rows(layout(), [(0, 2, 2, 1), (1, 1, 2, 1), (None, 2, None, 1)])
+    replaced = archive.replaced_files(spark, folder)
+    assert len(replaced) == 4 and not any("hour=1" in name for name in replaced)
+    # Deliberately corrupted: reading a replaced file would now fail.
+    for name in replaced:
+        Path(folder, name).write_bytes(b"not parquet")
+
+    catch_up((2, 4))
+    archive.compact_archive(spark, folder)
+    assert_rows(layout(), [(0, 3, 6, 1), (1, 1, 2, 1), (None, 3, None, 1)])
+    assert_rows(rows_of(totals.read(), "timestamp", "value"), [(START, 6), (after(3600), 2)] * 2)
+
+
 def test_kafka_source_subscribes_to_the_topic():
     session = MagicMock()
     kafka_topic(session, "broker.example.org:9092", "devices", minPartitions="64")

@@ -11,7 +11,7 @@ from tallymill.plans.traffic import QUARANTINE, run_backfill, run_hourly_job, ru
 from tallymill.sources import archive
 from tallymill.sources.inline import inline_frame
 from tallymill.sources.store import open_store
-from tallymill.sources.tables import MESSAGES, USERS
+from tallymill.sources.tables import ARCHIVED_MESSAGES, MESSAGES, USERS
 from tests.support import assert_rows, plan_of, rows_of, session_setting
 
 ONE, TWO = datetime.datetime(2022, 2, 27, 1), datetime.datetime(2022, 2, 27, 2)
@@ -19,12 +19,24 @@ MINUTE = datetime.datetime(1970, 1, 1, 0, 1)
 NOTHING = (None,) * 5
 REORDERED = ' {"app":"\\u00d1 ","x":{"id":"z"},\n"bytes":0,"antenna_id":7,"id":"U","timestamp":60}\n'
 OVERFLOWING = '{"timestamp":9000000000000000000,"bytes":9223372036854775808,"id":"u"}'
+WHOLE = '{"timestamp":60,"id":"u","antenna_id":"a","bytes":-1,"app":""}'
 PAYLOADS = {
-    '{"timestamp":60,"id":"u","antenna_id":"a","bytes":-1,"app":""}': (MINUTE, "u", "a", -1, "", "valid"),
+    WHOLE: (MINUTE, "u", "a", -1, "", "valid"),
     REORDERED: (MINUTE, "U", "7", 0, "Ñ ", "valid"),
     '{"timestamp":"60","id":"u","bytes":1.5,"app":"p"}': (None, "u", None, None, "p", "incomplete"),
     OVERFLOWING: (None, "u", None, None, None, "incomplete"),
     '{"ID":"u","bytes":"n/a"}': (*NOTHING, "incomplete"),
+    '{"id":1.50,"antenna_id" : 1e3,"\\u0061pp":-0}': (None, "1.50", "1e3", None, "-0", "incomplete"),
+    '{"id":"\\"app\\":1.50","x":{"app":2.50}}': (None, '"app":1.50', None, None, None, "incomplete"),
+    '{"x":1,"x":2}': (*NOTHING, "incomplete"),
+    f"{WHOLE} junk}}": (*NOTHING, "unreadable"),
+    f'{WHOLE}{{"x":1}}': (*NOTHING, "unreadable"),
+    f'{WHOLE},{{"x":1}}': (*NOTHING, "unreadable"),
+    f"{WHOLE}]}}": (*NOTHING, "unreadable"),
+    '{"id":01}': (*NOTHING, "unreadable"),
+    '{"id":"u","bytes":NaN}': (*NOTHING, "unreadable"),
+    '{"bytes":"n/a","id":"u"} junk}': (*NOTHING, "unreadable"),
+    "5": (*NOTHING, "unreadable"),
     "{}": (*NOTHING, "incomplete"),
     '{"timestamp":60,"id":"u"': (*NOTHING, "unreadable"),
     '{"id":"u","x":{"y":1}': (*NOTHING, "unreadable"),
@@ -123,6 +135,25 @@ def test_hourly_job_reads_one_hour_and_can_be_rerun(spark, tmp_path, messages, u
         run_hourly_job(ONE, source, users, totals, breaches, source)
 
 
+def test_misfiled_message_leaves_the_total_of_its_own_hour_intact(spark, tmp_path, messages, users):
+    source, copy, store = str(tmp_path / "archive"), str(tmp_path / "copy"), open_store(spark, str(tmp_path / "store"))
+    totals, breaches = store.table("bytes_hourly"), store.table("user_quota_limit")
+    misfiled = inline_frame(spark, [(ONE, "at", "a", 1, "p", 2022, 2, 27, 2)], ARCHIVED_MESSAGES)
+    archive.replace_hours(messages.union(misfiled), source)
+    for hour in ONE, TWO, TWO:
+        run_hourly_job(hour, source, users, totals, breaches, copy)
+    beside = [(ONE, "a", 1, "TotalByAntenna_id"), (ONE, "exact", 1, "TotalByEmail")]
+    assert_rows(totals.read(), FIRST_HOUR + SECOND_HOUR + beside)
+    assert_rows(breaches.read(), [("shared", 21, 20, ONE)])
+
+
+def test_all_hours_are_named_in_bounded_groups(spark):
+    rows = spark.range(20).selectExpr("timestamp_seconds(nullif(id, 0) * 1800 - 7200) AS timestamp")
+    groups = list(archive.hour_groups(rows, size=4))
+    assert list(map(len, groups)) == [4, 4, 2]
+    assert [hour.timestamp() for group in groups for hour in group] == list(range(-7200, 28_800, 3600))
+
+
 def test_rewriting_an_hour_leaves_the_other_files(spark, tmp_path, messages):
     archive.replace_hours(messages, str(tmp_path))
     before = set(tmp_path.rglob("*.parquet"))
