@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A link: a scheme, a host of two or more parts, and any path. The path's characters also cover further host parts.
 LINK = r"(?:http|https|ftp|ssh)://[\w-]+\.[\w-]+(?:[\w.,@?^=%&:/~+#-]*[\w@?^=%&/~+#-])?"
 # A tag within running text, where any other '<' is just a character. An unclosed one is captured to the end of the
 # text, to be kept; if it failed to match, every further '<' would scan that far again.

@@ -11,7 +11,7 @@ from tallymill.operators.joins import lookup_join
 from tallymill.operators.ordering import top_per_group
 
 
-def lottery(key: str, seed: int) -> Column:
+def lottery(key: str | Column, seed: int) -> Column:
     """A number spread evenly over [0, 1), fixed by the key and the seed."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) / float(2**53)
 

@@ -1,5 +1,7 @@
 """Intermediate results in the shared folder named by ``spark.checkpoint.dir``, where they outlive any executor."""
 
+import atexit
+import logging
 import tempfile
 import uuid
 
@@ -16,7 +18,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not is_single_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallymill-"))
+    temporary = tempfile.TemporaryDirectory(prefix="tallymill-", ignore_cleanup_errors=True)
+    atexit.register(temporary.cleanup)
+    context.setCheckpointDir(temporary.name)
     return context.getCheckpointDir()
 
 
@@ -25,6 +29,14 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, output: str | None, label: str) -> str:
+    """Where a job delivers its side reports and models: ``output``, or else a new folder, which is logged."""
+    if output is None:
+        output = new_folder(spark, label)
+        logging.getLogger("tallymill").warning("no output folder was given, so side outputs go to %s", output)
+    return output
+
+
 def durable(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and continue from a reliable checkpoint of it."""
     context = frame.sparkSession.sparkContext
