@@ -20,7 +20,7 @@ from tallymill.plans.listing_views import (
 from tallymill.plans.price_features import PRICE_RANGE
 from tallymill.sources.files import read_csv, write_csv, write_table
 from tallymill.sources.inline import inline_frame
-from tallymill.sources.scratch import new_folder
+from tallymill.sources.scratch import output_folder
 from tallymill.sources.tables import LISTINGS
 
 STRONG_ASSOCIATION = 0.85
@@ -29,7 +29,7 @@ SPLIT_SHARES = {"train": 0.68, "validation": 0.12, "test": 0.20}
 
 def run_listing_ingest(spark: SparkSession, export: str, table: str) -> DataFrame:
     """Store the semicolon-separated export as a typed table. A header that differs from the schema is refused."""
-    return write_table(read_csv(spark, export, LISTINGS, ";"), table)
+    return write_table(read_csv(spark, export, LISTINGS, ";", multiline=True), table)
 
 
 def listing_column_audit(spark: SparkSession, tables: str) -> DataFrame:
@@ -61,7 +61,7 @@ def listing_outlier_fences(spark: SparkSession, tables: str) -> DataFrame:
 
 def listing_column_screening(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Which columns to drop before modelling, and why. The listings without them go to ``<output>/screened``."""
-    output = output or new_folder(spark, "screening")
+    output = output_folder(spark, output, "screening")
     listings = read_listings(spark, tables)
     analysed = drop_columns(listings, IDENTIFIERS + FREE_TEXTS).columns
     verdicts = profile.screen_columns(listings, analysed, "price", max_correlation=STRONG_ASSOCIATION)
@@ -130,7 +130,7 @@ def listing_absolute_correlations(spark: SparkSession, tables: str) -> DataFrame
 
 def listing_association_matrix(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """How strongly every two columns are related. Strong but imperfect pairs go to ``<output>/strong_pairs``."""
-    output = output or new_folder(spark, "associations")
+    output = output_folder(spark, output, "associations")
     columns = drop_columns(spread(read_listings(spark, tables), "id"), IDENTIFIERS + FREE_TEXTS + SPARSE_COLUMNS)
     strength = F.abs("association")
     strong = (strength > STRONG_ASSOCIATION) & (strength < 1 - 1e-9)

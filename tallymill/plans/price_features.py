@@ -15,7 +15,7 @@ from tallymill.operators.profile import outlier_fences
 from tallymill.operators.sampling import holdout_split
 from tallymill.plans import listing_views as views
 from tallymill.sources.files import read_csv, write_csv, write_table
-from tallymill.sources.scratch import durable, new_folder
+from tallymill.sources.scratch import durable, output_folder
 from tallymill.sources.tables import LISTINGS, read_table
 
 # Prices are modelled strictly between these bounds; the rest are taken for outliers.
@@ -66,7 +66,8 @@ def run_price_features(spark: SparkSession, export: str, output: str) -> DataFra
     ``output`` receives ``train`` and ``test`` as semicolon-separated files, and ``price_fences``: the quartiles and
     fences of the train prices, against which the fixed price range can be judged.
     """
-    features = PriceFeatures.of(durable(raw_features(read_csv(spark, export, LISTINGS, ";", keep_empty_text=True))))
+    listings = read_csv(spark, export, LISTINGS, ";", multiline=True, keep_empty_text=True)
+    features = PriceFeatures.of(durable(raw_features(listings)))
     encoded = durable(_with_whole_days(features.encoded))
     rows = _without_price_outliers(encoded)
     writes = [
@@ -95,7 +96,7 @@ def listing_image_dataset_job(spark: SparkSession, tables: str, output: str | No
     ``<output>/rows`` receives the features as CSV and ``<output>/photos`` the photos of exactly the same listings.
     They are matched by id, so the order of neither table matters.
     """
-    output = output or new_folder(spark, "image-dataset")
+    output = output_folder(spark, output, "image-dataset")
     rows = durable(photographed_listings(spark, tables))
     write_csv(rows, f"{output}/rows")
     photos = loaded_photos(spark, tables).join(rows.select(F.col("id").alias("listing_id")), "listing_id", "semi")

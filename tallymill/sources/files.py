@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.operators.columns import finite_only, select_columns
-from tallymill.operators.parallel import concurrently
+from tallymill.operators.parallel import concurrently, shuffle_width
 
 # Standard CSV quoting (inner quotes doubled, no backslash escapes), with outer spaces kept.
 _CSV_DIALECT = {
@@ -24,20 +24,21 @@ def read_csv(
     schema: str,
     separator: str = ",",
     columns: Sequence[str] | None = None,
-    multiline: bool = True,
+    multiline: bool = False,
     keep_empty_text: bool = False,
 ) -> DataFrame:
     """Read CSV files whose header matches ``schema``; a wrong header or a malformed record fails the job.
 
     Only ``columns`` are converted when they are given. Empty fields read as null, though with ``keep_empty_text`` a
-    quoted one stays empty text. Files that may hold quoted line breaks are read by one task each; pass
-    ``multiline=False`` for others, so that large files are split.
+    quoted one stays empty text. Large files are read by many tasks, unless they are ``multiline``: with quoted line
+    breaks a file can only be parsed from its start, by one task, so its rows are then spread for the work to come.
     """
     options = {**_CSV_DIALECT, "sep": separator, "multiLine": multiline, "enforceSchema": False, "mode": "FAILFAST"}
     if keep_empty_text:
         options["nullValue"] = "\0"
     rows = spark.read.schema(schema).options(**options).csv(path)
-    return finite_only(rows if columns is None else select_columns(rows, columns))
+    rows = finite_only(rows if columns is None else select_columns(rows, columns))
+    return rows.repartition(shuffle_width(rows)) if multiline else rows
 
 
 def write_csv(frame: DataFrame, path: str, separator: str = ",") -> None:

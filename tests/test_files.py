@@ -1,9 +1,10 @@
 import gzip
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallymill.sources.files import read_csv, read_json_lines, write_csv, write_table
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of, session_setting
 
 SCHEMA = "id int, text string, price double"
 # Made-up awkward values.
@@ -28,10 +29,20 @@ TEXTS = [
 def test_csv_keeps_awkward_texts(spark, tmp_path, keep_empty_text):
     rows = [(at, text, at / 7) for at, text in enumerate([*TEXTS, "lone\rreturn", "end\r\n", " ", None])]
     write_csv(spark.createDataFrame([*rows, (-1, "", None)], SCHEMA).coalesce(1), str(tmp_path / "csv"), ";")
-    found = read_csv(spark, str(tmp_path / "csv"), SCHEMA, ";", keep_empty_text=keep_empty_text)
+    found = read_csv(spark, str(tmp_path / "csv"), SCHEMA, ";", multiline=True, keep_empty_text=keep_empty_text)
     assert_rows(found, [*rows, (-1, "" if keep_empty_text else None, None)], tolerance=0)
 
 
+@pytest.mark.parametrize(("text", "multiline"), [("plain", False), ('"two\nlines"', True)])
+def test_one_large_csv_file_is_worked_on_by_several_tasks(spark, tmp_path, text, multiline):
+    (tmp_path / "a.csv").write_text("id,text,price\n" + "".join(f"{number},{text},1\n" for number in range(2000)))
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "4096"):
+        rows = read_csv(spark, str(tmp_path), SCHEMA, multiline=multiline)
+        loads = [load for _, load in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 2000 and max(loads) < 500
+    assert ("Exchange" in plan_of(rows)) == multiline
+
+
 def test_csv_reads_named_columns_and_takes_nan_as_missing(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b"id,text,price\r\n1,x,NaN\r\n2,y,2.5\r\n")
     assert_rows(read_csv(spark, str(tmp_path), SCHEMA, columns=["price", "id"]), [(None, 1), (2.5, 2)])
