@@ -16,6 +16,7 @@ from tallymill.operators.tiles import suffixed
 from tallymill.sources.inline import inline_frame
 from tallymill.sources.scratch import durable
 
+_LEVELS = "array<struct<_high: bigint, _low: bigint>>"
 _CELLS = "column_a string, column_b string, measure string, association double"
 
 
@@ -32,12 +33,15 @@ def association_matrix(frame: DataFrame) -> DataFrame:
     """The association of every two columns: Pearson's r, Cramér's V or the correlation ratio, as their types ask.
 
     Text columns are categories, with null as one of them; null numbers count as 0. A constant column gives 0.
-    A level travels as a 64-bit fingerprint of its column and exact text, so that long texts are never shuffled.
+    A level travels as a 128-bit fingerprint of its column and exact text, so that long texts are never shuffled.
     """
     numbers, texts = sorted(numeric_columns(frame)), sorted(categorical_columns(frame))
-    fingerprints = ", ".join(f"xxhash64({position}, {quoted(name)})" for position, name in enumerate(texts))
+    fingerprints = ", ".join(
+        f"struct(xxhash64({position}, {name}), xxhash64({-1 - position}, {name}))"
+        for position, name in enumerate(map(quoted, texts))
+    )
     filled = [f"coalesce(double({name}), 0) AS {name}" for name in map(quoted, numbers)]
-    rows = durable(frame.selectExpr(*filled, f"CAST(array({fingerprints}) AS array<bigint>) AS _levels"))
+    rows = durable(frame.selectExpr(*filled, f"CAST(array({fingerprints}) AS {_LEVELS}) AS _levels"))
 
     overall = moments(rows, numbers) if numbers else replace(Moments.empty(numbers), count=rows.count())
     levels = durable(_level_totals(rows, overall))
@@ -53,7 +57,8 @@ def association_matrix(frame: DataFrame) -> DataFrame:
 def _level_totals(rows: DataFrame, overall: Moments) -> DataFrame:
     """Each level's ``rows``, and their summed deviations from the overall mean of each number, its ``excess``."""
     sums = ", ".join(f"sum({quoted(name)} - {mean}D)" for name, mean in zip(overall.columns, overall.mean.tolist()))
-    by_level = rows.select("*", F.posexplode("_levels").alias("_column", "_level")).groupBy("_column", "_level")
+    each_level = rows.select("*", F.posexplode("_levels").alias("_column", "_level"))
+    by_level = each_level.groupBy("_column", "_level._high", "_level._low")
     return by_level.agg(F.count("*").alias("rows"), F.expr(f"CAST(array({sums}) AS array<double>) AS excess"))
 
 
@@ -74,14 +79,16 @@ def _phi_squared(rows: DataFrame, levels: DataFrame, count: int) -> dict[tuple[i
 
     An empty cell adds its expected count, so together the empty cells add what the occupied ones leave of the total.
     """
-    first = rows.select("_levels", F.posexplode("_levels").alias("_column", "_level_a"))
+    first = rows.select("_levels", F.posexplode("_levels").alias("_column", "_level"))
     later = F.slice("_levels", F.col("_column") + 2, F.size("_levels"))
-    cells = first.select("_level_a", F.explode(later).alias("_level_b")).groupBy("_level_a", "_level_b").count()
-    margins = Lookup.measured(levels.select("_column", "_level", "rows"))
+    pairs = first.select("_level.*", F.inline(later)).toDF("_high_a", "_low_a", "_high_b", "_low_b")
+    cells = pairs.groupBy(*pairs.columns).count()
+    margins = Lookup.measured(levels.select("_column", "_high", "_low", "rows"))
     if not margins.is_small:
         cells = durable(cells)
     for side in ("_a", "_b"):
-        cells = lookup_join(cells, replace(margins, rows=suffixed(margins.rows, side)), "_level" + side)
+        level = ["_high" + side, "_low" + side]
+        cells = lookup_join(cells, replace(margins, rows=suffixed(margins.rows, side)), level)
     margin_product = F.col("rows_a").cast("double") * F.col("rows_b")
     expected = margin_product / count
     sums = cells.groupBy("_column_a", "_column_b").agg(
