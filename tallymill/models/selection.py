@@ -42,8 +42,8 @@ def lasso_weights(gram: np.ndarray, cross: np.ndarray, alpha: float) -> np.ndarr
             pull = cross[at] - gram[at] @ weights + gram[at, at] * weights[at]
             weights[at] = np.sign(pull) * max(abs(pull) - alpha, 0) / gram[at, at]
         if is_optimal(weights):
-            break
-    return weights
+            return weights
+    raise ArithmeticError(f"the lasso did not converge in {_MAX_SWEEPS} sweeps")
 
 
 def shortest_solution(gram: np.ndarray, cross: np.ndarray) -> np.ndarray:

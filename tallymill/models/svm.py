@@ -84,9 +84,9 @@ class _Models:
             better = reached <= objective * (1 + _TOLERANCE)
             accepted[better], objective[better], correct[better] = trial[better], reached[better], hits[better]
             if better.all() and (promised_gain <= _TOLERANCE * (1 + objective)).all():
-                break
+                return correct
             trial = np.where(better[:, None], trial - step, (accepted + trial) / 2)
-        return correct
+        raise ArithmeticError(f"the classifiers did not converge in {_MAX_PASSES} passes")
 
     def _margin_products(self, design: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """One pass. Per model: cross products of its training rows inside the margin, and its correct left-out rows."""

@@ -91,6 +91,11 @@ class TableEncoder:
         """The columns that had no training value, and so can still be null after ``apply``."""
         return [rule.name for rule in self.rules if not rule.level_count]
 
+    def unseen_count(self) -> Column:
+        """How many categories of a row that went through ``apply`` had a value that training did not."""
+        unseen = [F.col(quoted(rule.name)).eqNullSafe(rule.level_count) for rule in self.rules if rule.is_category]
+        return sum((is_unseen.cast("int") for is_unseen in unseen), F.lit(0))
+
     def save(self, folder: str) -> None:
         write_reports(folder, rules=inline_frame(self.codes.sparkSession, self.rules, _RULES), codes=self.codes)
 

@@ -65,18 +65,6 @@ def against_summary(counts: DataFrame, by: Sequence[str], rule: str = "linear")
     return lookup_join(counts, summary, by, "left").groupBy(*summary.columns)
 
 
-def equal_frequency_bins(counts: DataFrame, by: Sequence[str], bins: int) -> DataFrame:
-    """The ``lowest`` and ``highest`` value in each of at most ``bins`` bins of about equal rows per group.
-
-    A group with no more distinct values than that gets a bin for each.
-    """
-    frequency = F.col("frequency")
-    ranked = with_running_total(counts, by, ["value"], frequency, "_through", _rows=frequency, _values=F.lit(1))
-    by_middle_row = F.floor((F.col("_through") - frequency / 2) * bins / F.col("_rows"))
-    place = F.when(F.col("_values") <= bins, F.col("_through")).otherwise(by_middle_row).alias("_bin")
-    return ranked.groupBy(*by, place).agg(F.min("value").alias("lowest"), F.max("value").alias("highest")).drop("_bin")
-
-
 def rows_where(condition: Column) -> Column:
     """Aggregate over value counts: how many rows meet ``condition``."""
     return F.sum(F.when(condition, F.col("frequency")).otherwise(0))

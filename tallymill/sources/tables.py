@@ -29,6 +29,7 @@ TOPIC_RECORDS = "message_id bigint, arrived_at timestamp, antenna_key string, va
 MESSAGES = "timestamp timestamp, id string, antenna_id string, bytes bigint, app string"
 ARCHIVED_MESSAGES = f"{MESSAGES}, year int, month int, day int, hour int"
 USERS = "id string, name string, email string, quota bigint"
+EMBEDDINGS = "vec_id bigint, embedding array<float>"
 HOUSES = """
     house_id bigint, district string, lot_area int, overall_qual int, year_built int, gr_liv_area int, sale_price int
 """
@@ -42,6 +43,7 @@ SCHEMAS = {
     "antenna_archive": ARCHIVED_MESSAGES,
     "user_metadata": USERS,
     "listings": LISTINGS,
+    "new_listings": LISTINGS,
     "listing_images": "listing_id bigint, was_loaded int, height int, width int, pixels binary",
     "grey_images": "image_id bigint, height int, width int, pixels binary",
     "house_prices": HOUSES,
@@ -49,7 +51,8 @@ SCHEMAS = {
     "stop_words": "word string",
     "word_lemmas": "token string, pos string, lemma string, usual boolean",
     "pages": "page_id bigint, url string, html string",
-    "embeddings": "vec_id bigint, embedding array<float>",
+    "embeddings": EMBEDDINGS,
+    "clustered_embeddings": EMBEDDINGS,
     "lineitem": "l_orderkey bigint, l_partkey bigint, l_quantity double",
     "part": "p_partkey bigint, p_retailprice double",
 }

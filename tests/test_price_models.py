@@ -1,20 +1,23 @@
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
+from tallymill.models.bagging import predictions_by_depth
 from tallymill.models.selection import CrossValidation, lasso_weights
 from tallymill.models.svm import search_costs
+from tallymill.models.trees import TreeSettings, fit_trees
 from tallymill.plans import price_models
-from tallymill.plans.listing_views import read_listings
+from tallymill.plans.listing_views import MODEL_CATEGORIES, read_listings
 from tallymill.plans.listings import run_listing_ingest
 from tallymill.plans.listings_sql import TWO_WAY_SPLIT
 from tallymill.plans.price_features import FEATURES, run_price_features
 from tallymill.plans.price_features_sql import encoded_features
 from tallymill.sources.files import write_csv
-from tests.support import assert_matches_sql, assert_rows, rows_of, sql_frame
+from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql, sql_frame, write_tables
 
 FEATURE_SQL = encoded_features("SELECT * FROM listings", "id % 5 <> 0", f"{TWO_WAY_SPLIT} AS split")
 
@@ -193,7 +196,7 @@ def test_forest_beats_the_mean_and_ignores_test_rows(spark, tables, tmp_path):
 
 
 def test_depth_search_prefers_more_than_a_stump(spark, tables, tmp_path, rows):
-    found = price_models.price_bagged_trees_search(spark, tables, trees=16, output=str(tmp_path)).toPandas()
+    found = price_models.price_bagged_trees_search(spark, tables, output=str(tmp_path)).toPandas()
     (chosen,) = found[found.chosen].itertuples()
     assert found.max_depth.tolist() == list(range(1, 15)) and set(found.train_count) == {(rows.split == "train").sum()}
     assert chosen.cv_r2 == found.cv_r2.max() >= max(0.45, found.cv_r2[0] + 0.1)
@@ -201,11 +204,51 @@ def test_depth_search_prefers_more_than_a_stump(spark, tables, tmp_path, rows):
     assert_rows(refit.select("split", "max_depth"), [("train", chosen.max_depth), ("test", chosen.max_depth)])
 
 
-def test_chosen_model_is_kept_for_new_listings(spark, tables, tmp_path):
-    report = price_models.listing_price_model_job(spark, tables, output=str(tmp_path)).toPandas()
-    tested = report[report.split == "test"].set_index("model")
-    assert set(report[report.chosen].model) == {tested.rmse.idxmin()}
-    assert tested.r2["tree"] >= 0.35 and min(tested.r2["forest"], tested.r2["bagging"]) >= 0.45
-    predictions = spark.read.parquet(str(tmp_path / "predictions")).where(F.col("model") == tested.rmse.idxmin())
+def test_deep_trees_cut_short_predict_as_shallow_ones(spark, rows):
+    listings = spark.createDataFrame(rows)
+    ensembles = {depth: fit_trees(listings, FEATURES, "price", "id", TreeSettings(3, depth)) for depth in (1, 4, 12)}
+    by_depth = predictions_by_depth(ensembles[12], listings, ["id"]).cache()
+    for depth, trees in ensembles.items():
+        cut = by_depth.where(F.col("depth") == depth).select("id", "predicted")
+        assert_rows(cut, rows_of(trees.transform(listings), "id", "prediction"))
+
+
+def test_chosen_model_is_kept_for_new_listings(spark, tables, tmp_path, rows):
+    found = price_models.listing_price_scoring(spark, tables, output=str(tmp_path)).toPandas()
+    predictions = spark.read.parquet(str(tmp_path / "predictions"))
+    tested = predictions.where("split = 'test'").toPandas()
+    r2 = 1 - ((tested.predicted_price - tested.price) ** 2).groupby(tested.model).mean() / tested.price.var(ddof=0)
+    assert r2["tree"] >= 0.35 and min(r2["forest"], r2["bagging"]) >= 0.45
+    kept = spark.read.parquet(str(tmp_path / "model/errors")).where("split = 'test'")
+    assert_rows(kept.select("model", "r2"), [(r2.idxmax(), r2.max())])
+
+    chosen = predictions.where(F.col("model") == r2.idxmax())
     scored = price_models.score_listings(read_listings(spark, tables), str(tmp_path / "model"))
-    assert_rows(scored.join(predictions, "id", "semi"), rows_of(predictions, "id", "predicted_price"))
+    again = scored.join(chosen, "id", "semi").select("id", "model", "predicted_price")
+    assert_rows(again, rows_of(chosen, "id", "model", "predicted_price"))
+
+    missing = " + ".join(f"({name} IS NULL)::INT" for name in FEATURES[:-1])
+    undated = "(strftime(try_cast(host_since AS DATE), '%Y-%m-%d') IS DISTINCT FROM coalesce(host_since, ''))::INT"
+    unseen = " + ".join(
+        f"coalesce({name} NOT IN (SELECT {name} FROM listings WHERE id % 5 <> 0 AND {name} IS NOT NULL), false)::INT"
+        for name in MODEL_CATEGORIES
+    )
+    expected = run_sql(tables, f"SELECT id, price, {missing} + {undated} AS filled, {unseen} AS new FROM new_listings")
+    assert_rows(rows_of(pa.table(found[["id", "price", "filled_count", "unseen_count"]])), rows_of(expected))
+    train, priced = rows[rows.split == "train"].price, found[found.price.between(30, 140, "neither")]
+    assert found.predicted_price.between(train.min(), train.max()).all() and found.unseen_count.any()
+    assert ((priced.predicted_price - priced.price) ** 2).sum() <= 0.75**2 * ((priced.price - train.mean()) ** 2).sum()
+
+
+def test_without_train_rows_no_listing_is_scored(spark, tmp_path):
+    folder = write_tables(spark, tmp_path, listings=[{"id": 5, "price": 50.0}], new_listings=[{"id": 1}])
+    assert price_models.listing_price_scoring(spark, folder).isEmpty()
+
+
+def test_searches_that_do_not_converge_are_errors(spark, rows, monkeypatch):
+    monkeypatch.setattr("tallymill.models.selection._MAX_SWEEPS", 0)
+    monkeypatch.setattr("tallymill.models.svm._MAX_PASSES", 1)
+    with pytest.raises(ArithmeticError, match="converge"):
+        lasso_weights(np.eye(2), np.ones(2), 0.1)
+    with pytest.raises(ArithmeticError, match="converge"):
+        search_costs(spark.createDataFrame(rows), FEATURES, F.col("price") > 70, F.col("split"), F.col("id") % 2, [1.0])
