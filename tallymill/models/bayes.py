@@ -17,21 +17,28 @@ from tallymill.sources.scratch import durable
 CLASSES = (0, 1)
 # Every variance grows by this share of the largest one, so that none is zero.
 VARIANCE_SMOOTHING = 1e-9
+_ROUNDING_NOISE = 1e-24
 
 
 @dataclass(frozen=True)
 class GaussianBayes:
-    """``terms`` holds the ``quadratic`` and ``linear`` weight of each term; ``bias`` scores a document without any."""
+    """``terms`` holds the ``quadratic`` and ``linear`` weight of each term; ``bias`` scores a document without any.
+
+    The model ``discriminates`` if training had both classes and a term whose value varies.
+    """
 
     terms: Lookup
     bias: float
+    discriminates: bool
 
     @classmethod
     def fit(cls, documents: DataFrame, cells: DataFrame, label: str, value: str) -> "GaussianBayes":
         """``documents`` are all training documents, also those without cells; both frames carry the 0/1 ``label``."""
         sizes = documents.agg(*[F.count_if(F.col(label) == which) for which in CLASSES]).first()
         terms = durable(_class_distributions(cells, label, value, sizes))
-        smoothing = VARIANCE_SMOOTHING * (_largest_variance(terms, sizes) or 1.0)
+        largest_variance = _largest_variance(terms, sizes) or 0.0
+        varies = largest_variance > _ROUNDING_NOISE
+        smoothing = VARIANCE_SMOOTHING * (largest_variance if varies else 1.0)
 
         mean0, mean1 = F.col("mean0"), F.col("mean1")
         variance0, variance1 = F.col("variance0") + smoothing, F.col("variance1") + smoothing
@@ -41,7 +48,8 @@ class GaussianBayes:
             ((1 / variance0 - 1 / variance1) / 2).alias("quadratic"),
             (mean1 / variance1 - mean0 / variance0).alias("linear"),
         )
-        return cls(Lookup.measured(weights), _prior_log_odds(sizes) + (terms.agg(F.sum(when_absent)).first()[0] or 0.0))
+        bias = _prior_log_odds(sizes) + (terms.agg(F.sum(when_absent)).first()[0] or 0.0)
+        return cls(Lookup.measured(weights), bias, all(sizes) and varies)
 
     def score(self, documents: DataFrame, cells: DataFrame, key: str, value: str) -> DataFrame:
         """Add the ``log_odds`` and the ``probability`` of class 1 to each document. Unknown terms count for nothing."""

@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions import text
-from tallymill.operators import terms, words
+from tallymill.operators import spelling, terms, words
 from tallymill.operators.columns import stack_rows
 from tallymill.operators.ordering import with_rank
 from tallymill.operators.parallel import spread
 from tallymill.operators.sampling import holdout_split, mark_balanced_sample
 from tallymill.sources.files import read_json_lines, write_csv, write_table
-from tallymill.sources.scratch import durable, new_folder
+from tallymill.sources.scratch import durable, output_folder
 from tallymill.sources.tables import REVIEWS, read_table
 
 KEY = "review_id"
@@ -41,11 +41,27 @@ def rated(reviews: DataFrame) -> DataFrame:
 
 
 def prepare(reviews: DataFrame, stop_words: DataFrame, lemmas: DataFrame) -> DataFrame:
-    """The rated reviews as ``cleaned_text``: no punctuation, no stop words, and each word in its usual base form."""
-    documents = rated(reviews).select(KEY, "stars", "sentiment", text.stripped_words(_text()).alias("words"))
+    """The rated reviews with their ``cleaned_text``, ``stars`` and ``sentiment``."""
+    return clean(rated(reviews), stop_words, lemmas, "stars", "sentiment")
+
+
+def clean(reviews: DataFrame, stop_words: DataFrame, lemmas: DataFrame, *carried: str) -> DataFrame:
+    """Each review as ``cleaned_text``: no punctuation, no stop words, and each word in its usual base form."""
+    documents = reviews.select(KEY, *carried, text.stripped_words(_text()).alias("words"))
     usual = lemmas.where("usual").groupBy("token").agg(F.min("lemma"))
     cleaned = words.replace_words(words.drop_words(documents, KEY, stop_words), KEY, usual)
-    return cleaned.select(KEY, F.array_join("words", " ").alias("cleaned_text"), "stars", "sentiment")
+    return cleaned.select(KEY, F.array_join("words", " ").alias("cleaned_text"), *carried)
+
+
+def write_balanced_sample(prepared: DataFrame, path: str, seed: int = 42) -> DataFrame:
+    """Write a sample of prepared reviews, balanced by rating, as CSV. Returns them all, with ``in_sample``."""
+    marked = mark_balanced_sample(durable(prepared), "stars", KEY, SAMPLE_PER_RATING, seed)
+    write_csv(marked.where("in_sample").drop("in_sample").hint("rebalance"), path)
+    return marked
+
+
+def read_dictionaries(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, tables, "stop_words"), read_table(spark, tables, "word_lemmas")
 
 
 def padded_sequences(documents: DataFrame, index: DataFrame, truncate: str = "start") -> DataFrame:
@@ -84,11 +100,15 @@ def run_review_preparation(
     spark: SparkSession, export: str, stop_words: DataFrame, lemmas: DataFrame, output: str, seed: int = 42
 ) -> DataFrame:
     """Clean and label an export of JSON lines. A sample balanced by rating goes to ``<output>/sample`` as CSV."""
-    prepared = durable(prepare(spread(read_json_lines(spark, export, REVIEWS), KEY), stop_words, lemmas))
-    marked = mark_balanced_sample(prepared, "stars", KEY, SAMPLE_PER_RATING, seed)
-    sample = marked.where("in_sample").select("cleaned_text", "stars", "sentiment")
-    write_csv(sample.hint("rebalance"), f"{output}/sample")
-    return marked
+    prepared = prepare(spread(read_json_lines(spark, export, REVIEWS), KEY), stop_words, lemmas)
+    return write_balanced_sample(prepared, f"{output}/sample", seed)
+
+
+def review_spelling_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Review texts in lower case, with each unknown word replaced by the likeliest known one within two edits."""
+    stop_words, lemmas = read_dictionaries(spark, tables)
+    listed = stop_words.union(lemmas.select(F.explode(F.array("token", "lemma"))))
+    return spelling.correct_texts(read_reviews(spark, tables).select(KEY, "review_text"), KEY, "review_text", listed)
 
 
 def review_balanced_sample(
@@ -185,7 +205,7 @@ def review_padded_sequences(
 
     The index goes to ``<output>/word_index``.
     """
-    output = output or new_folder(spark, "sequences")
+    output = output_folder(spark, output, "sequences")
     plain = text.ascii_words(_text(), text.LETTERS_AND_DIGITS + "'")
     documents = read_reviews(spark, tables).select(KEY, train_test_split(), plain.alias("words"))
     index = write_table(words.word_index(documents.where("split = 'train'"), VOCABULARY_SIZE), f"{output}/word_index")

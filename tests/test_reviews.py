@@ -140,11 +140,9 @@ def test_preparation_writes_its_sample(spark, folder, export, tmp_path, either_j
     dictionaries = [read_table(spark, folder, name) for name in ("stop_words", "word_lemmas")]
     prepared = reviews.run_review_preparation(spark, export, *dictionaries, str(tmp_path))
     assert_matches_sql(prepared.where("in_sample").drop("in_sample"), folder, reviews_sql.PREPARED_REVIEWS)
-    sample = read_csv(
-        spark, str(tmp_path / "sample"), "cleaned_text string, stars int, sentiment int", keep_empty_text=True
-    )
+    sample = read_csv(spark, str(tmp_path / "sample"), review_models.PREPARED_REVIEWS, keep_empty_text=True)
     assert_rows(sample, rows_of(prepared, *sample.columns))
-    assert ("knife arent sharpsaw btwob box 3 4no", 3, 0) in rows_of(sample)
+    assert (1, "knife arent sharpsaw btwob box 3 4no", 3, 0) in rows_of(sample)
 
 
 def test_presence_vectors_give_the_cosine_of_two_word_lists(spark):
@@ -217,16 +215,20 @@ def test_review_vector_is_the_mean_over_known_words(spark, either_join):
     assert_rows(found, [(0, 3, [2.0, 2.0]), (1, 0, [0.0, 0.0]), (2, 0, [0.0, 0.0])])
 
 
-@pytest.mark.parametrize("trained_words", [100, 10])
-def test_words_of_one_topic_get_near_vectors(spark, trained_words):
-    random = np.random.default_rng(13)
-    sentences = [([topic + str(min(number, 8)) for number in random.geometric(0.3, 12)],) for topic in "ab" * 1500]
-    frame = inline_frame(spark, [*sentences, (["twice", "twice"],), ([],)], "words array<string>")
-    vectors = dict(rows_of(skip_gram(frame, 16, 3, 3, 1, max_trained_weights=16 * trained_words), "word", "vector"))
-    assert sorted(vectors) == [topic + str(number) for topic in "ab" for number in range(1, 9)]
+@pytest.mark.parametrize("shard_words", [100_000, 400])
+def test_words_of_one_topic_get_near_vectors_even_if_no_shard_holds_all_words(spark, shard_words):
+    random, topics = np.random.default_rng(13), np.arange(60)
+    sentences = [[f"{topic:02}{letter}" for letter in random.choice(list("abcdefgh"), 12)] for topic in [*topics] * 25]
+    frame = inline_frame(spark, enumerate([*sentences, ["twice", "twice"], []]), "id int, words array<string>")
+    vectors = dict(rows_of(skip_gram(frame, "id", 32, 5, 3, 1, shard_words=shard_words), "word", "vector"))
+    assert sorted(vectors) == [f"{topic:02}{letter}" for topic in topics for letter in "abcdefgh"]
     matrix = np.array([vectors[word] / np.linalg.norm(vectors[word]) for word in sorted(vectors)])
-    nearest = (matrix @ matrix.T - 2 * np.eye(16)).argmax(axis=1)
-    assert (nearest // 8 == np.arange(16) // 8).all()
+    nearest = (matrix @ matrix.T - 2 * np.eye(480)).argmax(axis=1)
+    assert (nearest // 8 == np.arange(480) // 8).all()
+
+
+def test_no_frequent_words_give_no_vectors(spark):
+    assert skip_gram(inline_frame(spark, [(1, ["once"])], "id int, words array<string>"), "id", 4, 2, 3, 1).isEmpty()
 
 
 def test_every_frequent_word_gets_a_vector(spark, tables):
