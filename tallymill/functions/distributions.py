@@ -69,6 +69,16 @@ def f_upper_tail(statistic: float, df_between: float, df_within: float) -> float
     return beta_cdf(df_within / scale, df_within / 2, df_between / 2, df_between * statistic / scale)
 
 
+def chi_squared_upper_tail(statistic: float, df: int) -> float:
+    """By the finite series that a whole number of degrees of freedom gives (DLMF 8.4.6 and 8.8.6)."""
+    half = statistic / 2
+    if half <= 0:
+        return 1.0
+    shapes = (df / 2 - step for step in range(1, df // 2 + 1))
+    series = math.fsum(math.exp(shape * math.log(half) - half - math.lgamma(shape + 1)) for shape in shapes)
+    return min(series + (math.erfc(math.sqrt(half)) if df % 2 else 0.0), 1.0)
+
+
 def t_two_sided(statistic: float, df: float) -> float:
     return f_upper_tail(statistic * statistic, 1, df)
 

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.distributions import SMALLEST_P_VALUE, t_critical, t_two_sided
+from tallymill.functions.distributions import SMALLEST_P_VALUE, f_upper_tail, t_critical, t_two_sided
 from tallymill.functions.numbers import linear_combination
 from tallymill.operators.joins import Lookup, lookup_join
 from tallymill.operators.moments import Moments, complete_rows, moments
@@ -67,6 +67,15 @@ class LeastSquares(LinearModel):
     def adjusted_r2(self) -> float:
         return 1 - (1 - self.r2) * (self.count - 1) / self.freedom
 
+    @property
+    def residual_deviation(self) -> float:
+        return math.sqrt(self.rss / self.freedom)
+
+    def f_test(self) -> tuple[float, float]:
+        """The F statistic against the model with an intercept alone, and its p-value."""
+        statistic = max(self.total_squares - self.rss, 0) / len(self.features) / (self.rss / self.freedom)
+        return statistic, max(f_upper_tail(statistic, len(self.features), self.freedom), SMALLEST_P_VALUE)
+
     @property
     def has_residual(self) -> bool:
         """False for a constant label or a perfect fit, where standard errors and AIC mean nothing."""

@@ -43,31 +43,61 @@ def histograms(frame: DataFrame, series: Mapping[str, tuple[Column, int]]) -> Da
     return filled.withColumns({"frequency": frequency, "density": frequency / F.col("area")}).drop("area", "count")
 
 
+def group_histograms(frame: DataFrame, by: Sequence[str], value: str, bins: int) -> DataFrame:
+    """Equal-width bins over each group's own range of ``value``, empty ones included, with their ``share`` of its rows.
+
+    A group with a null key or with fewer than two distinct values gives no rows.
+    """
+    counts = durable(quantiles.value_counts(frame.dropna(subset=list(by)), by, F.col(value)))
+    low, high, place = F.col("low"), F.col("high"), F.col("bin")
+    figures = F.min("value").alias("low"), F.max("value").alias("high"), F.sum("frequency").alias("rows")
+    ranges = Lookup.of(counts.groupBy(*by).agg(*figures).where(high > low))
+    own_bin = F.least(F.floor(bins * (F.col("value") - low) / (high - low)), F.lit(bins - 1)).cast("int")
+    placed = lookup_join(counts, ranges, by).select(*ranges.rows.columns, own_bin.alias("bin"), "frequency")
+    empty = ranges.rows.select("*", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))), F.lit(0))
+    filled = placed.union(empty).groupBy(*ranges.rows.columns, "bin").agg(F.sum("frequency").alias("frequency"))
+    return filled.select(
+        *by,
+        "bin",
+        (low + place * (high - low) / bins).alias("lower_edge"),
+        F.when(place == bins - 1, high).otherwise(low + (place + 1) * (high - low) / bins).alias("upper_edge"),
+        "frequency",
+        (F.col("frequency") / F.col("rows")).alias("share"),
+    )
+
+
 def box_summary(frame: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Quartiles, whiskers and the distinct outliers of ``value`` in each group that has no null key."""
+    """Quartiles, whiskers and the list of distinct ``outliers`` of ``value`` in each group that has no null key.
+
+    The list suits values with few distinct levels, such as whole prices. ``box_outliers`` has no such limit.
+    """
     counts = quantiles.value_counts(frame.dropna(subset=list(by)), by, F.col(value))
-    inside = F.col("value").between(*quantiles.fences())
-    summary = quantiles.against_summary(counts, by).agg(
-        F.min(F.when(inside, F.col("value"))).alias("lower_whisker"),
-        F.max(F.when(inside, F.col("value"))).alias("upper_whisker"),
-        quantiles.rows_where(~inside).alias("outlier_count"),
-        F.sort_array(F.collect_list(F.when(~inside, F.col("value")))).alias("outliers"),
-    )
-    box = ("lower_whisker", "q1", "median", "q3", "upper_whisker")
-    return summary.select(*by, "value_count", *box, "outlier_count", "outliers")
+    outliers = F.sort_array(F.collect_list(F.when(~_inside_fences(), F.col("value")))).alias("outliers")
+    return _boxes(counts, by, outliers)
 
 
-def density_curves(frame: DataFrame, group: str, value: str, points: int = 512) -> DataFrame:
+def box_outliers(frame: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """Each group's box beside each distinct ``outlier`` and its ``outlier_frequency``, both null if there is none."""
+    counts = durable(quantiles.value_counts(frame.dropna(subset=list(by)), by, F.col(value)))
+    boxes = Lookup.of(_boxes(counts, by))
+    outliers = lookup_join(counts, boxes, by).where(~_inside_fences())
+    rows = boxes.rows.where("outlier_count = 0").unionByName(outliers, allowMissingColumns=True)
+    return rows.withColumnsRenamed({"value": "outlier", "frequency": "outlier_frequency"})
+
+
+def density_curves(frame: DataFrame, group: str, value: str, points: int = 512, margin: float = 0) -> DataFrame:
     """Gaussian kernel densities of ``value`` for each group that varies, on one grid, with Silverman's bandwidth.
 
-    Kernels are summed over pooled values, so the work on the grid does not grow with the number of rows.
+    The grid runs ``margin`` bandwidths beyond the extremes. Kernels are summed over pooled values, so the work on the
+    grid does not grow with the number of rows.
     """
     counts = durable(quantiles.value_counts(frame.dropna(subset=[group]), [group], F.col(value)))
     summary = quantiles.summarise_counts(counts, [group])
     scale = F.least("stddev", F.nullif((F.col("q3") - F.col("q1")) / 1.34, F.lit(0.0)))
     varying = summary.where(F.col("maximum") > F.col("minimum"))
     shapes = Lookup.of(varying.withColumn("bandwidth", 0.9 * scale * F.col("value_count") ** -0.2))
-    low, high = shapes.rows.agg(F.min("minimum"), F.max("maximum")).first()
+    beyond = margin * F.col("bandwidth")
+    low, high = shapes.rows.agg(F.min(F.col("minimum") - beyond), F.max(F.col("maximum") + beyond)).first()
     low, high = (0.0, 1.0) if low is None else (low, high)
 
     bandwidth, centre = F.col("bandwidth"), F.col("centre")
@@ -95,3 +125,18 @@ def density_curves(frame: DataFrame, group: str, value: str, points: int = 512)
     density = F.sum("height") / (bandwidth * math.sqrt(2 * math.pi))
     curves = kernels.unionByName(baseline).groupBy(group, "point", "bandwidth").agg(density.alias("density"))
     return curves.select(group, "point", place.alias(value), "bandwidth", "density")
+
+
+def _boxes(counts: DataFrame, by: Sequence[str], *further: Column) -> DataFrame:
+    summary = quantiles.against_summary(counts, by).agg(
+        F.min(F.when(_inside_fences(), F.col("value"))).alias("lower_whisker"),
+        F.max(F.when(_inside_fences(), F.col("value"))).alias("upper_whisker"),
+        quantiles.rows_where(~_inside_fences()).alias("outlier_count"),
+        *further,
+    )
+    box = ("lower_whisker", "q1", "median", "q3", "upper_whisker")
+    return summary.select(*by, "value_count", *box, *summary.columns[summary.columns.index("outlier_count") :])
+
+
+def _inside_fences() -> Column:
+    return F.col("value").between(*quantiles.fences())

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tallymill.functions import distributions
 from tallymill.functions.distributions import SMALLEST_P_VALUE, StudentisedRange
+from tallymill.operators import quantiles
+from tallymill.operators.ordering import with_running_total
 from tallymill.operators.parallel import map_summaries
 from tallymill.operators.tiles import matrix_cells
 from tallymill.sources.scratch import durable
@@ -62,6 +64,35 @@ def one_way_anova(frame: DataFrame, group: str, value: str) -> Anova:
     return Anova(groups.drop("squares"), group_count, row_count or 0, ss_between, ss_within or 0.0)
 
 
+def kruskal_wallis(frame: DataFrame, group: str, value: str) -> DataFrame:
+    """Test by ranks whether ``value`` differs between groups, leaving out rows where either is null.
+
+    Gives each ``level`` with its ``rows`` and ``mean_rank``, and the test's ``df``, ``h_statistic`` and ``p_value``.
+    The last two are null for a single group or a single value. Only distinct values are ranked; ties share their mean.
+    """
+    counts = durable(quantiles.value_counts(frame.dropna(subset=[group]), [group], F.col(value)))
+    tied, frequency = F.col("tied"), F.col("frequency")
+    ranks = with_running_total(counts.groupBy("value").agg(F.sum(frequency).alias("tied")), [], ["value"], tied, "last")
+    ranked = counts.join(ranks.select("value", (F.col("last") - (tied - 1) / 2).alias("rank")), "value")
+    row_count = counts.agg(F.sum(frequency)).first()[0] or 0
+    middle = (row_count + 1) / 2
+    groups = durable(
+        ranked.groupBy(F.col(group).alias("level")).agg(
+            F.sum(frequency).alias("rows"),
+            (F.sum(frequency * F.col("rank")) / F.sum(frequency)).alias("mean_rank"),
+            F.sum(frequency * (F.col("rank") - middle) ** 2).alias("squares"),
+        )
+    )
+    squares_between = F.sum(F.col("rows") * (F.col("mean_rank") - middle) ** 2)
+    df, between, total = groups.agg(F.count("*") - 1, squares_between, F.sum("squares")).first()
+    statistic = p_value = None
+    if df > 0 and total:
+        statistic = (row_count - 1) * between / total
+        p_value = max(distributions.chi_squared_upper_tail(statistic, df), SMALLEST_P_VALUE)
+    test = {"h_statistic": F.lit(statistic).cast("double"), "p_value": F.lit(p_value).cast("double")}
+    return groups.drop("squares").withColumns({"df": F.lit(df).cast("bigint"), **test})
+
+
 def tukey_matrix(anova: Anova) -> DataFrame:
     """The Tukey–Kramer test as a full matrix over the groups, with 1 on the diagonal; empty if no group varies."""
     group_count, df = anova.group_count, max(anova.df_within, 1)

@@ -10,7 +10,7 @@ from tallymill.models.linear import fit_size, least_squares, stepwise_search
 from tallymill.operators import charts, inference
 from tallymill.operators.columns import rename_by_position
 from tallymill.operators.correlation import group_correlations
-from tallymill.operators.moments import Moments, group_moments, summary_of_row
+from tallymill.operators.moments import Moments, complete_rows, group_moments, summary_of_row
 from tallymill.operators.ordering import with_rank
 from tallymill.operators.parallel import map_summaries
 from tallymill.plans.listing_views import ENTIRE_HOME, homes, is_city_postcode, read_listings, repaired_postcode
@@ -36,7 +36,7 @@ _VARIABLES = [*PRICE_PREDICTORS, "price"]
 
 def read_extract(spark: SparkSession, path: str, names: Sequence[str] = EXTRACT_NAMES) -> DataFrame:
     """The comma-separated extract under its working names, with repaired postcodes and sizes in square meters."""
-    extract = rename_by_position(read_csv(spark, path, EXTRACT, keep_empty_text=True), names)
+    extract = rename_by_position(read_csv(spark, path, EXTRACT, multiline=True, keep_empty_text=True), names)
     return extract.withColumns(
         {"postcode": repaired_postcode(F.col("postcode")), "square_meters": square_meters(F.col("square_feet"))}
     )
@@ -65,13 +65,18 @@ def rank_areas(area_homes: DataFrame) -> DataFrame:
 
 def room_type_price_anova(spark: SparkSession, tables: str, price_below: float = 100.0) -> DataFrame:
     """Mean price of each room type among the cheaper listings, and the test of whether they differ."""
-    listings = read_listings(spark, tables).where((F.col("price") < price_below) & is_city_postcode(F.col("zipcode")))
-    anova = inference.one_way_anova(listings, "room_type", "price")
+    anova = inference.one_way_anova(_cheaper_listings(spark, tables, price_below), "room_type", "price")
     kinds = {"bigint": ("df_between", "df_within"), "double": ("ss_between", "ss_within", "f_statistic", "p_value")}
     test = {name: F.lit(getattr(anova, name)).cast(kind) for kind, names in kinds.items() for name in names}
     return anova.groups.toDF("room_type", "listing_count", "mean_price").withColumns(test)
 
 
+def room_type_price_rank_test(spark: SparkSession, tables: str, price_below: float = 100.0) -> DataFrame:
+    """The Kruskal–Wallis test of whether room types differ in price, which needs no normally distributed prices."""
+    test = inference.kruskal_wallis(_cheaper_listings(spark, tables, price_below), "room_type", "price")
+    return test.withColumnsRenamed({"level": "room_type", "rows": "listing_count"})
+
+
 def priciest_areas_size_anova(spark: SparkSession, tables: str) -> DataFrame:
     """The shortlist of dear areas, and the test of whether their mean floor sizes differ."""
     area_homes = _homes(spark, tables)
@@ -98,9 +103,23 @@ def area_size_density_curves(spark: SparkSession, tables: str) -> DataFrame:
     return charts.density_curves(_homes(spark, tables), "area", "square_meters")
 
 
+def area_size_bedroom_histograms(spark: SparkSession, tables: str, bins: int = 30) -> DataFrame:
+    """Each area's histograms of floor size and bedrooms, to spot senseless values before trusting a correlation."""
+    described = complete_rows(_homes(spark, tables), PRICE_PREDICTORS)
+    # Sizes are binned as they were stated, in square feet, where no conversion can round one over an edge.
+    both = "stack(2, 'square_meters', square_feet, 'bedrooms', bedrooms) AS (series, value)"
+    binned = charts.group_histograms(described.selectExpr("area", both), ["area", "series"], "value", bins)
+    edges = {
+        name: F.when(F.col("series") == "square_meters", square_meters(F.col(name))).otherwise(F.col(name))
+        for name in ("lower_edge", "upper_edge")
+    }
+    density = F.try_divide("share", F.col("upper_edge") - F.col("lower_edge"))
+    return binned.withColumns(edges).withColumn("density", density).drop("share")
+
+
 def area_bedroom_price_boxes(spark: SparkSession, tables: str) -> DataFrame:
-    """Box-plot numbers of home prices by area and number of bedrooms, to spot outliers before a regression."""
-    boxes = charts.box_summary(_homes(spark, tables), ["area", "bedrooms"], "price")
+    """Box-plot numbers of home prices by area and number of bedrooms, with a row for each outlying price."""
+    boxes = charts.box_outliers(_homes(spark, tables), ["area", "bedrooms"], "price")
     return boxes.withColumnRenamed("value_count", "price_count")
 
 
@@ -156,6 +175,10 @@ def _homes(spark: SparkSession, tables: str) -> DataFrame:
     return homes(read_listings(spark, tables))
 
 
+def _cheaper_listings(spark: SparkSession, tables: str, price_below: float) -> DataFrame:
+    return read_listings(spark, tables).where((F.col("price") < price_below) & is_city_postcode(F.col("zipcode")))
+
+
 def _area_figures(area_homes: DataFrame) -> DataFrame:
     return area_homes.groupBy("area").agg(
         F.count("*").alias("home_count"),

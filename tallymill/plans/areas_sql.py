@@ -18,4 +18,24 @@ AREA_CORRELATIONS = " UNION ALL ".join(
     for a, b in itertools.combinations(_VARIABLES, 2)
 )
 
-BEDROOM_PRICE_BOXES = price_boxes(HOMES, "area, bedrooms")
+BEDROOM_PRICE_BOXES = f"""
+SELECT b.* EXCLUDE (outliers), price AS outlier, outlier_frequency
+FROM ({price_boxes(HOMES, "area, bedrooms")}) b
+LEFT JOIN (SELECT area, bedrooms, price, count(*) AS outlier_frequency FROM ({HOMES}) GROUP BY ALL) p
+    ON p.area = b.area AND p.bedrooms = b.bedrooms AND list_contains(outliers, price)
+"""
+
+SIZE_BEDROOM_HISTOGRAMS = f"""
+WITH kept AS (SELECT * FROM ({HOMES}) WHERE accommodates + bathrooms + bedrooms + square_feet IS NOT NULL),
+cells AS (
+    SELECT area, 'square_meters' AS series, square_feet AS x, 0.092903::DOUBLE AS unit FROM kept
+    UNION ALL SELECT area, 'bedrooms', bedrooms, 1 FROM kept),
+bins AS (
+    SELECT area, series, unit, min(x) AS low, max(x) AS high, count(*) AS homes, unnest(range(30))::INT AS bin
+    FROM cells GROUP BY area, series, unit HAVING max(x) > min(x))
+SELECT area, series, bin, (low + bin * (high - low) / 30) * bins.unit AS lower_edge,
+       (low + (bin + 1) * (high - low) / 30) * bins.unit AS upper_edge,
+       count(*) FILTER (least(floor(30 * (x - low) / (high - low)), 29) = bin) AS frequency,
+       frequency / homes / (upper_edge - lower_edge) AS density
+FROM bins JOIN cells USING (area, series) GROUP BY area, series, bin, low, high, homes, bins.unit
+"""

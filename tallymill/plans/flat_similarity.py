@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators.decomposition import PrincipalComponents
+from tallymill.operators.joins import lookup_join
 from tallymill.operators.moments import complete_rows
 from tallymill.operators.neighbours import nearest_neighbours
-from tallymill.operators.ordering import top_rows
-from tallymill.plans.flat_sizes import SIZE, VARIABLES, fill_sizes, fit_size_model, read_flats
+from tallymill.operators.ordering import top_rows, with_rank
+from tallymill.plans.flat_sizes import SIZE, VARIABLES, cluster_neighbourhoods, fill_sizes, fit_size_model, read_flats
 from tallymill.sources.inline import inline_frame
 from tallymill.sources.scratch import durable
 
@@ -29,6 +30,7 @@ DESCRIBED_FLAT = {
 }
 # Searching this share of each flat's distance bound finds more than 95% of the true neighbours.
 REACH = 0.4
+_NOISE = 1e-9
 
 
 def similar_flats_job(
@@ -38,9 +40,7 @@ def similar_flats_job(
     undescribed = sorted(set(VARIABLES) - set(described))
     if undescribed:
         raise ValueError(f"the described flat lacks: {', '.join(undescribed)}")
-    city_flats = read_flats(spark, tables)
-    filled = durable(fill_sizes(city_flats, fit_size_model(city_flats)).select("id", "neighbourhood", *VARIABLES))
-    candidates = complete_rows(filled, VARIABLES)
+    candidates = _filled_flats(read_flats(spark, tables))
     components = PrincipalComponents.fit(candidates, VARIABLES)
     distances = candidates.where(F.lit(components.count >= 2)).select(
         "id", "neighbourhood", SIZE, components.distance_to(described).alias("distance")
@@ -68,6 +68,33 @@ def flat_component_scores(spark: SparkSession, tables: str, count: int = 6) -> D
     return measured.select("id", *[components.score(index).alias(f"pc{index + 1}") for index in range(count)])
 
 
+def flat_component_cluster_separation(spark: SparkSession, tables: str) -> DataFrame:
+    """Which principal component of the flats best tells the neighbourhood clusters apart.
+
+    A flat's neighbourhood and cluster join its measures as their places in sorted order. Each component gets its
+    loading of the cluster's place, and the share of its variance that lies between clusters.
+    """
+    city_flats, places = read_flats(spark, tables), ["neighbourhood_place", "cluster_place"]
+    labels = cluster_neighbourhoods(city_flats).labels.toDF("neighbourhood", "cluster")
+    clusters = with_rank(labels.select("cluster").distinct(), ["cluster"], rank="cluster_place")
+    numbered = with_rank(labels, ["neighbourhood"], rank="neighbourhood_place").join(clusters, "cluster")
+    flats = lookup_join(_filled_flats(city_flats), numbered, "neighbourhood")
+    components = PrincipalComponents.fit(flats, [*VARIABLES, *places])
+
+    rows = []
+    if "cluster_place" in components.columns:
+        variances = components.variances[components.variances > _NOISE]
+        means = [F.avg(components.score(number)) for number in range(len(variances))]
+        by_cluster = flats.groupBy("cluster_place").agg(F.count("*").alias("rows"), F.array(*means).alias("means"))
+        between = by_cluster.agg(*[F.sum(F.col("rows") * F.col("means")[at] ** 2) for at in range(len(means))]).first()
+        shares = np.array(between) / (variances * (components.count - 1))
+        loadings = np.abs(components.loadings[: len(variances), components.columns.index("cluster_place")])
+        figures = variances, loadings, shares, _first_highest(loadings), _first_highest(shares)
+        rows = [(number, *row) for number, row in enumerate(zip(*(values.tolist() for values in figures)), 1)]
+    measures = "variance double, cluster_loading double, between_share double"
+    return inline_frame(spark, rows, f"component int, {measures}, top_loading boolean, top_share boolean")
+
+
 def flat_neighbours_approximate(
     spark: SparkSession, tables: str, neighbours: int = 5, reach: float = REACH
 ) -> DataFrame:
@@ -77,6 +104,16 @@ def flat_neighbours_approximate(
     return nearest_neighbours(points, neighbours, reach)
 
 
+def _filled_flats(city_flats: DataFrame) -> DataFrame:
+    """The flats that have all variables once their missing sizes are filled in."""
+    filled = fill_sizes(city_flats, fit_size_model(city_flats)).select("id", "neighbourhood", *VARIABLES)
+    return complete_rows(durable(filled), VARIABLES)
+
+
+def _first_highest(values: np.ndarray) -> np.ndarray:
+    return np.arange(len(values)) == np.argmax(values >= values.max() - _NOISE)
+
+
 def _measured_flats(spark: SparkSession, tables: str) -> tuple[DataFrame, PrincipalComponents]:
     measured = durable(complete_rows(read_flats(spark, tables), VARIABLES).select("id", *VARIABLES))
     return measured, PrincipalComponents.fit(measured, VARIABLES)

@@ -9,13 +9,13 @@ from tallymill.functions.numbers import null_outside
 from tallymill.models.linear import FactorMoments, LeastSquares, gaussian_aic, least_squares, stepwise_search
 from tallymill.models.metrics import regression_errors
 from tallymill.operators import clustering, inference
-from tallymill.operators.charts import histograms
+from tallymill.operators.charts import density_curves, histograms
 from tallymill.operators.joins import lookup_join
 from tallymill.operators.moments import complete_rows, moments
 from tallymill.plans.listing_views import CITY, FLAT_MEASURES, PLAUSIBLE_SQUARE_METERS, flats, read_listings
 from tallymill.sources.files import read_csv, write_reports
 from tallymill.sources.inline import inline_frame
-from tallymill.sources.scratch import durable, new_folder
+from tallymill.sources.scratch import durable, output_folder
 from tallymill.sources.tables import LISTINGS
 
 SIZE = "square_meters"
@@ -28,16 +28,17 @@ DESCRIBED_FLATS = tuple(
 
 _P_VALUE_DECIMALS = 4
 _PERFECT_FIT_RSS = 1e-6
+_RESIDUAL_NOISE = 1e-6
 
 
 def run_size_imputation(spark: SparkSession, export: str, output: str, city: str = CITY) -> DataFrame:
     """Fill the missing floor sizes of a city's flats from the semicolon-separated export.
 
-    ``output`` receives the reports: ``size_shares``, ``dropped_neighbourhoods``, ``flat_clusters``, ``coefficients``
-    and ``holdout_error``.
+    ``output`` receives the reports: ``size_shares``, ``dropped_neighbourhoods``, ``flat_clusters``, ``coefficients``,
+    their ``significance``, and ``holdout_error``.
     """
     needed = ["id", "city", "room_type", "neighbourhood", "square_feet", *FLAT_MEASURES]
-    city_flats = durable(flats(read_csv(spark, export, LISTINGS, ";", needed), city))
+    city_flats = durable(flats(read_csv(spark, export, LISTINGS, ";", needed, multiline=True), city))
     model = fit_size_model(city_flats)
     terms = [("intercept", model.intercept), *zip(model.features, model.weights.tolist())] if model else []
     write_reports(
@@ -46,6 +47,7 @@ def run_size_imputation(spark: SparkSession, export: str, output: str, city: str
         dropped_neighbourhoods=size_completeness(city_flats, ["neighbourhood"]).where("dropped"),
         flat_clusters=with_cluster(city_flats).select("id", "neighbourhood", "cluster"),
         coefficients=inline_frame(spark, terms, "term string, estimate double"),
+        significance=significance_table(spark, model),
         holdout_error=regression_errors(holdout_residuals(city_flats, model), SIZE, "predicted", []),
     )
     return fill_sizes(city_flats, model).select("id", "neighbourhood", SIZE, "source")
@@ -90,6 +92,19 @@ def fit_size_model(city_flats: DataFrame) -> LeastSquares | None:
     return least_squares(moments(train, [*SIZE_PREDICTORS, SIZE]), SIZE_PREDICTORS, SIZE)
 
 
+def significance_table(spark: SparkSession, model: LeastSquares | None) -> DataFrame:
+    """Each term's t test, beside R² and the F test of the whole model; empty for no fit or a perfect one."""
+    rows = []
+    if model and model.freedom > 0 and model.rss >= _PERFECT_FIT_RSS:
+        overall = model.count, model.residual_deviation, model.r2, model.adjusted_r2, *model.f_test()
+        rows = [(*term[:5], *overall) for term in model.coefficient_table()]
+    schema = """
+        term string, estimate double, std_error double, t_value double, p_value double, flat_count bigint,
+        residual_std_error double, r2 double, adjusted_r2 double, f_statistic double, f_p_value double
+    """
+    return inline_frame(spark, rows, schema)
+
+
 def full_size_model(city_flats: DataFrame, factor: str) -> DataFrame:
     """The Gaussian model of size on all measures and a categorical ``factor``; empty if not unique or if perfect."""
     rows = FactorMoments.of(city_flats, VARIABLES, factor)
@@ -144,7 +159,7 @@ def area_size_clusters(
     """Groups of neighbourhoods with flats of like size. The dendrogram goes to ``<output>/merges``."""
     city_flats = read_flats(spark, tables)
     clusters = cluster_neighbourhoods(city_flats, cut_height)
-    write_reports(output or new_folder(spark, "clusters"), merges=clusters.merges)
+    write_reports(output_folder(spark, output, "clusters"), merges=clusters.merges)
     flat_counts = city_flats.groupBy("neighbourhood").count()
     members = durable(clusters.labels.toDF("neighbourhood", "cluster").join(flat_counts, "neighbourhood"))
     totals = members.groupBy("cluster").agg(
@@ -196,10 +211,24 @@ def size_holdout_residuals(spark: SparkSession, tables: str, output: str | None
     city_flats = read_flats(spark, tables)
     residuals = durable(holdout_residuals(city_flats, fit_size_model(city_flats)))
     histogram = histograms(residuals, {"residual": (F.col("residual"), 30)})
-    write_reports(output or new_folder(spark, "residuals"), residual_histogram=histogram)
+    write_reports(output_folder(spark, output, "residuals"), residual_histogram=histogram)
     return residuals
 
 
+def size_model_significance(spark: SparkSession, tables: str) -> DataFrame:
+    """Standard errors, t and p values, R² and the F test of the model that fills in missing sizes."""
+    return significance_table(spark, fit_size_model(read_flats(spark, tables)))
+
+
+def size_residual_density(spark: SparkSession, tables: str) -> DataFrame:
+    """A smooth density curve of the size model's held-out residuals, to see whether they look Gaussian."""
+    city_flats = read_flats(spark, tables)
+    residuals = durable(holdout_residuals(city_flats, fit_size_model(city_flats)).withColumn("curve", F.lit(0)))
+    count, span = residuals.agg(F.count("*"), F.zeroifnull(F.max("residual") - F.min("residual"))).first()
+    curve = density_curves(residuals.where(F.lit(span > _RESIDUAL_NOISE)), "curve", "residual", margin=3)
+    return curve.select("point", "residual", "density", "bandwidth", F.lit(count).cast("bigint").alias("flat_count"))
+
+
 def size_what_if_scoring(
     spark: SparkSession, tables: str, described: Sequence[Mapping[str, float]] = DESCRIBED_FLATS
 ) -> DataFrame:

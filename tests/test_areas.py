@@ -1,10 +1,12 @@
 import numpy as np
 import pytest
 
-from tallymill.operators.inference import one_way_anova
+from tallymill.functions.distributions import chi_squared_upper_tail
+from tallymill.operators.inference import kruskal_wallis, one_way_anova
 from tallymill.plans import areas
 from tallymill.plans.areas_sql import HOMES
 from tallymill.sources.files import write_csv
+from tallymill.sources.inline import inline_frame
 from tests import brute_force
 from tests.support import assert_rows, plan_of, rows_of, sql_frame, table_frame
 
@@ -57,6 +59,30 @@ def test_anova_needs_two_groups_and_some_spread(spark, rows):
     assert anova.f_statistic is None and anova.p_value is None
 
 
+def test_room_type_rank_test(spark, tables):
+    cheaper = "SELECT room_type, price FROM listings WHERE price < 100 AND zipcode LIKE '28_%'"
+    rows = sql_frame(tables, cheaper).dropna()
+    count, ties, ranks = len(rows), rows.price.value_counts(), rows.price.rank().groupby(rows.room_type)
+    uncorrected = 12 / count / (count + 1) * (ranks.sum() ** 2 / ranks.size()).sum() - 3 * (count + 1)
+    statistic, df = uncorrected / (1 - (ties**3 - ties).sum() / (count**3 - count)), len(ranks) - 1
+    test = df, statistic, max(chi_squared_upper_tail(statistic, df), 1e-12)
+    expected = [(room_type, len(own), own.mean(), *test) for room_type, own in ranks]
+    assert_rows(areas.room_type_price_rank_test(spark, tables), expected)
+
+
+@pytest.mark.parametrize(
+    ("rows", "expected"),
+    [
+        ([("a", 1), ("b", 2), ("c", 3), (None, 4)], [(g, 1, r + 1.0, 2, 2.0, np.exp(-1)) for r, g in enumerate("abc")]),
+        ([("a", 5), ("b", 5)], [(group, 1, 1.5, 1, None, None) for group in "ab"]),
+        ([("a", 1), ("a", 2), ("b", None)], [("a", 2, 1.5, 0, None, None)]),
+        ([], []),
+    ],
+)
+def test_small_rank_tests(spark, rows, expected):
+    assert_rows(kruskal_wallis(inline_frame(spark, rows, "kind string, price int"), "kind", "price"), expected)
+
+
 def test_shortlist_size_anova(spark, tables, homes):
     prices = homes.groupby("area").price.agg(["size", "mean"])
     shortlist = prices[prices["size"] > 100].sort_values("mean", ascending=False).index[:5].tolist()

@@ -55,3 +55,8 @@ def test_range_of_two_groups_is_a_t_test(df):
     statistics = np.array([0.01, 0.5, 2, 6, 40])
     expected = [brute_force.f_tail(statistic**2 / 2, 1, df) for statistic in statistics]
     assert distributions.StudentisedRange(2, df).upper_tail(statistics) == pytest.approx(expected, abs=1e-6)
+
+
+@pytest.mark.parametrize(("df", "critical"), [(1, 3.841459), (2, 5.991465), (5, 11.070498), (100, 124.342113)])
+def test_chi_squared_tail_meets_its_tables(df, critical):
+    assert distributions.chi_squared_upper_tail(critical, df) == pytest.approx(0.05, abs=1e-7)
