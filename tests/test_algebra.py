@@ -13,7 +13,7 @@ from tallymill.plans import houses, matrices
 from tallymill.sources.files import write_csv
 from tallymill.sources.inline import inline_frame
 from tests import brute_force
-from tests.support import assert_rows, rows_of, table_frame, write_tables
+from tests.support import assert_rows, rows_of, sample_folder, sql_frame, table_frame, write_tables
 
 
 def points(spark, vectors):
@@ -154,3 +154,24 @@ def test_few_points_have_all_others_as_neighbours(spark, count):
 def test_cosine_ignores_length_and_zero_vectors(spark):
     found = cosine_neighbours(points(spark, [[1, 0], [8, 0], [-3, 4], [0, 0]]), 1)
     assert_rows(found, [(0, 1, 1, 1.0), (1, 0, 1, 1.0), (2, 0, 1, -0.6)])
+
+
+def test_approximate_cosine_neighbours_are_true_pairs_and_nearly_all_best(spark):
+    folder = sample_folder("sf0.1")
+    whole = "len(embedding) = 64 AND list_count(embedding) = 64 AND list_min(embedding) < list_max(embedding)"
+    rows = sql_frame(folder, f"SELECT * FROM clustered_embeddings WHERE {whole} ORDER BY vec_id")
+    units = np.stack(rows.embedding).astype(float)
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    found = matrices.embedding_neighbours_approximate(spark, folder).toPandas()
+    found = found.sort_values(["vec_id", "similarity", "neighbour_id"], ascending=[True, False, True])
+    assert found["rank"].tolist() == [1, 2, 3, 4, 5] * len(rows) and (found.vec_id != found.neighbour_id).all()
+    own, other = (units[np.searchsorted(rows.vec_id, found[name])] for name in ("vec_id", "neighbour_id"))
+    assert np.abs((own * other).sum(axis=1) - found.similarity).max() < 1e-12
+    true_fifth = np.sort(units[::10] @ units.T)[:, -6:-5]
+    assert (found.similarity.to_numpy().reshape(-1, 5)[::10] >= true_fifth - 1e-9).mean() >= 0.95
+
+
+def test_cell_that_cannot_be_parted_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr("tallymill.operators.neighbours._MAX_LEVELS", 1)
+    with pytest.raises(ArithmeticError, match="too close"):
+        nearest_neighbours(points(spark, np.arange(2000)[:, None]), 1, cell_rows=2)
