@@ -45,10 +45,12 @@ _REPORTS = (
     listings.listing_standard_scaling,
     listings.listing_minmax_scaling,
     areas.room_type_price_anova,
+    areas.room_type_price_rank_test,
     areas.priciest_areas_size_anova,
     areas.three_bedroom_share_test,
     areas.area_density_curves,
     areas.area_size_density_curves,
+    areas.area_size_bedroom_histograms,
     areas.area_bedroom_price_boxes,
     areas.area_correlation_matrices,
     areas.area_price_regression,
@@ -62,10 +64,13 @@ _REPORTS = (
     flat_sizes.size_gaussian_model,
     flat_sizes.size_cluster_model,
     flat_sizes.size_holdout_residuals,
+    flat_sizes.size_model_significance,
+    flat_sizes.size_residual_density,
     flat_sizes.size_what_if_scoring,
     flat_similarity.similar_flats_job,
     flat_similarity.flat_principal_components,
     flat_similarity.flat_component_scores,
+    flat_similarity.flat_component_cluster_separation,
     flat_similarity.flat_neighbours_approximate,
     price_features.listing_image_dataset_job,
     price_features.image_pixel_scaling,
@@ -77,6 +82,7 @@ _REPORTS = (
     price_models.price_random_forest,
     price_models.price_bagged_trees_search,
     price_models.listing_price_model_job,
+    price_models.listing_price_scoring,
     price_networks.price_dense_network,
     price_networks.image_price_network,
     price_networks.hybrid_price_model_job,
@@ -87,9 +93,11 @@ _REPORTS = (
     matrices.embedding_singular_vectors,
     matrices.embedding_low_rank_rebuild,
     matrices.embedding_cosine_neighbours,
+    matrices.embedding_neighbours_approximate,
     matrices.image_compression_job,
     reviews.review_balanced_sample,
     reviews.review_text_normalisation,
+    reviews.review_spelling_job,
     reviews.review_stemmed_words,
     reviews.review_sentence_words,
     reviews.review_corpus_size,
@@ -99,6 +107,8 @@ _REPORTS = (
     reviews.review_tfidf_weights,
     reviews.review_padded_sequences,
     review_models.review_sentiment_job,
+    review_models.review_labelling_job,
+    review_models.review_prepare_and_train_job,
     review_models.review_sentiment_scores,
     review_models.review_sequence_sentiment_job,
     review_models.review_word_vectors,

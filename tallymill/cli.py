@@ -22,8 +22,7 @@ from tallymill.plans import (
     traffic,
 )
 from tallymill.session import build_session
-from tallymill.sources import media
-from tallymill.sources.archive import read_archive
+from tallymill.sources import archive, media
 from tallymill.sources.store import Store, Table, open_store, provision
 from tallymill.sources.tables import STANDARD_TABLES, USER_TABLE, read_table
 from tallymill.sources.topic import folder_topic, kafka_topic
@@ -35,7 +34,7 @@ OPTIONS = {
     "--tables": {"required": True, "help": "folder of <name>.parquet tables"},
     "--export": {"required": True, "help": "file or folder to read"},
     "--output": {"required": True, "help": "new folder for the results"},
-    "--model": {"required": True, "help": "the folder OUTPUT/model of listing_price_model_job"},
+    "--model": {"required": True, "help": "folder in which a job kept its model"},
     "--store": {"required": True, "help": "folder or jdbc: address of the traffic store"},
     "--connection": {"type": Path, "help": "JSON file of JDBC properties, such as user and password"},
     "--user-table": {"default": USER_TABLE},
@@ -142,7 +141,14 @@ def report_hour(spark, args):
 def backfill(spark, args):
     """Rebuild the hourly totals of the whole archive."""
     totals = _table(spark, args, args.hourly_table, "bytes_hourly")
-    traffic.run_backfill(read_archive(spark, args.archive), _users(spark, args).read(), totals)
+    traffic.run_backfill(archive.read_archive(spark, args.archive), _users(spark, args).read(), totals)
+
+
+@command("--archive")
+def compact_archive(spark, args):
+    """Merge the small files of the archive's hours, and print the files that are no longer read."""
+    archive.compact_archive(spark, args.archive)
+    print(*archive.replaced_files(spark, args.archive), sep="\n")
 
 
 @command(*_EXPORT)
@@ -183,8 +189,8 @@ def prepare_features(spark, args):
 
 @command("--tables", "--model", "--output")
 def score_listings(spark, args):
-    """Predict prices of new listings with a kept model."""
-    return price_models.score_listings(read_table(spark, args.tables, "listings"), args.model)
+    """Predict the prices of the table new_listings with a kept model."""
+    return price_models.score_listings(read_table(spark, args.tables, "new_listings"), args.model)
 
 
 @command(*_EXPORT)
@@ -208,16 +214,23 @@ def explore_reviews(spark, args):
 @command(*_EXPORT, "--tables")
 def prepare_reviews(spark, args):
     """Clean and label a reviews export, and draw a balanced sample."""
-    stop_words, lemmas = (read_table(spark, args.tables, name) for name in ("stop_words", "word_lemmas"))
+    stop_words, lemmas = reviews.read_dictionaries(spark, args.tables)
     return reviews.run_review_preparation(spark, args.export, stop_words, lemmas, args.output)
 
 
 @command(*_EXPORT)
 def report_sentiment(spark, args):
-    """Train and judge naive Bayes on a CSV of prepared reviews."""
+    """Train, judge and keep naive Bayes on a CSV of prepared reviews."""
     return review_models.run_sentiment_report(spark, args.export, args.output)
 
 
+@command("--tables", "--model", "--output")
+def label_reviews(spark, args):
+    """Label the reviews without a rating with a kept sentiment model."""
+    unrated = reviews.read_reviews(spark, args.tables).where("overall IS NULL")
+    return review_models.label_reviews(unrated, *reviews.read_dictionaries(spark, args.tables), args.model)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallymill", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")

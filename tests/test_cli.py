@@ -27,7 +27,7 @@ def test_list_describes_every_report(capsys):
     assert [line.split(": ")[0] for line in capsys.readouterr().out.splitlines()] == list(REPORTS)
 
 
-def test_every_report_runs_on_a_session_and_a_folder():
+def test_every_report_needs_no_more_than_a_session_and_a_folder():
     for report in REPORTS.values():
         inspect.signature(report).bind(spark=None, tables="")
 
@@ -66,3 +66,13 @@ def test_ingested_reviews_are_a_table_for_the_reports(spark, tmp_path):
     run("ingest-reviews", export=tmp_path / "export.json", output=tmp_path / "tables")
     run("report", "review_sentence_words", tables=tmp_path / "tables", output=tmp_path / "out")
     assert_rows(spark.read.parquet(str(tmp_path / "out/result")), [(1, 1, ["good", "pen"]), (1, 2, ["bad", "ink"])])
+
+
+def test_reviews_are_prepared_learnt_from_and_labelled_in_a_chain(spark, small_tables, tmp_path):
+    exported = read_table(spark, small_tables, "product_reviews")
+    exported.write.json(f"{tmp_path}/export")
+    run("prepare-reviews", export=tmp_path / "export", tables=small_tables, output=tmp_path / "prepared")
+    run("report-sentiment", export=tmp_path / "prepared/sample", output=tmp_path / "learnt")
+    run("label-reviews", tables=small_tables, model=tmp_path / "learnt/model_counts", output=tmp_path / "labelled")
+    labelled = spark.read.parquet(f"{tmp_path}/labelled/result").where("predicted IN (0, 1)")
+    assert labelled.count() == exported.where("overall IS NULL").count() > 0
