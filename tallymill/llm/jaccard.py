@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.llm.components import connected_components
+from tallymill.llm.prefilter import narrowed
 from tallymill.llm.shingles import Similarity, shingle_sets
 from tallymill.llm.staging import Stage, staging
 from tallymill.llm.texts import TextWork, map_texts, packed, unpacked
@@ -20,6 +21,8 @@ from tallymill.sources.scratch import durable
 # A set is known by a 128-bit fingerprint, of which ``mark`` is the first half.
 _SET = ["mark", "check"]
 _SKETCH = "mark bigint, check bigint, size bigint, signature bigint, tokens array<bigint>"
+# Shortened hashes have so many times as many values as there are things to tell apart.
+_SPARSENESS = 64
 
 
 def near_duplicate_components(
@@ -38,7 +41,7 @@ def near_duplicate_components(
     with staging(docs.sparkSession, "near-duplicates") as stage:
         sketches, sets, matrix = _index(docs, rule, group_sets, stage)
         within_groups = matrix.members.select("id", "root")
-        roots = connected_components(within_groups.union(matrix.linked_roots(matrix.hub_pairs())))
+        roots = connected_components(within_groups.union(matrix.linked_roots(stage(matrix.hub_pairs()))))
         labelled = stage(_relabelled(matrix.members.withColumn("label", F.col("id")), roots))
         further = durable(matrix.linked_roots(stage(matrix.pairs_between(labelled))))
         if not further.isEmpty():
@@ -93,9 +96,9 @@ def _index(
     sketches = stage(map_texts(texts, lambda: _sketcher(rule, sketched_share), _SKETCH, keep=["doc_id"]))
     sets = stage(_linkable(sketches).groupBy(*_SET, "size", "signature").agg(F.min("doc_id").alias("id")))
 
-    grouped = with_groups(stage(_with_possible_partner(sets, sketches, rule)), group_sets)
+    grouped = with_groups(stage(_with_possible_partner(sets, sketches, sketched_share, rule)), group_sets)
     wanted = stage(grouped.select("id", F.col("mark").alias("wanted_mark"), "group"))
-    chosen = texts.toDF("id", "text").join(wanted, "id")
+    chosen = narrowed(texts.toDF("id", "text"), "id", wanted).join(wanted, "id")
     whole = map_texts(chosen, lambda: _sketcher(rule, 1.0), _SKETCH, keep=wanted.columns)
     return sketches, sets, TokenGroupMatrix.of(whole.where("mark = wanted_mark"), rule, stage)
 
@@ -118,17 +121,22 @@ def _linkable(sketches: DataFrame) -> DataFrame:
     return sketches.where("size > 0 AND doc_id IS NOT NULL")
 
 
-def _with_possible_partner(sets: DataFrame, sketches: DataFrame, rule: Similarity) -> DataFrame:
+def _with_possible_partner(sets: DataFrame, sketches: DataFrame, sketched_share: float, rule: Similarity) -> DataFrame:
     """Leave out the sets whose sketch alone holds more tokens that no other set has than a link allows.
 
-    A token is in the sketches of all its sets or of none, so this is a proof and no estimate. Sets whose marks
-    collide cannot be told apart here, and stay.
+    A token is in the sketches of all its sets or of none, so this is a proof and no estimate. Tokens and their owners
+    travel with only as many bits as keep collisions rare. Tokens that collide look shared, and owners that collide all
+    stay, so neither loses a link.
     """
-    tokens = _linkable(sketches).select("mark", F.explode("tokens").alias("token"))
-    owners = tokens.groupBy("token").agg(F.min("mark").alias("mark"), F.max("mark").alias("last"))
-    private = owners.where("mark = last").groupBy("mark").agg(F.count("*").alias("private"))
-    counted = sets.join(private, "mark", "left").withColumn("marked", F.count("*").over(Window.partitionBy("mark")))
-    possible = rule.may_link(F.col("size") - F.zeroifnull("private"), F.col("size")) | (F.col("marked") > 1)
+    set_count, token_count = sets.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
+    owner = F.pmod("mark", F.lit(_SPARSENESS * set_count + 1))
+    token = F.pmod("token", F.lit(int(_SPARSENESS * token_count * sketched_share) + 1))
+    tokens = _linkable(sketches).select(owner.alias("owner"), F.explode("tokens").alias("token"))
+    owners = tokens.groupBy(token).agg(F.min("owner").alias("owner"), F.max("owner").alias("last"))
+    private = owners.where("owner = last").groupBy("owner").agg(F.count("*").alias("private"))
+    counted = sets.withColumn("owner", owner).join(private, "owner", "left")
+    counted = counted.withColumn("namesakes", F.count("*").over(Window.partitionBy("owner")))
+    possible = rule.may_link(F.col("size") - F.zeroifnull("private"), F.col("size")) | (F.col("namesakes") > 1)
     return counted.where(possible).select(*sets.columns)
 
 

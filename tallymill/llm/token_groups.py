@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm import ragged
+from tallymill.llm.prefilter import narrowed
 from tallymill.llm.shingles import Group, Similarity
 from tallymill.llm.staging import Stage
 from tallymill.operators.ordering import with_running_total
@@ -65,7 +66,8 @@ class TokenGroupMatrix:
         fullness = F.size("ids") + F.pmod("group", F.lit(1 << 30)) / (1 << 30)
         cells = unions.select("group", fullness.alias("fullness"), F.explode("tokens").alias("token"))
         rows = cells.groupBy("token").agg(F.count("*").alias("groups"), F.max_by("group", "fullness").alias("hub"))
-        crossings = stage(cells.drop("fullness").join(stage(rows.where("groups > 1")), "token"))
+        shared_rows = stage(rows.where("groups > 1"))
+        crossings = stage(narrowed(cells.drop("fullness"), "token", shared_rows).join(shared_rows, "token"))
 
         shared = crossings.groupBy("group").agg(F.collect_list(F.struct("token", "groups", "hub")).alias("shared"))
         informed = unions.join(shared.select("group", "shared.token", "shared.groups", "shared.hub"), "group", "left")
@@ -88,7 +90,7 @@ class TokenGroupMatrix:
             F.min("size").alias("other_size"), F.max("reach").alias("reach")
         )
         in_reach = (F.col("smallest") <= F.col("reach")) & self.rule.may_link(F.col("largest"), F.col("other_size"))
-        held = self.crossings.toDF("token", "other").join(targets, "other")
+        held = narrowed(self.crossings, "token", probes).toDF("token", "other").join(targets, "other")
         by_label = probes.groupBy("token", "label").agg(*size_range)
         wanted = by_label.join(held, "token").where((F.col("label") != F.col("other_label")) & in_reach)
         by_group = probes.groupBy("token", "label", "group").agg(*size_range)
@@ -106,7 +108,8 @@ class TokenGroupMatrix:
     def _opened(self, pairs: DataFrame, report: Callable, schema: str) -> DataFrame:
         rule = self.rule
         others = self.unions.toDF("other", *(f"other_{name}" for name in _UNION_COLUMNS))
-        side_by_side = pairs.join(self.unions, "group").join(others, "other")
+        side_by_side = pairs.join(narrowed(self.unions, "group", pairs), "group")
+        side_by_side = side_by_side.join(narrowed(others, "other", pairs), "other")
         return _map_rows(side_by_side, lambda rows: report(rows, rule), schema)
 
 

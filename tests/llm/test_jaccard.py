@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.llm import jaccard, reports, reports_sql
+from tallymill.llm import jaccard, prefilter, reports, reports_sql
 from tallymill.llm.components import connected_components
 from tallymill.llm.shingles import Group, Similarity
 from tallymill.llm.token_groups import TokenGroupMatrix
@@ -120,6 +120,13 @@ def test_components_of_long_chains_and_stars(spark):
     assert_rows(found, [(node, root) for node, root in roots.items() if node != root])
 
 
+@pytest.mark.parametrize(("words", "most"), [(1, 10_000), (1000, 230)])
+def test_narrowing_keeps_every_wanted_row(spark, monkeypatch, words, most):
+    monkeypatch.setattr(prefilter, "BITMAP_WORDS", words)
+    kept = {key for (key,) in rows_of(prefilter.narrowed(spark.range(10_000), "id", spark.range(0, 10_000, 61)))}
+    assert kept >= set(range(0, 10_000, 61)) and len(kept) <= most
+
+
 def test_report_matches_sql(spark, any_tables):
     found = reports.document_components(spark, any_tables)
     assert rows_of(found.agg(F.countDistinct("component_id") < F.count("*"))) == [(True,)]
