@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tallymill.llm.compression import primed_compressor
 from tallymill.llm.texts import TextWork, map_texts, packed, unpacked
 from tallymill.operators.ordering import top_per_group
+from tallymill.operators.sampling import lottery
+from tallymill.sources.inline import inline_frame
 
 UNDETERMINED = "und"
 SAMPLE_DOCS = 1000
@@ -19,6 +21,7 @@ EXCERPT_CHARS = 256
 MAX_LANGUAGES = 256
 MIN_MARGIN = 0.01
 
+_CHANCES = "lang string, chance double"
 _LETTER = r"\p{L}"
 # Texts are compressed in blocks, since a long one would become its own dictionary and blur the margin.
 _BLOCK_BYTES = 4096
@@ -36,20 +39,20 @@ def fit_dictionaries(
     The documents are drawn by a hash, so reruns agree. Rows without a language or without a letter teach nothing, and
     equal excerpts count once. More than ``max_languages`` labels are an error, which bounds the model's size.
     """
-    text = F.col("text").cast("string")
-    labelled = docs.where(F.col("lang").isNotNull())
-    if labelled.select("lang").distinct().count() > max_languages:
+    text, lang = F.col("text").cast("string"), F.col("lang").cast("string")
+    counts = docs.where(lang.isNotNull()).groupBy(lang).count().take(max_languages + 1)
+    if len(counts) > max_languages:
         raise ValueError(f"more than {max_languages} languages")
+    # About twice the sample passes the scan, however many documents a language has.
+    chances = inline_frame(docs.sparkSession, [(name, 2 * sample_docs / count) for name, count in counts], _CHANCES)
+    entries = docs.select(lang, text, lottery(F.struct("doc_id", text), seed=0).alias("draw"))
+    entries = entries.join(F.broadcast(chances), "lang").where((F.col("draw") < F.col("chance")) & text.rlike(_LETTER))
     # The middle of a document is least likely to be boilerplate.
     start = F.greatest(((F.length(text) - excerpt_chars) / 2).cast("int"), F.lit(0)) + 1
-    excerpts = labelled.where(text.rlike(_LETTER)).select(
-        F.col("lang").cast("string"),
-        F.make_valid_utf8(text.substr(start, F.lit(excerpt_chars))).alias("excerpt"),
-        F.xxhash64("doc_id", text).alias("draw"),
-    )
-    drawn = top_per_group(excerpts, ["lang"], ["draw", "excerpt"], sample_docs)
+    excerpt = F.make_valid_utf8(text.substr(start, F.lit(excerpt_chars))).alias("excerpt")
+    drawn = top_per_group(entries.select("lang", "draw", excerpt), ["lang"], ["draw", "excerpt"], sample_docs)
     samples = drawn.groupBy("lang").agg(F.array_join(F.sort_array(F.collect_set("excerpt")), " ")).collect()
-    return {lang: _folded(pa.array([sample]))[0] for lang, sample in samples}
+    return {name: _folded(pa.array([sample]))[0] for name, sample in samples}
 
 
 def identify_languages(
