@@ -64,7 +64,7 @@ _CREATIVE_COMMONS = (
     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", "non-commercial"),
 )
 
-TEMPLATES = (
+_WORDED = (
     Template("MIT", "permissive", _MIT),
     Template("MIT", "permissive", "under the MIT License"),
     Template("MIT", "permissive", "under the terms of the MIT License"),
@@ -93,3 +93,7 @@ TEMPLATES = (
         for wording in (f"under CC {code} {version}", f"Creative Commons {name} {version}")
     ),
 )
+_TAGGED = {
+    Template(name, terms, f"SPDX-License-Identifier: {name}") for name, terms, _ in _WORDED if terms != "reserved"
+}
+TEMPLATES = (*_WORDED, *sorted(_TAGGED))
