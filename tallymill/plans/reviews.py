@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallymill.functions import text
 from tallymill.operators import spelling, terms, words
 from tallymill.operators.columns import stack_rows
-from tallymill.operators.ordering import with_rank
+from tallymill.operators.ordering import top_per_group, with_rank
 from tallymill.operators.parallel import spread
 from tallymill.operators.sampling import holdout_split, mark_balanced_sample
 from tallymill.sources.files import read_json_lines, write_csv, write_table
@@ -80,19 +80,28 @@ def run_review_exploration(
 ) -> DataFrame:
     """Counts of kind 'sentiment', 'rating' and 'word' from an export of JSON lines, ranked within each sentiment.
 
-    How many reviews lack a text or a rating goes to ``<output>/null_counts``.
+    How many reviews lack a text or a rating goes to ``<output>/null_counts``. Everything is counted in one scan.
     """
-    reviews = durable(spread(read_json_lines(spark, export, REVIEWS).select(KEY, "review_text", "overall"), KEY))
-    nulls = [F.count_if(F.col(name).isNull()).alias(f"null_{name}") for name in ("review_text", "overall")]
-    write_table(reviews.agg(F.count("*").alias("review_count"), *nulls), f"{output}/null_counts")
-
-    documents = rated(reviews).withColumn("words", text.ascii_words(_text(), text.LETTERS_AND_DIGITS))
-    occurrences = words.each_word(words.drop_words(documents, KEY, stop_words), "sentiment")
-    common = words.most_frequent(occurrences, "word", ["sentiment"], top_words)
-    common = common.withColumnRenamed("word", "item").withColumn("kind", F.lit("word"))
-    labels = documents.selectExpr("sentiment", "stack(2, 'sentiment', 'all', 'rating', string(stars)) AS (kind, item)")
-    tallies = labels.groupBy("kind", "sentiment", "item").agg(F.count("*").alias("frequency"))
-    tallies = with_rank(tallies, [F.desc("frequency"), "item"], ["kind", "sentiment"])
+    reviews = spread(read_json_lines(spark, export, REVIEWS).select(KEY, "review_text", "overall"), KEY)
+    documents = reviews.select("*", sentiment(), text.ascii_words(_text(), text.LETTERS_AND_DIGITS).alias("words"))
+
+    def entry(kind: str, item: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), item.alias("item"))
+
+    stars = F.col("overall").try_cast("int").cast("string")
+    facts = {"review_count": F.lit(True), "null_review_text": _text().isNull(), "null_overall": F.isnull("overall")}
+    of_any = F.array(*[entry("fact", F.when(holds, name)) for name, holds in facts.items()])
+    labels = F.array(entry("sentiment", F.lit("all")), entry("rating", stars))
+    of_rated = F.concat(of_any, labels, F.transform("words", lambda word: entry("word", word)))
+    entries = F.inline_outer(F.when(stars.isNull(), of_any).otherwise(of_rated))
+    counted = words.drop_words(documents, KEY, stop_words).select("sentiment", entries)
+    counts = durable(counted.groupBy("kind", "sentiment", "item").agg(F.count("*").alias("frequency")))
+
+    totals = [F.zeroifnull(F.sum(F.when(F.col("item") == name, F.col("frequency")))).alias(name) for name in facts]
+    write_table(counts.where("kind = 'fact'").agg(*totals), f"{output}/null_counts")
+    groups, order = ["kind", "sentiment"], [F.desc("frequency"), "item"]
+    tallies = with_rank(counts.where("kind IN ('sentiment', 'rating')"), order, groups)
+    common = top_per_group(counts.where("kind = 'word'"), groups, order, top_words)
     return stack_rows([tallies.withColumn("rank", F.col("rank").cast("int")), common])
 
 
