@@ -42,7 +42,7 @@ def near_duplicate_components(
         sketches, sets, matrix = _index(docs, rule, group_sets, stage)
         within_groups = matrix.members.select("id", "root")
         roots = connected_components(within_groups.union(matrix.linked_roots(stage(matrix.hub_pairs()))))
-        labelled = stage(_relabelled(matrix.members.withColumn("label", F.col("id")), roots))
+        labelled = stage(_with_main_label(_relabelled(matrix.members.withColumn("label", F.col("id")), roots)))
         further = durable(matrix.linked_roots(stage(matrix.pairs_between(labelled))))
         if not further.isEmpty():
             roots = connected_components(roots.union(further))
@@ -144,3 +144,12 @@ def _relabelled(rows: DataFrame, roots: DataFrame) -> DataFrame:
     """Replace each ``label`` that is a node of ``roots`` by its root."""
     joined = rows.join(roots.toDF("label", "lower_label"), "label", "left")
     return joined.withColumn("label", F.coalesce("lower_label", "label")).drop("lower_label")
+
+
+def _with_main_label(members: DataFrame) -> DataFrame:
+    """Keep only the commonest ``label`` of each group, and label its other members with the group itself.
+
+    That can only add candidates, and lets sets that are alike without linking be handled a group at a time.
+    """
+    main = F.mode("label", deterministic=True).over(Window.partitionBy("group"))
+    return members.withColumn("label", F.when(F.col("label") == main, main).otherwise(F.col("group")))
