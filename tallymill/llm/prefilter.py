@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # The bitmap has at most so many words of 64 bits, whatever the data, so it may be broadcast.
-BITMAP_WORDS = 1 << 20
+BITMAP_WORDS = 1 << 17
 
 
 def narrowed(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     """All ``rows`` whose ``key`` is in the column of that name in ``wanted``, and some others.
 
-    The wanted keys set one bit each. Up to some ten million of them, few other rows pass; far beyond, all do.
+    The wanted keys set one bit each. Up to about a million of them, few other rows pass; far beyond, all do.
     """
     word = F.pmod(F.xxhash64(key), F.lit(BITMAP_WORDS))
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(key))
