@@ -69,6 +69,8 @@ def scan_licenses(
     that explains most words wins, and of equals the earlier template. A null or empty text has no findings and null
     ``terms``. Every row gets its own result. ``keep`` names the columns to pass on, by default all but those replaced.
     """
+    if not 0 <= tolerance < 1:
+        raise ValueError("tolerance must be at least 0 and below 1")
     for template in templates:
         if template.terms not in TERMS or not re.search(cues, template.wording, re.IGNORECASE):
             raise ValueError(f"the template of {template.license} needs known terms, and a cue in its wording")
