@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.components import connected_components
 from tallymill.llm.prefilter import narrowed
+from tallymill.llm.private_tokens import count_private_tokens
 from tallymill.llm.shingles import Similarity, shingle_sets
 from tallymill.llm.staging import Stage, staging
 from tallymill.llm.texts import TextWork, map_texts, packed, unpacked
@@ -21,8 +22,7 @@ from tallymill.sources.scratch import durable
 # A set is known by a 128-bit fingerprint, of which ``mark`` is the first half.
 _SET = ["mark", "check"]
 _SKETCH = "mark bigint, check bigint, size bigint, signature bigint, tokens array<bigint>"
-# Shortened hashes have so many times as many values as there are things to tell apart.
-_SPARSENESS = 64
+_NUMBERS_PER_SET = 64
 
 
 def near_duplicate_components(
@@ -124,16 +124,12 @@ def _linkable(sketches: DataFrame) -> DataFrame:
 def _with_possible_partner(sets: DataFrame, sketches: DataFrame, sketched_share: float, rule: Similarity) -> DataFrame:
     """Leave out the sets whose sketch alone holds more tokens that no other set has than a link allows.
 
-    A token is in the sketches of all its sets or of none, so this is a proof and no estimate. Tokens and their owners
-    travel with only as many bits as keep collisions rare. Tokens that collide look shared, and owners that collide all
-    stay, so neither loses a link.
+    A token is in the sketches of all its sets or of none, so this is a proof and no estimate. A set goes by a number
+    that is only just long enough to keep collisions rare, and sets whose numbers collide all stay.
     """
     set_count, token_count = sets.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
-    owner = F.pmod("mark", F.lit(_SPARSENESS * set_count + 1))
-    token = F.pmod("token", F.lit(int(_SPARSENESS * token_count * sketched_share) + 1))
-    tokens = _linkable(sketches).select(owner.alias("owner"), F.explode("tokens").alias("token"))
-    owners = tokens.groupBy(token).agg(F.min("owner").alias("owner"), F.max("owner").alias("last"))
-    private = owners.where("owner = last").groupBy("owner").agg(F.count("*").alias("private"))
+    owner = F.pmod("mark", F.lit(_NUMBERS_PER_SET * set_count + 1)) + 1
+    private = count_private_tokens(_linkable(sketches).withColumn("owner", owner), int(token_count * sketched_share))
     counted = sets.withColumn("owner", owner).join(private, "owner", "left")
     counted = counted.withColumn("namesakes", F.count("*").over(Window.partitionBy("owner")))
     possible = rule.may_link(F.col("size") - F.zeroifnull("private"), F.col("size")) | (F.col("namesakes") > 1)

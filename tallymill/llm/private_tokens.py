@@ -1,0 +1,87 @@
+"""Counting the tokens that only one owner holds.
+
+This is the one step of the similarity join that moves tokens of every document. So they travel in packed blocks, at
+about nine bytes each, and a token that recurs is folded wherever its occurrences meet.
+"""
+
+import itertools
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallymill.operators.parallel import shuffle_width
+
+# A task sorts about so many tokens at a time, and deals them out by so many further bits of their hashes.
+BUCKET_TOKENS, DEALT_BITS = 1 << 20, 12
+
+_BLOCKS = "bucket bigint, block binary"
+_SHARED = 0
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
+
+def count_private_tokens(rows: DataFrame, token_count: int, dealt_bits: int = DEALT_BITS) -> DataFrame:
+    """How many ``private`` tokens each ``owner`` has among its ``tokens``. An owner without any gets no row.
+
+    Owners are positive and may have several rows. Tokens are 64-bit hashes, about ``token_count`` in all. If they need
+    so many buckets that blocks would get tiny, they are dealt out in several steps, into ever finer buckets.
+    """
+    bits = max(token_count // BUCKET_TOKENS, 4 * shuffle_width(rows)).bit_length()
+    steps = math.ceil(bits / dealt_bits)
+    finenesses = [bits * step // steps for step in range(1, steps + 1)]
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens = batch["tokens"].flatten().to_numpy().view(np.uint64)
+            owners = np.repeat(batch["owner"], batch["tokens"].value_lengths()).view(np.uint64)
+            for part in (slice(start, start + BUCKET_TOKENS) for start in range(0, len(tokens), BUCKET_TOKENS)):
+                # An odd factor spreads tokens from a narrow range over all buckets, and keeps them distinct.
+                yield from _dealt(*_folded(tokens[part] * _MULTIPLIER, owners[part]), finenesses[0]).to_batches()
+
+    blocks = rows.select("owner", "tokens").mapInArrow(deal, _BLOCKS)
+    for coarse, fine in itertools.pairwise(finenesses):
+        blocks = _dealt_again(blocks, fine, lanes=1 << bits - coarse)
+    private = blocks.groupBy("bucket").applyInArrow(_sole_owners, "owner bigint")
+    return private.groupBy("owner").agg(F.count("*").alias("private"))
+
+
+def _folded(tokens: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct tokens in ascending order, each with its only owner, or else marked as shared."""
+    order = np.argsort(tokens)
+    tokens, owners = tokens[order], owners[order]
+    starts = np.flatnonzero(np.append(True, tokens[1:] != tokens[:-1]))
+    lowest, highest = np.minimum.reduceat(owners, starts), np.maximum.reduceat(owners, starts)
+    return tokens[starts], np.where(lowest == highest, lowest, _SHARED)
+
+
+def _dealt(tokens: np.ndarray, owners: np.ndarray, bits: int) -> pa.Table:
+    """A block for each value of the tokens' first ``bits``.
+
+    It holds all first bytes, then all second ones, and so on: the shuffle compresses away those that hardly vary.
+    """
+    buckets, starts = np.unique(tokens >> np.uint64(64 - bits), return_index=True)
+    entries = np.split(np.column_stack([tokens, owners]).view(np.uint8), starts[1:])
+    return pa.table({"bucket": buckets.astype(np.int64), "block": [block.T.tobytes() for block in entries]})
+
+
+def _gathered(blocks: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    planes = np.hstack([np.frombuffer(block, np.uint8).reshape(16, -1) for block in blocks["block"].to_pylist()])
+    return _folded(*planes.T.copy().view(np.uint64).T)
+
+
+def _dealt_again(blocks: DataFrame, bits: int, lanes: int) -> DataFrame:
+    """Deal buckets out by more ``bits``. They are too large for a task, so each is taken in several ``lanes``."""
+
+    def deal(lane: pa.Table) -> pa.Table:
+        return _dealt(*_gathered(lane), bits)
+
+    laned = blocks.withColumn("lane", F.pmod(F.xxhash64("block"), F.lit(lanes)))
+    return laned.groupBy("bucket", "lane").applyInArrow(deal, _BLOCKS)
+
+
+def _sole_owners(blocks: pa.Table) -> pa.Table:
+    _, owners = _gathered(blocks)
+    return pa.table({"owner": owners[owners != _SHARED].view(np.int64)})
