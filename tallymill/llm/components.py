@@ -3,21 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.llm.staging import Stage
 from tallymill.sources.scratch import durable
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, stage: Stage = durable) -> DataFrame:
     """Each linked ``node`` with the smallest node that it reaches, its ``root``. Roots themselves get no row.
 
     ``links`` has two columns of nodes. Every link points down. In each round a node keeps only its lowest target and
     hands the others over to that, and every pointer then jumps to its target's own lowest. Nodes are only aggregated
-    with partial minima, and both sides of each join are checkpoints, so Spark can split a node with very many links.
+    with partial minima, and both sides of each join are stored, so Spark can split a node with very many links.
     """
     ends = links.columns
     pointers = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    pointers = durable(pointers.where("node != root").distinct())
+    pointers = stage(pointers.where("node != root").distinct())
     while True:
-        lowest = durable(pointers.groupBy("node").agg(F.min("root").alias("lowest")))
+        lowest = stage(pointers.groupBy("node").agg(F.min("root").alias("lowest")))
         handed_over = F.col("root") != F.col("lowest")
         hooked = pointers.join(lowest, "node").select(
             F.when(handed_over, F.col("root")).otherwise(F.col("node")).alias("node"),
@@ -26,6 +27,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
         jumped = hooked.join(lowest.toDF("lowest", "beyond"), "lowest", "left")
         moved = F.bool_or(F.col("moved") | F.col("beyond").isNotNull()).alias("moved")
-        pointers = durable(jumped.groupBy("node", F.coalesce("beyond", "lowest").alias("root")).agg(moved))
+        pointers = stage(jumped.groupBy("node", F.coalesce("beyond", "lowest").alias("root")).agg(moved))
         if not pointers.agg(F.bool_or("moved")).first()[0]:
             return pointers.drop("moved")

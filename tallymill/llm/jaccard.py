@@ -41,11 +41,11 @@ def near_duplicate_components(
     with staging(docs.sparkSession, "near-duplicates") as stage:
         sketches, sets, matrix = _index(docs, rule, group_sets, stage)
         within_groups = matrix.members.select("id", "root")
-        roots = connected_components(within_groups.union(matrix.linked_roots(stage(matrix.hub_pairs()))))
+        roots = connected_components(within_groups.union(matrix.linked_roots(stage(matrix.hub_pairs()))), stage)
         labelled = stage(_with_main_label(_relabelled(matrix.members.withColumn("label", F.col("id")), roots)))
-        further = durable(matrix.linked_roots(stage(matrix.pairs_between(labelled))))
+        further = stage(matrix.linked_roots(stage(matrix.pairs_between(labelled))))
         if not further.isEmpty():
-            roots = connected_components(roots.union(further))
+            roots = connected_components(roots.union(further), stage)
 
         labels = stage(_relabelled(sets.select(*_SET, F.col("id").alias("label")), roots))
         component = F.when(F.col("doc_id").isNotNull(), F.coalesce("label", "doc_id")).alias("component_id")

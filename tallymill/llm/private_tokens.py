@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallymill.operators.parallel import shuffle_width
 
 # A task sorts about so many tokens at a time, and deals them out by so many further bits of their hashes.
-BUCKET_TOKENS, DEALT_BITS = 1 << 20, 12
+BUCKET_TOKENS, DEALT_BITS = 1 << 19, 12
 
 _BLOCKS = "bucket bigint, block binary"
 _SHARED = 0

@@ -15,14 +15,18 @@ Stage = Callable[[DataFrame], DataFrame]
 def staging(spark: SparkSession, label: str) -> Iterator[Stage]:
     """Yield a function that writes a frame as a Parquet table and continues from there.
 
+    The first table is taken to be the largest, so no later one gets more files than that, or than there are cores.
     The tables lie in a folder made for this block and go with it, so checkpoint any result that is to outlive it.
     """
-    folder, numbers = new_folder(spark, label), itertools.count()
+    folder, numbers, most_files = new_folder(spark, label), itertools.count(), 0
 
     def stage(frame: DataFrame) -> DataFrame:
-        table = f"{folder}/{next(numbers)}"
-        frame.write.option("parquet.enable.dictionary", "false").parquet(table)
-        return spark.read.schema(frame.schema).parquet(table)
+        nonlocal most_files
+        table, laid_out = f"{folder}/{next(numbers)}", frame.coalesce(most_files) if most_files else frame
+        laid_out.write.option("parquet.enable.dictionary", "false").parquet(table)
+        stored = spark.read.schema(frame.schema).parquet(table)
+        most_files = most_files or max(len(stored.inputFiles()), spark.sparkContext.defaultParallelism)
+        return stored
 
     try:
         yield stage

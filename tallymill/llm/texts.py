@@ -1,7 +1,9 @@
 """Vectorised work on whole texts inside tasks, in slices of bounded size."""
 
+import ctypes
 import pickle
 import re
+import sys
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -21,7 +23,7 @@ from tallymill.sources.inline import arrow_schema
 TextWork = Callable[[pa.StringArray], Sequence]
 
 # The arrays that a task derives from a slice take some twenty times its size.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 SPACE = ord(" ")
 
 
@@ -70,6 +72,7 @@ def map_texts(
                 results = worker["work"](_readable(rows[text_place]))
                 columns = [pa.array(values, kind) for values, kind in zip(results, added_types, strict=True)]
                 yield pa.RecordBatch.from_arrays([*rows.columns[: len(kept)], *columns], output.names)
+            _release_freed_memory()
 
     return inputs.mapInArrow(run, output).toDF(*kept, *added.names)
 
@@ -102,6 +105,13 @@ def _slices(batch: pa.RecordBatch, text_place: int) -> Iterator[pa.RecordBatch]:
     return map(batch.slice, starts, counts)
 
 
+def _release_freed_memory() -> None:
+    """Python workers are reused, and their allocators would otherwise hold on to the most that any task needed."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def _readable(texts: pa.Array) -> pa.StringArray:
     texts = texts.fill_null("").cast(pa.binary())
     try:
