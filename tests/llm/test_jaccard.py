@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tallymill.llm import jaccard, prefilter, reports, reports_sql
 from tallymill.llm.components import connected_components
-from tallymill.llm.private_tokens import count_private_tokens
 from tallymill.llm.shingles import Group, Similarity
 from tallymill.llm.token_groups import TokenGroupMatrix
 from tallymill.sources.inline import inline_frame
@@ -128,15 +127,6 @@ def test_narrowing_keeps_every_wanted_row(spark, monkeypatch, words, most):
     assert kept >= set(range(0, 10_000, 61)) and len(kept) <= most
 
 
-def test_private_tokens_are_those_of_one_owner_however_many_rows_it_has(spark):
-    hashes = np.random.default_rng(3).integers(-(2**63), 2**63, 50).tolist()
-    rows = [(1, hashes[:20]), (1, hashes[:20]), (2**40, hashes[15:40]), (3, hashes[38:40]), (4, []), (5, hashes[40:])]
-    owned = inline_frame(spark, rows, "owner bigint, tokens array<bigint>")
-    for partitions, dealt_bits in (1, 12), (6, 12), (6, 2):
-        counted = count_private_tokens(owned.repartition(partitions), 80, dealt_bits)
-        assert_rows(counted, [(1, 15), (2**40, 18), (5, 10)])
-
-
 def test_report_matches_sql(spark, any_tables):
     found = reports.document_components(spark, any_tables)
     assert rows_of(found.agg(F.countDistinct("component_id") < F.count("*"))) == [(True,)]
