@@ -10,6 +10,8 @@ from tallymill.sources.scratch import new_folder
 
 Stage = Callable[[DataFrame], DataFrame]
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 @contextlib.contextmanager
 def staging(spark: SparkSession, label: str) -> Iterator[Stage]:
@@ -23,7 +25,8 @@ def staging(spark: SparkSession, label: str) -> Iterator[Stage]:
     def stage(frame: DataFrame) -> DataFrame:
         nonlocal most_files
         table, laid_out = f"{folder}/{next(numbers)}", frame.coalesce(most_files) if most_files else frame
-        laid_out.write.option("parquet.enable.dictionary", "false").parquet(table)
+        with _releasing_shuffles(spark):
+            laid_out.write.option("parquet.enable.dictionary", "false").parquet(table)
         stored = spark.read.schema(frame.schema).parquet(table)
         most_files = most_files or max(len(stored.inputFiles()), spark.sparkContext.defaultParallelism)
         return stored
@@ -33,3 +36,20 @@ def staging(spark: SparkSession, label: str) -> Iterator[Stage]:
     finally:
         path = spark._jvm.org.apache.hadoop.fs.Path(folder)
         path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
+@contextlib.contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files as soon as it ends, unless the session has chosen for itself.
+
+    Nothing reads them once the table is written. Left to a garbage collection, the files of all steps would lie on the
+    executors' disks together.
+    """
+    if spark.conf.get(SHUFFLE_CLEANUP, None) is not None:
+        yield
+        return
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(SHUFFLE_CLEANUP)
