@@ -72,6 +72,26 @@ def similar_pairs(
         return durable(links.select(*ends, "similarity")), durable(membership)
 
 
+def link_counts(docs: DataFrame, rule: Similarity = Similarity(), group_sets: int = GROUP_SETS) -> DataFrame:
+    """The join by document: each row's ``doc_id``, its ``component_id``, and ``n_links`` to other documents.
+
+    Exact copies are counted, not paired, but a family of near copies costs what it does in ``similar_pairs``. Repeated
+    rows are one document, and each gets its result. A row without an id or a word has no links.
+    """
+    links, membership = similar_pairs(docs, rule, group_sets)
+    links, members = links.drop("similarity"), membership.groupBy("doc_id").agg(F.min("set_id").alias("set_id"))
+    with staging(docs.sparkSession, "link-counts") as stage:
+        members = stage(members)
+        copies = stage(members.groupBy("set_id").agg(F.count("*").alias("copies")))
+        ends = links.union(links.select("other_set_id", "set_id"))
+        partners = ends.join(copies.toDF("other_set_id", "copies"), "other_set_id").select(*copies.columns)
+        counted = partners.union(copies).groupBy("set_id").agg((F.sum("copies") - 1).alias("n_links"))
+        sets = stage(_relabelled(counted.withColumn("label", F.col("set_id")), connected_components(links, stage)))
+        rows = docs.select(F.col("doc_id").cast("bigint")).join(members.join(sets, "set_id"), "doc_id", "left")
+        component = F.coalesce("label", "doc_id").alias("component_id")
+        return durable(rows.select("doc_id", component, F.zeroifnull("n_links").alias("n_links")))
+
+
 def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """One row of each component, that of its smallest id, with its columns unchanged.
 

@@ -1,3 +1,4 @@
+import collections
 import itertools
 import os
 import random
@@ -70,6 +71,17 @@ def test_the_join_finds_every_link(spark, no_broadcast, group_sets):
     assert_rows(links, list(links_by_brute_force({name: tokens for tokens, name in names.items()}, rule)))
 
 
+def test_links_are_counted_for_every_document(spark, no_broadcast):
+    texts, rule = [*drifting_texts(7), *ODD_TEXTS, *ODD_TEXTS], Similarity(3, 70)
+    sets = {number: shingles(text, rule.words) for number, text in enumerate(texts)}
+    links = list(links_by_brute_force(sets, rule))
+    roots, counts = roots_by_brute_force(sets, links), collections.Counter(end for link in links for end in link[:2])
+    expected = [(number, roots[number], counts[number]) for number in [*sets, 0]]
+    docs = with_clashing_columns(documents(spark, [*texts, (0, texts[0]), (None, texts[0])]))
+    assert_rows(jaccard.link_counts(docs, rule, group_sets=8), [*expected, (None, None, 0)])
+    assert jaccard.link_counts(documents(spark, [])).isEmpty()
+
+
 def test_a_large_family_is_connected_without_comparing_its_pairs(spark, monkeypatch):
     source, opened = random.Random(0), []
     base = prose(source, 120)
