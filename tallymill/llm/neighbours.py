@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.arrays import list_column
 from tallymill.llm.cross_polytope import HashTables
+from tallymill.llm.prefilter import narrowed
 from tallymill.operators.columns import stack_rows
 from tallymill.operators.joins import Lookup, lookup_join
 from tallymill.operators.ordering import top_per_group
@@ -165,9 +166,16 @@ def _probes_for_recall(
         probes *= 4
 
 
+def _by_bucket(probes: DataFrame, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a row per ``bucket``. Most entries of buckets that no query probes go before any shuffle."""
+    bucket = F.explode("buckets").alias("bucket")
+    asking, held = (side.select("vec_id", "embedding", bucket) for side in (probes, entries))
+    return asking, narrowed(held, "bucket", asking)
+
+
 def _reranked(entries: DataFrame, probes: DataFrame, width: int, k: int, settings: SearchSettings) -> DataFrame:
     """Each query's ``k`` nearest in each bucket that it probes. A crowded bucket is cut into tiles of both sides."""
-    sides = [side.select("vec_id", "embedding", F.explode("buckets").alias("bucket")) for side in (probes, entries)]
+    sides = _by_bucket(probes, entries)
     names = "query_pieces", "entry_pieces"
     marked = stack_rows(side.select("bucket", F.lit(name).alias("side")) for side, name in zip(sides, names))
     pieces = [F.ceil(F.count_if(F.col("side") == name) / settings.tile_rows).alias(name) for name in names]

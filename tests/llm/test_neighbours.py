@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from tallymill.llm import reports
+from tallymill.llm import neighbours, reports
 from tallymill.llm.cross_polytope import HashTables, hadamard
 from tallymill.llm.neighbours import SearchSettings, nearest_neighbours
 from tallymill.llm.tables import read_corpus_table
@@ -25,10 +25,10 @@ def recall(found, rows, query_ids, k=5):
         by_query.setdefault(query_id, []).append(row)
     assert sorted(by_query) == sorted(query_ids)
     for query_id, own in by_query.items():
-        ranks, neighbours, scores = zip(*own)
-        assert ranks == tuple(range(1, k + 1)) and len(set(neighbours) - {query_id}) == k
+        ranks, nearest, scores = zip(*own)
+        assert ranks == tuple(range(1, k + 1)) and len(set(nearest) - {query_id}) == k
         assert own == sorted(own, key=lambda row: (-row[2], row[1]))
-        assert scores == pytest.approx([units[query_id] @ units[vec_id] for vec_id in neighbours], abs=1e-12)
+        assert scores == pytest.approx([units[query_id] @ units[vec_id] for vec_id in nearest], abs=1e-12)
         true_last = np.sort((matrix @ units[query_id])[ids != query_id])[-k]
         hits += sum(score >= true_last - 1e-12 for score in scores)
     return hits / (k * len(query_ids))
@@ -67,6 +67,21 @@ def test_crowds_of_copies_and_near_copies_are_searched_in_tiles(spark, either_jo
     assert_rows(found.where("query_id = 150").select("rank", "vec_id"), list(enumerate(range(5), 1)))
 
 
+def test_few_queries_move_only_the_vectors_of_their_buckets(spark, monkeypatch):
+    generator, moved, cogroups = np.random.default_rng(4), [], neighbours.apply_to_cogroups
+    topics = np.repeat(generator.normal(size=(200, 32)), 10, axis=0)
+    rows = list(enumerate((topics + 0.01 * generator.normal(size=topics.shape)).tolist()))
+
+    def counting(queries, entries, *arguments):
+        moved.append(entries.count())
+        return cogroups(queries, entries, *arguments)
+
+    monkeypatch.setattr(neighbours, "apply_to_cogroups", counting)
+    frame, settings = vectors(spark, rows), SearchSettings(bucket_rows=16)
+    assert recall(nearest_neighbours(frame, frame.where("vec_id IN (0, 500)"), 5, settings), rows, [0, 500]) == 1
+    assert 0 < sum(moved) < 0.1 * settings.tables * len(rows)
+
+
 def test_a_lonely_query_probes_on_until_it_has_its_neighbours(spark):
     near = 1 + 0.001 * np.random.default_rng(3).normal(size=(40, 8))
     frame = vectors(spark, [*enumerate(near.tolist()), (99, [-1.0] * 8)])
