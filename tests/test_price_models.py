@@ -204,6 +204,17 @@ def test_depth_search_prefers_more_than_a_stump(spark, tables, tmp_path, rows):
     assert_rows(refit.select("split", "max_depth"), [("train", chosen.max_depth), ("test", chosen.max_depth)])
 
 
+def test_remembering_the_reached_nodes_grows_the_same_trees(spark, monkeypatch):
+    points = spark.range(400).selectExpr("id", "id % 23 AS x", "id % 7 AS z", "sin(id % 23) + cos(id) AS y")
+    predictions = []
+    for shallow_depth in (0, 30):
+        monkeypatch.setattr("tallymill.models.trees._SHALLOW_DEPTH", shallow_depth)
+        forest = fit_trees(points, ["x", "z"], "y", "id", TreeSettings(trees=3, depth=12))
+        assert forest.stages[-1].getCacheNodeIds() == (shallow_depth == 0)
+        predictions.append(sorted(forest.transform(points).select("id", "prediction").collect()))
+    assert predictions[0] == predictions[1]
+
+
 def test_deep_trees_cut_short_predict_as_shallow_ones(spark, rows):
     listings = spark.createDataFrame(rows)
     ensembles = {depth: fit_trees(listings, FEATURES, "price", "id", TreeSettings(3, depth)) for depth in (1, 4, 12)}
