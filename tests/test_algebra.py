@@ -175,3 +175,11 @@ def test_cell_that_cannot_be_parted_is_an_error(spark, monkeypatch):
     monkeypatch.setattr("tallymill.operators.neighbours._MAX_LEVELS", 1)
     with pytest.raises(ArithmeticError, match="too close"):
         nearest_neighbours(points(spark, np.arange(2000)[:, None]), 1, cell_rows=2)
+
+
+@pytest.mark.parametrize("cell_rows", [2, 120])
+def test_neighbours_are_found_in_cells_that_end_at_different_levels(spark, monkeypatch, cell_rows):
+    monkeypatch.setattr("tallymill.operators.neighbours._MAX_PIVOTS", 8)
+    vectors = np.random.default_rng(21).normal(size=(900, 4))
+    found = nearest_neighbours(points(spark, vectors), 5, cell_rows=cell_rows)
+    assert_rows(found, brute_force.neighbours(list(range(len(vectors))), vectors, 5), tolerance=0)
