@@ -9,11 +9,12 @@ from tallymill.models.linear import gradient_descent, stepwise_search
 from tallymill.operators.decomposition import SingularVectors
 from tallymill.operators.moments import moments
 from tallymill.operators.neighbours import cosine_neighbours, nearest_neighbours
+from tallymill.operators.parallel import apply_to_cogroups
 from tallymill.plans import houses, matrices
 from tallymill.sources.files import write_csv
 from tallymill.sources.inline import inline_frame
 from tests import brute_force
-from tests.support import assert_rows, rows_of, sample_folder, sql_frame, table_frame, write_tables
+from tests.support import assert_rows, rows_of, sample_folder, session_setting, sql_frame, table_frame, write_tables
 
 
 def points(spark, vectors):
@@ -183,3 +184,17 @@ def test_neighbours_are_found_in_cells_that_end_at_different_levels(spark, monke
     vectors = np.random.default_rng(21).normal(size=(900, 4))
     found = nearest_neighbours(points(spark, vectors), 5, cell_rows=cell_rows)
     assert_rows(found, brute_force.neighbours(list(range(len(vectors))), vectors, 5), tolerance=0)
+
+
+def test_cells_are_not_copied_more_often_for_more_shuffle_partitions(spark, monkeypatch):
+    copies = []
+
+    def counted(visitors, cells, *rest):
+        copies.append(cells.count())
+        return apply_to_cogroups(visitors, cells, *rest)
+
+    monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", 2)
+    monkeypatch.setattr("tallymill.operators.neighbours.apply_to_cogroups", counted)
+    with session_setting(spark, "spark.sql.shuffle.partitions", "16"):
+        assert nearest_neighbours(points(spark, np.arange(4096)[:, None]), 1).count() == 4096
+    assert copies == [4 * 4096]
