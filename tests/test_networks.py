@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.models import layers
+from tallymill.models import layers, training
 from tallymill.models.recurrent import word_lstm
 from tallymill.models.training import Network, Schedule, train
 from tallymill.plans import price_features, price_networks, review_models
@@ -131,3 +131,11 @@ def test_sequence_model_beats_the_majority_class(spark, tables, tmp_path):
     assert accuracy >= found.sentiment.mean() + 0.05
     assert spark.read.parquet(str(tmp_path / "history")).count() == 4
     assert spark.read.parquet(str(tmp_path / "report")).first().accuracy == pytest.approx(accuracy)
+
+
+def test_momentum_of_idle_weights_never_becomes_subnormal():
+    network = Network(layers.chain(layers.column("x"), layers.dense("out", 2, 1, rectified=False)), ["x"])
+    optimiser = training._Adam(network, np.ones((2, 3), np.float32), 1, Schedule(passes=1))
+    for step in range(1200):
+        optimiser.step({"x": np.float32([[1, step == 0]]), "label": np.float32([step % 2])})
+        assert not 0 < abs(optimiser._momentum[1]) < np.finfo(np.float32).tiny
