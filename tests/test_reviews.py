@@ -13,7 +13,7 @@ from tallymill.functions.numbers import cosine
 from tallymill.functions.stemming import porter_stem
 from tallymill.models import metrics
 from tallymill.models.bayes import GaussianBayes
-from tallymill.models.word_vectors import skip_gram
+from tallymill.models.word_vectors import _shard_count, skip_gram
 from tallymill.operators import words
 from tallymill.plans import review_models, reviews, reviews_sql
 from tallymill.sources.files import read_csv
@@ -261,3 +261,21 @@ def test_mean_vectors_are_not_shuffled(spark):
     above_first_shuffle = plan_of(found).split("Exchange")[0]
     assert "MapInArrow" in above_first_shuffle and "Aggregate" not in above_first_shuffle
     assert_rows(found, [(1, 3, [2.0, 2.0]), (None, 3, [2.0, 3.0]), (2, 0, [0.0, 0.0])])
+
+
+def test_a_larger_corpus_gets_larger_shards_before_more_copies_of_the_vectors():
+    counts = [_shard_count(word_count, 100_000) for word_count in (0, 700_000, 5_000_000, 50_000_000)]
+    assert counts == [4, 7, 12, 25]
+
+
+def test_training_keeps_no_table_of_an_earlier_pass(spark, tmp_path, monkeypatch):
+    kept = []
+
+    def new_folder(_, label):
+        kept.append(len(list(tmp_path.iterdir())))
+        return f"{tmp_path}/{label}-{len(kept)}"
+
+    monkeypatch.setattr("tallymill.llm.staging.new_folder", new_folder)
+    sentences = inline_frame(spark, [(1, ["pen", "ink"] * 3)], "id int, words array<string>")
+    assert_rows(skip_gram(sentences, "id", 4, 2, 3, 1, passes=3).drop("vector"), [("ink", 3), ("pen", 3)])
+    assert kept == [0, 1, 1] and not list(tmp_path.iterdir())
