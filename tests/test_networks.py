@@ -139,3 +139,7 @@ def test_momentum_of_idle_weights_never_becomes_subnormal():
     for step in range(1200):
         optimiser.step({"x": np.float32([[1, step == 0]]), "label": np.float32([step % 2])})
         assert not 0 < abs(optimiser._momentum[1]) < np.finfo(np.float32).tiny
+
+
+def test_many_rows_get_enough_shards_for_a_dozen_cores():
+    assert [training._shard_count(rows) for rows in (1, 131_072, 200_000, 750_000, 4_500_000)] == [4, 4, 7, 12, 36]
