@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tallymill.models.layers import Layer, sigmoid
+from tallymill.models.layers import Layer
 
 # Added to every gate before squashing, so that an untrained layer lets its memory through.
 _GATE_OFFSET = 1
@@ -28,14 +28,13 @@ class _PackedWords:
         order = np.argsort(-lengths, kind="stable")
         times, places = np.nonzero(np.arange(lengths.max())[:, None] < lengths[order])
         texts, sizes = order[places], np.bincount(times)
-        steps = [(slice(size), slice(end - size, end)) for size, end in zip(sizes, np.cumsum(sizes))]
+        steps = [(slice(size), slice(end - size, end)) for size, end in zip(sizes.tolist(), sizes.cumsum().tolist())]
         return cls(order, indexes[texts, lengths[texts] - 1 - times if reverse else times], steps)
 
 
 def word_lstm(name: str, vocabulary: int, embedding: int, units: int, reverse: bool) -> Layer:
     """The last state after reading a text's embedded words. All such layers of a network share the embedding."""
     entry, loop, bias = f"{name}.entry", f"{name}.loop", f"{name}.bias"
-    gates, candidate = slice(3 * units), slice(3 * units, None)
 
     def forward(weights, indexes):
         packed = _PackedWords.of(indexes, reverse)
@@ -46,26 +45,39 @@ def word_lstm(name: str, vocabulary: int, embedding: int, units: int, reverse: b
         admit, keep, show, fresh = np.hsplit(signals, 4)
         state, cell = np.zeros((2, len(indexes), units), signals.dtype)
         old_state, old_cell, squashed = np.empty((3, len(signals), units), signals.dtype)
+        # A sigmoid is a shifted and scaled tanh, so one pass over whole rows squashes the gates and the candidate.
+        shaping = np.array([[_GATE_OFFSET, 0], [0.5, 1], [0.5, 0]], signals.dtype)
+        offset, scale, lift = shaping.repeat([3 * units, units], axis=1)
         for live, now in packed.steps:
-            old_state[now], old_cell[now] = state[live], cell[live]
-            raw = signals[now] + state[live] @ weights[loop]
-            signals[now, gates], fresh[now] = sigmoid(raw[:, gates] + _GATE_OFFSET), np.tanh(raw[:, candidate])
-            cell[live] = keep[now] * cell[live] + admit[now] * fresh[now]
-            squashed[now] = np.tanh(cell[live])
-            state[live] = show[now] * squashed[now]
+            raw, own_state, own_cell = signals[now], state[live], cell[live]
+            old_state[now], old_cell[now] = own_state, own_cell
+            raw += own_state @ weights[loop]
+            raw += offset
+            raw *= scale
+            np.tanh(raw, raw)
+            raw *= scale
+            raw += lift
+            own_cell *= keep[now]
+            own_cell += admit[now] * fresh[now]
+            np.multiply(show[now], np.tanh(own_cell, squashed[now]), own_state)
 
         def backward(gradient, sums):
             # The factors that do not depend on later steps are applied to all steps at once.
-            by_raw = signals * (1 - signals)
-            by_raw[:, candidate] = 1 - fresh**2
-            by_raw *= np.hstack([fresh, old_cell, squashed, admit])
+            by_raw = 1 - signals
+            by_raw *= signals
+            by_gate = by_raw.reshape(-1, 4, units)
+            by_gate[:, 3] = 1 - fresh**2
+            for gate, factor in enumerate([fresh, old_cell, squashed, admit]):
+                by_gate[:, gate] *= factor
             state_by_cell = show * (1 - squashed**2)
-            by_state, by_cell = gradient[packed.order], np.zeros_like(cell)
+            by_state, by_cell, backwards = gradient[packed.order], np.zeros_like(cell), weights[loop].T
             for live, now in reversed(packed.steps):
-                by_cell[live] += by_state[live] * state_by_cell[now]
-                by_raw[now] *= np.hstack([by_cell[live], by_cell[live], by_state[live], by_cell[live]])
-                by_state[live], by_cell[live] = by_raw[now] @ weights[loop].T, by_cell[live] * keep[now]
-            by_word = _sum_rows(by_raw, occurrences, len(distinct))
+                raw, own_state, own_cell = by_raw[now], by_state[live], by_cell[live]
+                own_cell += own_state * state_by_cell[now]
+                raw *= np.concatenate([own_cell, own_cell, own_state, own_cell], axis=1)
+                np.matmul(raw, backwards, own_state)
+                own_cell *= keep[now]
+            by_word = _sum_rows(by_raw, occurrences)
             sums[loop] += old_state.T @ by_raw
             sums[entry] += embedded.T @ by_word
             sums[bias] += by_word.sum(axis=0)
@@ -82,7 +94,11 @@ def word_lstm(name: str, vocabulary: int, embedding: int, units: int, reverse: b
     return Layer(forward, shapes)
 
 
-def _sum_rows(rows: np.ndarray, groups: np.ndarray, group_count: int) -> np.ndarray:
-    width = rows.shape[1]
-    cells = groups[:, None] * width + np.arange(width)
-    return np.bincount(cells.ravel(), rows.ravel()).reshape(group_count, width).astype(rows.dtype)
+def _sum_rows(rows: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """The sum of each group, numbered from 0 without gaps. All groups of one size are summed together."""
+    order, sizes = np.argsort(groups, kind="stable"), np.bincount(groups)
+    starts, sums = sizes.cumsum() - sizes, np.empty((len(sizes), rows.shape[1]), rows.dtype)
+    for size in np.unique(sizes):
+        alike = np.flatnonzero(sizes == size)
+        sums[alike] = rows[order[starts[alike] + np.arange(size)[:, None]]].sum(axis=0, dtype=float)
+    return sums

@@ -1,3 +1,4 @@
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -5,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.models import layers, training
-from tallymill.models.recurrent import word_lstm
+from tallymill.models.recurrent import _sum_rows, word_lstm
 from tallymill.models.training import Network, Schedule, train
 from tallymill.plans import price_features, price_networks, review_models
 from tallymill.sources.inline import inline_frame
@@ -143,3 +144,14 @@ def test_momentum_of_idle_weights_never_becomes_subnormal():
 
 def test_many_rows_get_enough_shards_for_a_dozen_cores():
     assert [training._shard_count(rows) for rows in (1, 131_072, 200_000, 750_000, 4_500_000)] == [4, 4, 7, 12, 36]
+
+
+def test_lstm_gradients_of_a_word_are_summed_without_a_cell_index():
+    rows, groups = np.ones((4000, 256), np.float32), np.sqrt(np.arange(4000)).astype(int)
+    tracemalloc.start()
+    try:
+        sums = _sum_rows(rows, groups)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert (sums == np.bincount(groups)[:, None]).all() and peak < rows.nbytes
