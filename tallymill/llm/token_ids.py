@@ -10,6 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tallymill.functions.arrays import list_offsets
 from tallymill.llm import ragged
@@ -17,6 +19,8 @@ from tallymill.llm.pretokens import Memo, cut_texts
 
 # The library keeps several hundred bytes for each token of a call, so it is given this much text at a time.
 _CALL_BYTES = 1 << 17
+# Each text has a fixed cost in the library that outweighs a word's own, so new words are joined to texts of this size.
+_JOINED_BYTES = 512
 
 _LETTER, _MARK, _SPACE, _LINE_BREAK, _WIDE, _DOUBTFUL = range(6)
 _KINDS = np.full(256, _WIDE, np.uint8)
@@ -44,7 +48,20 @@ def text_encoder(definition: str, end_id: int) -> Callable[[pa.StringArray], pa.
         )
         return pa.concat_arrays([_encoded(tokenizer, part.to_pylist()) for part in map(texts.slice, starts, counts)])
 
-    remembered = Memo(by_library, pa.list_(pa.int32()))
+    token_bytes = _token_bytes(tokenizer) if cuttable else None
+
+    def in_joined_texts(pretokens: pa.StringArray) -> pa.ListArray:
+        """Join pre-tokens where the library is certain to part them again, and share out the ids by their bytes."""
+        data, bounds = ragged.text_bytes(pretokens)
+        starts = bounds[:-1]
+        # No added token holds a space, so none can come about by joining before one.
+        joinable = _certain_cuts(data, bounds)[starts] & (data[starts] == ord(" "))
+        apart = ~joinable | (np.diff(starts // _JOINED_BYTES, prepend=-1) > 0)
+        ids = by_library(ragged.byte_strings(data, np.append(starts[apart], len(data))).cast(pa.string())).values
+        offsets = np.searchsorted(ragged.offsets_of(token_bytes[ids.to_numpy()]), bounds)
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
+
+    remembered = Memo(by_library if token_bytes is None else in_joined_texts, pa.list_(pa.int32()))
 
     def by_pretoken(texts: pa.StringArray) -> pa.ListArray:
         data, bounds = ragged.text_bytes(texts)
@@ -72,6 +89,22 @@ def _encoded(tokenizer: Tokenizer, texts: list[str]) -> pa.ListArray:
     return pa.ListArray.from_arrays(list_offsets(list(map(len, encodings))), ids)
 
 
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
+    """The bytes of text that each id of a byte-level tokenizer stands for; None if that depends on the text."""
+    model, added = tokenizer.model, tokenizer.get_added_tokens_decoder()
+    vocabulary = tokenizer.get_vocab(with_added_tokens=False)
+    is_plain = isinstance(model, BPE) and not model.continuing_subword_prefix and not model.end_of_word_suffix
+    takes_spaces = any(token.lstrip or token.rstrip or " " in token.content for token in added.values())
+    if not is_plain or takes_spaces or not vocabulary.keys() >= set(ByteLevel.alphabet()):
+        return None
+    if not all(token.content.isascii() for token in added.values()):
+        return None
+    tokens = vocabulary | {token.content: number for number, token in added.items()}
+    lengths = np.zeros(max(tokens.values()) + 1, np.int32)
+    lengths[list(tokens.values())] = list(map(len, tokens))
+    return lengths
+
+
 def _is_plain_byte_level(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
     by_pattern = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)

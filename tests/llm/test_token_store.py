@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tallymill.llm import reports, token_store
+from tallymill.llm import reports, token_ids, token_store
 from tallymill.llm.tables import read_corpus_table, tokenizer_file
 from tallymill.llm.token_ids import text_encoder
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -96,3 +96,12 @@ def test_report_matches_the_library(spark, any_tables, stream_of):
     stream = stream_of(sorted(rows_of(read_corpus_table(spark, any_tables, "documents"), "doc_id", "text")))
     expected = [(*place, zlib.crc32(np.array(ids, "<u4"))) for *place, ids in stream]
     assert_rows(reports.stored_token_ids(spark, any_tables), expected)
+
+
+def test_new_words_reach_the_library_in_few_texts(monkeypatch):
+    definition, encoded, asked = Path(tokenizer_file(reports.BYTE_TOKENIZER)).read_text(), token_ids._encoded, []
+    monkeypatch.setattr(token_ids, "_encoded", lambda library, texts: asked.extend(texts) or encoded(library, texts))
+    text = " ".join(map("".join, itertools.product("abcdeé", repeat=4)))
+    expected = Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
+    assert text_encoder(definition, 0)(pa.array([text])).to_pylist() == [[*expected, 0]]
+    assert len(asked) < 30
