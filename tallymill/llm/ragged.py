@@ -1,38 +1,5 @@
-"""Ragged arrays: many sequences laid end to end in one numpy array, with offsets that say where each begins."""
+"""The ragged arrays that the corpus operators work on."""
 
-import numpy as np
-import pyarrow as pa
+from tallymill.functions.ragged import byte_strings, offsets_of, ranges, sequences, sums, text_bytes
 
-
-def offsets_of(lengths: np.ndarray) -> np.ndarray:
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
-
-
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The ranges ``start, ..., start + length - 1``, one after the other."""
-    offsets = offsets_of(lengths)
-    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
-
-
-def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The sum of each sequence, 0 for an empty one."""
-    return np.diff(offsets_of(values)[offsets])
-
-
-def sequences(lists: pa.ListArray) -> list[np.ndarray]:
-    """A view of each list of a column of numeric lists; a null list is empty."""
-    lengths = lists.value_lengths().fill_null(0).to_numpy()
-    return np.split(lists.flatten().to_numpy(), np.cumsum(lengths))[:-1]
-
-
-def text_bytes(texts: pa.StringArray | pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
-    """A view of the bytes of texts without nulls, and their offsets."""
-    _, offsets, data = texts.buffers()
-    offsets = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1]
-    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
-
-
-def byte_strings(data: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
-    """The inverse of ``text_bytes``."""
-    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+__all__ = ["byte_strings", "offsets_of", "ranges", "sequences", "sums", "text_bytes"]

@@ -1,55 +1,5 @@
-"""Intermediate tables in the shared folder, for jobs of many steps that read only some columns of each."""
+"""The staging of intermediate tables, as the corpus operators use it."""
 
-import contextlib
-import itertools
-from collections.abc import Callable, Iterator
+from tallymill.sources.staging import SHUFFLE_CLEANUP, Stage, staging
 
-from pyspark.sql import DataFrame, SparkSession
-
-from tallymill.sources.scratch import new_folder
-
-Stage = Callable[[DataFrame], DataFrame]
-
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-
-@contextlib.contextmanager
-def staging(spark: SparkSession, label: str) -> Iterator[Stage]:
-    """Yield a function that writes a frame as a Parquet table and continues from there.
-
-    The first table is taken to be the largest, so no later one gets more files than that, or than there are cores.
-    The tables lie in a folder made for this block and go with it, so checkpoint any result that is to outlive it.
-    """
-    folder, numbers, most_files = new_folder(spark, label), itertools.count(), 0
-
-    def stage(frame: DataFrame) -> DataFrame:
-        nonlocal most_files
-        table, laid_out = f"{folder}/{next(numbers)}", frame.coalesce(most_files) if most_files else frame
-        with _releasing_shuffles(spark):
-            laid_out.write.option("parquet.enable.dictionary", "false").parquet(table)
-        stored = spark.read.schema(frame.schema).parquet(table)
-        most_files = most_files or max(len(stored.inputFiles()), spark.sparkContext.defaultParallelism)
-        return stored
-
-    try:
-        yield stage
-    finally:
-        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
-
-
-@contextlib.contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a query's shuffle files as soon as it ends, unless the session has chosen for itself.
-
-    Nothing reads them once the table is written. Left to a garbage collection, the files of all steps would lie on the
-    executors' disks together.
-    """
-    if spark.conf.get(SHUFFLE_CLEANUP, None) is not None:
-        yield
-        return
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.unset(SHUFFLE_CLEANUP)
+__all__ = ["SHUFFLE_CLEANUP", "Stage", "staging"]

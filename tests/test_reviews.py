@@ -19,7 +19,16 @@ from tallymill.plans import review_models, reviews, reviews_sql
 from tallymill.sources.files import read_csv
 from tallymill.sources.inline import inline_frame
 from tallymill.sources.tables import read_table
-from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql, session_setting, table_frame, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    plan_of,
+    rows_of,
+    run_sql,
+    session_setting,
+    table_frame,
+    write_tables,
+)
 
 # Words and their stems, each pair exercising another rule.
 STEMS = """
@@ -275,7 +284,7 @@ def test_training_keeps_no_table_of_an_earlier_pass(spark, tmp_path, monkeypatch
         kept.append(len(list(tmp_path.iterdir())))
         return f"{tmp_path}/{label}-{len(kept)}"
 
-    monkeypatch.setattr("tallymill.llm.staging.new_folder", new_folder)
+    monkeypatch.setattr("tallymill.sources.staging.new_folder", new_folder)
     sentences = inline_frame(spark, [(1, ["pen", "ink"] * 3)], "id int, words array<string>")
     assert_rows(skip_gram(sentences, "id", 4, 2, 3, 1, passes=3).drop("vector"), [("ink", 3), ("pen", 3)])
     assert kept == [0, 1, 1] and not list(tmp_path.iterdir())
