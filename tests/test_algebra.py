@@ -1,10 +1,12 @@
 """Least squares, gradient descent, decompositions and neighbour search."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.functions import numbers
+from tallymill.functions import distances, numbers
 from tallymill.models.linear import gradient_descent, stepwise_search
 from tallymill.operators.decomposition import SingularVectors
 from tallymill.operators.moments import moments
@@ -144,6 +146,31 @@ def test_exact_neighbours_with_ties_copies_and_outliers(spark, cell_rows):
     assert_rows(found, brute_force.neighbours(list(range(len(vectors))), vectors, 5), tolerance=0)
 
 
+def near_copies(count, others):
+    """Vectors that differ only in their last digits, after some that lie far apart."""
+    random = np.random.default_rng(24)
+    return np.vstack([random.normal(size=(others, 11)), random.normal(1, 1e-11, (count, 11))])
+
+
+def test_exact_neighbours_when_pivots_are_near_copies(spark):
+    vectors = near_copies(100, 200)
+    found = nearest_neighbours(points(spark, vectors), 5, cell_rows=8)
+    assert_rows(found, brute_force.neighbours(list(range(len(vectors))), vectors, 5), tolerance=0)
+
+
+def test_near_copies_are_ranked_without_holding_all_their_pairs():
+    vectors = near_copies(2000, 100)
+    tracemalloc.start()
+    try:
+        *_, found = distances.closest(vectors, vectors, np.arange(len(vectors)), np.full(len(vectors), np.inf), 6)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    expected = [np.sort(np.sqrt(((vector - vectors) ** 2).sum(axis=1)))[:6] for vector in vectors]
+    assert np.array_equal(found.reshape(-1, 6), expected)
+    assert peak < 64 << 20
+
+
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_few_points_have_all_others_as_neighbours(spark, count):
     vectors = np.arange(count, dtype=float).reshape(-1, 1) ** 2
